@@ -1,0 +1,25 @@
+"""Cut an input into loads by arrival time."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spanmill.functions.clock import floor_to, window_start
+from spanmill.sinks.tables import LoadTable
+
+
+def unfinished_loads(rows: DataFrame, table: LoadTable, load_seconds: int, until: datetime | None) -> DataFrame:
+    """The rows of the windows after the table's last finished one, with their ``load``: its start in epoch seconds.
+
+    A finished window is never looked at again. While rows still arrive, pass as ``until`` the time up to which the
+    input is complete, and the window that is open then waits for a later run.
+    """
+    arrival = F.col("arrival_ts")
+    if finished := table.loads():
+        rows = rows.where(arrival >= F.timestamp_seconds(F.lit(finished[-1] + load_seconds)))
+    if until is not None:
+        rows = rows.where(arrival < window_start(F.lit(until), load_seconds))
+    return rows.withColumn("load", floor_to(F.unix_seconds(arrival), load_seconds))

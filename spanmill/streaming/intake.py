@@ -1,0 +1,32 @@
+"""The first query of every job on trace messages: parse each message once, and split spans from rejects.
+
+Parsing JSON is most of a job's work. The intake table is partitioned by ``outcome``, so one exactly-once write
+fills the quarantine and hands the job's other queries a narrow, columnar stream of spans.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spanmill.operators.trace_decoding import accepted, rejected
+from spanmill.streaming.runtime import StreamRun
+
+_REJECTS = "message_id bigint, arrival_ts timestamp, reason string, span_positions array<int>, payload string"
+
+
+class Intake:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def start(self, run: StreamRun, triaged: DataFrame) -> DataFrame:
+        """Write a stream of triaged messages, and return the stream of its accepted spans."""
+        run.append_to("intake", triaged, self.path, "outcome")
+        return accepted(self.spark.readStream.schema(triaged.schema).parquet(self.path))
+
+    def read(self, schema: str) -> DataFrame:
+        """The given columns of all rows, and their ``outcome``."""
+        return self.spark.read.schema(f"{schema}, outcome string").parquet(self.path)
+
+    def rejects(self) -> DataFrame:
+        """The quarantined messages, each with its reason and payload."""
+        return rejected(self.read(_REJECTS))
