@@ -22,11 +22,22 @@ def first_value(items: Column, key: str | Column, key_field: str = "key") -> Col
     return F.get(items, F.array_position(items[key_field], key).cast("int") - 1)["value"]
 
 
+def nested_first_value(items: Column, key: str) -> Column:
+    """``first_value`` for use inside a lambda. Spark interprets those, and a filter is then the faster way."""
+    return F.get(F.filter(items, lambda item: item["key"] == key), 0)["value"]
+
+
+def all_filled(texts: Column) -> Column:
+    """True if no text of the list is null or empty; otherwise false or null."""
+    return ~F.array_contains(texts, "")
+
+
 def first_entries(items: Column, key_field: str = "key") -> Column:
     """The list without keyless entries and without later entries of a repeated key."""
     keys = items[key_field]
+    is_clean = all_filled(keys) & (F.size(F.array_distinct(keys)) == F.size(items))
     firsts = F.filter(items, lambda item, index: F.array_position(keys, item[key_field]) == index + 1)
-    return F.coalesce(firsts, F.array())
+    return F.when(is_clean, items).otherwise(F.coalesce(firsts, F.array()))
 
 
 def value_text(value: Column) -> Column:
@@ -39,10 +50,10 @@ def attribute_text(attributes: Column | str, key: str) -> Column:
     return value_text(first_value(F.col(attributes) if isinstance(attributes, str) else attributes, key))
 
 
-def attribute_set(attributes: Column) -> Column:
-    """The attributes that have a text, as ``(name, value)`` pairs sorted by name."""
+def attribute_set(attributes: Column, text: Callable[[Column], Column] = value_text) -> Column:
+    """The attributes whose value has a ``text``, as ``(name, value)`` pairs sorted by name."""
     pairs = F.transform(
         first_entries(attributes),
-        lambda entry: F.struct(entry["key"].alias("name"), value_text(entry["value"]).alias("value")),
+        lambda entry: F.struct(entry["key"].alias("name"), text(entry["value"]).alias("value")),
     )
     return F.sort_array(F.filter(pairs, lambda pair: pair["value"].isNotNull()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.attributes import first_value
+from spanmill.functions.attributes import nested_first_value
 from spanmill.functions.series import finite_or_null
 from spanmill.functions.spans import SERVICE_NAME_KEY, UNKNOWN_SERVICE
 
@@ -52,7 +52,8 @@ def json_finite(text: Column) -> Column:
 
 def resource_service(resource: Column) -> Column:
     """The service that a parsed resource names."""
-    return F.coalesce(first_value(resource["attributes"], SERVICE_NAME_KEY)["stringValue"], F.lit(UNKNOWN_SERVICE))
+    value = nested_first_value(resource["attributes"], SERVICE_NAME_KEY)
+    return F.coalesce(value["stringValue"], F.lit(UNKNOWN_SERVICE))
 
 
 def typed_value(value: Column) -> Column:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spanmill.functions.attributes import first_entries, first_value
+from spanmill.functions.attributes import all_filled, first_entries, first_value
 
 INFINITE_BOUND = "+Inf"
 ILLEGAL_NAME_CHARACTER = "[^A-Za-z0-9_]"
 
-_LABEL_ESCAPES = (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"))
+_LABEL_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n"}
 _MOST_FRACTION_DIGITS = 340
 
 
@@ -29,8 +32,9 @@ def label_pair(name: str | Column, value: Column) -> Column:
 
 def canonical_labels(labels: Column) -> Column:
     """The label set that identifies a series: first entry per name, no empty names or values, sorted by name."""
-    filled = F.filter(first_entries(labels, "name"), lambda pair: (pair["name"] != "") & (pair["value"] != ""))
-    return F.sort_array(filled)
+    firsts = first_entries(labels, "name")
+    filled = F.filter(firsts, lambda pair: (pair["name"] != "") & (pair["value"] != ""))
+    return F.sort_array(F.when(all_filled(labels["name"]) & all_filled(labels["value"]), firsts).otherwise(filled))
 
 
 def label(name: str | Column) -> Column:
@@ -38,17 +42,25 @@ def label(name: str | Column) -> Column:
     return F.coalesce(first_value(F.col("labels"), name, "name"), F.lit(""))
 
 
-def label_text(pair: Column) -> Column:
-    """A label as ``name="value"``, with backslashes, quotes and line feeds escaped."""
-    value = pair["value"]
-    for character, escaped in _LABEL_ESCAPES:
-        value = F.replace(value, F.lit(character), F.lit(escaped))
-    return F.concat(pair["name"], F.lit('="'), value, F.lit('"'))
+def series_key(metric_name: Column, labels: Column) -> Column:
+    """``name{a="x",b="y"}`` for a metric name and its canonical labels, with special characters escaped.
 
+    The key is never null, so a join on it makes Spark infer no filter that would compute it once more.
+    """
 
-def series_key(metric_name: Column, labels: Column) -> Column:
-    """``name{a="x",b="y"}`` for a metric name and its canonical labels."""
-    return F.concat(metric_name, F.lit("{"), F.concat_ws(",", F.transform(labels, label_text)), F.lit("}"))
+    def plain(pair: Column) -> Column:
+        return F.concat(pair["name"], F.lit('="'), pair["value"], F.lit('"'))
+
+    def escaped(pair: Column) -> Column:
+        value = pair["value"]
+        for character, escape in _LABEL_ESCAPES.items():
+            value = F.replace(value, F.lit(character), F.lit(escape))
+        return plain(label_pair(pair["name"], value))
+
+    values = F.concat_ws("", labels["value"])
+    needs_escapes = reduce(or_, map(values.contains, _LABEL_ESCAPES))
+    texts = F.when(needs_escapes, F.transform(labels, escaped)).otherwise(F.transform(labels, plain))
+    return F.concat_ws("", metric_name, F.lit("{"), F.concat_ws(",", texts), F.lit("}"))
 
 
 def store_name(name: Column) -> Column:

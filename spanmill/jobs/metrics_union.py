@@ -62,7 +62,7 @@ def union_metrics(
 
         samples = (
             with_cumulative_value(component_values(points, "origin"))
-            .join(materialize(component_series(points)), COMPONENT_KEY)
+            .join(materialize(component_series(points)), COMPONENT_KEY, "left")
             .select("origin", "job", "metric_name", "labels", "series_key", "timestamp_ms", "sample_value")
         )
         return replace_partitions(with_sample_date(samples), f"{target}/samples", "sample_date")

@@ -33,7 +33,7 @@ class SpanTable:
     def merge(self, messages: DataFrame, load_seconds: int, until: datetime | None = None) -> None:
         """Merge each window of arrivals as one load, in order. See ``unfinished_loads`` for which ones are due."""
         with intermediate_tables(self.table.spark):
-            triaged = triage_messages(messages, ["span_name", "status_code"], require_ids=True)
+            triaged = triage_messages(messages, [*_KEY, "span_name", "status_code"], require_ids=True)
             staged = materialize(unfinished_loads(triaged, self.table, load_seconds, until), partition_by=["load"])
             replace_partitions(rejected(staged, "load"), f"{self.path}/quarantine", "load")
             for (load,) in sorted(staged.select("load").distinct().collect()):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.clock import plus_seconds
 from spanmill.operators.ordering import so_far
+from spanmill.session import shuffle_partitions
 
 
 def with_lives(activity: DataFrame, resource: Sequence[str], expiry_seconds: int) -> DataFrame:
@@ -64,7 +65,9 @@ def cumulative_stretches(
     return (
         rows.withColumn("first_window", first_window)
         .drop("life_start")
-        .join(with_lives(activity, resource, expiry_seconds), [*resource, "window_start"])
+        .join(with_lives(activity, resource, expiry_seconds), [*resource, "window_start"], "left")
+        # A stretch is small but expands to many flushes, so its partitions must not be merged by their size.
+        .repartition(shuffle_partitions(deltas.sparkSession), *series)
         .select(
             *series,
             "life_start",

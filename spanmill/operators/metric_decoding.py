@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spanmill import schemas
 from spanmill.functions import otlp
-from spanmill.functions.attributes import attribute_set, entries, first_value, flat_map, value_text
+from spanmill.functions.attributes import attribute_set, entries, flat_map, nested_first_value, value_text
 from spanmill.functions.clock import NANOS_PER_MILLI, floor_div
 from spanmill.functions.otlp import ACCEPTED, BAD_JSON, REJECTED, json_finite, json_integer
 from spanmill.functions.spans import INSTANCE_KEY
@@ -71,14 +71,15 @@ def triage_metric_messages(messages: DataFrame) -> DataFrame:
             F.transform(bad_points, lambda judged: fault(judged["point"]["metric_name"], judged["fault"])),
         )
     )
+    # A filter on the faults would be pushed below the parse and repeat it, so a generator makes the choice.
+    outcomes = F.when(F.size("faults") > 0, F.lit([ACCEPTED, REJECTED])).otherwise(F.lit([ACCEPTED]))
     is_reject = F.col("outcome") == REJECTED
     return (
         otlp.with_document(messages, METRIC_LAYOUT)
         .withColumn("metrics", F.when(F.col("document").isNotNull(), _metrics(F.col("document"))))
         .withColumn("points", F.transform(flat_map(metrics, _typed_points), _judged))
         .withColumn("faults", faults)
-        .withColumn("outcome", F.explode(F.lit([ACCEPTED, REJECTED])))
-        .where(~is_reject | (F.size("faults") > 0))
+        .withColumn("outcome", F.explode(outcomes))
         .select(
             *_MESSAGE_COLUMNS,
             F.when(~is_reject, F.filter(points, lambda judged: judged["fault"].isNull())).alias("points"),
@@ -89,6 +90,7 @@ def triage_metric_messages(messages: DataFrame) -> DataFrame:
         .select(*_MESSAGE_COLUMNS, F.inline_outer("points"), "faults", "payload", "outcome")
         .where(is_reject | F.col("point_position").isNotNull())
         .select(*_MESSAGE_COLUMNS, "point_position", "point.*", "faults", "payload", "outcome")
+        .withColumn("attributes", attribute_set(F.col("attributes"), _filled_text))
     )
 
 
@@ -123,12 +125,16 @@ def distinct_points(points: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _filled_text(value: Column) -> Column:
+    return F.nullif(value_text(otlp.typed_value(value)), F.lit(""))
+
+
 def _metrics(document: Column) -> Column:
     """All metrics of a document, each with its sender and the points of its body."""
 
     def described(entry: Column) -> Column:
         resource = entry["resource"]
-        instance = value_text(otlp.typed_value(first_value(resource["attributes"], INSTANCE_KEY)))
+        instance = _filled_text(nested_first_value(resource["attributes"], INSTANCE_KEY))
         return F.struct(
             otlp.resource_service(resource).alias("service_name"),
             F.coalesce(instance, F.lit("")).alias("instance_id"),
@@ -158,14 +164,13 @@ def _typed_points(metric: Column) -> Column:
     is_histogram = metric["metric_type"] == HISTOGRAM
 
     def typed(point: Column) -> Column:
-        attributes = attribute_set(otlp.typed_attributes(point["attributes"]))
         number = F.coalesce(json_integer(point["asInt"]).cast("double"), json_finite(point["asDouble"]))
         # Adding zero makes a bound of -0.0 the same as 0.0.
         bounds = F.transform(entries(point["explicitBounds"]), lambda text: json_finite(text) + 0.0)
         counts = F.transform(entries(point["bucketCounts"]), lambda text: json_integer(text))
         return F.struct(
             *(metric[name].alias(name) for name in _METRIC_FIELDS),
-            F.filter(attributes, lambda pair: pair["value"] != "").alias("attributes"),
+            point["attributes"].alias("attributes"),
             json_integer(point["startTimeUnixNano"]).alias("start_ns"),
             json_integer(point["timeUnixNano"]).alias("time_ns"),
             F.when(is_histogram, json_finite(point["sum"])).otherwise(number).alias("point_value"),

@@ -26,6 +26,21 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def slice_number(time: Column, length: int | Column) -> Column:
+    """The slice that holds a time. It is never null, so both readers of an input keep one plan and share a shuffle."""
+    return F.coalesce(floor_div(time, length), F.lit(0)).alias("slice")
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], time_slice: Column) -> DataFrame:
+    """Add ``slice`` and spread the rows by it. Spark would be content with an earlier partitioning by key alone."""
+    return rows.withColumn("slice", time_slice).repartition(*keys, "slice")
+
+
+def join_slices(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the summary of its slice. Summaries grow with the data, so they are never broadcast."""
+    return rows.join(summaries.hint("merge"), [*keys, "slice"]).drop("slice")
+
+
 def with_max_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], time_slice: Column, value: Column, name: str
 ) -> DataFrame:
@@ -33,16 +48,15 @@ def with_max_before(
 
     ``time_slice`` must not decrease along ``order``.
     """
-    sliced = rows.withColumn("slice", time_slice)
+    sliced = in_slices(rows, keys, time_slice)
     carried = (
         sliced.groupBy(*keys, "slice")
         .agg(F.max(value).alias("greatest"))
         .select(*keys, "slice", F.max("greatest").over(before(_across_slices(keys))).alias("carried"))
     )
     inside = F.max(value).over(before(Window.partitionBy(*keys, "slice").orderBy(*order)))
-    return (
-        sliced.join(carried, [*keys, "slice"]).withColumn(name, F.greatest(inside, "carried")).drop("slice", "carried")
-    )
+    joined = join_slices(sliced.withColumn(name, inside), carried, keys)
+    return joined.withColumn(name, F.greatest(name, "carried")).drop("carried")
 
 
 def with_previous(
@@ -52,7 +66,7 @@ def with_previous(
 
     Times must be unique within a key, so a slice holds at most ``slice_length`` rows.
     """
-    time_slice = floor_div(F.col(time), slice_length)
+    time_slice = slice_number(F.col(time), slice_length)
     return with_max_before(rows, keys, [time], time_slice, F.struct(time, *columns), "previous")
 
 
@@ -65,7 +79,7 @@ def session_slices(rows: DataFrame, keys: Sequence[str], time: Column, gap: int,
     across = _across_slices(keys)
     continues = F.col("first_time") - F.lag("last_time").over(across) <= gap
     return (
-        rows.groupBy(*keys, floor_div(time, gap).alias("slice"))
+        rows.groupBy(*keys, slice_number(time, gap))
         .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *summaries)
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
         .withColumn("session_start", F.max("opening").over(so_far(across)))
@@ -77,7 +91,7 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: Column, gap: int)
     """Add ``session_start`` and ``session_end``, the first and last time of the row's session."""
     session_end = F.max("last_time").over(Window.partitionBy(*keys, "session_start")).alias("session_end")
     sessions = session_slices(rows, keys, time, gap).select(*keys, "slice", "session_start", session_end)
-    return rows.withColumn("slice", floor_div(time, gap)).join(sessions, [*keys, "slice"]).drop("slice")
+    return join_slices(rows.select("*", slice_number(time, gap)), sessions, keys)
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: int) -> DataFrame:

@@ -49,7 +49,8 @@ def nameless(samples: DataFrame) -> DataFrame:
 
 def stored_samples(samples: DataFrame, *series_columns: Column | str) -> DataFrame:
     """The winning write per ``series_key`` and ``timestamp_ms``, with columns derived from its name or labels."""
-    rows = identify(samples).select("timestamp_ms", "series_key", *series_columns, write_order().alias("write"))
+    timed = identify(samples).where(F.col("timestamp_ms").isNotNull())
+    rows = timed.select("timestamp_ms", "series_key", *series_columns, write_order().alias("write"))
     keys = rows.columns[:-1]
     return rows.groupBy(*keys).agg(F.max("write").alias("write")).select(*keys, "write.*")
 
@@ -95,7 +96,7 @@ def find_gaps(finite: DataFrame, factor: float = 1.5, expiry_ms: int = STALE_AFT
         .select("series_key", "timestamp_ms", (F.col("timestamp_ms") - F.col("previous.timestamp_ms")).alias("interval_ms"))
         .where(interval.isNotNull())
     )
-    usual = exact_percentiles(intervals, ["series_key"], "interval_ms", {"usual_ms": 50})
+    usual = materialize(exact_percentiles(intervals, ["series_key"], "interval_ms", {"usual_ms": 50}))
     return (
         intervals.join(usual, "series_key")
         .where(interval > factor * F.col("usual_ms"))

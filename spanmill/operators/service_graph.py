@@ -30,7 +30,7 @@ def span_pairs(spans: DataFrame) -> DataFrame:
     both its sides are freshly shuffled, which lets Spark split a parent with very many children.
     """
     distinct = distinct_spans(spans, "service_name", "kind", "start_ns", "end_ns", "status_code")
-    return _children(distinct).join(_parents(distinct), _LINK)
+    return _children(distinct).join(_parents(distinct).hint("merge"), _LINK)
 
 
 def calls(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECONDS) -> DataFrame:

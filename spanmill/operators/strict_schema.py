@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.attributes import entries, first_value
+from spanmill.functions.attributes import entries, nested_first_value
 from spanmill.functions.otlp import BAD_JSON, json_integer, with_document
 from spanmill.functions.spans import HTTP_STATUS_KEY, SERVER, SERVICE_NAME_KEY
 from spanmill.operators.trace_decoding import BAD_KIND, BAD_TIME, trace_layout
@@ -67,8 +67,8 @@ def _has_foreign_value(attribute_lists: Column) -> Column:
 
 def _cannot_read(attributes: Column, key: str, value_field: str) -> Column:
     """Whether the list is missing, or its first entry with that key lacks the expected type of value."""
-    mistyped = F.try_element_at(first_value(attributes, key), F.lit(value_field)).isNull()
-    return attributes.isNull() | (F.array_contains(attributes["key"], key) & mistyped)
+    mistyped = F.try_element_at(nested_first_value(attributes, key), F.lit(value_field)).isNull()
+    return attributes.isNull() | (F.exists(attributes, lambda entry: entry["key"] == key) & mistyped)
 
 
 def _has_bad_resource(entry: Column) -> Column:

@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanmill.functions.clock import floor_div
 from spanmill.functions.series import plain_decimal
 from spanmill.operators.metric_decoding import HISTOGRAM, distinct_points
-from spanmill.operators.ordering import before, session_slices, so_far, with_previous
+from spanmill.operators.ordering import (
+    before,
+    in_slices,
+    join_slices,
+    session_slices,
+    slice_number,
+    so_far,
+    with_previous,
+)
 from spanmill.operators.samples import SLICE_MS, STALE_AFTER_MS, sample_window
 from spanmill.storage import materialize
 
@@ -32,12 +39,9 @@ def with_running_total(
         F.coalesce(F.sum("subtotal").over(earlier_slices), F.lit(0)).alias("carried"),
     )
     inside = F.sum(value).over(so_far(Window.partitionBy(*keys, "slice").orderBy(time)))
-    return (
-        deltas.withColumn("slice", floor_div(time, restart_after_ms))
-        .join(carried, [*keys, "slice"])
-        .withColumn("running_total", F.col("carried") + inside)
-        .drop("slice", "carried")
-    )
+    summed = in_slices(deltas, keys, slice_number(time, restart_after_ms)).withColumn("running_total", inside)
+    total = F.col("carried") + F.col("running_total")
+    return join_slices(summed, carried, keys).withColumn("running_total", total).drop("carried")
 
 
 def merge_histograms(points: DataFrame, window_seconds: int) -> DataFrame:

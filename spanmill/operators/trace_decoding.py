@@ -6,7 +6,7 @@ each payload once and needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ ALL_FIELDS = (
 )
 
 _MESSAGE_COLUMNS = ("message_id", "arrival_ts")
+_SPAN_COLUMNS = ("span_position", "service_name", "kind", "start_ns", "end_ns")
 _REJECT_COLUMNS = ("reason", "span_positions", "payload")
 
 
@@ -43,7 +44,8 @@ def trace_layout(value_layout: str = otlp.VALUE_LAYOUT) -> str:
         startTimeUnixNano: string, endTimeUnixNano: string, attributes: {attributes}, status: struct<code: string>,
         events: array<struct<timeUnixNano: string, name: string, attributes: {attributes}>>>"""
     scope = f"struct<scope: struct<name: string>, spans: array<{span}>>"
-    return f"struct<resourceSpans: array<struct<resource: struct<attributes: {attributes}>, scopeSpans: array<{scope}>>>>"
+    resource = f"struct<resource: struct<attributes: {attributes}>, scopeSpans: array<{scope}>>"
+    return f"struct<resourceSpans: array<{resource}>>"
 
 
 def triage_messages(
@@ -58,14 +60,14 @@ def triage_messages(
     """One row per accepted span and one per message and reason for rejects, told apart by ``outcome``.
 
     An accepted span has its message's id and arrival, ``span_position``, ``service_name``, ``kind``, ``start_ns``,
-    ``end_ns`` and the requested ``fields``; ``kinds`` keeps only some of them. A reject has the ``reason``, the
+    ``end_ns`` and the requested ``fields``; ``kinds`` keeps only some of the spans. A reject has the ``reason``, the
     ``span_positions`` that it applies to (-1 for a whole message) and the original ``payload``, which is thus
     not copied for each bad span. With ``fail_on_fault`` the first reject stops the job instead.
 
     Writing the result partitioned by ``outcome`` fills the span table and the quarantine in one pass.
     """
     reasons = [BAD_TIME, BAD_KIND, NO_IDS] if require_ids else [BAD_TIME, BAD_KIND]
-    spans = F.col("spans")
+    spans, is_reject = F.col("spans"), F.col("reason").isNotNull()
 
     def is_wanted(span: Column) -> Column:
         return span["fault"].isNull() & span["kind"].isin(*kinds) if kinds else span["fault"].isNull()
@@ -82,24 +84,20 @@ def triage_messages(
     )
     # The appended null stands for the accepted spans of the message.
     groups = F.array_append(F.filter(rejects, lambda group: F.size(group["span_positions"]) > 0), None)
-    is_reject = F.col("group").isNotNull()
     triaged = (
-        with_spans(messages, fields, status_key=status_key, require_ids=require_ids)
-        .select(*_MESSAGE_COLUMNS, "payload", "spans", F.explode(groups).alias("group"))
-        .select(
-            *_MESSAGE_COLUMNS,
-            "group.*",
-            F.when(is_reject, F.col("payload")).alias("payload"),
-            F.when(~is_reject, F.filter(spans, is_wanted)).alias("spans"),
+        with_spans(messages, require_ids=require_ids, keep_resources="resource_attributes" in fields)
+        .select(*_MESSAGE_COLUMNS, "payload", "spans", F.inline(groups))
+        .withColumns(
+            {"payload": F.when(is_reject, F.col("payload")), "spans": F.when(~is_reject, F.filter(spans, is_wanted))}
         )
         .select(*_MESSAGE_COLUMNS, F.inline_outer("spans"), *_REJECT_COLUMNS)
-        .where(F.col("reason").isNotNull() | F.col("span_position").isNotNull())
-        .drop("fault")
+        .where(is_reject | F.col("span_position").isNotNull())
     )
     if fail_on_fault:
         fault = F.format_string("%s in message %s at span %s", "reason", "message_id", F.get("span_positions", 0))
-        triaged = triaged.where(F.assert_true(F.col("reason").isNull(), fault).isNull())
-    return triaged.withColumn("outcome", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
+        triaged = triaged.where(F.assert_true(~is_reject, fault).isNull())
+    outcome = F.when(is_reject, REJECTED).otherwise(ACCEPTED).alias("outcome")
+    return triaged.select(*_span_columns(fields, status_key), *_REJECT_COLUMNS, outcome)
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
@@ -112,50 +110,55 @@ def rejected(triaged: DataFrame, *more_columns: str) -> DataFrame:
 
 def decode_spans(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS, *, keep_faulty: bool = False) -> DataFrame:
     """The accepted spans alone, for reports that keep no quarantine, or all spans of the readable messages."""
-    spans = F.filter("spans", lambda span: span["fault"].isNull() | F.lit(keep_faulty))
-    return with_spans(messages, fields).select(*_MESSAGE_COLUMNS, F.inline(spans)).drop("fault")
+    # A plain generator would make Spark filter out empty lists beforehand, and parse again to do so.
+    spans = with_spans(messages, keep_resources="resource_attributes" in fields).select(
+        *_MESSAGE_COLUMNS, F.inline_outer("spans")
+    )
+    is_wanted = F.col("span_position").isNotNull() & (F.col("fault").isNull() | F.lit(keep_faulty))
+    return spans.where(is_wanted).select(*_span_columns(fields, HTTP_STATUS_KEY))
 
 
-def with_spans(
-    messages: DataFrame,
-    fields: Sequence[str] = ALL_FIELDS,
-    *,
-    status_key: str = HTTP_STATUS_KEY,
-    require_ids: bool = False,
-) -> DataFrame:
-    """Add ``spans``: the message's spans in document order, each with its ``fault``; null if it is unreadable."""
-    fields = list(dict.fromkeys([*ID_FIELDS, *fields] if require_ids else fields))
-    names = ["service_name", "kind", "start_ns", "end_ns", *fields]
+def with_spans(messages: DataFrame, *, require_ids: bool = False, keep_resources: bool = False) -> DataFrame:
+    """Add ``spans``: the message's spans in document order, each with its ``fault``; null if it is unreadable.
+
+    Only what decides a fault is typed here. The rest is left for after the spans have become rows, where Spark
+    generates code for it and skips the spans that are not wanted.
+    """
 
     def described(entry: Column) -> Column:
         resource = entry["resource"]
-        attributes = typed_attributes(resource["attributes"]) if "resource_attributes" in fields else F.lit(None)
         return F.struct(
             otlp.resource_service(resource).alias("service_name"),
-            attributes.alias("attributes"),
-            entries(entry["scopeSpans"]).alias("scopes"),
+            F.when(F.lit(keep_resources), resource["attributes"]).alias("attributes"),
+            entry["scopeSpans"].alias("scopes"),
         )
 
-    def typed_spans(resource: Column, scope: Column) -> Column:
-        def typed(span: Column) -> Column:
-            readers = _field_readers(resource, scope, span, status_key)
-            return F.struct(*(readers[name]().alias(name) for name in names))
+    def placed(resource: Column, scope: Column, span: Column) -> Column:
+        return F.struct(
+            resource["service_name"].alias("service_name"),
+            F.when(span["kind"].isNull(), 0).otherwise(json_integer(span["kind"], "int")).alias("kind"),
+            json_integer(span["startTimeUnixNano"]).alias("start_ns"),
+            json_integer(span["endTimeUnixNano"]).alias("end_ns"),
+            resource["attributes"].alias("sent_resource"),
+            scope["scope"]["name"].alias("scope_name"),
+            span.alias("sent"),
+        )
 
-        return F.transform(entries(scope["spans"]), typed)
+    def of_resource(resource: Column) -> Column:
+        return flat_map(
+            entries(resource["scopes"]),
+            lambda scope: F.transform(entries(scope["spans"]), lambda span: placed(resource, scope, span)),
+        )
 
     def judged(span: Column, position: Column) -> Column:
         fault = F.when(span["start_ns"].isNull() | span["end_ns"].isNull(), BAD_TIME)
         fault = fault.when(span["kind"].isNull(), BAD_KIND)
         if require_ids:
-            fault = fault.when(span["trace_id"].isNull() | span["span_id"].isNull(), NO_IDS)
-        return F.struct(
-            position.alias("span_position"), *(span[name].alias(name) for name in names), fault.alias("fault")
-        )
+            trace_id, span_id = (present_id(span["sent"][name]) for name in ("traceId", "spanId"))
+            fault = fault.when(trace_id.isNull() | span_id.isNull(), NO_IDS)
+        return span.withField("span_position", position).withField("fault", fault)
 
-    resources = F.transform(entries(F.col("document.resourceSpans")), described)
-    spans = flat_map(
-        resources, lambda resource: flat_map(resource["scopes"], lambda scope: typed_spans(resource, scope))
-    )
+    spans = flat_map(F.transform(entries(F.col("document.resourceSpans")), described), of_resource)
     return (
         otlp.with_document(messages, trace_layout())
         .withColumn("spans", F.when(F.col("document").isNotNull(), F.transform(spans, judged)))
@@ -163,29 +166,22 @@ def with_spans(
     )
 
 
-def _field_readers(resource: Column, scope: Column, span: Column, status_key: str) -> dict[str, Callable[[], Column]]:
-    """How each field comes from a parsed span. Only the requested ones are built and evaluated."""
-
-    def http_status() -> Column:
-        value = first_value(span["attributes"], status_key)
-        return F.coalesce(json_integer(value["intValue"]).cast("string"), value["stringValue"], F.lit(""))
-
-    return {
-        "service_name": lambda: resource["service_name"],
-        "resource_attributes": lambda: resource["attributes"],
-        "scope_name": lambda: scope["scope"]["name"],
-        "kind": lambda: F.when(span["kind"].isNull(), 0).otherwise(json_integer(span["kind"], "int")),
-        "start_ns": lambda: json_integer(span["startTimeUnixNano"]),
-        "end_ns": lambda: json_integer(span["endTimeUnixNano"]),
-        "trace_id": lambda: present_id(span["traceId"]),
-        "span_id": lambda: present_id(span["spanId"]),
-        "parent_span_id": lambda: present_id(span["parentSpanId"]),
-        "span_name": lambda: F.coalesce(span["name"], F.lit("")),
-        "http_status": http_status,
-        "status_code": lambda: F.coalesce(json_integer(span["status"]["code"], "int"), F.lit(0)),
-        "attributes": lambda: typed_attributes(span["attributes"]),
-        "span_events": lambda: F.transform(entries(span["events"]), _typed_event),
+def _span_columns(fields: Sequence[str], status_key: str) -> list[Column | str]:
+    sent = F.col("sent")
+    response = first_value(sent["attributes"], status_key)
+    typed = {
+        "trace_id": present_id(sent["traceId"]),
+        "span_id": present_id(sent["spanId"]),
+        "parent_span_id": present_id(sent["parentSpanId"]),
+        "span_name": F.coalesce(sent["name"], F.lit("")),
+        "http_status": F.coalesce(json_integer(response["intValue"]).cast("string"), response["stringValue"], F.lit("")),
+        "status_code": F.coalesce(json_integer(sent["status"]["code"], "int"), F.lit(0)),
+        "attributes": typed_attributes(sent["attributes"]),
+        "span_events": F.transform(entries(sent["events"]), _typed_event),
+        "scope_name": F.col("scope_name"),
+        "resource_attributes": typed_attributes(F.col("sent_resource")),
     }
+    return [*_MESSAGE_COLUMNS, *_SPAN_COLUMNS, *(typed[name].alias(name) for name in fields)]
 
 
 def _typed_event(event: Column) -> Column:

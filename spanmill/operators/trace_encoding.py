@@ -22,25 +22,30 @@ def encode_messages(spans: DataFrame, message_key: Sequence[str] = ("export_id",
     into a task; ``encode_bounded_messages`` splits the exports that would not.
     """
     earliest = F.min("earliest_ts").alias("earliest_ts")
-    scope_name = F.col("scope_name")
-    scope = F.struct(F.when(scope_name.isNotNull(), F.struct(scope_name.alias("name"))).alias("scope"), "spans")
-    resource = F.struct(F.struct(_resource_attributes().alias("attributes")).alias("resource"), "scopeSpans")
     return (
         spans.repartition(*message_key)
-        .withColumn("resource_attributes", F.coalesce(_keyed(F.col("resource_attributes")), F.array()))
-        .groupBy(*message_key, "service_name", "resource_attributes", "scope_name")
-        .agg(F.min("arrival_ts").alias("earliest_ts"), F.collect_list(_span()).alias("spans"))
-        .groupBy(*message_key, "service_name", "resource_attributes")
-        .agg(earliest, F.sum(F.size("spans")).alias("span_count"), F.collect_list(scope).alias("scopeSpans"))
+        .withColumn("resource", _json(F.struct(_resource_attributes().alias("attributes"))))
+        .withColumn("scope", _json(F.struct(F.col("scope_name").alias("name"))))
+        .groupBy(*message_key, "service_name", "resource", "scope")
+        .agg(
+            F.min("arrival_ts").alias("earliest_ts"),
+            F.count("*").alias("span_count"),
+            _json_object(scope=F.col("scope"), spans=_json_list(_json(_span()))).alias("entry"),
+        )
+        .groupBy(*message_key, "service_name", "resource")
+        .agg(
+            earliest,
+            F.count("*").alias("scope_count"),
+            F.sum("span_count").alias("span_count"),
+            _json_object(resource=F.col("resource"), scopeSpans=_json_list(F.col("entry"))).alias("entry"),
+        )
         .groupBy(*message_key)
         .agg(
             F.min("earliest_ts").alias("arrival_ts"),
             F.count("*").alias("resource_count"),
-            F.sum(F.size("scopeSpans")).alias("scope_count"),
+            F.sum("scope_count").alias("scope_count"),
             F.sum("span_count").alias("span_count"),
-            F.to_json(
-                F.struct(F.collect_list(resource).alias("resourceSpans")), {"ignoreNullFields": "true"}
-            ).alias("payload"),
+            _json_object(resourceSpans=_json_list(F.col("entry"))).alias("payload"),
         )
     )
 
@@ -50,16 +55,15 @@ def encode_bounded_messages(spans: DataFrame, max_spans: int = MAX_SPANS_PER_MES
 
     An export with more than ``max_spans`` rows is dealt out over messages of about half that size.
     """
-    export = ["export_id", "received_ts"]
+    key = ["export_id", "received_ts"]
     spans = spans.withColumn("received_ts", F.col("arrival_ts"))
-    part = F.lit(0).cast("bigint")
-    oversized = oversized_groups(spans, export, max_spans)
+    oversized = oversized_groups(spans, key, max_spans)
     if oversized is not None:
         # Copies of a row have to part too, so the rows are numbered as they are read, before any shuffle.
-        spans = spans.withColumn("row_number", F.monotonically_increasing_id()).join(oversized, export, "left")
-        part = F.coalesce(F.pmod(F.xxhash64("row_number"), F.ceil(2 * F.col("group_size") / max_spans)), part)
-    key = [*export, "part"]
-    messages = encode_messages(spans.withColumn("part", part), key)
+        part = F.pmod(F.xxhash64("row_number"), F.ceil(2 * F.col("group_size") / max_spans))
+        numbered = spans.withColumn("row_number", F.monotonically_increasing_id())
+        spans, key = numbered.join(oversized, key, "left").withColumn("part", part), [*key, "part"]
+    messages = encode_messages(spans, key)
     return messages.select(F.xxhash64(*key).alias("message_id"), "arrival_ts", *COUNT_COLUMNS, "payload")
 
 
@@ -87,28 +91,39 @@ def _event(event: Column) -> Column:
 
 
 def _resource_attributes() -> Column:
-    others = _attributes(F.col("resource_attributes"))
+    others = F.coalesce(_attributes(F.col("resource_attributes")), F.array())
     nothing = F.lit(None)
-    service = _attribute(F.lit(SERVICE_NAME_KEY), F.col("service_name"), nothing, nothing, nothing)
+    name = _value(F.col("service_name"), nothing, nothing, nothing)
+    service = F.struct(F.lit(SERVICE_NAME_KEY).alias("key"), name.alias("value"))
     return F.when(F.col("service_name").isNull(), others).otherwise(F.concat(F.array(service), others))
 
 
-def _keyed(attributes: Column) -> Column:
-    return F.filter(attributes, lambda entry: entry["key"].isNotNull())
-
-
 def _attributes(attributes: Column) -> Column:
-    fields = ("string_value", "int_value", "double_value", "bool_value")
-    return F.transform(
-        _keyed(attributes), lambda entry: _attribute(entry["key"], *(entry["value"][field] for field in fields))
-    )
+    def encoded(entry: Column) -> Column:
+        value = _value(*(entry["value"][f"{name}_value"] for name in ("string", "int", "double", "bool")))
+        return F.struct(entry["key"].alias("key"), F.when(entry["value"].isNotNull(), value).alias("value"))
 
+    return F.transform(F.filter(attributes, lambda entry: entry["key"].isNotNull()), encoded)
 
-def _attribute(key: Column, string: Column, integer: Column, double: Column, boolean: Column) -> Column:
-    value = F.struct(
+
+def _value(string: Column, integer: Column, double: Column, boolean: Column) -> Column:
+    return F.struct(
         string.alias("stringValue"),
         integer.cast("string").alias("intValue"),
         double.cast("double").alias("doubleValue"),
         boolean.cast("boolean").alias("boolValue"),
     )
-    return F.struct(key.alias("key"), value.alias("value"))
+
+
+def _json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "true"})
+
+
+def _json_list(texts: Column) -> Column:
+    """Aggregate JSON texts into a JSON list. Text passes through the levels far cheaper than nested structs do."""
+    return F.concat(F.lit("["), F.concat_ws(",", F.collect_list(texts)), F.lit("]"))
+
+
+def _json_object(**texts: Column) -> Column:
+    members = [F.concat(F.lit(f'"{name}":'), text) for name, text in texts.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

@@ -17,7 +17,7 @@ from spanmill.functions.spans import (
 )
 from spanmill.operators.ancestry import MAX_SPANS_IN_TASK, climb
 from spanmill.operators.hot_keys import oversized_groups
-from spanmill.operators.ordering import before, with_max_before
+from spanmill.operators.ordering import before, slice_number, with_max_before
 from spanmill.operators.spans import distinct_spans
 from spanmill.storage import materialize
 
@@ -186,24 +186,23 @@ def _covered_by_children(distinct: DataFrame, max_children_in_task: int) -> Data
         "trace_id", F.col("parent_span_id").alias("span_id"), F.struct("start_ns", "end_ns").alias("child")
     )
     low, high = F.col("low"), F.col("high")
+    covers = distinct.select(*SPAN_KEY, "start_ns", "end_ns")
 
-    def clipped(rows: DataFrame) -> DataFrame:
-        return (
-            rows.join(distinct.select(*SPAN_KEY, "start_ns", "end_ns"), SPAN_KEY)
-            .withColumns({"low": F.greatest("child.start_ns", "start_ns"), "high": F.least("child.end_ns", "end_ns")})
-            .where(low < high)
-        )
+    def clipped(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        bounds = {"low": F.greatest("child.start_ns", "start_ns"), "high": F.least("child.end_ns", "end_ns")}
+        return rows.join(parents, SPAN_KEY).withColumns(bounds).where(low < high)
 
     crowded = oversized_groups(children, SPAN_KEY, max_children_in_task)
     few = children if crowded is None else children.join(crowded, SPAN_KEY, "left_anti")
-    swept = clipped(few).withColumn("reach", F.max(high).over(before(Window.partitionBy(*SPAN_KEY).orderBy(low))))
+    reach = F.max(high).over(before(Window.partitionBy(*SPAN_KEY).orderBy(low)))
+    swept = clipped(few, covers.hint("merge")).withColumn("reach", reach)
     if crowded is not None:
         many = (
-            clipped(children.join(crowded, SPAN_KEY, "left_semi"))
-            .groupBy(*SPAN_KEY, "start_ns", "end_ns", low)
+            clipped(children, materialize(covers.join(crowded, SPAN_KEY, "left_semi")))
+            .groupBy(low, *covers.columns)
             .agg(F.max(high).alias("high"))
         )
-        time_slice = floor_div(low - F.col("start_ns"), floor_div(duration_ns(), _SLICES_PER_CROWDED_SPAN) + 1)
+        time_slice = slice_number(low - F.col("start_ns"), floor_div(duration_ns(), _SLICES_PER_CROWDED_SPAN) + 1)
         sliced = with_max_before(many, SPAN_KEY, [low], time_slice, high, "reach")
         swept = swept.select(*sliced.columns).unionByName(sliced)
     added = F.greatest(high - F.greatest(low, "reach"), F.lit(0))

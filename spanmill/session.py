@@ -20,3 +20,7 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """A session with the recommended settings. Without ``master`` the launcher decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from spanmill import schemas, storage
 from spanmill.functions.clock import floor_div
 from spanmill.functions.series import label, label_pair, series_key
 from spanmill.operators.samples import SLICE_MS
+from spanmill.session import shuffle_partitions
 from spanmill.sinks.sender import RECEIPTS, SendLimits, send_lane
 from spanmill.sinks.tables import LoadTable, empty_table
 from spanmill.sinks.transports import REQUEST_SUFFIX, Transport
@@ -50,7 +51,7 @@ class RemoteWriteSink:
         receipts = self.receipts(spark)
         if receipts.has(load):
             return
-        lanes = self.lanes or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lanes = self.lanes or shuffle_partitions(spark)
         refusals = Observation()
         sent = (
             _runs(samples)

@@ -66,7 +66,7 @@ class AppMetricsJob:
             self.ledger.write(self._revised(component_values(points, *_SENDER, "request_id", "point_position")), load)
         samples = (
             self.ledger.read_all([load])
-            .join(self.series.read_all(), COMPONENT_KEY)
+            .join(self.series.read_all(), COMPONENT_KEY, "left")
             .groupBy("timestamp_ms", "series_key", "metric_name", "labels")
             .agg(F.max("sample_value").alias("sample_value"), F.bool_or("is_changed").alias("is_changed"))
         )

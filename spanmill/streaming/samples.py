@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
-from spanmill.functions.clock import floor_div
 from spanmill.functions.otlp import ACCEPTED, REJECTED
-from spanmill.operators.ordering import with_max_before
+from spanmill.operators.ordering import slice_number, with_max_before
 from spanmill.operators.samples import identify, nameless
 from spanmill.sinks.sample_store import SampleStore
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
+from spanmill.storage import materialize
 from spanmill.streaming.carry_over import carry_over
 from spanmill.streaming.runtime import StreamRun
 
@@ -108,8 +108,8 @@ class SampleAdmissionJob:
 def _judged(samples: DataFrame, tallies: DataFrame) -> DataFrame:
     time, behind = F.col("timestamp_ms"), F.col("behind_ms")
     named = identify(samples)
-    rows = named.groupBy(*named.columns).agg(F.count("*").alias("row_count"))
-    arrival_slice = floor_div(F.unix_seconds("arrival_ts"), _ARRIVAL_SLICE_SECONDS)
+    rows = materialize(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")))
+    arrival_slice = slice_number(F.unix_seconds("arrival_ts"), _ARRIVAL_SLICE_SECONDS)
     order = ["arrival_ts", "batch_id", time, "sample_value"]
 
     def verdict(reason: Column, copies: Column) -> Column:

@@ -70,7 +70,7 @@ class ServiceExpiryJob:
         )
         series = materialize(
             rows.select("service_name", "window_start", "series", "span_count")
-            .join(lives, ["service_name", "window_start"])
+            .join(lives, ["service_name", "window_start"], "left")
             .groupBy(*_LIFE, "series")
             .agg(F.sum("span_count").alias("span_count"))
         )

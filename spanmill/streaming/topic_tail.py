@@ -69,7 +69,7 @@ class TopicTailJob:
         is_unreadable = F.col("spans").isNull()
         accepted_count = F.size(F.filter("spans", lambda span: span["fault"].isNull()))
         read = (
-            with_spans(fresh, fields=())
+            with_spans(fresh)
             .groupBy("topic_partition")
             .agg(
                 F.coalesce(F.min("start_offset"), unknown_start).alias("start_offset"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -41,13 +40,13 @@ def ask(folder: str | Path, statement: str) -> list[dict]:
 
 def records(result: DataFrame) -> list[dict]:
     """The rows as dictionaries, with timestamps in UTC and without a zone."""
-    return [{name: _plain(value) for name, value in row.items()} for row in result.toArrow().to_pylist()]
+    return _without_zones(result.toArrow()).to_pylist()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, which goes by their floats last, as those may differ in the last digits."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns), strict=True)]
+    table = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
@@ -63,10 +62,10 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None
     assert_same_rows(result.toArrow(), fetch(open_tables(folder), sql.statement(name)))
 
 
-def _plain(value: object) -> object:
-    if isinstance(value, datetime) and value.tzinfo:
-        return (value - value.utcoffset()).replace(tzinfo=None)
-    return value
+def _without_zones(table: pa.Table) -> pa.Table:
+    plain = pa.timestamp("us")
+    fields = [field.with_type(plain) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields))
 
 
 def _is_close(got: object, wanted: object) -> bool:
