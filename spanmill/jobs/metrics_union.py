@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.buckets import LatencyBuckets
-from spanmill.functions.clock import utc_date, window_start
+from spanmill.functions.clock import plus_seconds, utc_date, window_start
 from spanmill.functions.dimensions import Dimensions
 from spanmill.operators.metric_decoding import (
     SOURCE_COLUMNS,
@@ -14,17 +14,10 @@ from spanmill.operators.metric_decoding import (
     distinct_points,
     rejected_messages,
     triage_metric_messages,
-    with_source,
 )
 from spanmill.operators.samples import with_sample_date
 from spanmill.operators.span_metrics import FLUSH_SECONDS, histograms
-from spanmill.operators.translation import (
-    COMPONENT_KEY,
-    component_series,
-    component_values,
-    span_metric_points,
-    with_cumulative_value,
-)
+from spanmill.operators.translation import span_metric_points, translate
 from spanmill.sinks.tables import replace_partitions
 from spanmill.storage import intermediate_tables, materialize
 
@@ -56,13 +49,8 @@ def union_metrics(
         replace_partitions(rejects, f"{target}/quarantine", "arrival_date")
 
         counted = histograms(spans, [window_start("arrival_ts", window_seconds), *dimensions.columns()], buckets)
-        from_spans = with_source(span_metric_points(counted, dimensions, buckets, window_seconds))
+        window_end = plus_seconds("window_start", window_seconds)
+        from_spans = span_metric_points(counted, dimensions.names, buckets, window_end, is_delta=True)
         from_apps = distinct_points(accepted_points(triaged), *point)
         points = materialize(tagged(from_apps, APP_ORIGIN).unionByName(tagged(from_spans, SPAN_ORIGIN)))
-
-        samples = (
-            with_cumulative_value(component_values(points, "origin"))
-            .join(materialize(component_series(points)), COMPONENT_KEY, "left")
-            .select("origin", "job", "metric_name", "labels", "series_key", "timestamp_ms", "sample_value")
-        )
-        return replace_partitions(with_sample_date(samples), f"{target}/samples", "sample_date")
+        return replace_partitions(with_sample_date(translate(points, "origin")), f"{target}/samples", "sample_date")

@@ -1,6 +1,6 @@
 """Metrics of all span kinds per window and dimensions: calls, latency histograms, exemplars and event counts.
 
-Each is one aggregation, so a busy service is reduced inside the tasks that read it before anything is shuffled.
+Each starts with an aggregation, so a busy service is reduced inside the tasks that read it, before any shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from spanmill.functions.buckets import LatencyBuckets, accumulated, histogram_qu
 from spanmill.functions.clock import window_start
 from spanmill.functions.dimensions import HTTP_STATUS_CODE, Dimensions
 from spanmill.functions.spans import clamped_duration_ns, duration_ns, exception_columns, http_status, present_id
+from spanmill.operators.lifetimes import cumulative_stretches, flushes
 from spanmill.operators.spans import requests, span_events, timed_spans
+from spanmill.storage import materialize_measured
 
 # How often span metrics are flushed, and how long a silent resource keeps its series.
 FLUSH_SECONDS = 15
@@ -43,6 +45,24 @@ def histograms(spans: DataFrame, by: Sequence[Column | str], buckets: LatencyBuc
     )
 
 
+def cumulative_histograms(
+    spans: DataFrame,
+    dimensions: Dimensions = Dimensions(),
+    buckets: LatencyBuckets = LatencyBuckets(),
+    flush_seconds: int = FLUSH_SECONDS,
+    expiry_seconds: int = EXPIRY_SECONDS,
+) -> DataFrame:
+    """The totals of every live series at each ``flush_ts`` up to the last window with spans, as the stream has them."""
+    counted = histograms(spans, [window_start("arrival_ts", flush_seconds), *dimensions.columns()], buckets)
+    deltas, last_second = materialize_measured(counted, F.max(F.unix_seconds("window_start")))
+    horizon = F.timestamp_seconds(F.lit(last_second).cast("bigint"))
+    values = ["calls", "duration_ns", *buckets.columns]
+    stretches = cumulative_stretches(
+        deltas, dimensions.resource_names, dimensions.names, values, horizon, flush_seconds, expiry_seconds
+    )
+    return flushes(stretches, flush_seconds).select(*dimensions.names, "flush_ts", "life_start", *values)
+
+
 def bucket_rows(counted: DataFrame, buckets: LatencyBuckets = LatencyBuckets()) -> DataFrame:
     """Histograms in the store's form: a row per bucket with ``le``, ``bucket_count`` and ``cumulative_count``."""
     keys = counted.drop("calls", "duration_ns", *buckets.columns).columns

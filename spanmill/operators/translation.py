@@ -7,12 +7,14 @@ rows go through the shuffle that running totals need.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanmill import schemas
 from spanmill.functions.buckets import LatencyBuckets, accumulated, array_total
 from spanmill.functions.clock import NANOS_PER_MILLI, NANOS_PER_SECOND
-from spanmill.functions.dimensions import Dimensions
 from spanmill.functions.series import (
     INFINITE_BOUND,
     canonical_labels,
@@ -21,7 +23,7 @@ from spanmill.functions.series import (
     series_key,
     store_name,
 )
-from spanmill.operators.metric_decoding import HISTOGRAM, SOURCE_COLUMNS, SUM
+from spanmill.operators.metric_decoding import HISTOGRAM, SOURCE_COLUMNS, SUM, with_source
 from spanmill.operators.temporality import with_running_total
 from spanmill.storage import materialize
 
@@ -30,6 +32,7 @@ COMPONENT_KEY = ["source_id", "component"]
 # The metrics that are derived from spans.
 CALLS_METRIC = "calls"
 DURATION_METRIC = "duration_milliseconds"
+EVENTS_METRIC = "events"
 
 
 def translated_metric_name() -> Column:
@@ -93,39 +96,56 @@ def with_cumulative_value(values: DataFrame) -> DataFrame:
     )
 
 
+def translate(points: DataFrame, *columns: str) -> DataFrame:
+    """The identified samples of a table of distinct points, deltas as running totals, with ``job`` and ``columns``."""
+    return (
+        with_cumulative_value(component_values(points, *columns))
+        .join(materialize(component_series(points)), COMPONENT_KEY, "left")
+        .select(*columns, "job", "metric_name", "labels", "series_key", "timestamp_ms", "sample_value")
+    )
+
+
 def span_metric_points(
-    histograms: DataFrame, dimensions: Dimensions, buckets: LatencyBuckets, window_seconds: int
+    histograms: DataFrame, dimensions: Sequence[str], buckets: LatencyBuckets, time: Column, is_delta: bool
 ) -> DataFrame:
-    """Per-window span histograms as delta points, so that they share the translation of application metrics."""
+    """Span histograms as metric points, so that they share the translation of application metrics."""
+    bounds = F.lit([float(bound) for bound in buckets.bounds_ms])
+    points = [
+        _point(CALLS_METRIC, F.col("calls")),
+        _point(DURATION_METRIC, F.col("duration_ns") / NANOS_PER_MILLI, bounds, F.array(*buckets.columns)),
+    ]
+    return _derived_points(histograms, dimensions, time, is_delta, points)
+
+
+def event_metric_points(counters: DataFrame, dimensions: Sequence[str], time: Column) -> DataFrame:
+    """Cumulative event counters as metric points."""
+    return _derived_points(counters, dimensions, time, False, [_point(EVENTS_METRIC, F.col("event_count"))])
+
+
+def _point(name: str, value: Column, bounds: Column | None = None, counts: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(name).alias("metric_name"),
+        F.lit(SUM if bounds is None else HISTOGRAM).alias("metric_type"),
+        F.lit(bounds is None).alias("is_monotonic"),
+        value.cast("double").alias("point_value"),
+        F.lit(bounds).cast("array<double>").alias("bounds"),
+        F.lit(counts).cast("array<bigint>").alias("bucket_counts"),
+    )
 
-    def point(name: str, metric_type: str, value: Column, bounds: Column, counts: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("metric_name"),
-            F.lit(metric_type).alias("metric_type"),
-            F.lit(metric_type == SUM).alias("is_monotonic"),
-            value.cast("double").alias("point_value"),
-            bounds.cast("array<double>").alias("bounds"),
-            counts.cast("array<bigint>").alias("bucket_counts"),
-        )
 
-    points = F.array(
-        point(CALLS_METRIC, SUM, F.col("calls"), F.lit(None), F.lit(None)),
-        point(
-            DURATION_METRIC,
-            HISTOGRAM,
-            F.col("duration_ns") / NANOS_PER_MILLI,
-            F.lit([float(bound) for bound in buckets.bounds_ms]),
-            F.array(*buckets.columns),
-        ),
-    )
-    attributes = [label_pair(name, F.col(name)) for name in sorted(dimensions.names) if name != "service_name"]
-    return histograms.select(
-        "service_name",
-        F.lit("").alias("instance_id"),
-        F.lit(True).alias("is_delta"),
-        F.array(*attributes).alias("attributes"),
-        ((F.unix_seconds("window_start") + window_seconds) * NANOS_PER_SECOND).alias("time_ns"),
-        F.inline(points),
+def _derived_points(
+    rows: DataFrame, dimensions: Sequence[str], time: Column, is_delta: bool, points: Sequence[Column]
+) -> DataFrame:
+    attributes = [label_pair(name, F.col(name)) for name in sorted(dimensions) if name != "service_name"]
+    return with_source(
+        rows.select(
+            "service_name",
+            F.lit("").alias("instance_id"),
+            F.lit(is_delta).alias("is_delta"),
+            F.array(*attributes).cast(schemas.LABELS).alias("attributes"),
+            (F.unix_seconds(time) * NANOS_PER_SECOND).alias("time_ns"),
+            F.inline(F.array(*points)),
+        )
     )
 
 

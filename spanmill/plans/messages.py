@@ -93,13 +93,4 @@ def trace_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{output}/topic")
     job = FanOutJob(spark, SPANS.source(data_dir), topic, output)
     job.start(drain(spark, output))
-    exported = decode_spans(topic.source().read(spark), fields=(), keep_faulty=True).select("service_name", span_kind())
-    return (
-        exported.unionByName(job.metrics(), allowMissingColumns=True)
-        .groupBy("service_name", "span_kind")
-        .agg(
-            F.count_if(F.col("calls").isNull()).alias("exported_spans"),
-            F.zeroifnull(F.sum("calls")).alias("metered_calls"),
-            F.zeroifnull(F.sum("duration_ns")).alias("metered_duration_ns"),
-        )
-    )
+    return job.audit(topic.source().read(spark))

@@ -23,6 +23,11 @@ def span_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.metrics.read_all().drop("load")
 
 
+def span_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flush of the span metrics, rebuilt in batch for a stretch of history."""
+    return span_metrics.cumulative_histograms(SPANS.read(spark, data_dir))
+
+
 def service_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lives of the services: runs of activity without five silent minutes."""
     job = ServiceExpiryJob(spark, SPANS.source(data_dir), work_folder(spark, "service-expiry"))

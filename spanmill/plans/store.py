@@ -70,8 +70,7 @@ def latest_sample_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current value after the whole stream; a series whose newest value is not finite is stale."""
     job = LatestSampleJob(spark, METRIC_SAMPLES.source(data_dir), work_folder(spark, "latest-sample"))
     job.start(drain(spark, job.output))
-    value = finite_or_null(F.col("sample_value"))
-    return job.current.read_latest().withColumns({"sample_value": value, "is_stale": value.isNull()})
+    return job.values()
 
 
 def sample_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def decode_requests(bodies: Iterable[bytes]) -> Iterator[list[dict[str, list]]]:
     """The runs of each request body."""
     request_class = write_request_class()
     for body in bodies:
-        request = request_class.FromString(pa.decompress(body, _plain_size(body), "snappy", asbytes=True))
+        request = request_class.FromString(pa.decompress(body, uncompressed_size(body), "snappy", asbytes=True))
         yield [
             {
                 "labels": [{"name": label.name, "value": label.value} for label in series.labels],
@@ -80,7 +80,7 @@ def _body(request: Any) -> bytes:
     return pa.compress(request.SerializeToString(), "snappy", asbytes=True)
 
 
-def _plain_size(block: bytes) -> int:
+def uncompressed_size(block: bytes) -> int:
     """A Snappy block starts with its uncompressed size, seven bits to the byte."""
     size = 0
     for index, byte in enumerate(block):

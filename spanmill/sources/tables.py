@@ -12,11 +12,15 @@ from spanmill.sources.streams import FolderSource
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder called ``<name>.parquet``. See ``FolderSource`` for ``spread_by``."""
+    """A Parquet file or folder called ``<name>.parquet``.
+
+    See ``FolderSource`` for ``spread_by``. A table of JSON messages names its id column as ``message_id``.
+    """
 
     name: str
     schema: str
     spread_by: str | None = None
+    message_id: str | None = None
 
     def source(self, data_dir: str) -> FolderSource:
         return FolderSource(f"{data_dir}/{self.name}.parquet", self.schema, spread_by=self.spread_by)
@@ -25,8 +29,8 @@ class Table:
         return self.source(data_dir).read(spark)
 
 
-TRACE_MESSAGES = Table("trace_messages", schemas.TRACE_MESSAGES, spread_by="message_id")
+TRACE_MESSAGES = Table("trace_messages", schemas.TRACE_MESSAGES, spread_by="message_id", message_id="message_id")
 SPANS = Table("spans", schemas.SPANS)
-METRIC_MESSAGES = Table("metric_messages", schemas.METRIC_MESSAGES, spread_by="request_id")
+METRIC_MESSAGES = Table("metric_messages", schemas.METRIC_MESSAGES, spread_by="request_id", message_id="request_id")
 METRIC_SAMPLES = Table("metric_samples", schemas.METRIC_SAMPLES, spread_by="timestamp_ms")
 SERIES_SELECTORS = Table("series_selectors", schemas.SERIES_SELECTORS)

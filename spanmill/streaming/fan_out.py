@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from spanmill import storage
 from spanmill.functions.dimensions import Dimensions
+from spanmill.functions.spans import span_kind
 from spanmill.operators.span_metrics import FLUSH_SECONDS, call_counts
+from spanmill.operators.trace_decoding import decode_spans
 from spanmill.operators.trace_encoding import encode_bounded_messages
 from spanmill.sinks.tables import LoadTable
 from spanmill.sinks.topics import Topic
@@ -50,3 +52,17 @@ class FanOutJob:
             .groupBy("window_start", *self.dimensions.names)
             .agg(F.sum("calls").alias("calls"), F.sum("duration_ns").alias("duration_ns"))
         )
+
+    def audit(self, messages: DataFrame) -> DataFrame:
+        """Per service and kind, the spans in the topic's ``messages`` beside the calls and time in the metrics."""
+        return (
+            decode_spans(messages, fields=(), keep_faulty=True)
+            .select("service_name", span_kind())
+            .unionByName(self.table.read_all(), allowMissingColumns=True)
+            .groupBy("service_name", "span_kind")
+            .agg(
+                F.count_if(F.col("calls").isNull()).alias("exported_spans"),
+                F.zeroifnull(F.sum("calls")).alias("metered_calls"),
+                F.zeroifnull(F.sum("duration_ns")).alias("metered_duration_ns"),
+            )
+        )

@@ -63,10 +63,12 @@ class WallClockRedJob(RedMetricsJob):
     """
 
     def start(self, run: StreamRun) -> None:
-        heartbeat = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        requests = self._requests(run)
+        beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        # Literal nulls would be folded out of the state's key in a batch without requests; parsed ones stay.
+        blank = F.from_json(F.to_json(F.struct("value")), requests.schema).alias("blank")
         stamped = (
-            self._requests(run)
-            .unionByName(heartbeat.select(), allowMissingColumns=True)
+            requests.unionByName(beats.select(blank).select("blank.*"))
             .withColumn("processed_ts", F.current_timestamp())
             .withWatermark("processed_ts", "0 seconds")
         )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import Enum
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ class LateInputError(RuntimeError):
     """Input came further out of arrival order than the run allows, so closed windows lack it."""
 
 
+class StreamJob(Protocol):
+    def start(self, run: StreamRun) -> None:
+        """Start the job's queries. Unless the run is continuous, this returns when they have ended."""
+
+
 @dataclass
 class StreamRun:
     """One run of a job. Its queries keep their positions and state under ``checkpoint``.
@@ -58,13 +65,14 @@ class StreamRun:
         """The stream and, in a drain, one more row whose only value is ``END_OF_INPUT`` in ``column``."""
         folder = f"{self.checkpoint}/end-of-input"
         storage.make_folder(self.spark, folder)
-        if storage.glob(self.spark, f"{folder}/*.txt"):
+        if storage.exists(self.spark, f"{folder}/end.json"):
             if self.mode is not Mode.DRAIN:
                 raise ValueError(f"The job at {self.checkpoint} was drained. Give it a new checkpoint and output.")
         elif self.mode is Mode.DRAIN:
-            storage.write_text(self.spark, f"{folder}/end.txt", "end of input")
-        end = self.spark.readStream.text(folder).select(F.lit(END_OF_INPUT).alias(column))
-        return stream.unionByName(end, allowMissingColumns=True)
+            storage.write_text(self.spark, f"{folder}/end.json", json.dumps({column: END_OF_INPUT.isoformat()}))
+        # Spark prunes a source that has no rows in a batch, and saved state must have one schema either way.
+        nullable = stream.select(*(F.when(is_input(column), F.col(name)).alias(name) for name in stream.columns))
+        return nullable.unionByName(self.spark.readStream.schema(nullable.schema).json(folder))
 
     def watermarked(self, stream: DataFrame, column: str = "arrival_ts", lateness_seconds: int = 0) -> DataFrame:
         """The stream with a watermark on ``column`` that a drain moves past every window."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spanmill import schemas
 from spanmill.functions.otlp import ACCEPTED, REJECTED
+from spanmill.functions.series import finite_or_null
 from spanmill.operators.ordering import slice_number, with_max_before
 from spanmill.operators.samples import identify, nameless
 from spanmill.sinks.sample_store import SampleStore
@@ -63,6 +64,11 @@ class LatestSampleJob:
     def start(self, run: StreamRun) -> None:
         run.for_each_batch("current", identify(run.read(self.source)), self._upsert)
 
+    def values(self) -> DataFrame:
+        """Each series' current value. One that is not finite shows as null, and its series ``is_stale``."""
+        value = finite_or_null(F.col("sample_value"))
+        return self.current.read_latest().withColumns({"sample_value": value, "is_stale": value.isNull()})
+
     def _upsert(self, samples: DataFrame, load: int) -> None:
         known = self.current.read_latest(before=load)
         newest = F.max(F.struct("timestamp_ms", "batch_id", "sample_value")).alias("newest")

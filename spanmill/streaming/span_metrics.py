@@ -14,11 +14,14 @@ from spanmill.functions.spans import clamped_duration_ns, exception_columns
 from spanmill.operators.lifetimes import cumulative_stretches, flushes
 from spanmill.operators.span_metrics import EXPIRY_SECONDS, FLUSH_SECONDS, exemplar, unpack_exemplars
 from spanmill.operators.spans import timed_spans
+from spanmill.operators.translation import event_metric_points, span_metric_points, translate
+from spanmill.sinks.sample_store import SampleSink
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
 from spanmill.streaming.runtime import StreamRun
 
-_EVENT_KEYS = ("is_event", "exception_type", "exception_message")
+_EXCEPTION = ("exception_type", "exception_message")
+_EVENT_KEYS = ("is_event", *_EXCEPTION)
 
 
 @dataclass
@@ -27,7 +30,8 @@ class SpanMetricsJob:
 
     A streaming aggregation first reduces the spans to closed windows. The totals are then continued from those of
     the previous flush, series by series, so no task ever holds all series of a service. A service that was silent
-    for ``expiry_seconds`` is no longer in that flush, and is thereby forgotten.
+    for ``expiry_seconds`` is no longer in that flush, and is thereby forgotten. With a ``sink``, each flush is
+    also delivered as samples.
     """
 
     spark: SparkSession
@@ -37,6 +41,7 @@ class SpanMetricsJob:
     dimensions: Dimensions = Dimensions()
     flush_seconds: int = FLUSH_SECONDS
     expiry_seconds: int = EXPIRY_SECONDS
+    sink: SampleSink | None = None
 
     def __post_init__(self) -> None:
         series = ", ".join(f"{name} string" for name in self.dimensions.names)
@@ -107,3 +112,11 @@ class SpanMetricsJob:
         self.metrics.write(flushed.where("not is_event"), load)
         self.events.write(flushed.where("is_event").withColumnRenamed("calls", "event_count"), load)
         self.exemplars.write(unpack_exemplars(windows.where(F.col("exemplar").isNotNull()), self.dimensions), load)
+        if self.sink:
+            self.sink.write(self._samples(load), load)
+
+    def _samples(self, load: int) -> DataFrame:
+        names, time = self.dimensions.names, F.col("flush_ts")
+        histograms = span_metric_points(self.metrics.read_all([load]), names, self.buckets, time, is_delta=False)
+        events = event_metric_points(self.events.read_all([load]), [*names, *_EXCEPTION], time)
+        return translate(histograms.unionByName(events))
