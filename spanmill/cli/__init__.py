@@ -8,13 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+import spanmill
 from spanmill.cli import batch, streams
 from spanmill.cli.arguments import add_command
 from spanmill.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spanmill", description="Service metrics from OpenTelemetry traces, on Spark.")
+    parser = argparse.ArgumentParser(prog="spanmill", description=spanmill.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in (*streams.COMMANDS, *batch.COMMANDS):
         add_command(commands, command)

@@ -18,13 +18,15 @@ from spanmill.sinks.remote_write import RemoteWriteSink
 from spanmill.sinks.sample_store import SampleSink, SampleStore
 from spanmill.sinks.topics import FolderTopic, KafkaTopic, Topic
 from spanmill.sinks.transports import FolderTransport, HttpTransport
-from spanmill.sources.streams import EARLIEST, LATEST, TRACE_TOPIC, FolderSource, KafkaSource
+from spanmill.sources.archive import ArchiveSource
+from spanmill.sources.streams import EARLIEST, LATEST, TRACE_TOPIC, FolderSource, KafkaSource, Source
 from spanmill.sources.tables import TRACE_MESSAGES, Table
 
 Option = tuple[str, dict[str, Any]]
 Runner = Callable[[SparkSession, Namespace], None]
 
 _KAFKA = "kafka://"
+_ARCHIVE = "archive:"
 _REQUEST_FOLDER = "requests:"
 
 
@@ -67,46 +69,69 @@ def position(text: str) -> str | datetime:
 
 
 def dimension(text: str) -> Dimension:
-    key, _, default = text.partition("=")
-    return Dimension(key, default)
+    return Dimension(*setting(text))
 
 
-SOURCE = option("--source", f"Parquet file or folder; for messages also {_KAFKA}BROKERS/TOPIC", required=True)
+def setting(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    return key, value
+
+
+def settings_option(flag: str, meaning: str) -> Option:
+    return option(flag, meaning, type=setting, nargs="*", default=(), metavar="KEY=VALUE")
+
+
+_SOURCE_FORMS = f"Parquet file or folder; for messages also {_KAFKA}BROKERS/TOPIC, for traces also {_ARCHIVE}FOLDER"
+SINK_FORMS = f"remote-write URL, {_REQUEST_FOLDER}FOLDER for such requests as files, or the folder of a sample store"
+
+SOURCE = (
+    option("--source", _SOURCE_FORMS, required=True),
+    settings_option("--kafka-options", "further options of Spark's Kafka connector"),
+)
 OUTPUT = option("--output", "folder for the job's tables and its quarantine", required=True)
 TOPIC = option("--topic", f"folder or {_KAFKA}BROKERS/TOPIC that takes the trace messages", required=True)
-SINK_FORMS = f"remote-write URL, {_REQUEST_FOLDER}FOLDER for such requests as files, or the folder of a sample store"
-SINK = option("--sink", SINK_FORMS, required=True)
+SENDING = (
+    settings_option("--headers", "further HTTP headers of remote-write requests, such as a tenant"),
+    option("--lanes", "remote-write senders; by default one per shuffle partition", type=int, metavar="N"),
+)
+SINK = (option("--sink", SINK_FORMS, required=True), *SENDING)
 PREFIX = option("--prefix", "start of the two metric names", default=METRIC_PREFIX)
 BOUNDS = option("--bounds-ms", "upper bounds of the latency buckets", type=float, nargs="+", default=DEFAULT_BOUNDS_MS)
 DIMENSIONS = (
     option("--dimensions", "attributes as KEY[=DEFAULT]", type=dimension, nargs="*", default=Dimensions.extra),
-    option("--exclude", "built-in dimensions to omit", choices=BUILT_IN_DIMENSIONS, nargs="*", default=Dimensions.excluded),
+    option("--exclude", "built-in ones to omit", choices=BUILT_IN_DIMENSIONS, nargs="*", default=Dimensions.excluded),
     option("--resource-keys", "attributes that identify a resource besides its service", nargs="*", default=()),
 )
 
 
-def open_source(options: Namespace, table: Table) -> FolderSource | KafkaSource:
+def open_source(options: Namespace, table: Table) -> Source:
     """The ``--source``, which holds rows like those of ``table``."""
     per_batch = getattr(options, "max_per_batch", None)
-    if not options.source.startswith(_KAFKA):
-        return FolderSource(options.source, table.schema, per_batch, nested=table is TRACE_MESSAGES)
-    if table.message_id is None:
-        raise ValueError(f"A topic holds JSON messages, but this job reads {table.name} from Parquet files.")
-    return KafkaSource(*_brokers_and_topic(options.source), getattr(options, "starting", EARLIEST), per_batch, table.message_id)
+    if options.source.startswith(_ARCHIVE) and table is TRACE_MESSAGES:
+        return ArchiveSource(options.source.removeprefix(_ARCHIVE), per_batch)
+    if options.source.startswith(_KAFKA) and table.message_id:
+        brokers, topic = _brokers_and_topic(options.source)
+        starting = getattr(options, "starting", EARLIEST)
+        return KafkaSource(brokers, topic, starting, per_batch, table.message_id, dict(options.kafka_options))
+    if options.source.startswith((_ARCHIVE, _KAFKA)):
+        raise ValueError(f"This job reads {table.name}, which {options.source} cannot hold.")
+    return FolderSource(options.source, table.schema, per_batch, nested=table is TRACE_MESSAGES)
 
 
 def open_topic(options: Namespace) -> Topic:
-    return KafkaTopic(*_brokers_and_topic(options.topic)) if options.topic.startswith(_KAFKA) else FolderTopic(options.topic)
+    if options.topic.startswith(_KAFKA):
+        return KafkaTopic(*_brokers_and_topic(options.topic), dict(options.kafka_options))
+    return FolderTopic(options.topic)
 
 
 def open_sink(spark: SparkSession, options: Namespace) -> SampleSink:
-    receipts = f"{options.output}/receipts"
     if options.sink.startswith(("http://", "https://")):
-        return RemoteWriteSink(HttpTransport(options.sink), receipts)
-    if options.sink.startswith(_REQUEST_FOLDER):
-        folder = storage.qualified(spark, options.sink.removeprefix(_REQUEST_FOLDER))
-        return RemoteWriteSink(FolderTransport(folder), receipts)
-    return SampleStore(spark, options.sink)
+        transport = HttpTransport(options.sink, dict(options.headers))
+    elif options.sink.startswith(_REQUEST_FOLDER):
+        transport = FolderTransport(storage.qualified(spark, options.sink.removeprefix(_REQUEST_FOLDER)))
+    else:
+        return SampleStore(spark, options.sink)
+    return RemoteWriteSink(transport, f"{options.output}/receipts", lanes=options.lanes)
 
 
 def chosen_dimensions(options: Namespace) -> Dimensions:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spanmill import schemas
 from spanmill.cli.arguments import (
@@ -25,11 +25,13 @@ from spanmill.cli.arguments import (
     option,
     seconds,
 )
+from spanmill.functions.clock import MILLIS_PER_SECOND
 from spanmill.jobs import request_metrics, sample_delivery
 from spanmill.jobs.metrics_union import union_metrics
 from spanmill.jobs.sample_upsert import UpsertedSamples
 from spanmill.jobs.span_table import SpanTable
 from spanmill.operators.red import WINDOW_SECONDS
+from spanmill.operators.selectors import select_series
 from spanmill.operators.trace_decoding import triage_messages
 from spanmill.plans.catalog import ready_made_queries
 from spanmill.sinks.sample_store import SampleStore
@@ -38,16 +40,20 @@ from spanmill.sources.streams import FolderSource
 from spanmill.sources.tables import METRIC_MESSAGES, METRIC_SAMPLES, SPANS, TRACE_MESSAGES
 
 _UNTIL = option("--until", "ISO time up to which the input is complete, if more is still to come", type=moment)
+_SPANS = option("--spans", "Parquet file or folder of typed spans", required=True)
+_STORE = option("--store", "folder of the sample store", required=True)
+_DELIVERY = option("--delivery", "its number; a finished one is not sent again", type=int, required=True)
+_RESULT = option("--output", "new folder for the result as Parquet; without it the first rows are shown")
 
 
-@command(SOURCE, OUTPUT, option("--fail", "stop at the first fault and name it", action="store_true"))
+@command(*SOURCE, OUTPUT, option("--fail", "stop at the first fault and name it", action="store_true"))
 def decode_traces(spark: SparkSession, given: Namespace) -> None:
     """Decode trace messages into a new table of accepted spans and rejects."""
     messages = open_source(given, TRACE_MESSAGES).read(spark)
     create_table(triage_messages(messages, fail_on_fault=given.fail), given.output, "outcome")
 
 
-@command(SOURCE, TOPIC, option("--max-spans", "split exports with more rows than this", type=int, metavar="N"))
+@command(*SOURCE, TOPIC, option("--max-spans", "split exports with more rows than this", type=int, metavar="N"))
 def export_traces(spark: SparkSession, given: Namespace) -> None:
     """Encode typed spans as trace messages and publish them."""
     request_metrics.export_traces(open_source(given, SPANS).read(spark), open_topic(given), given.max_spans)
@@ -64,64 +70,77 @@ def backfill(spark: SparkSession, given: Namespace) -> None:
     request_metrics.backfill(spark, given.archive, given.output, given.window_seconds, given.prefix)
 
 
-@command(SOURCE, OUTPUT)
+@command(*SOURCE, OUTPUT)
 def spans_to_dashboard(spark: SparkSession, given: Namespace) -> None:
     """Run the whole path from typed spans to stored request samples, and show the first dashboard figures."""
     request_metrics.spans_to_dashboard(open_source(given, SPANS).read(spark), given.output).show(truncate=False)
 
 
-@command(SOURCE, option("--spans", "Parquet file or folder of typed spans", required=True), OUTPUT, BOUNDS, *DIMENSIONS)
+@command(*SOURCE, _SPANS, OUTPUT, BOUNDS, *DIMENSIONS)
 def metrics_union(spark: SparkSession, given: Namespace) -> None:
     """Translate application metrics (the source) and span metrics into one sample table."""
-    messages, spans = open_source(given, METRIC_MESSAGES).read(spark), FolderSource(given.spans, schemas.SPANS).read(spark)
+    messages = open_source(given, METRIC_MESSAGES).read(spark)
+    spans = FolderSource(given.spans, schemas.SPANS).read(spark)
     union_metrics(messages, spans, given.output, chosen_dimensions(given), chosen_buckets(given))
 
 
-@command(SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_800), _UNTIL)
+@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_800), _UNTIL)
 def merge_spans(spark: SparkSession, given: Namespace) -> None:
     """Merge new loads of trace messages into a span table."""
-    SpanTable(spark, given.output).merge(open_source(given, TRACE_MESSAGES).read(spark), given.load_seconds, given.until)
+    messages = open_source(given, TRACE_MESSAGES).read(spark)
+    SpanTable(spark, given.output).merge(messages, given.load_seconds, given.until)
 
 
-@command(SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_200), _UNTIL)
+@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_200), _UNTIL)
 def upsert_samples(spark: SparkSession, given: Namespace) -> None:
     """Upsert new loads of samples into a sample table."""
     samples = open_source(given, METRIC_SAMPLES).read(spark)
     UpsertedSamples(spark, given.output).upsert(samples, given.load_seconds, given.until)
 
 
-@command(option("--store", "folder of the sample store", required=True))
+@command(_STORE)
 def compact_samples(spark: SparkSession, given: Namespace) -> None:
     """Compact a sample store to one value per series and time."""
     SampleStore(spark, given.store).compact()
 
 
-@command(SOURCE, SINK, OUTPUT, option("--delivery", "its number; a finished one is not sent again", type=int, required=True))
+@command(*SOURCE, *SINK, OUTPUT, _DELIVERY)
 def deliver_samples(spark: SparkSession, given: Namespace) -> None:
     """Deliver pushed samples, each series in time order."""
     samples = open_source(given, METRIC_SAMPLES).read(spark)
     sample_delivery.deliver_samples(samples, open_sink(spark, given), given.output, given.delivery)
 
 
-@command(SOURCE, OUTPUT, seconds("window", "window length", 300))
+@command(*SOURCE, OUTPUT, seconds("window", "window length", 300))
 def downsample(spark: SparkSession, given: Namespace) -> None:
     """Write coarser aggregates of every series."""
     samples = open_source(given, METRIC_SAMPLES).read(spark)
     sample_delivery.write_downsampled(samples, given.output, given.window_seconds)
 
 
+@command(
+    _STORE,
+    option("--metric", "metric name; by default any"),
+    option("--match", "a condition on a label", nargs=3, action="append", metavar=("LABEL", "OPERATOR", "OPERAND")),
+    option("--start", "ISO time of the first sample", type=moment),
+    option("--end", "ISO time before which the samples lie", type=moment),
+    _RESULT,
+)
+def select(spark: SparkSession, given: Namespace) -> None:
+    """Read samples from a sample store by metric name, label matchers (=, !=, =~, !~) and time range."""
+    start_ms, end_ms = (time and round(time.timestamp() * MILLIS_PER_SECOND) for time in (given.start, given.end))
+    selected = select_series(SampleStore(spark, given.store).read(), given.metric, given.match or (), start_ms, end_ms)
+    _present(selected, given.output)
+
+
 @command(
     option("name", "the query; see list-queries", choices=list(ready_made_queries()), metavar="NAME"),
     option("--data", "folder that holds the tables", required=True),
-    option("--output", "new folder for the result as Parquet; without it the first rows are shown"),
+    _RESULT,
 )
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query."""
-    result = ready_made_queries()[given.name](spark, given.data)
-    if given.output:
-        create_table(result, given.output)
-    else:
-        result.show(truncate=60)
+    _present(ready_made_queries()[given.name](spark, given.data), given.output)
 
 
 @command()
@@ -131,6 +150,13 @@ def list_queries(spark: SparkSession, given: Namespace) -> None:
         print(f"{name}: {function.__doc__}")
 
 
+def _present(result: DataFrame, output: str | None) -> None:
+    if output:
+        create_table(result, output)
+    else:
+        result.show(truncate=100)
+
+
 COMMANDS = (
     decode_traces,
     export_traces,
@@ -142,6 +168,7 @@ COMMANDS = (
     compact_samples,
     deliver_samples,
     downsample,
+    select,
     query,
     list_queries,
 )

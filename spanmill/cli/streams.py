@@ -13,6 +13,7 @@ from spanmill.cli.arguments import (
     DIMENSIONS,
     OUTPUT,
     PREFIX,
+    SENDING,
     SINK,
     SINK_FORMS,
     SOURCE,
@@ -48,7 +49,7 @@ from spanmill.streaming.trace_assembly import TraceAssemblyJob
 JobBuilder = Callable[[SparkSession, Namespace], StreamJob]
 
 _RUN_OPTIONS = (
-    SOURCE,
+    *SOURCE,
     OUTPUT,
     option("--checkpoint", "shared folder for read positions and state", required=True),
     option("--mode", "when to stop", choices=[mode.value for mode in Mode], default=Mode.CONTINUOUS.value),
@@ -75,7 +76,7 @@ def stream_command(*options: Option) -> Callable[[JobBuilder], Command]:
 
 
 @stream_command(
-    SINK,
+    *SINK,
     PREFIX,
     seconds("window", "window length", RedMetricsJob.window_seconds),
     option("--clock", "what chooses a request's window", choices=["arrival", "wall"], default="arrival"),
@@ -149,6 +150,7 @@ def topic_tail(spark: SparkSession, given: Namespace) -> StreamJob:
     seconds("flush", "time between flushes", SpanMetricsJob.flush_seconds),
     seconds("expiry", "silence after which a service is forgotten", SpanMetricsJob.expiry_seconds),
     option("--sink", f"also deliver the flushes as samples: {SINK_FORMS}"),
+    *SENDING,
 )
 def span_metrics(spark: SparkSession, given: Namespace) -> StreamJob:
     """Turn typed spans into cumulative call counters, latency histograms, exemplars and event counters."""
@@ -182,7 +184,7 @@ def fan_out(spark: SparkSession, given: Namespace) -> StreamJob:
     return FanOutJob(spark, source, topic, given.output, chosen_dimensions(given), given.window_seconds)
 
 
-@stream_command(SINK)
+@stream_command(*SINK)
 def app_metrics(spark: SparkSession, given: Namespace) -> StreamJob:
     """Turn application metric exports into cumulative series, and deliver them."""
     return AppMetricsJob(spark, open_source(given, METRIC_MESSAGES), open_sink(spark, given), given.output)

@@ -68,7 +68,9 @@ def typed_value(value: Column) -> Column:
 
 def typed_attributes(attributes: Column) -> Column:
     """A parsed attribute list in the form that span tables use, in its order and with its repeated keys."""
-    return F.transform(
-        F.filter(attributes, lambda entry: entry["key"].isNotNull()),
-        lambda entry: F.struct(entry["key"].alias("key"), typed_value(entry["value"]).alias("value")),
-    )
+
+    def typed(entry: Column) -> Column:
+        value = F.when(entry["value"].isNotNull(), typed_value(entry["value"]))
+        return F.struct(entry["key"].alias("key"), value.alias("value"))
+
+    return F.transform(F.filter(attributes, lambda entry: entry["key"].isNotNull()), typed)

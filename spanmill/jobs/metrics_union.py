@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanmill.functions.buckets import LatencyBuckets
 from spanmill.functions.clock import plus_seconds, utc_date, window_start
 from spanmill.functions.dimensions import Dimensions
+from spanmill.operators.lifetimes import accumulate
 from spanmill.operators.metric_decoding import (
     SOURCE_COLUMNS,
     accepted_points,
@@ -49,8 +50,9 @@ def union_metrics(
         replace_partitions(rejects, f"{target}/quarantine", "arrival_date")
 
         counted = histograms(spans, [window_start("arrival_ts", window_seconds), *dimensions.columns()], buckets)
+        totals = accumulate(counted, dimensions.names, ["calls", "duration_ns", *buckets.columns])
         window_end = plus_seconds("window_start", window_seconds)
-        from_spans = span_metric_points(counted, dimensions.names, buckets, window_end, is_delta=True)
+        from_spans = span_metric_points(totals, dimensions.names, buckets, window_end)
         from_apps = distinct_points(accepted_points(triaged), *point)
         points = materialize(tagged(from_apps, APP_ORIGIN).unionByName(tagged(from_spans, SPAN_ORIGIN)))
         return replace_partitions(with_sample_date(translate(points, "origin")), f"{target}/samples", "sample_date")

@@ -16,7 +16,7 @@ from spanmill.operators.trace_decoding import accepted, rejected, triage_message
 from spanmill.operators.trace_encoding import MAX_SPANS_PER_MESSAGE, encode_bounded_messages, encode_messages
 from spanmill.sinks.tables import replace_partitions
 from spanmill.sinks.topics import FolderTopic, Topic
-from spanmill.sources.archive import read_archive
+from spanmill.sources.archive import ArchiveSource
 from spanmill.storage import intermediate_tables, materialize
 
 
@@ -36,7 +36,7 @@ def backfill(
     spark: SparkSession, archive: str, target: str, window_seconds: int = WINDOW_SECONDS, prefix: str = METRIC_PREFIX
 ) -> DataFrame:
     """Rebuild the request samples of an archive by event time, so that old spans land in their own windows."""
-    return rebuild_samples(read_archive(spark, archive), archive, target, event_time(), window_seconds, prefix)
+    return rebuild_samples(ArchiveSource(archive).read(spark), archive, target, event_time(), window_seconds, prefix)
 
 
 def rebuild_samples(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from spanmill.storage import intermediate_tables, materialize
 
 CHANGES = ("inserted", "replaced", "ignored")
 
+_REPORT = """
+    load_start timestamp, sample_date date, inserted_count bigint, replaced_count bigint, ignored_count bigint,
+    rows_after bigint
+"""
+
 
 class UpsertedSamples:
     """One row per series and time. A load rewrites only the dates that it has samples for."""
@@ -22,6 +28,7 @@ class UpsertedSamples:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.table = LoadTable(spark, f"{path}/samples", f"{schemas.STORED_SAMPLES}, change string", "sample_date")
+        self.reports = LoadTable(spark, f"{path}/changes", _REPORT)
 
     def upsert(self, samples: DataFrame, load_seconds: int, until: datetime | None = None) -> None:
         """Apply each window of arrivals as one load, in order. See ``unfinished_loads`` for which ones are due."""
@@ -33,20 +40,27 @@ class UpsertedSamples:
             for load, covered in sorted(staged.groupBy("load").agg(dates).collect()):
                 stored = self.read().where(self.table.in_partitions(covered))
                 self.table.write(_merged(stored, staged.where(F.col("load") == load)), load)
+        self._report_new_loads()
 
     def read(self) -> DataFrame:
         return self.table.read_latest().drop("change")
 
     def changes(self) -> DataFrame:
         """Per load and date: how many candidates were inserted, replaced a row or were ignored, and the rows after."""
-        return (
-            self.table.read_all()
-            .groupBy(F.timestamp_seconds("load").alias("load_start"), "sample_date")
-            .agg(
-                *(F.count_if(F.col("change") == change).alias(f"{change}_count") for change in CHANGES),
-                F.count("*").alias("rows_after"),
+        return self.reports.read_all().drop("load")
+
+    def _report_new_loads(self) -> None:
+        """Keep the counts apart from the rows, whose superseded versions a retention job may expire."""
+        reported_through = max(self.reports.loads(), default=-math.inf)
+        loads = [load for load in self.table.loads() if load > reported_through]
+        if loads:
+            counts = [F.count_if(F.col("change") == change).alias(f"{change}_count") for change in CHANGES]
+            report = (
+                self.table.read_all(loads)
+                .groupBy(F.timestamp_seconds("load").alias("load_start"), "sample_date")
+                .agg(*counts, F.count("*").alias("rows_after"))
             )
-        )
+            self.reports.write(report, loads[-1])
 
 
 def _merged(stored: DataFrame, offered: DataFrame) -> DataFrame:

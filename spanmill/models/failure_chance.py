@@ -53,7 +53,9 @@ def request_features(spans: DataFrame) -> DataFrame:
 def train(features: DataFrame) -> DataFrame:
     """The model: ``requests`` and ``failures`` per ``feature`` and hashed ``value``."""
     values = {_FLEET: F.lit(0), **{name: _value(inputs) for name, (_, inputs) in _FEATURES.items()}}
-    pairs = [F.struct(F.lit(name).alias("feature"), value.cast("bigint").alias("value")) for name, value in values.items()]
+    pairs = [
+        F.struct(F.lit(name).alias("feature"), value.cast("bigint").alias("value")) for name, value in values.items()
+    ]
     return (
         features.select(F.inline(F.array(*pairs)), "failed")
         .groupBy("feature", "value")
@@ -68,10 +70,11 @@ def score(features: DataFrame, model: DataFrame) -> DataFrame:
     log_odds = _log_odds(_FLEET)
     for name, (parent, inputs) in _FEATURES.items():
         prior = _PRIOR_REQUESTS * F.col(f"{parent}_rate")
+        rate = (F.zeroifnull("failures") + prior) / (F.zeroifnull("requests") + _PRIOR_REQUESTS)
         scored = (
             scored.withColumn("value", _value(inputs))
             .join(model.where(F.col("feature") == name), "value", "left")
-            .withColumn(f"{name}_rate", (F.zeroifnull("failures") + prior) / (F.zeroifnull("requests") + _PRIOR_REQUESTS))
+            .withColumn(f"{name}_rate", rate)
             .drop(*model.columns)
         )
         log_odds = log_odds + _log_odds(name) - _log_odds(parent)

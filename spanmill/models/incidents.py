@@ -44,7 +44,8 @@ def rank_incident_causes(
     services = materialize(_deviations(traffic, ["service_name"]))
     edges = _deviations(traffic.where(F.col("caller") != F.col("service_name")), ["caller", "service_name"])
     is_incident = (F.col("severity") >= min_severity) & (F.col("effect") >= math.log(min_ratio))
-    blame = _spread(_incident_windows(services.where(is_incident), window_seconds), materialize(_flows(services, edges)))
+    flows = materialize(_flows(services, edges))
+    blame = _spread(_incident_windows(services.where(is_incident), window_seconds), flows)
     rank = F.row_number().over(Window.partitionBy(*_INCIDENT).orderBy(F.desc("blame"), "cause_service"))
     return (
         blame.groupBy(*_INCIDENT, F.col("holder").alias("cause_service"))
@@ -94,19 +95,22 @@ def _deviations(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.sum(column).over(history) / F.sum(per).over(history)
 
     def signal(name: str, excess: Column, severity: Column, effect: Column) -> Column:
-        return F.struct(F.lit(name).alias("signal"), excess.alias("excess"), severity.alias("severity"), effect.alias("effect"))
+        return F.struct(
+            F.lit(name).alias("signal"), excess.alias("excess"), severity.alias("severity"), effect.alias("effect")
+        )
 
     def counted(name: str, seen: Column, expected: Column, both_ways: bool) -> Column:
         # The square root of a count has a standard deviation of about one half, whatever its mean.
         severity, effect = 2 * (F.sqrt(seen + 0.375) - F.sqrt(expected + 0.375)), F.log1p(seen) - F.log1p(expected)
         return signal(name, seen - expected, *(F.abs(value) if both_ways else value for value in (severity, effect)))
 
+    extra_ns = F.col("time_ns") - requests * usual("time_ns")
     slowdown = F.try_divide("log_time", requests) - usual("log_time")
     variance = F.greatest(usual("squared_log_time") - usual("log_time") ** 2, F.lit(_LEAST_LOG_DEVIATION**2))
     signals = F.array(
         counted(RATE, requests, F.col("fleet") * usual("requests", per="fleet"), both_ways=True),
         counted(ERRORS, failures, requests * usual("failures"), both_ways=False),
-        signal(LATENCY, F.col("time_ns") - requests * usual("time_ns"), slowdown * F.sqrt(requests / variance), slowdown),
+        signal(LATENCY, extra_ns, slowdown * F.sqrt(requests / variance), slowdown),
     )
     return (
         traffic.unionByName(silent, allowMissingColumns=True)
@@ -159,12 +163,12 @@ def _flows(services: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _spread(blame: DataFrame, flows: DataFrame) -> DataFrame:
     """Move blame along the flows, one hop per pass, until all of it has come to rest."""
-    has_moved = F.col("receiver").isNotNull()
+    holder, has_moved = F.coalesce("receiver", "holder").alias("holder"), F.col("receiver").isNotNull()
     moving = True
     while moving:
         blame, moving = checkpoint_measured(
             blame.join(flows, [*_PLACE, "is_moving"], "left")
-            .groupBy(*_INCIDENT, "window", F.coalesce("receiver", "holder").alias("holder"), has_moved.alias("has_moved"))
+            .groupBy(*_INCIDENT, "window", holder, has_moved.alias("has_moved"))
             .agg(
                 F.min(F.col("hops") + has_moved.cast("int")).alias("hops"),
                 F.sum(F.col("blame") * F.coalesce("share", F.lit(1.0))).alias("blame"),

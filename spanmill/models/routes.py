@@ -7,6 +7,8 @@ are never compared with routes one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,18 +88,23 @@ def _segments(column: str) -> Column:
 def _patterns() -> Column:
     """The row's ``segments`` as a pattern of each level. No segment holds a question mark, so it marks blanks."""
 
-    def blanked(is_blank: Column, blank: Column, segment: Column) -> Column:
-        return F.when(is_blank, blank).otherwise(segment)
+    def blanked(blank: Callable[[Column], Column]) -> Column:
+        return F.transform(
+            "segments", lambda segment, index: F.when(F.get("variable", index), blank(segment)).otherwise(segment)
+        )
 
     def kind(segment: Column) -> Column:
         return F.when(segment.rlike(r"\A[0-9]+\z"), "?number").when(segment.rlike("[0-9]"), "?code").otherwise("?word")
 
     levels = {
-        _TYPED_PATTERN: F.transform("segments", lambda part, index: blanked(F.get("variable", index), kind(part), part)),
-        _PATTERN: F.transform("segments", lambda part, index: blanked(F.get("variable", index), F.lit("?"), part)),
+        _TYPED_PATTERN: blanked(kind),
+        _PATTERN: blanked(lambda _: F.lit("?")),
         _SHAPE: F.transform("segments", kind),
         _ANY_PATH: F.lit(""),
     }
     return F.array(
-        *(F.struct(F.lit(level).alias("level"), F.concat_ws("/", parts).alias("pattern")) for level, parts in levels.items())
+        *(
+            F.struct(F.lit(level).alias("level"), F.concat_ws("/", parts).alias("pattern"))
+            for level, parts in levels.items()
+        )
     )

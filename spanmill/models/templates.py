@@ -30,7 +30,8 @@ def learn_templates(spans: DataFrame, min_variants: int = 20) -> DataFrame:
         .withColumn("tokens", tokens)
         .withColumn("form_id", F.sha2(F.to_json(F.struct("exception_type", "tokens")), 256))
     )
-    variable = materialize(_variable_positions(messages.select("form_id", "exception_type", "tokens").distinct(), min_variants))
+    forms = messages.select("form_id", "exception_type", "tokens").distinct()
+    variable = materialize(_variable_positions(forms, min_variants))
     template = F.transform(
         "tokens", lambda token, position: F.when(F.array_contains("positions", position), PLACEHOLDER).otherwise(token)
     )
@@ -57,4 +58,5 @@ def _variable_positions(forms: DataFrame, min_variants: int) -> DataFrame:
         .withColumn("context", F.col("whole").bitwiseXOR(token_hash(F.col("token"), F.col("position"))))
     )
     varied = materialize(holes.groupBy(*context).count().where(F.col("count") >= min_variants))
-    return holes.join(varied, context, "left_semi").groupBy("form_id").agg(F.collect_list("position").alias("positions"))
+    positions = F.collect_list("position").alias("positions")
+    return holes.join(varied, context, "left_semi").groupBy("form_id").agg(positions)

@@ -123,5 +123,11 @@ def label_profile(samples: DataFrame) -> DataFrame:
         )
     )
     return per_label.join(per_metric, "metric_name").select(
-        "metric_name", "label_name", "metric_series", "labelled_series", "distinct_values", "top_value", "top_value_series"
+        "metric_name",
+        "label_name",
+        "metric_series",
+        "labelled_series",
+        "distinct_values",
+        "top_value",
+        "top_value_series",
     )

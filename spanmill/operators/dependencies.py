@@ -5,7 +5,7 @@ Each repeats a join until nothing changes. Checkpoints cut the lineage and also
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.storage import checkpoint_measured
@@ -51,38 +51,18 @@ def call_groups(edges: DataFrame) -> DataFrame:
     """Each service's group of services that all reach each other, that group's size, and its dependency layer.
 
     A group is named after its lowest service. Layer 0 calls no other group; any other is one above the highest
-    that it calls.
+    that it calls. No step holds more than a row per service or edge.
     """
-    ends = F.array("service_name", "dependent_service")
-    mutual = (
-        dependents(edges)
-        .groupBy(F.array_max(ends).alias("service_name"), F.array_min(ends).alias("group_name"))
-        .agg(F.count("*").alias("directions"))
-        .where(F.col("directions") == 2)
-        .drop("directions")
-    )
-    alone = services(edges).select("service_name", F.col("service_name").alias("group_name"))
-    members, _ = checkpoint_measured(
-        alone.unionByName(mutual).groupBy("service_name").agg(F.min("group_name").alias("group_name")), F.count("*")
-    )
-    group_edges, _ = checkpoint_measured(
-        edges.join(members.toDF("caller", "calling_group"), "caller")
-        .join(members.toDF("callee", "group_name"), "callee")
-        .where(F.col("calling_group") != F.col("group_name"))
-        .select("calling_group", "group_name")
-        .distinct(),
-        F.count("*"),
-    )
+    members, _ = checkpoint_measured(_group_members(edges), F.count("*"))
     groups = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    layers = groups.select("group_name", F.lit(0).alias("layer"))
-    top, on_top = 0, 1
-    while on_top:
-        above = layers.where(F.col("layer") == top).join(group_edges, "group_name")
-        top += 1
-        raised = layers.union(above.select("calling_group", F.col("layer") + 1))
-        layers, on_top = checkpoint_measured(
-            raised.groupBy("group_name").agg(F.max("layer").alias("layer")), F.count_if(F.col("layer") == top)
-        )
+    upward = (
+        edges.join(members.toDF("caller", "target"), "caller")
+        .join(members.toDF("callee", "node"), "callee")
+        .where(F.col("node") != F.col("target"))
+        .select("node", "target")
+    )
+    raised = F.max(F.col("value") + (F.col("node") != F.col("target")).cast("int"))
+    layers = _settle(groups.select("group_name", F.lit(0)), upward, raised).toDF("group_name", "layer")
     return (
         members.join(groups, "group_name")
         .join(layers, "group_name")
@@ -90,6 +70,54 @@ def call_groups(edges: DataFrame) -> DataFrame:
     )
 
 
+def _group_members(edges: DataFrame) -> DataFrame:
+    """Each ``service_name`` with its ``group_name``.
+
+    Every service learns the lowest name that reaches it and the lowest that it reaches. If the two are equal, that
+    is its group. Members of one group agree on both, so only the edges between unplaced services that agree are
+    kept for the next pass.
+    """
+
+    def side(service: str, is_reached: bool) -> Column:
+        return F.struct(F.col(service).alias("service_name"), F.lit(is_reached).alias("is_reached"))
+
+    members = services(edges).select("service_name", F.col("service_name").alias("group_name"))
+    along, against = (side("caller", True), side("callee", True)), (side("callee", False), side("caller", False))
+    edges_left = True
+    while edges_left:
+        links = edges.select(F.stack(F.lit(2), *along, *against).alias("node", "target"))
+        names = links.select(F.explode(F.array("node", "target")).alias("node")).select("node", "node.service_name")
+        lowest = (
+            _settle(names.distinct(), links, F.min("value"))
+            .groupBy("node.service_name")
+            .agg(F.min("value").alias("lower"), F.max("value").alias("upper"))
+        )
+        members = members.union(lowest.where("lower = upper").drop("upper"))
+        unplaced = lowest.where("lower < upper")
+        edges, edges_left = checkpoint_measured(
+            edges.join(unplaced.withColumnRenamed("service_name", "caller"), "caller")
+            .join(unplaced.withColumnRenamed("service_name", "callee"), ["callee", "lower", "upper"])
+            .select("caller", "callee"),
+            F.count("*"),
+        )
+    return members.groupBy("service_name").agg(F.min("group_name").alias("group_name"))
+
+
+def _settle(start: DataFrame, links: DataFrame, combined: Column) -> DataFrame:
+    """Pass values along ``links`` from ``node`` to ``target`` until none changes, and return ``node`` and ``value``.
+
+    ``start`` holds each node and its first value. ``combined`` aggregates a node's own value and those it receives.
+    """
+    values = start.toDF("node", "value")
+    links, changed = checkpoint_measured(links.union(values.select("node", "node")), F.count("*"))
+    own = F.max(F.when(F.col("node") == F.col("target"), F.col("value")))
+    while changed:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            values = values.join(links, "node").groupBy("target").agg(combined, own).toDF("node", "value", "before")
+        values, changed = checkpoint_measured(values, F.count_if(F.col("value") != F.col("before")))
+    return values.select("node", "value")
+
+
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10) -> DataFrame:
     """``services`` with a ``score``: PageRank weighted by calls, whose errors add up to at most ``tolerance``.
 

@@ -17,6 +17,14 @@ from spanmill.operators.ordering import so_far
 from spanmill.session import shuffle_partitions
 
 
+def accumulate(deltas: DataFrame, series: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Turn ``values`` per series and ``window_start`` into totals that never expire. Idle windows get no row."""
+    earlier_windows = so_far(Window.partitionBy(*series).orderBy("window_start"))
+    totals = {name: F.sum(name).over(earlier_windows) for name in values}
+    # A row is small but becomes many samples, so its partitions must not be merged by their size.
+    return deltas.repartition(shuffle_partitions(deltas.sparkSession), *series).withColumns(totals)
+
+
 def with_lives(activity: DataFrame, resource: Sequence[str], expiry_seconds: int) -> DataFrame:
     """Fill in ``life_start`` and add the life's ``last_active``, given one row per resource and ``window_start``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanmill.functions.clock import floor_div
+from spanmill.storage import materialize
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -36,6 +37,15 @@ def in_slices(rows: DataFrame, keys: Sequence[str], time_slice: Column) -> DataF
     return rows.withColumn("slice", time_slice).repartition(*keys, "slice")
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """A table of the rows with a ``slice`` that rises along ``order``, for rows that can crowd into one moment.
+
+    The slices are Spark's range partitions, which are even whatever the data. Their bounds come from a random
+    sample, so the rows are written once and every reader sees the same slices.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+
+
 def join_slices(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the summary of its slice. Summaries grow with the data, so they are never broadcast."""
     return rows.join(summaries.hint("merge"), [*keys, "slice"]).drop("slice")

@@ -90,10 +90,10 @@ def downsample(finite: DataFrame, window_seconds: int) -> DataFrame:
 
 def find_gaps(finite: DataFrame, factor: float = 1.5, expiry_ms: int = STALE_AFTER_MS) -> DataFrame:
     """The intervals between samples that exceed ``factor`` times their series' median interval."""
-    interval = F.col("interval_ms")
+    time, interval = F.col("timestamp_ms"), F.col("interval_ms")
     intervals = materialize(
         with_previous(finite, ["series_key"], "timestamp_ms", SLICE_MS)
-        .select("series_key", "timestamp_ms", (F.col("timestamp_ms") - F.col("previous.timestamp_ms")).alias("interval_ms"))
+        .select("series_key", time, (time - F.col("previous.timestamp_ms")).alias("interval_ms"))
         .where(interval.isNotNull())
     )
     usual = materialize(exact_percentiles(intervals, ["series_key"], "interval_ms", {"usual_ms": 50}))
@@ -102,8 +102,8 @@ def find_gaps(finite: DataFrame, factor: float = 1.5, expiry_ms: int = STALE_AFT
         .where(interval > factor * F.col("usual_ms"))
         .select(
             "series_key",
-            (F.col("timestamp_ms") - interval).alias("gap_start_ms"),
-            F.col("timestamp_ms").alias("gap_end_ms"),
+            (time - interval).alias("gap_start_ms"),
+            time.alias("gap_end_ms"),
             "usual_ms",
             (interval > expiry_ms).alias("beyond_expiry"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spanmill import schemas
 from spanmill.functions.attributes import entries
+from spanmill.functions.clock import utc_date
 from spanmill.functions.series import label, label_pair
 from spanmill.operators.samples import finite_samples, identify
 from spanmill.storage import materialize
@@ -26,7 +27,14 @@ def select_series(
     start_ms: int | None = None,
     end_ms: int | None = None,
 ) -> DataFrame:
-    """Answer one request, whose ``matchers`` are ``(label, operator, operand)``. Name and range reach the scan."""
+    """Answer one request, whose ``matchers`` are ``(label, operator, operand)``.
+
+    Name and range reach the scan, and the range prunes the partitions of a table that has a ``sample_date``.
+    """
+    if "sample_date" in samples.columns:
+        first, last = (utc_date(F.lit(time).cast("bigint")) for time in (start_ms, end_ms))
+        date = F.col("sample_date")
+        samples = samples.where((first.isNull() | (date >= first)) & (last.isNull() | (date <= last)))
     if metric_name is not None:
         samples = samples.where(F.col("metric_name") == metric_name)
     samples = samples.where(_in_range(F.lit(start_ms), F.lit(end_ms)))

@@ -8,19 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.attributes import attribute_text
-from spanmill.functions.clock import MICROS_PER_SECOND, NANOS_PER_SECOND, timestamp_from_nanos, window_start
+from spanmill.functions.buckets import LatencyBuckets
+from spanmill.functions.clock import NANOS_PER_SECOND, timestamp_from_nanos, window_start
 from spanmill.functions.spans import CLIENT, CONSUMER, PRODUCER, SERVER, is_failed, service_name, span_kind
-from spanmill.operators.ordering import as_of_join
+from spanmill.operators.lifetimes import accumulate
 from spanmill.operators.quantiles import exact_percentiles
 from spanmill.operators.spans import distinct_spans
-from spanmill.storage import materialize, materialize_measured
+from spanmill.storage import materialize
 
 REQUEST, MESSAGE = "request", "message"
 CALLER_KINDS, CALLEE_KINDS = (CLIENT, PRODUCER), (SERVER, CONSUMER)
 MAX_START_GAP_SECONDS = 30
 MAX_ARRIVAL_GAP_SECONDS = 300
 
-_LINK = ["link_id", "trace_id", "call_type"]
+LINK = ["link_id", "trace_id", "call_type"]
+
+
+def as_parents(spans: DataFrame, *leading: Column | str) -> DataFrame:
+    """The caller spans as ``parent`` structs, which start with the ``leading`` fields, under their ``LINK``."""
+    return _side(spans, "parent", CALLER_KINDS, "span_id", *leading)
+
+
+def as_children(spans: DataFrame, *leading: Column | str) -> DataFrame:
+    """The callee spans as ``child`` structs, under the ``LINK`` of the parent that they name."""
+    return _side(spans, "child", CALLEE_KINDS, "parent_span_id", *leading)
+
+
+def starts_within(seconds: int) -> Column:
+    """Whether ``parent`` and ``child`` start at most that far apart."""
+    limit = seconds * NANOS_PER_SECOND
+    return F.coalesce(F.try_subtract("child.start_ns", "parent.start_ns").between(-limit, limit), F.lit(False))
 
 
 def span_pairs(spans: DataFrame) -> DataFrame:
@@ -30,12 +47,12 @@ def span_pairs(spans: DataFrame) -> DataFrame:
     both its sides are freshly shuffled, which lets Spark split a parent with very many children.
     """
     distinct = distinct_spans(spans, "service_name", "kind", "start_ns", "end_ns", "status_code")
-    return _children(distinct).join(_parents(distinct).hint("merge"), _LINK)
+    return as_children(distinct).join(as_parents(distinct).hint("merge"), LINK)
 
 
 def calls(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECONDS) -> DataFrame:
     """The pairs whose two starts are at most ``max_gap_seconds`` apart."""
-    return span_pairs(spans).where(_starts_within(max_gap_seconds))
+    return span_pairs(spans).where(starts_within(max_gap_seconds))
 
 
 def edge_metrics(paired: DataFrame, window_seconds: int, by: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +67,23 @@ def edge_metrics(paired: DataFrame, window_seconds: int, by: Sequence[str] = ())
     )
 
 
+def edge_totals(paired: DataFrame, window_seconds: int, buckets: LatencyBuckets = LatencyBuckets()) -> DataFrame:
+    """Each edge's ``calls``, ``failures`` and histogram of callee latency so far, for every window with calls."""
+    edge = ["caller", "callee", "call_type"]
+    duration = F.greatest(_duration("child"), F.lit(0))
+    counted = (
+        paired.withColumn("bucket_index", buckets.index(duration))
+        .groupBy(window_start(timestamp_from_nanos(F.col("child.start_ns")), window_seconds), *_edge(), "call_type")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("parent.failed") | F.col("child.failed")).alias("failures"),
+            F.sum(duration).alias("duration_ns"),
+            *buckets.counts(),
+        )
+    )
+    return accumulate(counted, edge, ["calls", "failures", "duration_ns", *buckets.columns])
+
+
 def dependency_edges(spans: DataFrame) -> DataFrame:
     """A table of ``caller``, ``callee`` and ``calls`` for the calls between two different, named services."""
     return materialize(
@@ -89,7 +123,7 @@ def unpaired_spans(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECOND
         F.when(F.col("parent_span_id").isNull(), "entry")
         .when(F.col("parent").isNull(), "parent_missing")
         .when(~F.col("parent.call_type").eqNullSafe(_call_type()), "wrong_kind")
-        .when(~_starts_within(max_gap_seconds), "too_far")
+        .when(~starts_within(max_gap_seconds), "too_far")
     )
     described = ["service_name", "kind", "peer", "status_code", "reason"]
     callees = materialize(
@@ -119,51 +153,6 @@ def unpaired_spans(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECOND
     )
 
 
-def pair_deliveries(
-    callees: DataFrame,
-    callers: DataFrame,
-    max_start_gap_seconds: int = MAX_START_GAP_SECONDS,
-    max_arrival_gap_seconds: int = MAX_ARRIVAL_GAP_SECONDS,
-) -> DataFrame:
-    """Pair each delivery of a callee span with the first delivery of its parent that lies within both gaps.
-
-    The inputs are decoded spans, in which a span can be delivered any number of times. Deliveries are never
-    joined with each other: a child meets each start time of its parent once, with the first delivery that has it.
-    Only where that delivery came too early is a later one looked up.
-    """
-    gap_us = max_arrival_gap_seconds * MICROS_PER_SECOND
-    delivery = (F.unix_micros("arrival_ts").alias("arrival_us"), "message_id", "span_position")
-    version = [*_LINK, "parent_start_ns"]
-    parents = _parents(callers, *delivery).withColumn("parent_start_ns", F.col("parent.start_ns"))
-    firsts = parents.groupBy(*version).agg(
-        F.min("parent").alias("parent"), F.max("parent.arrival_us").alias("last_arrival_us")
-    )
-    earliest_us = F.col("child.arrival_us") - gap_us
-    too_early = F.col("parent.arrival_us") < earliest_us
-    candidates, too_early_count = materialize_measured(
-        _children(callees, *delivery)
-        .join(firsts, _LINK)
-        .where(_starts_within(max_start_gap_seconds) & (F.col("last_arrival_us") >= earliest_us)),
-        F.count_if(too_early),
-    )
-    if too_early_count:
-        # With time reversed, the first delivery at or after a moment is the latest one as of that moment.
-        retried = candidates.where(too_early).withColumn("reversed_us", -earliest_us)
-        deliveries = (
-            parents.join(retried.select(*version).distinct(), version, "left_semi")
-            .groupBy(*version, (-F.col("parent.arrival_us")).alias("reversed_us"))
-            .agg(F.min("parent").alias("parent"))
-        )
-        found = as_of_join(retried.select(*version, "reversed_us").distinct(), deliveries, version, "reversed_us", 2 * gap_us)
-        later = retried.join(found, [*version, "reversed_us"]).select("child", "match.parent")
-        candidates = candidates.where(~too_early).select("child", "parent").unionByName(later)
-    return (
-        candidates.where(F.col("parent.arrival_us") <= F.col("child.arrival_us") + gap_us)
-        .groupBy("child.message_id", "child.span_position")
-        .agg(F.first("child").alias("child"), F.min("parent").alias("parent"))
-    )
-
-
 def _call_type() -> Column:
     return F.when(F.col("kind").isin(CLIENT, SERVER), REQUEST).otherwise(MESSAGE).alias("call_type")
 
@@ -175,22 +164,9 @@ def _side(spans: DataFrame, name: str, kinds: Sequence[int], link_id: str, *lead
     )
 
 
-def _parents(spans: DataFrame, *leading: Column | str) -> DataFrame:
-    return _side(spans, "parent", CALLER_KINDS, "span_id", *leading)
-
-
-def _children(spans: DataFrame, *leading: Column | str) -> DataFrame:
-    return _side(spans, "child", CALLEE_KINDS, "parent_span_id", *leading)
-
-
 def _edge() -> list[Column]:
     return [F.col("parent.service_name").alias("caller"), F.col("child.service_name").alias("callee")]
 
 
 def _duration(side: str) -> Column:
     return F.col(f"{side}.end_ns") - F.col(f"{side}.start_ns")
-
-
-def _starts_within(seconds: int) -> Column:
-    limit = seconds * NANOS_PER_SECOND
-    return F.coalesce(F.try_subtract("child.start_ns", "parent.start_ns").between(-limit, limit), F.lit(False))

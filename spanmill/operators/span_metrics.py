@@ -52,7 +52,7 @@ def cumulative_histograms(
     flush_seconds: int = FLUSH_SECONDS,
     expiry_seconds: int = EXPIRY_SECONDS,
 ) -> DataFrame:
-    """The totals of every live series at each ``flush_ts`` up to the last window with spans, as the stream has them."""
+    """The totals of every live series at each ``flush_ts`` up to the last window with spans, as in the stream."""
     counted = histograms(spans, [window_start("arrival_ts", flush_seconds), *dimensions.columns()], buckets)
     deltas, last_second = materialize_measured(counted, F.max(F.unix_seconds("window_start")))
     horizon = F.timestamp_seconds(F.lit(last_second).cast("bigint"))

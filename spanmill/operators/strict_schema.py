@@ -39,7 +39,7 @@ def strict_violations(messages: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*(F.when(check, reason) for reason, check in checks.items())))
     return (
-        with_document(messages, trace_layout(_OPEN_OBJECT))
+        with_document(messages, trace_layout(["attributes", "resource_attributes"], _OPEN_OBJECT))
         .withColumn("resources", entries(document["resourceSpans"]))
         .withColumn("scopes", _concatenated(resources["scopeSpans"]))
         .withColumn("spans", _concatenated(scopes["spans"]))

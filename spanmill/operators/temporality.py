@@ -59,8 +59,9 @@ def merge_histograms(points: DataFrame, window_seconds: int) -> DataFrame:
     counts, previous = F.col("bucket_counts"), F.col("previous")
     gains = F.zip_with(counts, F.coalesce(previous["bucket_counts"], counts), lambda now, then: now - then)
     restarted = ~F.col("start_ns").eqNullSafe(previous["start_ns"]) | (F.array_min(gains) < 0)
+    cumulative = distinct.where("not is_delta")
     gained = (
-        with_previous(distinct.where("not is_delta"), ["source_id"], "timestamp_ms", SLICE_MS, ["start_ns", "bucket_counts"])
+        with_previous(cumulative, ["source_id"], "timestamp_ms", SLICE_MS, ["start_ns", "bucket_counts"])
         .withColumn("bucket_counts", F.when(previous.isNotNull() & restarted, counts).otherwise(gains))
         .drop("previous")
     )

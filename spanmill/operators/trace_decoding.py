@@ -6,7 +6,7 @@ each payload once and needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +34,39 @@ ALL_FIELDS = (
 _MESSAGE_COLUMNS = ("message_id", "arrival_ts")
 _SPAN_COLUMNS = ("span_position", "service_name", "kind", "start_ns", "end_ns")
 _REJECT_COLUMNS = ("reason", "span_positions", "payload")
+_PLAIN_VALUE = "struct<stringValue: string, intValue: string>"
 
 
-def trace_layout(value_layout: str = otlp.VALUE_LAYOUT) -> str:
-    """The declared schema of a trace message."""
-    attributes = otlp.attributes_layout(value_layout)
-    span = f"""struct<
-        traceId: string, spanId: string, parentSpanId: string, name: string, kind: string,
-        startTimeUnixNano: string, endTimeUnixNano: string, attributes: {attributes}, status: struct<code: string>,
-        events: array<struct<timeUnixNano: string, name: string, attributes: {attributes}>>>"""
-    scope = f"struct<scope: struct<name: string>, spans: array<{span}>>"
-    resource = f"struct<resource: struct<attributes: {attributes}>, scopeSpans: array<{scope}>>"
-    return f"struct<resourceSpans: array<{resource}>>"
+def trace_layout(fields: Collection[str] = ALL_FIELDS, value_layout: str = otlp.VALUE_LAYOUT) -> str:
+    """The declared schema of a trace message, with only the leaves that ``fields`` need.
+
+    Spark cannot prune a JSON schema through lambdas. Lists and objects are always declared, since their shape
+    decides whether a payload is readable.
+    """
+
+    def struct(*members: str, **leaves_by_field: str) -> str:
+        leaves = [leaf for field, leaf in leaves_by_field.items() if field in fields]
+        return f"struct<{', '.join([*members, *leaves])}>"
+
+    def attributes(field: str, is_searched: bool = False) -> str:
+        if field not in fields and not is_searched:
+            return "attributes: array<struct<value: struct<>>>"
+        return f"attributes: {otlp.attributes_layout(value_layout if field in fields else _PLAIN_VALUE)}"
+
+    event = struct(attributes("span_events"), span_events="timeUnixNano: string, name: string")
+    span = struct(
+        "kind: string, startTimeUnixNano: string, endTimeUnixNano: string",
+        attributes("attributes", is_searched="http_status" in fields),
+        f"status: {struct(status_code='code: string')}",
+        f"events: array<{event}>",
+        trace_id="traceId: string",
+        span_id="spanId: string",
+        parent_span_id="parentSpanId: string",
+        span_name="name: string",
+    )
+    scope = struct(f"scope: {struct(scope_name='name: string')}", f"spans: array<{span}>")
+    resource = struct(attributes("resource_attributes", is_searched=True))
+    return f"struct<resourceSpans: array<struct<resource: {resource}, scopeSpans: array<{scope}>>>>"
 
 
 def triage_messages(
@@ -85,7 +106,7 @@ def triage_messages(
     # The appended null stands for the accepted spans of the message.
     groups = F.array_append(F.filter(rejects, lambda group: F.size(group["span_positions"]) > 0), None)
     triaged = (
-        with_spans(messages, require_ids=require_ids, keep_resources="resource_attributes" in fields)
+        with_spans(messages, fields, require_ids=require_ids)
         .select(*_MESSAGE_COLUMNS, "payload", "spans", F.inline(groups))
         .withColumns(
             {"payload": F.when(is_reject, F.col("payload")), "spans": F.when(~is_reject, F.filter(spans, is_wanted))}
@@ -111,25 +132,23 @@ def rejected(triaged: DataFrame, *more_columns: str) -> DataFrame:
 def decode_spans(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS, *, keep_faulty: bool = False) -> DataFrame:
     """The accepted spans alone, for reports that keep no quarantine, or all spans of the readable messages."""
     # A plain generator would make Spark filter out empty lists beforehand, and parse again to do so.
-    spans = with_spans(messages, keep_resources="resource_attributes" in fields).select(
-        *_MESSAGE_COLUMNS, F.inline_outer("spans")
-    )
+    spans = with_spans(messages, fields).select(*_MESSAGE_COLUMNS, F.inline_outer("spans"))
     is_wanted = F.col("span_position").isNotNull() & (F.col("fault").isNull() | F.lit(keep_faulty))
     return spans.where(is_wanted).select(*_span_columns(fields, HTTP_STATUS_KEY))
 
 
-def with_spans(messages: DataFrame, *, require_ids: bool = False, keep_resources: bool = False) -> DataFrame:
+def with_spans(messages: DataFrame, fields: Sequence[str] = (), *, require_ids: bool = False) -> DataFrame:
     """Add ``spans``: the message's spans in document order, each with its ``fault``; null if it is unreadable.
 
-    Only what decides a fault is typed here. The rest is left for after the spans have become rows, where Spark
-    generates code for it and skips the spans that are not wanted.
+    Only what decides a fault is typed here. The ``fields`` are left for after the spans have become rows, where
+    Spark generates code for them and skips the spans that are not wanted.
     """
 
     def described(entry: Column) -> Column:
         resource = entry["resource"]
         return F.struct(
             otlp.resource_service(resource).alias("service_name"),
-            F.when(F.lit(keep_resources), resource["attributes"]).alias("attributes"),
+            F.when(F.lit("resource_attributes" in fields), resource["attributes"]).alias("attributes"),
             entry["scopeSpans"].alias("scopes"),
         )
 
@@ -140,7 +159,7 @@ def with_spans(messages: DataFrame, *, require_ids: bool = False, keep_resources
             json_integer(span["startTimeUnixNano"]).alias("start_ns"),
             json_integer(span["endTimeUnixNano"]).alias("end_ns"),
             resource["attributes"].alias("sent_resource"),
-            scope["scope"]["name"].alias("scope_name"),
+            scope["scope"].alias("sent_scope"),
             span.alias("sent"),
         )
 
@@ -160,28 +179,40 @@ def with_spans(messages: DataFrame, *, require_ids: bool = False, keep_resources
 
     spans = flat_map(F.transform(entries(F.col("document.resourceSpans")), described), of_resource)
     return (
-        otlp.with_document(messages, trace_layout())
+        otlp.with_document(messages, trace_layout([*fields, *ID_FIELDS] if require_ids else fields))
         .withColumn("spans", F.when(F.col("document").isNotNull(), F.transform(spans, judged)))
         .drop("document")
     )
 
 
 def _span_columns(fields: Sequence[str], status_key: str) -> list[Column | str]:
-    sent = F.col("sent")
-    response = first_value(sent["attributes"], status_key)
-    typed = {
-        "trace_id": present_id(sent["traceId"]),
-        "span_id": present_id(sent["spanId"]),
-        "parent_span_id": present_id(sent["parentSpanId"]),
-        "span_name": F.coalesce(sent["name"], F.lit("")),
-        "http_status": F.coalesce(json_integer(response["intValue"]).cast("string"), response["stringValue"], F.lit("")),
-        "status_code": F.coalesce(json_integer(sent["status"]["code"], "int"), F.lit(0)),
-        "attributes": typed_attributes(sent["attributes"]),
-        "span_events": F.transform(entries(sent["events"]), _typed_event),
-        "scope_name": F.col("scope_name"),
-        "resource_attributes": typed_attributes(F.col("sent_resource")),
-    }
-    return [*_MESSAGE_COLUMNS, *_SPAN_COLUMNS, *(typed[name].alias(name) for name in fields)]
+    return [*_MESSAGE_COLUMNS, *_SPAN_COLUMNS, *(_typed_field(name, status_key).alias(name) for name in fields)]
+
+
+def _typed_field(name: str, status_key: str) -> Column:
+    match name:
+        case "trace_id":
+            return present_id("sent.traceId")
+        case "span_id":
+            return present_id("sent.spanId")
+        case "parent_span_id":
+            return present_id("sent.parentSpanId")
+        case "span_name":
+            return F.coalesce("sent.name", F.lit(""))
+        case "http_status":
+            response = first_value(F.col("sent.attributes"), status_key)
+            return F.coalesce(json_integer(response["intValue"]).cast("string"), response["stringValue"], F.lit(""))
+        case "status_code":
+            return F.coalesce(json_integer(F.col("sent.status.code"), "int"), F.lit(0))
+        case "attributes":
+            return typed_attributes(F.col("sent.attributes"))
+        case "span_events":
+            return F.transform(entries(F.col("sent.events")), _typed_event)
+        case "scope_name":
+            return F.col("sent_scope.name")
+        case "resource_attributes":
+            return typed_attributes(F.col("sent_resource"))
+    raise ValueError(f"A span has the fields {ALL_FIELDS}, but not {name!r}.")
 
 
 def _typed_event(event: Column) -> Column:

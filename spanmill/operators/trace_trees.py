@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanmill.functions.clock import floor_div, window_start
+from spanmill.functions.clock import window_start
 from spanmill.functions.spans import (
     CONSUMER,
     SERVER,
@@ -17,14 +17,12 @@ from spanmill.functions.spans import (
 )
 from spanmill.operators.ancestry import MAX_SPANS_IN_TASK, climb
 from spanmill.operators.hot_keys import oversized_groups
-from spanmill.operators.ordering import before, slice_number, with_max_before
+from spanmill.operators.ordering import before, in_ranges, with_max_before
 from spanmill.operators.spans import distinct_spans
 from spanmill.storage import materialize
 
 SPAN_KEY = ["trace_id", "span_id"]
 
-_SLICES_PER_CROWDED_SPAN = 65_536
-
 
 def span_depths(spans: DataFrame) -> DataFrame:
     """Each span's ``tree_state`` (rooted, orphaned or looped), the top of its tree and its depth below that."""
@@ -199,11 +197,10 @@ def _covered_by_children(distinct: DataFrame, max_children_in_task: int) -> Data
     if crowded is not None:
         many = (
             clipped(children, materialize(covers.join(crowded, SPAN_KEY, "left_semi")))
-            .groupBy(low, *covers.columns)
+            .groupBy(low, *SPAN_KEY)
             .agg(F.max(high).alias("high"))
         )
-        time_slice = slice_number(low - F.col("start_ns"), floor_div(duration_ns(), _SLICES_PER_CROWDED_SPAN) + 1)
-        sliced = with_max_before(many, SPAN_KEY, [low], time_slice, high, "reach")
+        sliced = with_max_before(in_ranges(many, SPAN_KEY, [low]), SPAN_KEY, [low], F.col("slice"), high, "reach")
         swept = swept.select(*sliced.columns).unionByName(sliced)
     added = F.greatest(high - F.greatest(low, "reach"), F.lit(0))
     return swept.groupBy(*SPAN_KEY).agg(F.sum(added).alias("covered_ns"))
@@ -211,7 +208,9 @@ def _covered_by_children(distinct: DataFrame, max_children_in_task: int) -> Data
 
 def traces_with_exemplars(spans: DataFrame, slower_than_ns: int, window_seconds: int) -> DataFrame:
     """All spans of the traces that hold an exemplar: a service's last slow request of a window."""
-    distinct = materialize(distinct_spans(spans, service_name(), "span_name", "kind", "arrival_ts", "start_ns", "end_ns"))
+    distinct = materialize(
+        distinct_spans(spans, service_name(), "span_name", "kind", "arrival_ts", "start_ns", "end_ns")
+    )
     exemplars = materialize(
         distinct.where((F.col("kind") == SERVER) & (duration_ns() > slower_than_ns))
         .groupBy(window_start("arrival_ts", window_seconds), "service_name")

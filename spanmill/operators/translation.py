@@ -33,6 +33,7 @@ COMPONENT_KEY = ["source_id", "component"]
 CALLS_METRIC = "calls"
 DURATION_METRIC = "duration_milliseconds"
 EVENTS_METRIC = "events"
+EDGE_METRIC = "service_graph_request"
 
 
 def translated_metric_name() -> Column:
@@ -106,20 +107,32 @@ def translate(points: DataFrame, *columns: str) -> DataFrame:
 
 
 def span_metric_points(
-    histograms: DataFrame, dimensions: Sequence[str], buckets: LatencyBuckets, time: Column, is_delta: bool
+    histograms: DataFrame, dimensions: Sequence[str], buckets: LatencyBuckets, time: Column
 ) -> DataFrame:
-    """Span histograms as metric points, so that they share the translation of application metrics."""
-    bounds = F.lit([float(bound) for bound in buckets.bounds_ms])
-    points = [
-        _point(CALLS_METRIC, F.col("calls")),
-        _point(DURATION_METRIC, F.col("duration_ns") / NANOS_PER_MILLI, bounds, F.array(*buckets.columns)),
-    ]
-    return _derived_points(histograms, dimensions, time, is_delta, points)
+    """Cumulative span histograms as metric points, so that they share the translation of application metrics."""
+    points = [_point(CALLS_METRIC, F.col("calls")), _latency_point(DURATION_METRIC, buckets)]
+    return _derived_points(histograms, dimensions, time, points)
 
 
 def event_metric_points(counters: DataFrame, dimensions: Sequence[str], time: Column) -> DataFrame:
     """Cumulative event counters as metric points."""
-    return _derived_points(counters, dimensions, time, False, [_point(EVENTS_METRIC, F.col("event_count"))])
+    return _derived_points(counters, dimensions, time, [_point(EVENTS_METRIC, F.col("event_count"))])
+
+
+def edge_metric_points(totals: DataFrame, buckets: LatencyBuckets, time: Column) -> DataFrame:
+    """The totals of the service graph's edges as metric points. They belong to no single job."""
+    points = [
+        _point(EDGE_METRIC, F.col("calls")),
+        _point(f"{EDGE_METRIC}_failed", F.col("failures")),
+        _latency_point(f"{EDGE_METRIC}_milliseconds", buckets),
+    ]
+    jobless = totals.withColumn("service_name", F.lit(""))
+    return _derived_points(jobless, ["caller", "callee", "call_type"], time, points)
+
+
+def _latency_point(name: str, buckets: LatencyBuckets) -> Column:
+    bounds = F.lit([float(bound) for bound in buckets.bounds_ms])
+    return _point(name, F.col("duration_ns") / NANOS_PER_MILLI, bounds, F.array(*buckets.columns))
 
 
 def _point(name: str, value: Column, bounds: Column | None = None, counts: Column | None = None) -> Column:
@@ -133,15 +146,13 @@ def _point(name: str, value: Column, bounds: Column | None = None, counts: Colum
     )
 
 
-def _derived_points(
-    rows: DataFrame, dimensions: Sequence[str], time: Column, is_delta: bool, points: Sequence[Column]
-) -> DataFrame:
+def _derived_points(rows: DataFrame, dimensions: Sequence[str], time: Column, points: Sequence[Column]) -> DataFrame:
     attributes = [label_pair(name, F.col(name)) for name in sorted(dimensions) if name != "service_name"]
     return with_source(
         rows.select(
             "service_name",
             F.lit("").alias("instance_id"),
-            F.lit(is_delta).alias("is_delta"),
+            F.lit(False).alias("is_delta"),
             F.array(*attributes).cast(schemas.LABELS).alias("attributes"),
             (F.unix_seconds(time) * NANOS_PER_SECOND).alias("time_ns"),
             F.inline(F.array(*points)),

@@ -11,6 +11,7 @@ from spanmill.functions.spans import span_kind
 from spanmill.jobs.request_metrics import export_traces
 from spanmill.jobs.span_table import SpanTable
 from spanmill.operators.strict_schema import strict_violations
+from spanmill.operators.topic_health import partition_profile
 from spanmill.operators.trace_decoding import decode_spans, rejected, triage_messages
 from spanmill.operators.trace_encoding import COUNT_COLUMNS
 from spanmill.plans.replay import drain
@@ -79,6 +80,11 @@ def topic_tail_from_latest(spark: SparkSession, data_dir: str, subscribed_at: da
     return job.report()
 
 
+def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load on each partition of the trace topic, and how far its messages are out of arrival order."""
+    return partition_profile(TRACE_MESSAGES.read(spark, data_dir))
+
+
 def trace_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each export of spans as one trace message, and return what the topic then holds."""
     topic = FolderTopic(work_folder(spark, "topic"))

@@ -5,7 +5,9 @@ WITH clipped AS (
     JOIN distinct_spans p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id AND p.span_id <> c.span_id
 ), stretches AS (
     SELECT *, sum(step) OVER in_time AS running, lead(moment) OVER in_time - moment AS length
-    FROM (SELECT trace_id, span_id, unnest([low, high]) AS moment, unnest([1, -1]) AS step FROM clipped WHERE low < high)
+    FROM (
+        SELECT trace_id, span_id, unnest([low, high]) AS moment, unnest([1, -1]) AS step FROM clipped WHERE low < high
+    )
     WINDOW in_time AS (PARTITION BY trace_id, span_id ORDER BY moment)
 ), waits AS (
     SELECT trace_id, span_id, sum(length) AS waited FROM stretches WHERE running > 0 GROUP BY ALL

@@ -14,7 +14,8 @@ WITH listed AS (
         try_cast(regexp_extract(point ->> 'startTimeUnixNano', '^-?[0-9]+$') AS BIGINT) AS start_ns,
         try_cast(regexp_extract(point ->> 'timeUnixNano', '^-?[0-9]+$') AS BIGINT) AS time_ns,
         CASE WHEN metric_type = 'histogram' THEN try_cast(point ->> 'sum' AS DOUBLE) ELSE coalesce(
-            try_cast(regexp_extract(point ->> 'asInt', '^-?[0-9]+$') AS BIGINT), try_cast(point ->> 'asDouble' AS DOUBLE)
+            try_cast(regexp_extract(point ->> 'asInt', '^-?[0-9]+$') AS BIGINT),
+            try_cast(point ->> 'asDouble' AS DOUBLE)
         ) END AS number,
         CASE WHEN metric_type = 'histogram' THEN [
             try_cast(b AS DOUBLE) FOR b IN json_extract_string(point, '$.explicitBounds[*]') IF b IS NOT NULL
@@ -28,7 +29,8 @@ WITH listed AS (
 )
 SELECT
     *,
-    list_sort([p FOR p, i IN pairs IF list_position([q.name FOR q IN pairs], p.name) = i AND p.value <> '']) AS attributes,
+    list_sort([p FOR p, i IN pairs IF list_position([q.name FOR q IN pairs], p.name) = i AND p.value <> ''])
+        AS attributes,
     CASE WHEN isfinite(number) THEN number END AS point_value,
     [rtrim(rtrim(try_cast(b::VARCHAR AS DECIMAL(38, 18))::VARCHAR, '0'), '.') FOR b IN bounds] AS bound_texts,
     CASE
@@ -36,6 +38,7 @@ SELECT
         WHEN time_ns IS NULL THEN 'bad_time'
         WHEN metric_type <> 'histogram' THEN if(point_value IS NULL, 'bad_value', NULL)
         WHEN len(counts) <> len(bounds) + 1 OR list_count(counts) < len(counts)
-            OR len([b FOR b, i IN bounds IF isfinite(b) AND (i = 1 OR b > bounds[i - 1])]) < len(bounds) THEN 'bad_buckets'
+            OR len([b FOR b, i IN bounds IF isfinite(b) AND (i = 1 OR b > bounds[i - 1])]) < len(bounds)
+            THEN 'bad_buckets'
     END AS fault
 FROM typed

@@ -7,7 +7,8 @@ WITH windowed AS (
             AS continues
     FROM (SELECT DISTINCT service_name, window_start FROM windowed)
 ), lives AS (
-    SELECT *, max(if(continues, NULL, window_start)) OVER (PARTITION BY service_name ORDER BY window_start) AS life_start
+    SELECT *,
+        max(if(continues, NULL, window_start)) OVER (PARTITION BY service_name ORDER BY window_start) AS life_start
     FROM active
 )
 SELECT *, max(window_start) OVER (PARTITION BY service_name, life_start) AS last_active,

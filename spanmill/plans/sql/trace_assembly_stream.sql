@@ -1,6 +1,7 @@
 -- uses: accepted_spans
 WITH marked AS (
-    SELECT *, arrival_ts > lag(arrival_ts) OVER (PARTITION BY trace_id ORDER BY arrival_ts) + INTERVAL 30 SECOND AS opens
+    SELECT *,
+        arrival_ts > lag(arrival_ts) OVER (PARTITION BY trace_id ORDER BY arrival_ts) + INTERVAL 30 SECOND AS opens
     FROM accepted_spans WHERE trace_id IS NOT NULL
 )
 SELECT

@@ -13,12 +13,13 @@ from spanmill.operators.cardinality import label_profile
 from spanmill.operators.red import METRIC_PREFIX
 from spanmill.operators.samples import find_gaps, finite_samples, with_increase
 from spanmill.operators.selectors import answer_selectors
+from spanmill.operators.temporality import with_running_total
 from spanmill.operators.translation import DURATION_METRIC
 from spanmill.plans.replay import drain
 from spanmill.sinks.remote_write import RemoteWriteSink, read_delivered
 from spanmill.sinks.transports import FolderTransport
 from spanmill.sources.tables import METRIC_SAMPLES, SERIES_SELECTORS
-from spanmill.storage import work_folder
+from spanmill.storage import materialize, work_folder
 from spanmill.streaming.samples import LatestSampleJob, SampleAdmissionJob, SampleIngestJob
 
 MEMORY_METRIC = "process_memory_bytes"
@@ -91,6 +92,15 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_increase(finite_samples(METRIC_SAMPLES.read(spark, data_dir).where(is_counter)))
 
 
+def red_cumulative_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored request series, which are per window, as the running totals that a counter rate expects."""
+    is_request_series = F.col("metric_name").isin(f"{METRIC_PREFIX}_count", f"{METRIC_PREFIX}_sum")
+    windows = materialize(finite_samples(METRIC_SAMPLES.read(spark, data_dir).where(is_request_series)))
+    return with_running_total(windows, ["series_key"], "sample_value").select(
+        "series_key", "timestamp_ms", "life_start_ms", F.col("sample_value").alias("window_value"), "running_total"
+    )
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the stored series, except in the request series, which are silent whenever a service is idle."""
     regular = METRIC_SAMPLES.read(spark, data_dir).where(~F.col("metric_name").startswith(METRIC_PREFIX))

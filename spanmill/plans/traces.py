@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanmill.functions.clock import NANOS_PER_MILLI
+from spanmill.functions.buckets import LatencyBuckets
+from spanmill.functions.clock import NANOS_PER_MILLI, plus_seconds
 from spanmill.operators import dependencies, service_graph, trace_trees
 from spanmill.operators.spans import with_service
+from spanmill.operators.translation import edge_metric_points, translate
 from spanmill.plans.replay import drain
 from spanmill.sinks.tables import create_table
 from spanmill.sources.tables import SPANS, TRACE_MESSAGES
-from spanmill.storage import work_folder
+from spanmill.storage import materialize, work_folder
 from spanmill.streaming.service_graph import ServiceGraphJob
 from spanmill.streaming.trace_assembly import TraceAssemblyJob
 
@@ -35,6 +37,14 @@ def service_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_graph.edge_metrics(calls, window_seconds=60, by=["call_type"])
 
 
+def service_graph_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service graph as store-ready counters and latency histograms, with a sample for each minute with calls."""
+    buckets = LatencyBuckets()
+    totals = service_graph.edge_totals(service_graph.calls(with_service(SPANS.read(spark, data_dir))), 60, buckets)
+    points = materialize(edge_metric_points(totals, buckets, plus_seconds("window_start", 60)))
+    return translate(points).select("series_key", "timestamp_ms", "sample_value")
+
+
 def unpaired_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the service graph misses: calls without a traced callee or caller, and why."""
     return service_graph.unpaired_spans(SPANS.read(spark, data_dir))

@@ -8,6 +8,8 @@ LABELS = "array<struct<name: string, value: string>>"
 
 TRACE_MESSAGES = "message_id bigint, topic_partition bigint, log_offset bigint, arrival_ts timestamp, payload string"
 
+REJECTED_TRACES = "message_id bigint, arrival_ts timestamp, reason string, span_positions array<int>, payload string"
+
 SPANS = f"""
     record_id bigint, export_id bigint, arrival_ts timestamp, service_name string,
     resource_attributes {ATTRIBUTES}, scope_name string, trace_id string, span_id string, parent_span_id string,

@@ -33,11 +33,15 @@ class SampleStore:
         self.appended.write(with_sample_date(samples).withColumn("write_count", F.lit(1)), load)
 
     def compact(self) -> None:
-        """Rewrite the dates with new appends into few sorted files, under the number of the last load taken in."""
+        """Rewrite the dates with new appends into few sorted files, under the number of the last load taken in.
+
+        Each file holds its own range of series and times, so a read skips most files and a huge series is split.
+        """
         pending = self._pending_loads()
         if pending:
-            merged = self._merged(pending).hint("rebalance", "sample_date")
-            self.compacted.write(merged, pending[-1], sort_by=["series_key", "timestamp_ms"])
+            order = ["series_key", "timestamp_ms"]
+            merged = self._merged(pending).repartitionByRange("sample_date", *order)
+            self.compacted.write(merged, pending[-1], sort_by=order)
 
     def read(self) -> DataFrame:
         """The winning write for each series and time, with the ``write_count`` of all writes to it."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,22 +67,23 @@ class LoadTable:
         if self.has(load):
             return
         partition = [self.partition_by] if self.partition_by else []
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        rows = rows.withColumn(_LOAD, F.lit(load))
+        casts = [f"cast(`{each.name}` as {each.dataType.simpleString()}) as `{each.name}`" for each in self._fields]
+        rows = rows.selectExpr(*casts, f"{load:d} as {_LOAD}")
         if sort_by:
             rows = rows.sortWithinPartitions(*partition, _LOAD, *sort_by)
         _overwrite_partitions(rows, self.path, [*partition, _LOAD])
-        for parent in [self._partition_folder(name) for name in covers] if partition else [self.path]:
-            storage.make_folder(self.spark, f"{parent}/{_LOAD}={load}")
+        for name in covers if partition else [None]:
+            storage.make_folder(self.spark, self._folder(name, load))
         storage.touch(self.spark, self._marker(load))
 
-    def read_all(self, loads: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given loads, by default of all, with their ``load``. For tables that loads add to."""
-        return self._read([folder for _, folder in self._folders(self.loads() if loads is None else loads)])
+    def read_all(self, loads: Collection[int] | None = None, partitions: Iterable[str] = ("*",)) -> DataFrame:
+        """The rows of these loads and partitions, by default all, with their ``load``. For tables that loads add to."""
+        loads = self.loads() if loads is None else loads
+        return self._read([folder for name in partitions for _, folder in self._folders(loads, name)])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """Each partition as the latest load that covers it left it. For tables that loads replace."""
-        latest = dict(self._folders(load for load in self.loads() if before is None or load < before))
+        latest = dict(self._folders([load for load in self.loads() if before is None or load < before]))
         return self._read(list(latest.values())).drop(_LOAD)
 
     def superseded_folders(self) -> list[str]:
@@ -90,6 +92,10 @@ class LoadTable:
         needed = dict(folders)
         return [folder for partition, folder in folders if folder != needed[partition]]
 
+    def partitions(self) -> list[str]:
+        """The names of the partitions."""
+        return [folder.rpartition("=")[2] for folder in storage.glob(self.spark, f"{self.path}/{self.partition_by}=*")]
+
     def partition_name(self) -> Column:
         """The name of a row's partition, which is never null."""
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -98,29 +104,57 @@ class LoadTable:
         """A filter that Spark turns into partition pruning."""
         return self.partition_name().isin(*names)
 
-    def covered_by(self, loads: Iterable[int]) -> Column:
+    def covered_by(self, loads: Collection[int]) -> Column:
         """A filter for the partitions that these loads cover."""
         return self.in_partitions({partition.rpartition("=")[2] for partition, _ in self._folders(loads)})
 
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def _marker(self, load: int | str) -> str:
         return f"{self.path}/_loads/{load}"
 
-    def _partition_folder(self, name: str) -> str:
-        return f"{self.path}/{self.partition_by}={name}" if self.partition_by else self.path
+    def _folder(self, partition: str | None, load: int | str) -> str:
+        parent = f"{self.path}/{self.partition_by}={partition}" if self.partition_by else self.path
+        return f"{parent}/{_LOAD}={load}"
 
-    def _folders(self, loads: Iterable[int]) -> list[tuple[str, str]]:
-        """The ``(partition folder, load folder)`` of these loads, in load order."""
+    def _folders(self, loads: Collection[int], partition: str = "*") -> list[tuple[str, str]]:
+        """The ``(partition folder, load folder)`` of these loads, in order. A single load needs no listing."""
         wanted = set(loads)
         found = []
-        for folder in storage.glob(self.spark, f"{self._partition_folder('*')}/{_LOAD}=*"):
-            partition, _, load = folder.rpartition(f"/{_LOAD}=")
+        for folder in storage.glob(self.spark, self._folder(partition, min(wanted) if len(wanted) == 1 else "*")):
+            parent, _, load = folder.rpartition(f"/{_LOAD}=")
             if int(load) in wanted:
-                found.append((int(load), partition, folder))
-        return [(partition, folder) for _, partition, folder in sorted(found)]
+                found.append((int(load), parent, folder))
+        return [(parent, folder) for _, parent, folder in sorted(found)]
 
     def _read(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {_LOAD} bigint"
         if not folders:
             return empty_table(self.spark, schema)
         table = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return table.select(*StructType.fromDDL(schema).fieldNames())
+        return table.selectExpr(*(f"`{name}`" for name in self._fields.names), _LOAD)
+
+
+@dataclass(frozen=True)
+class StateTable(LoadTable):
+    """What a stream remembers from batch to batch: every load is a whole snapshot, without partitions.
+
+    So that a long run does not pile up snapshots, it removes those that it wrote itself once ``kept`` newer ones
+    exist. Repeating a batch takes two; the others give readers time to finish.
+    """
+
+    kept: int = 10
+    _written: list[int] = field(default_factory=list, init=False, repr=False)
+
+    def replace(self, rows: DataFrame, load: int) -> None:
+        """Make ``rows`` the state as of ``load``, unless that load is finished."""
+        if self.has(load):
+            return
+        self.write(rows, load)
+        self._written.append(load)
+        if len(self._written) > self.kept:
+            oldest = self._written.pop(0)
+            storage.discard(self.spark, self._marker(oldest))
+            storage.discard(self.spark, self._folder(None, oldest))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LINE = "payload string"
+
 
 def write_archive(messages: DataFrame, folder: str) -> None:
     """Add the non-null payloads to an archive, with their line breaks replaced by spaces."""
@@ -14,14 +18,25 @@ def write_archive(messages: DataFrame, folder: str) -> None:
     messages.where(F.col("payload").isNotNull()).select(line).write.mode("append").text(folder)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines as messages. A line is identified by its hash and arrives when its file was written."""
-    return (
-        spark.read.schema("payload string")
-        .text(folder)
-        .select(
+@dataclass(frozen=True)
+class ArchiveSource:
+    """The lines of an archive as messages. A line is identified by its hash and arrives when its file was written."""
+
+    folder: str
+    files_per_batch: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._messages(spark.read.schema(_LINE).text(self.folder))
+
+    def stream(self, spark: SparkSession, paced: bool = True) -> DataFrame:
+        reader = spark.readStream.schema(_LINE)
+        if paced and self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return self._messages(reader.text(self.folder))
+
+    def _messages(self, lines: DataFrame) -> DataFrame:
+        return lines.select(
             F.xxhash64("payload").alias("message_id"),
             F.col("_metadata.file_modification_time").alias("arrival_ts"),
             "payload",
         )
-    )

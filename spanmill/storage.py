@@ -15,7 +15,7 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -53,8 +53,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching paths. They cross from the JVM as one text, since a call for each is slow for a long listing."""
     files, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(location))
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
+
+
+def discard(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that this run made itself."""
+    files, location = _locate(spark, own_path)
+    files.delete(location, True)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -132,5 +140,4 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_tables.reset(token)
         for path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+            discard(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
+from spanmill.functions.clock import utc_date
 from spanmill.operators.metric_decoding import (
     TRIAGED_POINTS,
     accepted_points,
@@ -15,7 +16,7 @@ from spanmill.operators.metric_decoding import (
     triage_metric_messages,
     with_source,
 )
-from spanmill.operators.samples import STALE_AFTER_MS
+from spanmill.operators.samples import STALE_AFTER_MS, with_sample_date
 from spanmill.operators.translation import COMPONENT_KEY, component_series, component_values, with_cumulative_value
 from spanmill.sinks.sample_store import SampleSink
 from spanmill.sinks.tables import LoadTable
@@ -25,10 +26,11 @@ from spanmill.streaming.runtime import StreamRun
 
 _SENDER = ["service_name", "instance_id"]
 _ENTRY = ["timestamp_ms", *COMPONENT_KEY, *_SENDER, "is_delta"]
-_SERIES = f"source_id binary, component int, metric_name string, labels {schemas.LABELS}, series_key string"
-_LEDGER = """
-    timestamp_ms bigint, source_id binary, component int, service_name string, instance_id string, is_delta boolean,
-    request_id bigint, point_position int, value double, sample_value double, is_changed boolean
+_NAMES = ["series_key", "metric_name", "labels"]
+_LEDGER = f"""
+    sample_date date, timestamp_ms bigint, source_id binary, component int, service_name string, instance_id string,
+    is_delta boolean, request_id bigint, point_position int, value double, series_key string, metric_name string,
+    labels {schemas.LABELS}, sample_value double, is_changed boolean
 """
 
 
@@ -48,8 +50,7 @@ class AppMetricsJob:
 
     def __post_init__(self) -> None:
         self.intake = LoadTable(self.spark, f"{self.output}/intake", TRIAGED_POINTS, "outcome")
-        self.series = LoadTable(self.spark, f"{self.output}/series", _SERIES)
-        self.ledger = LoadTable(self.spark, f"{self.output}/ledger", _LEDGER)
+        self.ledger = LoadTable(self.spark, f"{self.output}/ledger", _LEDGER, "sample_date")
 
     def start(self, run: StreamRun) -> None:
         run.for_each_batch("samples", run.read(self.source), self._process)
@@ -60,27 +61,23 @@ class AppMetricsJob:
 
     def _process(self, messages: DataFrame, load: int) -> None:
         self.intake.write(triage_metric_messages(messages), load)
-        points = with_source(accepted_points(self.intake.read_all([load])))
-        self.series.write(component_series(points).join(self.series.read_all(), COMPONENT_KEY, "left_anti"), load)
         if not self.ledger.has(load):
-            self.ledger.write(self._revised(component_values(points, *_SENDER, "request_id", "point_position")), load)
+            self.ledger.write(self._revised(with_source(accepted_points(self.intake.read_all([load])))), load)
         samples = (
             self.ledger.read_all([load])
-            .join(self.series.read_all(), COMPONENT_KEY, "left")
-            .groupBy("timestamp_ms", "series_key", "metric_name", "labels")
+            .groupBy("timestamp_ms", *_NAMES)
             .agg(F.max("sample_value").alias("sample_value"), F.bool_or("is_changed").alias("is_changed"))
         )
         self.sink.write(samples.where("is_changed").drop("is_changed"), load)
 
-    def _revised(self, values: DataFrame) -> DataFrame:
-        """The ledger entries that the new values touch, with fresh totals."""
-        entries = values.withColumns({"load": F.lit(None).cast("bigint"), "sample_value": F.lit(None).cast("double")})
-        if self.ledger.loads():
-            entries = entries.unionByName(self._history(values), allowMissingColumns=True)
-        else:
-            entries = entries.withColumn("is_anchor", F.lit(False))
+    def _revised(self, points: DataFrame) -> DataFrame:
+        """The ledger entries that the new points touch, with fresh totals. Names join them only after the shuffles."""
+        values = component_values(points, *_SENDER, "request_id", "point_position")
+        history = self._history(values)
+        entries = values.withColumn("is_anchor", F.lit(False)).unionByName(history, allowMissingColumns=True)
+        names = component_series(points).unionByName(history.where("not is_anchor"), allowMissingColumns=True)
         distinct = materialize(
-            entries.groupBy(*_ENTRY, F.coalesce("is_anchor", F.lit(False)).alias("is_anchor"))
+            entries.groupBy(*_ENTRY, "is_anchor")
             .agg(
                 F.max(F.struct("request_id", "point_position", "value")).alias("sent"),
                 F.max_by("sample_value", "load").alias("delivered"),
@@ -91,22 +88,31 @@ class AppMetricsJob:
             with_cumulative_value(distinct)
             .where("not is_anchor")
             .withColumn("is_changed", ~F.col("sample_value").eqNullSafe(F.col("delivered")))
+            .join(materialize(names.select(*COMPONENT_KEY, *_NAMES).distinct()), COMPONENT_KEY, "left")
+            .transform(with_sample_date)
         )
 
     def _history(self, values: DataFrame) -> DataFrame:
         """The entries from each sender's earliest new value on, and as anchors the totals just before that."""
         time, since = F.col("timestamp_ms"), F.col("since_ms")
-        senders, earliest_ms = materialize_measured(values.groupBy(*_SENDER).agg(F.min(time).alias("since_ms")), F.min(since))
+        dates = self.ledger.partitions()
+        if not dates:
+            return self.ledger.read_all().withColumn("is_anchor", F.lit(False))
+        reach_ms = F.min(since) - STALE_AFTER_MS
+        senders, (first_ms, first_date) = materialize_measured(
+            values.groupBy(*_SENDER).agg(F.min(time).alias("since_ms")),
+            F.struct(reach_ms, utc_date(reach_ms).cast("string")),
+        )
         recent = (
-            self.ledger.read_all()
-            .where(time >= F.lit(earliest_ms).cast("bigint") - STALE_AFTER_MS)
+            self.ledger.read_all(partitions=[date for date in dates if first_date and date >= first_date])
+            .where(time >= F.lit(first_ms).cast("bigint"))
             .join(senders, _SENDER)
             .where(time >= since - STALE_AFTER_MS)
+            .withColumn("is_anchor", time < since)
         )
         anchors = (
-            recent.where(F.col("is_delta") & (time < since))
-            .groupBy(*_ENTRY[1:])
+            recent.where("is_delta and is_anchor")
+            .groupBy(*_ENTRY[1:], "is_anchor")
             .agg(F.max(time).alias("timestamp_ms"), F.max_by("sample_value", F.struct(time, "load")).alias("value"))
-            .withColumn("is_anchor", F.lit(True))
         )
-        return recent.where(time >= since).unionByName(anchors, allowMissingColumns=True)
+        return recent.where("not is_anchor").unionByName(anchors, allowMissingColumns=True)

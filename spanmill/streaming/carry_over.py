@@ -2,7 +2,8 @@
 
 Spark's keyed state hands all rows of a key to one task, and its stream-stream join builds every pair. Where a key
 can be hot, a job keeps the rows that it still needs in a table instead. Each micro-batch then runs the ordinary,
-skew-proof batch operators over those rows and the new ones.
+skew-proof batch operators over those rows and the new ones. It also rewrites the carried rows, which are narrow,
+so these jobs suit a trigger that is not much shorter than a twentieth of the time that they remember.
 """
 
 from __future__ import annotations
@@ -13,25 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.clock import plus_seconds
-from spanmill.sinks.tables import LoadTable
+from spanmill.operators.trace_decoding import accepted, rejected
+from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.streaming.runtime import StreamRun, is_input
 
 Step = Callable[[DataFrame, int, Column], DataFrame]
 
 
-def carry_over(run: StreamRun, name: str, stream: DataFrame, step: Step) -> LoadTable:
+def carry_over(
+    run: StreamRun, name: str, stream: DataFrame, step: Step, quarantine: LoadTable | None = None
+) -> StateTable:
     """Run ``step(rows, load, clock)`` for each micro-batch, and return the table of carried rows.
 
     Everything that arrived before ``clock`` is among ``rows`` or was there earlier. The step writes what that makes
     final, as the given load, and returns the rows to carry over; all others are forgotten. A row that comes after
     its time is not dropped, but it meets only what is still carried.
+
+    With a ``quarantine`` the stream is one of triaged messages: their rejects go there and their spans to the step.
     """
-    carried = LoadTable(run.spark, f"{run.checkpoint}/{name}-carried", stream.schema.toNullable().toDDL())
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return accepted(rows) if quarantine else rows.where(is_input())
+
+    carried = StateTable(run.spark, f"{run.checkpoint}/{name}-carried", usable(stream).schema.toNullable().toDDL())
 
     def process(batch: DataFrame, load: int, newest: Column) -> None:
-        if not carried.has(load):
-            rows = batch.where(is_input()).unionByName(carried.read_latest(before=load))
-            carried.write(step(rows, load, plus_seconds(newest, -run.disorder_seconds)), load)
+        if carried.has(load):
+            return
+        if quarantine:
+            quarantine.write(rejected(batch), load)
+        rows = usable(batch).unionByName(carried.read_latest(before=load))
+        carried.replace(step(rows, load, plus_seconds(newest, -run.disorder_seconds)), load)
 
     run.for_each_result(name, run.with_end_of_input(stream), F.col("arrival_ts"), process)
     return carried

@@ -1,18 +1,18 @@
-"""The first query of every job on trace messages: parse each message once, and split spans from rejects.
+"""The first query of the jobs that aggregate trace messages in Spark's state store.
 
-Parsing JSON is most of a job's work. The intake table is partitioned by ``outcome``, so one exactly-once write
-fills the quarantine and hands the job's other queries a narrow, columnar stream of spans.
+Such a query has one output, and parsing the JSON again for a quarantine would nearly double a job's work. The
+intake table is partitioned by ``outcome``, so one exactly-once write fills the quarantine and hands the
+aggregation a narrow, columnar stream of spans.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanmill import schemas
 from spanmill.operators.trace_decoding import accepted, rejected
 from spanmill.streaming.runtime import StreamRun
 
-_REJECTS = "message_id bigint, arrival_ts timestamp, reason string, span_positions array<int>, payload string"
-
 
 class Intake:
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,4 +29,4 @@ class Intake:
 
     def rejects(self) -> DataFrame:
         """The quarantined messages, each with its reason and payload."""
-        return rejected(self.read(_REJECTS))
+        return rejected(self.read(schemas.REJECTED_TRACES))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import schemas
 from spanmill.functions.clock import MICROS_PER_SECOND, plus_seconds, window_start
 from spanmill.functions.spans import SERVER, duration_ns
 from spanmill.operators.ordering import session_slices
@@ -15,7 +16,6 @@ from spanmill.operators.trace_decoding import ID_FIELDS, triage_messages
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
 from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import StreamRun
 
 _KEYS = ("window_start", "service_name", "status")
@@ -41,13 +41,13 @@ class DeduplicatedRedJob:
     memory_seconds: int = 1_200
 
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
         self.table = LoadTable(self.spark, f"{self.output}/windows", _WINDOWS)
 
     def start(self, run: StreamRun) -> None:
         triaged = triage_messages(run.read(self.source), [*ID_FIELDS, "http_status"], kinds=[SERVER])
-        requests = self.intake.start(run, triaged).withColumn("is_pending", F.lit(True))
-        self.carried = carry_over(run, "windows", requests, self._close_windows)
+        requests = triaged.withColumn("is_pending", F.lit(True))
+        self.carried = carry_over(run, "windows", requests, self._close_windows, self.quarantine)
 
     def windows(self) -> DataFrame:
         """The closed windows. Requests that came after their window had closed are added to it."""
@@ -63,9 +63,8 @@ class DeduplicatedRedJob:
     def _count(self, requests: DataFrame) -> DataFrame:
         """Count every pending request with ids as a repeat, and then correct that for the first of each chain."""
         has_ids = F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
-        delivery = F.struct(
-            "is_pending", "arrival_ts", "message_id", "span_position", "service_name", "http_status", "start_ns", "end_ns"
-        )
+        order = ["is_pending", "arrival_ts", "message_id", "span_position"]
+        delivery = F.struct(*order, "service_name", "http_status", "start_ns", "end_ns")
         memory_us = self.memory_seconds * MICROS_PER_SECOND
         chains = session_slices(
             requests.where(has_ids), ID_FIELDS, F.unix_micros("arrival_ts"), memory_us, F.min(delivery).alias("first")

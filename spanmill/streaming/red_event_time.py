@@ -17,7 +17,9 @@ from spanmill.streaming.runtime import StreamRun
 
 LATE, FUTURE = "late", "future"
 
-_WINDOWS = "window_start timestamp, service_name string, http_status string, span_count bigint, duration_ns decimal(38,0)"
+_WINDOWS = """
+    window_start timestamp, service_name string, http_status string, span_count bigint, duration_ns decimal(38,0)
+"""
 _SET_ASIDE = """
     message_id bigint, span_position int, arrival_ts timestamp, service_name string, http_status string,
     start_ns bigint, end_ns bigint

@@ -5,19 +5,23 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.functions.clock import plus_seconds, window_start
 from spanmill.functions.spans import HTTP_STATUS_KEY, SERVER
 from spanmill.operators.red import METRIC_PREFIX, WINDOW_SECONDS, red_partials, red_samples
 from spanmill.operators.samples import identify
-from spanmill.operators.trace_decoding import triage_messages
+from spanmill.operators.trace_decoding import accepted, triage_messages
 from spanmill.sinks.sample_store import SampleSink
 from spanmill.sources.streams import Source
 from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import Mode, StreamRun
 
+_REQUESTS = "arrival_ts timestamp, service_name string, kind int, http_status string, start_ns bigint, end_ns bigint"
+
 
 @dataclass
 class RedMetricsJob:
@@ -43,6 +47,19 @@ class RedMetricsJob:
         partials = red_partials(run.watermarked(self._requests(run)), self._window("arrival_ts"))
         self._deliver(run, red_samples(partials, F.col("window.end"), self.prefix))
 
+    def recount(self, start: datetime, end: datetime) -> DataFrame:
+        """The identified samples of the windows that start in this range, counted afresh from the intake table.
+
+        That table also holds the requests that came too far out of order for the stream, so this corrects their
+        windows in any sink that takes corrections.
+        """
+        window = window_start("arrival_ts", self.window_seconds)
+        requests = accepted(self.intake.read(_REQUESTS)).where(
+            F.col("arrival_ts").between(start, end + timedelta(seconds=self.window_seconds))
+        )
+        partials = red_partials(requests.where((window >= start) & (window < end)), window)
+        return identify(red_samples(partials, plus_seconds("window_start", self.window_seconds), self.prefix))
+
     def _requests(self, run: StreamRun) -> DataFrame:
         triaged = triage_messages(run.read(self.source), ["http_status"], kinds=self.kinds, status_key=self.status_key)
         return self.intake.start(run, triaged)
@@ -51,8 +68,10 @@ class RedMetricsJob:
         return F.window(column, f"{self.window_seconds} seconds")
 
     def _deliver(self, run: StreamRun, samples: DataFrame) -> None:
-        sample_time = F.timestamp_millis("timestamp_ms")
-        run.for_each_result("samples", samples, sample_time, lambda rows, load, _: self.sink.write(identify(rows), load))
+        def write(rows: DataFrame, load: int, _newest: Column) -> None:
+            self.sink.write(identify(rows), load)
+
+        run.for_each_result("samples", samples, F.timestamp_millis("timestamp_ms"), write)
 
 
 class WallClockRedJob(RedMetricsJob):

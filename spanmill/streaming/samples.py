@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from spanmill import schemas
 from spanmill.functions.otlp import ACCEPTED, REJECTED
 from spanmill.functions.series import finite_or_null
-from spanmill.operators.ordering import slice_number, with_max_before
+from spanmill.operators.ordering import in_ranges, with_max_before
 from spanmill.operators.samples import identify, nameless
 from spanmill.sinks.sample_store import SampleStore
-from spanmill.sinks.tables import LoadTable
+from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.sources.streams import Source
-from spanmill.storage import materialize
 from spanmill.streaming.carry_over import carry_over
 from spanmill.streaming.runtime import StreamRun
 
 DUPLICATE, OUT_OF_ORDER = "duplicate", "out_of_order"
 
-_ARRIVAL_SLICE_SECONDS = 300
 _CURRENT = "series_key string, timestamp_ms bigint, batch_id bigint, sample_value double"
 _VERDICTS = f"{schemas.REFUSED_SAMPLES}, series_key string, behind_ms bigint, copies bigint, outcome string"
 _TALLIES = """
@@ -59,7 +57,7 @@ class LatestSampleJob:
     output: str
 
     def __post_init__(self) -> None:
-        self.current = LoadTable(self.spark, f"{self.output}/current", _CURRENT)
+        self.current = StateTable(self.spark, f"{self.output}/current", _CURRENT)
 
     def start(self, run: StreamRun) -> None:
         run.for_each_batch("current", identify(run.read(self.source)), self._upsert)
@@ -73,7 +71,7 @@ class LatestSampleJob:
         known = self.current.read_latest(before=load)
         newest = F.max(F.struct("timestamp_ms", "batch_id", "sample_value")).alias("newest")
         merged = known.unionByName(samples.select(*known.columns)).groupBy("series_key").agg(newest)
-        self.current.write(merged.select("series_key", "newest.*"), load)
+        self.current.replace(merged.select("series_key", "newest.*"), load)
 
 
 @dataclass
@@ -89,7 +87,7 @@ class SampleAdmissionJob:
 
     def __post_init__(self) -> None:
         self.verdicts = LoadTable(self.spark, f"{self.output}/samples", _VERDICTS, "outcome")
-        self.tallies = LoadTable(self.spark, f"{self.output}/tallies", _TALLIES)
+        self.tallies = StateTable(self.spark, f"{self.output}/tallies", _TALLIES)
 
     def start(self, run: StreamRun) -> None:
         carry_over(run, "admission", run.read(self.source), self._admit)
@@ -104,19 +102,19 @@ class SampleAdmissionJob:
     def _admit(self, samples: DataFrame, load: int, clock: Column) -> DataFrame:
         due = samples.where(F.col("arrival_ts") < clock)
         tallies = self.tallies.read_latest(before=load)
-        verdicts = _judged(due, tallies).unionByName(nameless(due).withColumn("copies", F.lit(1)), allowMissingColumns=True)
+        without_name = nameless(due).withColumn("copies", F.lit(1))
+        verdicts = _judged(due, tallies).unionByName(without_name, allowMissingColumns=True)
         outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
         self.verdicts.write(verdicts.withColumn("outcome", outcome), load)
-        self.tallies.write(_tallied(self.verdicts.read_all([load]), tallies), load)
+        self.tallies.replace(_tallied(self.verdicts.read_all([load]), tallies), load)
         return samples.where(F.col("arrival_ts") >= clock)
 
 
 def _judged(samples: DataFrame, tallies: DataFrame) -> DataFrame:
     time, behind = F.col("timestamp_ms"), F.col("behind_ms")
     named = identify(samples)
-    rows = materialize(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")))
-    arrival_slice = slice_number(F.unix_seconds("arrival_ts"), _ARRIVAL_SLICE_SECONDS)
     order = ["arrival_ts", "batch_id", time, "sample_value"]
+    rows = in_ranges(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")), ["series_key"], order)
 
     def verdict(reason: Column, copies: Column) -> Column:
         return F.struct(reason.alias("reason"), copies.cast("bigint").alias("copies"))
@@ -124,7 +122,7 @@ def _judged(samples: DataFrame, tallies: DataFrame) -> DataFrame:
     reason = F.when(behind > 0, OUT_OF_ORDER).when(behind == 0, DUPLICATE)
     first_and_others = F.array(verdict(reason, F.lit(1)), verdict(reason.otherwise(DUPLICATE), F.col("row_count") - 1))
     return (
-        with_max_before(rows, ["series_key"], order, arrival_slice, time, "newest_in_batch_ms")
+        with_max_before(rows, ["series_key"], order, F.col("slice"), time, "newest_in_batch_ms")
         .join(tallies.select("series_key", "newest_ms"), "series_key", "left")
         .withColumn("behind_ms", F.greatest("newest_ms", "newest_in_batch_ms") - time)
         .select(*named.columns, behind, F.inline(first_and_others))

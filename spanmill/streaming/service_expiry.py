@@ -12,7 +12,7 @@ from spanmill.functions.dimensions import Dimensions
 from spanmill.operators.lifetimes import with_lives
 from spanmill.operators.span_metrics import EXPIRY_SECONDS, FLUSH_SECONDS
 from spanmill.operators.spans import timed_spans
-from spanmill.sinks.tables import LoadTable
+from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.sources.streams import Source
 from spanmill.storage import materialize
 from spanmill.streaming.runtime import StreamRun
@@ -37,7 +37,7 @@ class ServiceExpiryJob:
 
     def __post_init__(self) -> None:
         self.expiries = LoadTable(self.spark, f"{self.output}/expiries", f"{_LIFE_SCHEMA}, series_count bigint")
-        self.living = LoadTable(self.spark, f"{self.output}/living", f"{_LIFE_SCHEMA}, series array<string>")
+        self.living = StateTable(self.spark, f"{self.output}/living", f"{_LIFE_SCHEMA}, series array<string>")
 
     def start(self, run: StreamRun) -> None:
         series = F.array(*self.dimensions.columns()).alias("series")
@@ -75,7 +75,7 @@ class ServiceExpiryJob:
             .agg(F.sum("span_count").alias("span_count"))
         )
         self.expiries.write(_per_life(series.where(F.col("expired_ts").isNotNull())), load)
-        self.living.write(series.where(F.col("expired_ts").isNull()), load)
+        self.living.replace(series.where(F.col("expired_ts").isNull()), load)
 
 
 def _per_life(series: DataFrame) -> DataFrame:

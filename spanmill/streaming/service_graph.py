@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import schemas
 from spanmill.functions.clock import plus_seconds
+from spanmill.operators.pairing import pair_deliveries
 from spanmill.operators.red import WINDOW_SECONDS
 from spanmill.operators.service_graph import (
     CALLEE_KINDS,
@@ -15,13 +17,11 @@ from spanmill.operators.service_graph import (
     MAX_ARRIVAL_GAP_SECONDS,
     MAX_START_GAP_SECONDS,
     edge_metrics,
-    pair_deliveries,
 )
 from spanmill.operators.trace_decoding import ID_FIELDS, triage_messages
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
 from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import StreamRun
 
 _TOTALS = ("call_count", "failed_count", "caller_ns", "callee_ns")
@@ -47,13 +47,13 @@ class ServiceGraphJob:
     window_seconds: int = WINDOW_SECONDS
 
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
         self.table = LoadTable(self.spark, f"{self.output}/edges", _EDGES)
 
     def start(self, run: StreamRun) -> None:
         fields = [*ID_FIELDS, "parent_span_id", "status_code"]
         triaged = triage_messages(run.read(self.source), fields, kinds=CALLER_KINDS + CALLEE_KINDS)
-        self.carried = carry_over(run, "edges", self.intake.start(run, triaged), self._count_calls)
+        self.carried = carry_over(run, "edges", triaged, self._count_calls, self.quarantine)
 
     def edges(self) -> DataFrame:
         """The metrics per window and edge. The calls of one window can arrive over many loads."""
@@ -65,5 +65,5 @@ class ServiceGraphJob:
         is_due = arrival < plus_seconds(clock, -self.arrival_gap_seconds)
         paired = pair_deliveries(spans.where(is_due), spans, self.start_gap_seconds, self.arrival_gap_seconds)
         self.table.write(edge_metrics(paired, self.window_seconds), load)
-        is_reachable = F.col("kind").isin(*CALLER_KINDS) & (arrival >= plus_seconds(clock, -2 * self.arrival_gap_seconds))
-        return spans.where(~is_due | is_reachable)
+        is_reachable = arrival >= plus_seconds(clock, -2 * self.arrival_gap_seconds)
+        return spans.where(~is_due | (F.col("kind").isin(*CALLER_KINDS) & is_reachable))

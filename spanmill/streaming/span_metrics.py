@@ -16,7 +16,7 @@ from spanmill.operators.span_metrics import EXPIRY_SECONDS, FLUSH_SECONDS, exemp
 from spanmill.operators.spans import timed_spans
 from spanmill.operators.translation import event_metric_points, span_metric_points, translate
 from spanmill.sinks.sample_store import SampleSink
-from spanmill.sinks.tables import LoadTable
+from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.sources.streams import Source
 from spanmill.streaming.runtime import StreamRun
 
@@ -57,7 +57,8 @@ class SpanMetricsJob:
         self.metrics = table("metrics", f"{series}, {flush}, {values}")
         self.events = table("events", f"{series}, {exception}, {flush}, event_count bigint")
         self.exemplars = table("exemplars", f"window_start timestamp, {series}, bucket_index int, {chosen}")
-        self.totals = table("totals", f"{series}, is_event boolean, {exception}, {stretch}, is_open boolean, {values}")
+        totals = f"{series}, is_event boolean, {exception}, {stretch}, is_open boolean, {values}"
+        self.totals = StateTable(self.spark, f"{self.output}/totals", totals)
 
     @property
     def _values(self) -> list[str]:
@@ -95,7 +96,9 @@ class SpanMetricsJob:
     def _flush(self, windows: DataFrame, load: int, horizon: Column) -> None:
         series = [*self.dimensions.names, *_EVENT_KEYS]
         deltas = windows.groupBy("window_start", *series).agg(
-            F.sum("calls").alias("calls"), F.sum("duration_ns").alias("duration_ns"), *self.buckets.counts(F.col("calls"))
+            F.sum("calls").alias("calls"),
+            F.sum("duration_ns").alias("duration_ns"),
+            *self.buckets.counts(F.col("calls")),
         )
         stretches = cumulative_stretches(
             deltas,
@@ -107,7 +110,7 @@ class SpanMetricsJob:
             self.expiry_seconds,
             earlier=self.totals.read_latest(before=load),
         )
-        self.totals.write(stretches, load)
+        self.totals.replace(stretches, load)
         flushed = flushes(self.totals.read_all([load]), self.flush_seconds)
         self.metrics.write(flushed.where("not is_event"), load)
         self.events.write(flushed.where("is_event").withColumnRenamed("calls", "event_count"), load)
@@ -117,6 +120,6 @@ class SpanMetricsJob:
 
     def _samples(self, load: int) -> DataFrame:
         names, time = self.dimensions.names, F.col("flush_ts")
-        histograms = span_metric_points(self.metrics.read_all([load]), names, self.buckets, time, is_delta=False)
+        histograms = span_metric_points(self.metrics.read_all([load]), names, self.buckets, time)
         events = event_metric_points(self.events.read_all([load]), [*names, *_EXCEPTION], time)
         return translate(histograms.unionByName(events))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.operators.trace_decoding import with_spans
-from spanmill.sinks.tables import LoadTable
+from spanmill.sinks.tables import StateTable
 from spanmill.sources.streams import LATEST, FolderSource, KafkaSource
 from spanmill.streaming.runtime import StreamRun
 
@@ -34,14 +34,14 @@ class TopicTailJob:
     starting: str | datetime = LATEST
 
     def __post_init__(self) -> None:
-        self.positions = LoadTable(self.spark, f"{self.output}/positions", _POSITIONS)
+        self.positions = StateTable(self.spark, f"{self.output}/positions", _POSITIONS)
 
     def start(self, run: StreamRun) -> None:
         source = self.source
         if isinstance(source, KafkaSource):
             source = replace(source, starting=self.starting)
-        else:
-            self.positions.write(self._subscription(source.read(self.spark)), _SUBSCRIPTION_LOAD)
+        elif not self.positions.loads():
+            self.positions.replace(self._subscription(source.read(self.spark)), _SUBSCRIPTION_LOAD)
         run.for_each_batch("tail", run.read(source), self._consume)
 
     def report(self) -> DataFrame:
@@ -88,4 +88,4 @@ class TopicTailJob:
                 *(F.sum(name).alias(name) for name in _COUNTS),
             )
         )
-        self.positions.write(merged, load)
+        self.positions.replace(merged, load)

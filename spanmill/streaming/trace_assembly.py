@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import schemas
 from spanmill.functions.clock import MICROS_PER_SECOND
 from spanmill.functions.spans import is_failed
 from spanmill.operators.ordering import with_sessions
@@ -15,7 +16,6 @@ from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
 from spanmill.storage import materialize
 from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import StreamRun
 
 _FRAGMENTS = """
@@ -38,21 +38,21 @@ class TraceAssemblyJob:
     quiet_seconds: int = 30
 
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
         self.table = LoadTable(self.spark, f"{self.output}/fragments", _FRAGMENTS)
 
     def start(self, run: StreamRun) -> None:
         fields = [*ID_FIELDS, "parent_span_id", "status_code"]
-        spans = self.intake.start(run, triage_messages(run.read(self.source), fields))
-        traced = spans.where(F.col("trace_id").isNotNull()).select("message_id", "arrival_ts", "service_name", *fields)
-        self.carried = carry_over(run, "fragments", traced, self._close_fragments)
+        triaged = triage_messages(run.read(self.source), fields).drop("span_position", "kind", "start_ns", "end_ns")
+        self.carried = carry_over(run, "fragments", triaged, self._close_fragments, self.quarantine)
 
     def fragments(self) -> DataFrame:
         return self.table.read_all().drop("load")
 
     def _close_fragments(self, spans: DataFrame, load: int, clock: Column) -> DataFrame:
         quiet_us = self.quiet_seconds * MICROS_PER_SECOND
-        gathered = materialize(with_sessions(spans, ["trace_id"], F.unix_micros("arrival_ts"), quiet_us))
+        traced = spans.where(F.col("trace_id").isNotNull())
+        gathered = materialize(with_sessions(traced, ["trace_id"], F.unix_micros("arrival_ts"), quiet_us))
         is_closed = F.col("session_end") < F.unix_micros(clock) - quiet_us
         fragments = (
             gathered.where(is_closed)
