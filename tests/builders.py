@@ -35,7 +35,9 @@ def plain_at(seconds: float) -> datetime:
 
 
 def attributes(*pairs: tuple[str | None, object]) -> list[dict]:
-    return [{"key": key, "value": None if value is None else {_TYPED_FIELDS[type(value)]: value}} for key, value in pairs]
+    return [
+        {"key": key, "value": None if value is None else {_TYPED_FIELDS[type(value)]: value}} for key, value in pairs
+    ]
 
 
 def json_attributes(*pairs: tuple[str | None, object]) -> list[dict]:
@@ -90,7 +92,9 @@ def message(message_id: int, arrival: float, payload: dict | str | None, partiti
     }
 
 
-def metric_message(request_id: int, *metrics: dict | None, service: str | None = "cart", instance: object = "i") -> dict:
+def metric_message(
+    request_id: int, *metrics: dict | None, service: str | None = "cart", instance: object = "i"
+) -> dict:
     resource = {"attributes": json_attributes(("service.name", service), ("service.instance.id", instance))}
     payload = {"resourceMetrics": [{"resource": resource, "scopeMetrics": [{"metrics": list(metrics)}]}]}
     return {"request_id": request_id, "arrival_ts": at(request_id), "payload": json.dumps(payload)}

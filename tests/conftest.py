@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,16 +8,18 @@ from pyspark.sql import SparkSession
 from spanmill.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # The odd time zone shows that no result depends on it.
+    # The odd time zone shows that no result depends on it. Small inputs never repay the optimizing compiler.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("spanmill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -34,3 +36,23 @@ def odd_rows() -> dict[str, list[dict]]:
 def odd_dir(spark: SparkSession, odd_rows: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder of small tables that are full of edge cases."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(params=["telemetry", "edge cases"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """In turn the small telemetry tables and the tables of edge cases."""
+    return data_dir("sf0.01") if request.param == "telemetry" else request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for the length of one test."""
+    before: dict[str, str] = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))

@@ -87,7 +87,9 @@ def _spans(random: Random) -> list[dict]:
     for record_id in range(900):
         trace, identity = _identity(random)
         texts = [None, "", "gone", "Gone ", AWKWARD_TEXT, f"row {random.randrange(30)}"]
-        events = [exception_event(random.choice(["E", "F", None]), random.choice(texts)) for _ in range(random.randrange(3))]
+        events = [
+            exception_event(random.choice(["E", "F", None]), random.choice(texts)) for _ in range(random.randrange(3))
+        ]
         row = span(
             record_id,
             _arrival(random),
@@ -121,7 +123,7 @@ def _trace_messages(random: Random) -> list[dict]:
         {"startTimeUnixNano": " 5"},
         {"startTimeUnixNano": -1_001, "endTimeUnixNano": -1},
         {"attributes": None},
-        {"attributes": [None, *json_attributes(("http.response.status_code", None), ("http.response.status_code", 500))]},
+        {"attributes": [None, *json_attributes(*(("http.response.status_code", code) for code in (None, 500)))]},
         {"attributes": [{"key": "x", "value": {"stringValue": "y", "boolValue": None}}]},
         {"status": {"code": "STATUS_CODE_ERROR"}, "name": None},
         {"events": [None, {"name": "retry"}], "links": 3},
@@ -150,7 +152,8 @@ def _trace_messages(random: Random) -> list[dict]:
         arrival, resources = _arrival(random), []
         for _ in range(random.randrange(1, 3)):
             spans = [one_span(arrival) for _ in range(random.randrange(7))]
-            (resource,) = trace_payload(*_with_gaps(random, spans) or (), service=random.choice([*SERVICES, 7])).values()
+            listed = _with_gaps(random, spans) or ()
+            (resource,) = trace_payload(*listed, service=random.choice([*SERVICES, 7])).values()
             resources.append(resource[0] | random.choice([{}] * 60 + resource_dirt))
         payload = json.dumps({"resourceSpans": resources}, indent=random.choice([None] * 9 + [1]))
         payload = random.choice([payload] * 200 + [payload[:-3], '{"resourceSpans": "none"}', *BAD_PAYLOADS])
@@ -160,7 +163,13 @@ def _trace_messages(random: Random) -> list[dict]:
 
 
 def _metric_messages(random: Random) -> list[dict]:
-    on_point = [[], [], [("a.b", "1"), ("a-b", 2), ("a.b", "3")], [("job", "x"), ("le", True), ("e", "")], [("q", AWKWARD_TEXT)]]
+    on_point = [
+        [],
+        [],
+        [("a.b", "1"), ("a-b", 2), ("a.b", "3")],
+        [("job", "x"), ("le", True), ("e", "")],
+        [("q", AWKWARD_TEXT)],
+    ]
     number_dirt = [{"asInt": None}, {"asInt": None, "asDouble": "NaN"}, {"timeUnixNano": "soon"}, {"asInt": 4}]
     bucket_dirt = [
         {"explicitBounds": [2, 1]},
@@ -215,13 +224,17 @@ def _metric_samples(random: Random) -> list[dict]:
         "http_server_requests_seconds_count": request,
         "http_server_requests_seconds_sum": request,
         "calls_total": {**sender, "http_status_code": ["200", "503"]},
-        "duration_milliseconds_bucket": {"job": ["a"] * 9 + ["b"], "le": ["1", "1.0", "10", "+Inf", "+Inf", "0", "1e2"]},
+        "duration_milliseconds_bucket": {
+            "job": ["a"] * 9 + ["b"],
+            "le": ["1", "1.0", "10", "+Inf", "+Inf", "0", "1e2"],
+        },
         "process_memory_bytes": sender,
         "queue_depth": {"queue": [AWKWARD_TEXT, "a.b"], "": ["nameless"], None: ["nameless"]},
         "target_info": {**sender, "service_version": ["1.9", "1.10", None]},
         "": sender,
         None: sender,
     }
+    minutes = [*range(52, 68), 73, 79, -1_440]
     rows = []
     for _ in range(2_500):
         name = random.choices(list(metrics), [3, 3, 3, 6, 3, 1, 1, 0.1, 0.1])[0]
@@ -232,7 +245,7 @@ def _metric_samples(random: Random) -> list[dict]:
             "arrival_ts": at(_arrival(random)),
             "metric_name": name,
             "labels": _with_gaps(random, labels),
-            "timestamp_ms": T0_MS + 60_000 * random.choice([*range(52, 68), 73, 79, -1_440]) + random.choice([0, 0, 0, 1]),
+            "timestamp_ms": T0_MS + 60_000 * random.choice(minutes) + random.choice([0, 0, 0, 1]),
             "sample_value": random.choice([*map(float, range(20)), None, float("nan"), float("inf"), float("-inf")]),
         }
         rows += [row] * random.choice([1, 1, 1, 1, 3])
@@ -256,7 +269,12 @@ def _selectors() -> list[dict]:
         [("job", "==", "a")],
         [("job", None, "a")],
     ]
-    scopes = [(None, None, None), (None, T0_MS + 3_300_000, T0_MS + 3_600_000), ("calls_total", None, None), ("", None, None)]
+    scopes = [
+        (None, None, None),
+        (None, T0_MS + 3_300_000, T0_MS + 3_600_000),
+        ("calls_total", None, None),
+        ("", None, None),
+    ]
     requests = [(matchers, *scope) for matchers in matcher_lists for scope in scopes]
     names = ("selector_id", "matchers", "metric_name", "start_ms", "end_ms")
     return [dict(zip(names, (number, *request), strict=True)) for number, request in enumerate(requests)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     for got, wanted in zip(tuples(actual), tuples(expected), strict=False):

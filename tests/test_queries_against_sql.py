@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from spanmill.plans import sql
 from spanmill.plans.catalog import ready_made_queries
-from tests.support import assert_matches_sql, data_dir
+from tests.support import ask, assert_matches_sql, assert_same_rows, data_dir
 
 QUERIES = ready_made_queries()
 
@@ -21,3 +22,14 @@ def test_on_the_telemetry_tables(spark, name):
 def test_on_tables_of_edge_cases(spark, odd_dir, name):
     """The streams meet these tables in ``test_stream_restarts``."""
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+def test_wall_clock_samples_add_up_to_the_whole_table(spark, odd_dir):
+    statement = """
+        -- uses: accepted_spans
+        SELECT service_name, status, count(*) AS request_count, sum(duration) / 1e9 AS duration_seconds
+        FROM accepted_spans WHERE kind = 2 GROUP BY ALL
+    """
+    totals = QUERIES["red_wall_clock_job"](spark, odd_dir)
+    assert totals.where("window_count not between 1 and request_count").isEmpty()
+    assert_same_rows(totals.drop("window_count").toArrow(), pa.Table.from_pylist(ask(odd_dir, statement)))

@@ -39,7 +39,8 @@ def answering(*outcomes):
 
 
 def test_bytes_follow_the_protocol():
-    ((body, count),) = encode_requests([{"labels": [{"name": "a", "value": "b"}], "times": [300], "values": [1.5]}], 100)
+    run = {"labels": [{"name": "a", "value": "b"}], "times": [300], "values": [1.5]}
+    ((body, count),) = encode_requests([run], 100)
     label, point = b"\x0a\x01a\x12\x01b", b"\x09" + struct.pack("<d", 1.5) + b"\x10\xac\x02"
     expected = b"\x0a\x16" + b"\x0a\x06" + label + b"\x12\x0c" + point
     assert (pa.decompress(body, len(expected), "snappy", asbytes=True), count) == (expected, 1)
@@ -51,7 +52,10 @@ def test_bytes_follow_the_protocol():
     st.integers(80, 400),
 )
 def test_requests_keep_every_sample_in_order_within_the_size_limit(series, max_bytes):
-    runs = [{"labels": [{"name": "n", "value": name}], "times": times, "values": [0.5] * len(times)} for name, times in series]
+    runs = [
+        {"labels": [{"name": "n", "value": name}], "times": times, "values": [0.5] * len(times)}
+        for name, times in series
+    ]
     bodies = [body for body, _ in encode_requests(runs, max_bytes)]
     decoded = [run for request in decode_requests(bodies) for run in request]
     assert all(uncompressed_size(body) <= max_bytes for body in bodies)

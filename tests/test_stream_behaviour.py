@@ -1,4 +1,7 @@
-"""What the streams do while they run: closing windows, forgetting, idling, and refusing to lose input silently."""
+"""What the streams do while they run: closing windows, forgetting, idling, and refusing to lose input silently.
+
+The corrupted payloads are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -98,13 +101,18 @@ def test_request_metrics_worked_by_hand(spark, tmp_path, run):
         job.start(run())
 
 
-def test_input_behind_a_closed_window_fails_the_run(spark, tmp_path, run):
-    job = RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), SampleStore(spark, f"{tmp_path}/store"), str(tmp_path))
+def test_input_behind_a_closed_window_fails_the_run_and_can_be_recounted(spark, tmp_path, run):
+    store = SampleStore(spark, f"{tmp_path}/store")
+    job = RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), store, str(tmp_path))
     write_tables(tmp_path, trace_messages=[message(1, 600, trace_payload(json_span()))])
     job.start(run())
     write_tables(tmp_path, trace_messages=[message(2, 0, trace_payload(json_span()))])
     with pytest.raises(LateInputError):
         job.start(run())
+    assert tuples(job.recount(at(0), at(600)).select("timestamp_ms", "sample_value")) == [
+        (T0_MS + 15_000, 0.001),
+        (T0_MS + 15_000, 1.0),
+    ]
 
 
 def test_wall_clock_windows_close_once_while_the_input_is_idle(spark, tmp_path, run):
@@ -116,7 +124,7 @@ def test_wall_clock_windows_close_once_while_the_input_is_idle(spark, tmp_path,
         job.start(live)
         try:
             write_tables(tmp_path, trace_messages=[message(emitted, 0, trace_payload(json_span(), json_span()))])
-            wait_for(lambda: len(store.appended.loads()) == emitted or not all(query.isActive for query in live.queries))
+            wait_for(lambda: len(store.appended.loads()) == emitted or any(query.exception() for query in live.queries))
             assert [query.exception() for query in live.queries] == [None, None]
         finally:
             live.stop()
@@ -131,7 +139,7 @@ def test_a_repeat_prolongs_the_memory_and_old_ids_are_forgotten(spark, tmp_path,
     write_tables(tmp_path, trace_messages=[message(0, 0, copy), message(1, 1_200, copy), message(2, 2_400, copy)])
     job.start(run())
     assert tuples(job.carried.read_latest().select("message_id")) == [(1,), (2,)]
-    write_tables(tmp_path, trace_messages=[message(3, 3_600.000001, copy)])
+    write_tables(tmp_path, trace_messages=[message(3, 3_600.000001, copy), message(4, 3_601, "{cut off")])
     job.start(run(Mode.DRAIN))
     assert [row[1:] for row in tuples(job.windows().select("window_start", "request_count", "repeat_count"))] == [
         (1, 0),
@@ -140,6 +148,7 @@ def test_a_repeat_prolongs_the_memory_and_old_ids_are_forgotten(spark, tmp_path,
         (1, 0),
     ]
     assert job.carried.read_latest().isEmpty()
+    assert tuples(job.quarantine.read_all().select("message_id", "reason", "payload")) == [(4, "bad_json", "{cut off")]
 
 
 def test_spans_pair_across_batches_and_are_then_forgotten(spark, tmp_path, run):
@@ -150,7 +159,8 @@ def test_spans_pair_across_batches_and_are_then_forgotten(spark, tmp_path, run):
         return trace_payload(json_span(2, traceId="t", parentSpanId=parent))
 
     job = ServiceGraphJob(spark, TRACE_MESSAGES.source(str(tmp_path)), f"{tmp_path}/output")
-    write_tables(tmp_path, trace_messages=[message(0, 0, caller("a")), message(1, 0, callee("b")), message(2, 0, callee("c"))])
+    earlier = [message(0, 0, caller("a")), message(1, 0, callee("b")), message(2, 0, callee("c"))]
+    write_tables(tmp_path, trace_messages=earlier)
     job.start(run())
     later = [message(3, 300, callee("a")), message(4, 300, caller("b")), message(5, 301, caller("c"))]
     write_tables(tmp_path, trace_messages=[*later, message(6, 1_000, caller("d"))])
@@ -160,11 +170,13 @@ def test_spans_pair_across_batches_and_are_then_forgotten(spark, tmp_path, run):
 
 
 def test_span_metrics_side_outputs_expiry_and_samples(spark, tmp_path, run):
-    rows = [span(0, 0, span_events=[exception_event("E", "gone")] * 2), span(1, 1, 2 * MS), span(2, 10, 9 * MS), span(3, 60)]
+    failing = span(0, 0, span_events=[exception_event("E", "gone")] * 2)
+    rows = [failing, span(1, 1, 2 * MS), span(2, 10, 9 * MS), span(3, 60)]
     write_tables(tmp_path, spans=rows)
     store = SampleStore(spark, f"{tmp_path}/store")
     dimensions = Dimensions(extra=(Dimension("tier", "free"),), excluded=("span.name", "span.kind", "status.code"))
-    job = SpanMetricsJob(spark, SPANS.source(str(tmp_path)), f"{tmp_path}/output", LatencyBuckets((5,)), dimensions, 10, 20, store)
+    source = SPANS.source(str(tmp_path))
+    job = SpanMetricsJob(spark, source, f"{tmp_path}/output", LatencyBuckets((5,)), dimensions, 10, 20, store)
     job.start(run(Mode.DRAIN))
 
     flush = (F.unix_millis("flush_ts") - T0_MS) / 1_000
@@ -216,7 +228,8 @@ def test_a_late_point_revises_only_the_totals_after_it(spark, tmp_path, run):
 
     store = SampleStore(spark, f"{tmp_path}/store")
     job = AppMetricsJob(spark, METRIC_MESSAGES.source(str(tmp_path)), store, f"{tmp_path}/output")
-    write_tables(tmp_path, metric_messages=[deltas(1, 0, 100, 600, 2_000), metric_message(2, {"name": "old", "summary": {}})])
+    unsupported = metric_message(2, {"name": "old", "summary": {}})
+    write_tables(tmp_path, metric_messages=[deltas(1, 0, 100, 600, 2_000), unsupported])
     job.start(run())
     write_tables(tmp_path, metric_messages=[deltas(3, 400)])
     job.start(run())
@@ -231,7 +244,8 @@ def test_refused_samples_are_kept_with_their_reason(spark, tmp_path, run):
     job = SampleAdmissionJob(spark, METRIC_SAMPLES.source(str(tmp_path)), f"{tmp_path}/output")
     job.start(run(Mode.DRAIN))
     assert tuples(job.admitted().select("series_key", "sample_value")) == [("up{}", 1)]
-    assert tuples(job.refused().select("reason", "sample_value")) == [("duplicate", 1), ("no_name", 3), ("out_of_order", 2)]
+    refused = job.refused().select("reason", "sample_value")
+    assert tuples(refused) == [("duplicate", 1), ("no_name", 3), ("out_of_order", 2)]
 
 
 def test_a_restarted_tail_continues_from_its_position_and_not_from_the_latest(spark, tmp_path, run):
@@ -239,6 +253,7 @@ def test_a_restarted_tail_continues_from_its_position_and_not_from_the_latest(sp
     job = TopicTailJob(spark, TRACE_MESSAGES.source(str(tmp_path)), f"{tmp_path}/output")
     write_tables(tmp_path, trace_messages=[message(4, 0, payload), message(5, 0, payload, partition=1)])
     job.start(run())
-    write_tables(tmp_path, trace_messages=[message(7, 1, payload), message(8, 1, None), message(2, 1, payload, partition=2)])
+    later = [message(7, 1, payload), message(8, 1, None), message(2, 1, payload, partition=2)]
+    write_tables(tmp_path, trace_messages=later)
     job.start(run())
     assert tuples(job.report()) == [(0, 5, 9, 2, 1, 1, 2), (1, 6, 6, 0, 0, 0, 0), (2, 0, 3, 1, 0, 1, 2)]

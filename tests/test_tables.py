@@ -16,7 +16,7 @@ from spanmill.jobs.sample_upsert import UpsertedSamples
 from spanmill.jobs.span_table import SpanTable
 from spanmill.operators.samples import identify
 from spanmill.sinks.sample_store import SampleStore
-from spanmill.sinks.tables import LoadTable
+from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.sources.archive import write_archive
 from tests.builders import SECOND, T0_NS, at, frame, json_span, message, metric_message, sample, span, trace_payload
 from tests.support import tuples
@@ -54,6 +54,15 @@ def test_a_load_counts_once_and_only_when_finished(spark, tmp_path, interrupted)
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["load=0"]
 
 
+def test_a_state_table_removes_only_old_snapshots_of_its_own_run(spark, tmp_path):
+    StateTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), 0)
+    state = StateTable(spark, str(tmp_path), "id bigint", kept=2)
+    for load in range(5):
+        state.replace(spark.range(load, load + 1), load)
+    assert sorted(folder.name for folder in tmp_path.glob("load=*")) == ["load=0", "load=3", "load=4"]
+    assert (tuples(state.read_latest()), tuples(state.read_latest(before=4))) == ([(4,)], [(3,)])
+
+
 def test_the_store_reads_the_same_before_during_and_after_compaction(spark, tmp_path, interrupted):
     store = SampleStore(spark, str(tmp_path))
 
@@ -78,13 +87,15 @@ def test_the_store_reads_the_same_before_during_and_after_compaction(spark, tmp_
 def test_upserts_rewrite_only_their_dates_and_can_be_repeated(spark, tmp_path):
     on_time = {"arrival_ts": at(0)}
     corrected = sample(0, 2.0, batch_id=1) | {"arrival_ts": at(1_200)}
-    samples = frame(spark, "metric_samples", [sample(0, 1.0), sample(-DAY, 5.0) | on_time, sample(0, 0.0, None), corrected])
+    rows = [sample(0, 1.0), sample(-DAY, 5.0) | on_time, sample(0, 0.0, None), corrected]
+    samples = frame(spark, "metric_samples", rows)
     store = UpsertedSamples(spark, str(tmp_path))
     store.upsert(samples, 1_200, until=at(1_300))
     assert tuples(store.read().select("sample_value")) == [(1.0,), (5.0,)]
     for _ in range(2):
         store.upsert(samples, 1_200)
     assert tuples(store.read().select("sample_value")) == [(2.0,), (5.0,)]
+    assert [row[2:] for row in tuples(store.changes())] == [(1, 0, 0, 1), (1, 0, 0, 1), (0, 1, 0, 1)]
     assert len(list(tmp_path.glob("samples/sample_date=2023-12-31/load=*"))) == 1
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("reason")) == [("no_name",)]
 
@@ -105,7 +116,8 @@ def test_a_resent_span_moves_to_its_new_date_after_a_restart(spark, tmp_path, in
 
 def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
     def archive(name, *payloads):
-        write_archive(frame(spark, "trace_messages", [message(0, 0, payload) for payload in payloads]), f"{tmp_path}/{name}")
+        messages = frame(spark, "trace_messages", [message(0, 0, payload) for payload in payloads])
+        write_archive(messages, f"{tmp_path}/{name}")
         return f"{tmp_path}/{name}"
 
     old, new = trace_payload(json_span(start_ns=T0_NS - DAY * SECOND)), trace_payload(json_span())
@@ -115,7 +127,8 @@ def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
         table = request_metrics.backfill(spark, second, f"{tmp_path}/target")
     counts = table.where(table.metric_name.endswith("_count")).select("sample_date", "sample_value")
     assert tuples(counts) == [(date(2023, 12, 31), 1.0), (date(2024, 1, 1), 2.0)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/target/quarantine").select("reason", "payload")) == [("bad_json", "no message")]
+    quarantine = spark.read.parquet(f"{tmp_path}/target/quarantine")
+    assert tuples(quarantine.select("reason", "payload")) == [("bad_json", "no message")]
 
 
 def test_the_dashboard_path_can_be_rerun_after_a_failed_stage(spark, tmp_path):

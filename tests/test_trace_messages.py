@@ -63,7 +63,8 @@ def test_a_bad_span_keeps_its_position_and_spares_its_neighbours(spark):
     payload = {"resourceSpans": trace_payload(*spans)["resourceSpans"] * 2}
     triaged = triage_messages(messages(spark, payload))
     assert tuples(accepted(triaged).select("span_position", "start_ns")) == [(1, T0_NS), (5, T0_NS)]
-    assert tuples(rejected(triaged).select("reason", "span_positions")) == [("bad_kind", [2, 6]), ("bad_time", [0, 3, 4, 7])]
+    rejects = rejected(triaged).select("reason", "span_positions")
+    assert tuples(rejects) == [("bad_kind", [2, 6]), ("bad_time", [0, 3, 4, 7])]
 
 
 def test_fail_mode_names_the_fault(spark):
@@ -112,7 +113,9 @@ def expected_attributes(entries):
         )
 
     keyed = entries and [entry for entry in entries if entry and entry["key"] is not None]
-    return keyed and [without_nulls(key=entry["key"], value=entry["value"] and value(entry["value"])) for entry in keyed]
+    return keyed and [
+        without_nulls(key=entry["key"], value=entry["value"] and value(entry["value"])) for entry in keyed
+    ]
 
 
 def expected_entry(row):
@@ -152,7 +155,8 @@ def test_an_independent_parser_finds_every_exported_span(spark, odd_rows, odd_di
         expected = Counter(texts(*expected_entry(row)) for row in rows)
         resources = json.loads(record["payload"])["resourceSpans"]
         scopes = [(entry["resource"], scope) for entry in resources for scope in entry["scopeSpans"]]
-        assert Counter(texts(resource, scope["scope"], one) for resource, scope in scopes for one in scope["spans"]) == expected
+        found = Counter(texts(resource, scope["scope"], one) for resource, scope in scopes for one in scope["spans"])
+        assert found == expected
         assert record["resource_count"] == len(resources) == len({entry[:1] for entry in expected})
         assert record["scope_count"] == len(scopes) == len({entry[:2] for entry in expected})
         assert (record["span_count"], record["arrival_ts"]) == (len(rows), min(row["arrival_ts"] for row in rows))
@@ -160,7 +164,9 @@ def test_an_independent_parser_finds_every_exported_span(spark, odd_rows, odd_di
 
 
 def test_decoding_gives_back_the_encoded_spans(spark):
-    described = attributes(("text", 'a "b"\n\\ü🔥'), ("text", 2**63 - 1), ("flag", False), ("load", 0.1), ("none", None))
+    described = attributes(
+        ("text", 'a "b"\n\\ü🔥'), ("text", 2**63 - 1), ("flag", False), ("load", 0.1), ("none", None)
+    )
     row = span(attributes=described, span_events=[{"time_ns": T0_NS + 1, "name": "retry", "attributes": described}])
     spans = frame(spark, "spans", [row, row, span(1, 5, scope_name="app", span_events=[])])
     shared = spans.drop("record_id", "export_id", "resource_attributes").columns
