@@ -16,7 +16,8 @@ def learn_baselines(spans: DataFrame, min_requests: int = 5, min_spread_ns: int
     """``median_ns`` and ``spread_ns`` of each operation with enough requests."""
     timed = requests(spans).select(*OPERATION, duration_ns())
     medians = materialize(exact_percentiles(timed, OPERATION, "duration_ns", {"median_ns": 50}, min_requests))
-    distances = timed.join(medians, OPERATION).withColumn("distance", F.abs(F.col("duration_ns") - F.col("median_ns")))
+    distance = F.abs(F.col("duration_ns") - F.col("median_ns")).alias("distance")
+    distances = materialize(timed.join(medians, OPERATION).select(*OPERATION, "median_ns", distance))
     return exact_percentiles(distances, [*OPERATION, "median_ns"], "distance", {"spread_ns": 50}).select(
         *OPERATION, "median_ns", F.greatest("spread_ns", F.lit(min_spread_ns)).alias("spread_ns")
     )
@@ -30,5 +31,5 @@ def find_anomalies(spans: DataFrame, baselines: DataFrame, min_score: float = 6)
         .select("record_id", *OPERATION, duration_ns(), "median_ns", "spread_ns")
         .withColumn("score", (F.col("duration_ns") - F.col("median_ns")) / F.col("spread_ns"))
         .where(F.col("score") > min_score)
-        .distinct()
+        .dropDuplicates(["record_id"])
     )

@@ -33,7 +33,8 @@ def pair_deliveries(
     gap_us = max_arrival_gap_seconds * MICROS_PER_SECOND
     delivery = (F.unix_micros("arrival_ts").alias("arrival_us"), "message_id", "span_position")
     parents = as_parents(callers, *delivery)
-    firsts = parents.groupBy(*LINK).agg(
+    # Grouping by a struct gives the join its own shuffle, in which Spark can split a parent with very many children.
+    firsts = parents.groupBy(F.struct(*LINK).alias("link")).agg(
         F.min("parent").alias("parent"),
         F.max("parent.arrival_us").alias("last_arrival_us"),
         F.min("parent.start_ns").alias("lowest_ns"),
@@ -48,7 +49,7 @@ def pair_deliveries(
     }
     candidates, unsettled_count = materialize_measured(
         as_children(callees, *delivery)
-        .join(firsts, LINK)
+        .join(firsts.select("link.*", "*").drop("link"), LINK)
         .where((F.col("parent.arrival_us") <= latest_us) & (F.col("last_arrival_us") >= earliest_us))
         .withColumns(start_range)
         .where(F.col("from_ns") <= F.col("to_ns"))

@@ -43,8 +43,10 @@ def exact_percentiles(
     )
 
     def narrowed(targets: DataFrame, cell: Column) -> DataFrame:
-        candidates = rows.join(targets, [*keys, "magnitude"]).where(value.between(low, high))
-        target = [*keys, "magnitude", "value_count", "percent", "position"]
+        located = targets.withColumn("magnitude", _magnitude(low))
+        candidates = rows.join(located, [*keys, "magnitude"]).where(value.between(low, high))
+        # Grouping by all keys of the join would rely on its partitions, and Spark could not split a hot one.
+        target = [*keys, "value_count", "percent", "position"]
         return _cell_at_position(_cells(candidates, [*target, cell.alias("cell")]).drop("cell"), keys)
 
     most_values = F.max(F.least("cell_count", high - low + 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,23 +12,32 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The queries of a job repeat the same stages in every micro-batch, so they share a cache of generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-# Without its native library Hadoop starts a process for every local file that it creates or renames. These settings
-# spare a local session the checksum files and the link checks, which are most of those.
 LOCAL_SETTINGS = {
+    # Short tasks spend much of their time on fresh memory, unless pages are small and the young heap is reused.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+    # Without its native library Hadoop starts a process for each local checksum file and each link check.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
 }
 
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master`` the launcher decides where it runs."""
+    """A session with the recommended settings. Without ``master`` it is local, unless ``spark-submit`` decides."""
+    if master is None and "PYSPARK_GATEWAY_PORT" not in os.environ:
+        master = "local[*]"
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

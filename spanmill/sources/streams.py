@@ -33,13 +33,13 @@ class FolderSource:
     """Parquet files with a declared schema. If ``nested``, subfolders are plain folders and not partitions.
 
     Rows that are costly to decode compress so well that a small input makes fewer splits than there are cores.
-    Such an input is spread over the cores by the column ``spread_by``; a large input is never shuffled for this.
+    With ``spread`` such an input is dealt out over the cores; a large input is never shuffled for this.
     """
 
     path: str
     schema: str
     files_per_batch: int | None = None
-    spread_by: str | None = None
+    spread: bool = False
     nested: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -59,8 +59,8 @@ class FolderSource:
     def _spread(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and storage.size_in_bytes(spark, self.path) < _SMALLEST_SPLIT_BYTES * cores // 2:
-            return rows.repartition(cores, self.spread_by)
+        if self.spread and storage.size_in_bytes(spark, self.path) < _SMALLEST_SPLIT_BYTES * cores // 2:
+            return rows.repartition(cores)
         return rows
 
 
