@@ -24,12 +24,17 @@ RATE, ERRORS, LATENCY = "rate", "errors", "latency"
 
 _INCIDENT = ["service_name", "signal", "incident_start", "incident_end", "severity"]
 _PLACE = ["holder", "signal", "window"]
-_TRAFFIC = ("requests", "failures", "time_ns", "log_time", "squared_log_time")
+_TRAFFIC = ("visits", "failures", "time_ns", "log_time", "squared_log_time")
 
 # A service keeps a little of what it passes on, so blame cannot circle forever. Crumbs stay where they are.
 _PASSED_ON = 0.95
 _LEAST_MOVING_BLAME = 0.02
+
 _LEAST_LOG_DEVIATION = 0.1
+_UNUSUAL_SEVERITY = 2.5
+
+# Three quarters of a Poisson count's deviances lie below this.
+_UPPER_QUARTILE_DEVIANCE = 1.32
 
 
 def rank_incident_causes(
@@ -37,15 +42,17 @@ def rank_incident_causes(
 ) -> DataFrame:
     """One row per incident and suspect: ``cause_rank``, ``cause_service``, its ``hops`` away and its ``blame``.
 
-    A window is part of an incident if the signal lies ``min_severity`` standard deviations and a factor of
-    ``min_ratio`` from normal. The blame of an incident adds up to 1.
+    A window is unusual if its signal lies a factor of ``min_ratio`` and a few standard deviations from normal. A run
+    of such windows is an incident if together they reach ``min_severity`` standard deviations. The blame of an
+    incident adds up to 1.
     """
     traffic = materialize(_traffic(spans, window_seconds))
-    services = materialize(_deviations(traffic, ["service_name"]))
-    edges = _deviations(traffic.where(F.col("caller") != F.col("service_name")), ["caller", "service_name"])
-    is_incident = (F.col("severity") >= min_severity) & (F.col("effect") >= math.log(min_ratio))
-    flows = materialize(_flows(services, edges))
-    blame = _spread(_incident_windows(services.where(is_incident), window_seconds), flows)
+    fleet = traffic.groupBy("window").agg(F.sum("visits").alias("fleet"))
+    edges = _signals(traffic.where(F.col("caller") != F.col("service_name")), ["caller", "service_name"], fleet)
+    services = materialize(_deviations(_signals(traffic, ["service_name"], fleet), ["service_name"], min_ratio))
+    flows = materialize(_flows(services, materialize(_deviations(edges, ["caller", "service_name"], min_ratio))))
+    incidents = _incident_windows(services.where("is_unusual"), window_seconds)
+    blame = _spread(incidents.where(F.col("severity") >= min_severity), flows)
     rank = F.row_number().over(Window.partitionBy(*_INCIDENT).orderBy(F.desc("blame"), "cause_service"))
     return (
         blame.groupBy(*_INCIDENT, F.col("holder").alias("cause_service"))
@@ -55,30 +62,31 @@ def rank_incident_causes(
 
 
 def _traffic(spans: DataFrame, window_seconds: int) -> DataFrame:
-    """Sums over the distinct requests per service, ``caller`` (null if untraced) and numbered window of arrival."""
+    """Sums over the visits per service, ``caller`` (null if untraced) and numbered window of arrival.
+
+    A visit is the average request that one trace makes there. The requests of a trace are not independent, and a
+    single trace with thousands of them is no incident.
+    """
     window = floor_div(F.unix_seconds("arrival_ts"), window_seconds).alias("window")
     distinct = distinct_spans(spans, service_name(), "kind", window, clamped_duration_ns(), is_failed().alias("failed"))
     callers = distinct.select(
         "trace_id", F.col("span_id").alias("link_id"), "kind", F.col("service_name").alias("caller")
     ).where(F.col("kind") == CLIENT)
-    log_time = F.log1p("duration_ns")
+    log_time, place = F.log1p("duration_ns"), ["service_name", "caller", "window"]
+    averaged = [F.lit(1), F.col("failed").cast("int"), F.col("duration_ns"), log_time, log_time * log_time]
     return (
         distinct.where(F.col("kind") == SERVER)
         .withColumn("link_id", F.coalesce("parent_span_id", "span_id"))
         .join(materialize(callers), ["trace_id", "link_id"], "left")
-        .groupBy("service_name", "caller", "window")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("failures"),
-            F.sum(F.col("duration_ns").cast("double")).alias("time_ns"),
-            F.sum(log_time).alias("log_time"),
-            F.sum(log_time * log_time).alias("squared_log_time"),
-        )
+        .groupBy("trace_id", *place)
+        .agg(*(F.avg(value).alias(name) for name, value in zip(_TRAFFIC, averaged, strict=True)))
+        .groupBy(*place)
+        .agg(*(F.sum(name).alias(name) for name in _TRAFFIC))
     )
 
 
-def _deviations(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, window and signal: the ``excess``, its ``severity`` in standard deviations, and its log ``effect``.
+def _signals(traffic: DataFrame, keys: Sequence[str], fleet: DataFrame) -> DataFrame:
+    """Per key, window and signal: the traffic, and the amount ``seen`` that is normally in proportion to ``basis``.
 
     Silent windows between a key's first and last one count too. The normal rate follows the fleet's load.
     """
@@ -87,57 +95,77 @@ def _deviations(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sequence(F.min("window"), F.max("window")).alias("windows"))
         .select(*keys, F.explode("windows").alias("window"))
     )
-    fleet = traffic.groupBy("window").agg(F.sum("requests").alias("fleet"))
-    history = Window.partitionBy(*keys)
-    requests, failures = F.col("requests"), F.col("failures")
-
-    def usual(column: str, per: str = "requests") -> Column:
-        return F.sum(column).over(history) / F.sum(per).over(history)
-
-    def signal(name: str, excess: Column, severity: Column, effect: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("signal"), excess.alias("excess"), severity.alias("severity"), effect.alias("effect")
-        )
-
-    def counted(name: str, seen: Column, expected: Column, both_ways: bool) -> Column:
-        # The square root of a count has a standard deviation of about one half, whatever its mean.
-        severity, effect = 2 * (F.sqrt(seen + 0.375) - F.sqrt(expected + 0.375)), F.log1p(seen) - F.log1p(expected)
-        return signal(name, seen - expected, *(F.abs(value) if both_ways else value for value in (severity, effect)))
-
-    extra_ns = F.col("time_ns") - requests * usual("time_ns")
-    slowdown = F.try_divide("log_time", requests) - usual("log_time")
-    variance = F.greatest(usual("squared_log_time") - usual("log_time") ** 2, F.lit(_LEAST_LOG_DEVIATION**2))
-    signals = F.array(
-        counted(RATE, requests, F.col("fleet") * usual("requests", per="fleet"), both_ways=True),
-        counted(ERRORS, failures, requests * usual("failures"), both_ways=False),
-        signal(LATENCY, extra_ns, slowdown * F.sqrt(requests / variance), slowdown),
-    )
+    proportions = {RATE: ("visits", "fleet"), ERRORS: ("failures", "visits"), LATENCY: ("log_time", "visits")}
+    signals = [
+        F.struct(F.lit(name).alias("signal"), F.col(seen).alias("seen"), F.col(basis).alias("basis"))
+        for name, (seen, basis) in proportions.items()
+    ]
     return (
         traffic.unionByName(silent, allowMissingColumns=True)
         .groupBy(*keys, "window")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TRAFFIC))
         .join(fleet, "window")
-        .withColumn("signals", signals)
-        .select(*keys, "window", F.inline("signals"))
+        .select("*", F.inline(F.array(*signals)))
     )
 
 
+def _deviations(signals: DataFrame, keys: Sequence[str], min_ratio: float) -> DataFrame:
+    """Per key, window and signal: the ``excess``, its ``severity`` in standard deviations, and if it ``is_unusual``.
+
+    What is normal is estimated twice, the second time without the windows that looked unusual at first.
+    """
+    history = Window.partitionBy(*keys, "signal")
+    seen, expected, visits = F.col("seen"), F.col("expected"), F.col("visits")
+
+    def usual(amount: str, prior: float = 0) -> Column:
+        def calm_total(column: str) -> Column:
+            calm = F.sum(F.when(~F.col("is_unusual"), F.col(column))).over(history)
+            return F.coalesce(calm, F.sum(column).over(history))
+
+        return F.try_divide(calm_total(amount) + prior, calm_total("basis"))
+
+    def by_signal(of_latency: Column, of_count: Column) -> Column:
+        return F.when(F.col("signal") == LATENCY, of_latency).otherwise(of_count)
+
+    # A count's severity is the root of its Poisson deviance. Half an event as a prior keeps that finite.
+    deviance = 2 * F.abs(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) - (seen - expected))
+    # Requests come in bursts, so a rate is judged by how much its own series usually strays.
+    strays = F.when(F.col("signal") == RATE, F.percentile(deviance, 0.75).over(history) / _UPPER_QUARTILE_DEVIANCE)
+    slowdown = F.try_divide(seen - expected, visits)
+    effect = by_signal(slowdown, F.log1p(seen) - F.log1p(expected))
+    severity = F.sqrt(by_signal(slowdown**2 * visits / F.col("variance"), deviance / F.greatest(strays, F.lit(1))))
+    is_large = F.when(F.col("signal") == RATE, F.abs(effect)).otherwise(effect) >= math.log(min_ratio)
+    normal = {
+        "expected": F.col("basis") * by_signal(usual("seen"), usual("seen", prior=0.5)),
+        "expected_ns": visits * usual("time_ns"),
+        "variance": F.greatest(usual("squared_log_time") - usual("seen") ** 2, F.lit(_LEAST_LOG_DEVIATION**2)),
+    }
+    judged = {"severity": severity, "is_unusual": F.coalesce(is_large & (severity >= _UNUSUAL_SEVERITY), F.lit(False))}
+
+    rows = signals.withColumn("is_unusual", F.lit(False))
+    for _ in range(2):
+        rows = rows.withColumns(normal).withColumns(judged)
+    excess = by_signal(F.col("time_ns") - F.col("expected_ns"), seen - expected)
+    return rows.select(*keys, "window", "signal", excess.alias("excess"), *judged)
+
+
 def _incident_windows(unusual: DataFrame, window_seconds: int) -> DataFrame:
-    """Join consecutive unusual windows into incidents, and share out each incident's blame among its windows."""
+    """Join consecutive unusual windows into runs with a pooled severity, and share out each run's blame among them."""
     series = ["service_name", "signal"]
     run = F.col("window") - F.row_number().over(Window.partitionBy(*series).orderBy("window"))
     incident = Window.partitionBy(*series, "run")
-    return unusual.withColumn("run", run).select(
+    windows = unusual.withColumn("run", run).select(
         *series,
         F.timestamp_seconds(F.min("window").over(incident) * window_seconds).alias("incident_start"),
         F.timestamp_seconds((F.max("window").over(incident) + 1) * window_seconds).alias("incident_end"),
-        F.round(F.max("severity").over(incident), 6).alias("severity"),
+        F.round(F.sum("severity").over(incident) / F.sqrt(F.count("*").over(incident)), 6).alias("pooled"),
         "window",
         F.col("service_name").alias("holder"),
         F.lit(0).alias("hops"),
         F.lit(True).alias("is_moving"),
         (F.col("severity") / F.sum("severity").over(incident)).alias("blame"),
     )
+    return windows.withColumnRenamed("pooled", "severity")
 
 
 def _flows(services: DataFrame, edges: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from spanmill.functions.series import (
 )
 from spanmill.operators.metric_decoding import HISTOGRAM, SOURCE_COLUMNS, SUM, with_source
 from spanmill.operators.temporality import with_running_total
+from spanmill.session import shuffle_partitions
 from spanmill.storage import materialize
 
 COMPONENT_KEY = ["source_id", "component"]
@@ -65,7 +66,7 @@ def component_series(points: DataFrame) -> DataFrame:
         F.array(component("_count"), component("_sum")),
         F.transform(bounds, lambda le: component("_bucket", label_pair("le", le))),
     )
-    components = F.when(F.col("metric_type") == HISTOGRAM, histogram).otherwise(F.array(component("")))
+    parts = F.when(F.col("metric_type") == HISTOGRAM, histogram).otherwise(F.array(component("")))
     renamed = F.transform("attributes", lambda pair: label_pair(store_name(pair["name"]), pair["value"]))
 
     def joined(pair: Column) -> Column:
@@ -76,12 +77,17 @@ def component_series(points: DataFrame) -> DataFrame:
     return (
         points.select("source_id", *SOURCE_COLUMNS)
         .distinct()
-        .select("*", renamed.alias("renamed"), F.posexplode(components).alias("component", "part"))
+        # A source is small but costly to name, so its partitions must not be merged by their size.
+        .repartition(shuffle_partitions(points.sparkSession), "source_id")
+        .withColumn("renamed", renamed)
+        .withColumn("labels", F.concat(sender, F.transform("renamed", joined)))
+        .withColumn("metric_name", translated_metric_name())
+        .select("source_id", "service_name", "metric_name", "labels", F.posexplode(parts).alias("component", "part"))
         .select(
             *COMPONENT_KEY,
             F.col("service_name").alias("job"),
-            F.concat(translated_metric_name(), "part.suffix").alias("metric_name"),
-            canonical_labels(F.concat("part.own_labels", sender, F.transform("renamed", joined))).alias("labels"),
+            F.concat("metric_name", "part.suffix").alias("metric_name"),
+            canonical_labels(F.concat("part.own_labels", "labels")).alias("labels"),
         )
         .withColumn("series_key", series_key(F.col("metric_name"), F.col("labels")))
     )

@@ -70,13 +70,9 @@ def span_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_tail_from_latest(spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT) -> DataFrame:
     """What a consumer reads per partition that subscribes at a moment, stops half an hour later and restarts."""
-    output = work_folder(spark, "topic-tail")
-    messages, topic = TRACE_MESSAGES.read(spark, data_dir), TRACE_MESSAGES.source(output)
-    job = TopicTailJob(spark, topic, output, subscribed_at)
-    before_stop = F.col("arrival_ts") < F.lit(subscribed_at + timedelta(minutes=30))
-    for arrived in (before_stop, ~before_stop):
-        messages.where(arrived).write.mode("append").parquet(topic.path)
-        job.start(StreamRun(spark, f"{output}/checkpoint"))
+    job = TopicTailJob(spark, TRACE_MESSAGES.source(data_dir), work_folder(spark, "topic-tail"), subscribed_at)
+    job.start(StreamRun(spark, f"{job.output}/checkpoint"), stop_at=subscribed_at + timedelta(minutes=30))
+    job.start(drain(spark, job.output))
     return job.report()
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from spanmill.operators.trace_decoding import with_spans
 from spanmill.sinks.tables import StateTable
 from spanmill.sources.streams import LATEST, FolderSource, KafkaSource
-from spanmill.streaming.runtime import StreamRun
+from spanmill.storage import materialize
+from spanmill.streaming.runtime import Mode, StreamRun
 
-_SUBSCRIPTION_LOAD = 0
 _COUNTS = ("message_count", "unreadable_count", "span_count")
 _POSITIONS = """
     topic_partition bigint, start_offset bigint, next_offset bigint, message_count bigint, unreadable_count bigint,
@@ -25,7 +25,8 @@ _POSITIONS = """
 class TopicTailJob:
     """``starting`` is ``latest``, ``earliest`` or the moment of the subscription, and counts for the first run only.
 
-    Kafka finds the starting offsets by itself. For a topic-shaped folder they are worked out once and saved.
+    Kafka finds the starting offsets by itself. For a topic-shaped folder they are worked out once and saved. Each
+    partition's position is saved together with its counts, and no record before it is read again.
     """
 
     spark: SparkSession
@@ -36,13 +37,21 @@ class TopicTailJob:
     def __post_init__(self) -> None:
         self.positions = StateTable(self.spark, f"{self.output}/positions", _POSITIONS)
 
-    def start(self, run: StreamRun) -> None:
+    def start(self, run: StreamRun, stop_at: datetime | None = None) -> None:
+        """Read on from the saved positions, in each partition until a record arrived at ``stop_at`` or later."""
         source = self.source
+        if stop_at and (isinstance(source, KafkaSource) or run.mode is Mode.CONTINUOUS):
+            raise ValueError("Only a run over a folder that ends by itself can stop at a moment.")
         if isinstance(source, KafkaSource):
-            source = replace(source, starting=self.starting)
-        elif not self.positions.loads():
-            self.positions.replace(self._subscription(source.read(self.spark)), _SUBSCRIPTION_LOAD)
-        run.for_each_batch("tail", run.read(source), self._consume)
+            records = run.read(replace(source, starting=self.starting))
+        else:
+            if not self.positions.loads():
+                self.positions.replace(self._subscription(source.read(self.spark)), 0)
+            # Files are not listed in offset order, so a batch takes all that are waiting.
+            records = source.stream(self.spark, paced=False)
+        # A run that stops inside its files must not mark them as read for the next one.
+        name = f"tail-until-{stop_at.timestamp()}" if stop_at else "tail"
+        run.for_each_batch(name, records, lambda batch, _: self._consume(batch, stop_at))
 
     def report(self) -> DataFrame:
         """Per partition: where reading began and stands, what it found, and the offsets that held no record."""
@@ -59,12 +68,15 @@ class TopicTailJob:
             start.alias("start_offset"), start.alias("next_offset"), *(F.lit(0).alias(name) for name in _COUNTS)
         )
 
-    def _consume(self, records: DataFrame, batch: int) -> None:
-        load = _SUBSCRIPTION_LOAD + 1 + batch
-        known = self.positions.read_latest(before=load)
-        fresh = records.join(known.select("topic_partition", "start_offset"), "topic_partition", "left").where(
-            F.col("log_offset") >= F.coalesce("start_offset", F.lit(0))
-        )
+    def _consume(self, records: DataFrame, stop_at: datetime | None) -> None:
+        offset, known = F.col("log_offset"), self.positions.read_latest()
+        fresh = records.join(known.drop(*_COUNTS), "topic_partition", "left")
+        fresh = fresh.where(offset >= F.zeroifnull("next_offset"))
+        if stop_at:
+            later = records.where(F.col("arrival_ts") >= F.lit(stop_at))
+            stops = materialize(later.groupBy("topic_partition").agg(F.min(offset).alias("stop_offset")))
+            is_before_stop = F.coalesce(offset < F.col("stop_offset"), F.lit(True))
+            fresh = fresh.join(stops, "topic_partition", "left").where(is_before_stop)
         unknown_start = F.min("log_offset") if isinstance(self.source, KafkaSource) else F.lit(0)
         is_unreadable = F.col("spans").isNull()
         accepted_count = F.size(F.filter("spans", lambda span: span["fault"].isNull()))
@@ -88,4 +100,4 @@ class TopicTailJob:
                 *(F.sum(name).alias(name) for name in _COUNTS),
             )
         )
-        self.positions.replace(merged, load)
+        self.positions.replace(merged, max(self.positions.loads(), default=-1) + 1)

@@ -172,7 +172,11 @@ def test_few_profiles_each_get_their_own_cluster(spark, tmp_path):
 
 
 def fleet_with_incidents():
-    """front calls search and shop, and shop calls ledger. ledger is slow in one window and search fails in another."""
+    """front calls search and shop, shop calls ledger, and cart is busy on its own.
+
+    ledger is slow in one window, search fails in another, and front falls silent for two. One huge trace and a few
+    odd rows are no incidents.
+    """
     random, rows = Random(5), []
 
     def serve(trace, arrival, service, parent):
@@ -188,20 +192,26 @@ def fleet_with_incidents():
         rows.append(span(len(rows), duration_ns=duration, status_code=status, **ids, **common))
         return duration, status
 
-    for arrival in range(0, 2 * HOUR, 10):
+    for arrival in {*range(0, 2 * HOUR, 10)} - {*range(20 * 300, 22 * 300)}:
         serve(f"t{arrival}", arrival, "front", None)
+    rows += [span(len(rows) + second, second, trace_id=f"u{second}") for second in range(2 * HOUR)]
+    rows += [span(len(rows) + number, 900, trace_id="huge", service_name="search") for number in range(500)]
     return [*rows, *rows[:50], span(len(rows), end_ns=None), span(len(rows) + 1, duration_ns=-1, service_name=None)]
 
 
 def test_planted_incidents_are_found_and_blamed_on_their_cause(spark, tmp_path):
     ranked = learning.incident_cause_ranking(spark, write_tables(tmp_path, spans=fleet_with_incidents()))
     incident = ["service_name", "signal", "incident_start"]
-    slow, failing = plain_at(8 * 300), plain_at(15 * 300)
+    slow, failing, silent = plain_at(8 * 300), plain_at(15 * 300), plain_at(20 * 300)
     assert tuples(ranked.where("cause_rank = 1").select(*incident, "cause_service", "hops")) == [
         ("front", "errors", failing, "search", 1),
         ("front", "latency", slow, "ledger", 2),
+        ("front", "rate", silent, "front", 0),
         ("ledger", "latency", slow, "ledger", 0),
+        ("ledger", "rate", silent, "front", 2),
         ("search", "errors", failing, "search", 0),
+        ("search", "rate", silent, "front", 1),
         ("shop", "latency", slow, "ledger", 1),
+        ("shop", "rate", silent, "front", 1),
     ]
-    assert [row[-1] for row in tuples(ranked.groupBy(*incident).sum("blame"))] == pytest.approx([1] * 5)
+    assert [row[-1] for row in tuples(ranked.groupBy(*incident).sum("blame"))] == pytest.approx([1] * 9)

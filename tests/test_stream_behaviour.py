@@ -257,3 +257,13 @@ def test_a_restarted_tail_continues_from_its_position_and_not_from_the_latest(sp
     write_tables(tmp_path, trace_messages=later)
     job.start(run())
     assert tuples(job.report()) == [(0, 5, 9, 2, 1, 1, 2), (1, 6, 6, 0, 0, 0, 0), (2, 0, 3, 1, 0, 1, 2)]
+
+
+def test_a_tail_that_stops_inside_a_file_reads_the_rest_once(spark, tmp_path, run):
+    arrivals = {1: 0, 2: 10, 3: 30, 4: 15}
+    write_tables(tmp_path, trace_messages=[message(offset, arrival, {}) for offset, arrival in arrivals.items()])
+    job = TopicTailJob(spark, TRACE_MESSAGES.source(str(tmp_path)), f"{tmp_path}/output", starting=at(5))
+    job.start(run(), stop_at=at(20))
+    assert tuples(job.report()) == [(0, 2, 3, 1, 0, 0, 0)]
+    job.start(run())
+    assert tuples(job.report()) == [(0, 2, 5, 3, 0, 0, 0)]
