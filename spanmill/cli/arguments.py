@@ -21,6 +21,7 @@ from spanmill.sinks.transports import FolderTransport, HttpTransport
 from spanmill.sources.archive import ArchiveSource
 from spanmill.sources.streams import EARLIEST, LATEST, TRACE_TOPIC, FolderSource, KafkaSource, Source
 from spanmill.sources.tables import TRACE_MESSAGES, Table
+from spanmill.streaming.runtime import StreamRun
 
 Option = tuple[str, dict[str, Any]]
 Runner = Callable[[SparkSession, Namespace], None]
@@ -125,12 +126,14 @@ def open_topic(options: Namespace) -> Topic:
 
 
 def open_sink(spark: SparkSession, options: Namespace) -> SampleSink:
+    """The ``--sink``. Streams can share a sample store, since each writes to it under the id of its checkpoint."""
     if options.sink.startswith(("http://", "https://")):
         transport = HttpTransport(options.sink, dict(options.headers))
     elif options.sink.startswith(_REQUEST_FOLDER):
         transport = FolderTransport(storage.qualified(spark, options.sink.removeprefix(_REQUEST_FOLDER)))
     else:
-        return SampleStore(spark, options.sink)
+        writer = StreamRun(spark, options.checkpoint).job_id if "checkpoint" in options else "deliveries"
+        return SampleStore(spark, options.sink, writer)
     return RemoteWriteSink(transport, f"{options.output}/receipts", lanes=options.lanes)
 
 

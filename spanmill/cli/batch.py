@@ -42,7 +42,7 @@ from spanmill.sources.tables import METRIC_MESSAGES, METRIC_SAMPLES, SPANS, TRAC
 _UNTIL = option("--until", "ISO time up to which the input is complete, if more is still to come", type=moment)
 _SPANS = option("--spans", "Parquet file or folder of typed spans", required=True)
 _STORE = option("--store", "folder of the sample store", required=True)
-_DELIVERY = option("--delivery", "its number; a finished one is not sent again", type=int, required=True)
+_DELIVERY = option("--delivery", "a rising number; a finished one is not sent again", type=int, required=True)
 _RESULT = option("--output", "new folder for the result as Parquet; without it the first rows are shown")
 
 

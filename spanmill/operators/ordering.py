@@ -37,13 +37,17 @@ def in_slices(rows: DataFrame, keys: Sequence[str], time_slice: Column) -> DataF
     return rows.withColumn("slice", time_slice).repartition(*keys, "slice")
 
 
-def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_rows: int = 10_000
+) -> DataFrame:
     """A table of the rows with a ``slice`` that rises along ``order``, for rows that can crowd into one moment.
 
-    The slices are Spark's range partitions, which are even whatever the data. Their bounds come from a random
+    A distributed sort is cut into slices of at most ``slice_rows``, whatever the data. Its ranges come from a random
     sample, so the rows are written once and every reader sees the same slices.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
+    position = F.monotonically_increasing_id().alias("slice")
+    numbered = rows.orderBy(*keys, *order).select("*", position)
+    return materialize(numbered.withColumn("slice", slice_number(F.col("slice"), slice_rows)))
 
 
 def join_slices(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

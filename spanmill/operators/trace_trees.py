@@ -45,7 +45,7 @@ def critical_paths(spans: DataFrame) -> DataFrame:
     distinct = materialize(distinct_spans(spans, service_name(), "span_name", "kind", "end_ns", clamped_duration_ns()))
     is_root = F.col("parent_span_id").isNull()
     link = ["span_id", "service_name", "span_name", "duration_ns"]
-    picked = (
+    picked = materialize(
         distinct.where(~is_root & (F.col("kind") != CONSUMER))
         .groupBy("parent_span_id", "trace_id")
         .agg(F.min_by(F.struct(*link), F.struct(F.bitwise_not("end_ns"), "span_id")).alias("child"))

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill import schemas
+from spanmill import schemas, storage
 from spanmill.operators.samples import with_sample_date, write_order
 from spanmill.sinks.tables import LoadTable
 
 STORE_SCHEMA = f"{schemas.STORED_SAMPLES}, write_count bigint"
 
+Loads = dict[str, list[int]]
+
 
 class SampleSink(Protocol):
     def write(self, samples: DataFrame, load: int) -> None:
-        """Take a numbered load of identified samples. A load that is written again must count once."""
+        """Take a load of identified samples. Loads have rising numbers, and one that is written again counts once."""
 
 
 class SampleStore:
-    """Appended loads and their compacted form. A read merges the two, so it is complete at every moment."""
+    """Appended loads and their compacted form. A read merges the two, so it is complete at every moment.
+
+    Every ``writer`` numbers its own loads, so any number of jobs can share a store under different names. Only one
+    compaction may run at a time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.appended = LoadTable(spark, f"{path}/appended", STORE_SCHEMA, "sample_date")
+    def __init__(self, spark: SparkSession, path: str, writer: str = "default") -> None:
+        self.spark, self.path = spark, path
+        self.appended = self._appended_by(writer)
         self.compacted = LoadTable(spark, f"{path}/compacted", STORE_SCHEMA, "sample_date")
 
     def write(self, samples: DataFrame, load: int) -> None:
@@ -33,33 +42,52 @@ class SampleStore:
         self.appended.write(with_sample_date(samples).withColumn("write_count", F.lit(1)), load)
 
     def compact(self) -> None:
-        """Rewrite the dates with new appends into few sorted files, under the number of the last load taken in.
+        """Rewrite the dates with new appends into few sorted files.
 
         Each file holds its own range of series and times, so a read skips most files and a huge series is split.
         """
-        pending = self._pending_loads()
+        generation, pending = self._pending()
         if pending:
+            # These marks only count once their generation is finished.
+            for writer, loads in pending.items():
+                storage.touch(self.spark, self._mark(generation, writer, loads[-1]))
             order = ["series_key", "timestamp_ms"]
-            merged = self._merged(pending).repartitionByRange("sample_date", *order)
-            self.compacted.write(merged, pending[-1], sort_by=order)
+            merged = self._merged(generation, pending).repartitionByRange("sample_date", *order)
+            self.compacted.write(merged, generation, sort_by=order)
 
     def read(self) -> DataFrame:
         """The winning write for each series and time, with the ``write_count`` of all writes to it."""
-        pending = self._pending_loads()
+        generation, pending = self._pending()
+        settled = self.compacted.read_latest(before=generation)
         if not pending:
-            return self.compacted.read_latest()
-        settled = self.compacted.read_latest().where(~self.appended.covered_by(pending))
-        return settled.unionByName(self._merged(pending))
-
-    def _pending_loads(self) -> list[int]:
-        compacted_through = max(self.compacted.loads(), default=-1)
-        return [load for load in self.appended.loads() if load > compacted_through]
-
-    def _merged(self, pending: list[int]) -> DataFrame:
+            return settled
+        return settled.where(~self._on_dates_of(pending)).unionByName(self._merged(generation, pending))
+
+    def _appended_by(self, writer: str) -> LoadTable:
+        return LoadTable(self.spark, f"{self.path}/writers/{writer}/appended", STORE_SCHEMA, "sample_date")
+
+    def _mark(self, generation: int | str, writer: str, last_load: int | str) -> str:
+        return f"{self.path}/writers/{writer}/compacted/{generation}_through_{last_load}"
+
+    def _pending(self) -> tuple[int, Loads]:
+        """The generation that the next compaction writes, and each writer's loads that no finished one took in."""
+        generation = max(self.compacted.loads(), default=-1) + 1
+        pending = {}
+        for writer in storage.names(self.spark, f"{self.path}/writers/*"):
+            marks = [name.split("_through_") for name in storage.names(self.spark, self._mark("*", writer, "*"))]
+            taken = max((int(load) for made_by, load in marks if int(made_by) < generation), default=-1)
+            if loads := [load for load in self._appended_by(writer).loads() if load > taken]:
+                pending[writer] = loads
+        return generation, pending
+
+    def _on_dates_of(self, pending: Loads) -> Column:
+        return reduce(or_, (self._appended_by(writer).covered_by(loads) for writer, loads in pending.items()))
+
+    def _merged(self, generation: int, pending: Loads) -> DataFrame:
+        settled = self.compacted.read_latest(before=generation).where(self._on_dates_of(pending))
+        appended = [self._appended_by(writer).read_all(loads).drop("load") for writer, loads in pending.items()]
         return (
-            self.compacted.read_latest(before=pending[0])
-            .where(self.appended.covered_by(pending))
-            .unionByName(self.appended.read_all(pending).drop("load"))
+            reduce(DataFrame.unionByName, appended, settled)
             .groupBy("timestamp_ms", "series_key", "metric_name", "sample_date")
             .agg(
                 F.first("labels").alias("labels"),

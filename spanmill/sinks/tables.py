@@ -57,7 +57,7 @@ class LoadTable:
 
     def loads(self) -> list[int]:
         """The finished loads, in order."""
-        return sorted(int(marker.rpartition("/")[2]) for marker in storage.glob(self.spark, self._marker("*")))
+        return sorted(map(int, storage.names(self.spark, self._marker("*"))))
 
     def has(self, load: int) -> bool:
         return storage.exists(self.spark, self._marker(load))

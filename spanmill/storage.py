@@ -59,6 +59,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each matching path."""
+    return [path.rpartition("/")[2] for path in glob(spark, pattern)]
+
+
 def discard(spark: SparkSession, own_path: str) -> None:
     """Remove a file or folder that this run made itself."""
     files, location = _locate(spark, own_path)

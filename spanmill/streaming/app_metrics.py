@@ -53,6 +53,7 @@ class AppMetricsJob:
         self.ledger = LoadTable(self.spark, f"{self.output}/ledger", _LEDGER, "sample_date")
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         run.for_each_batch("samples", run.read(self.source), self._process)
 
     def rejects(self) -> DataFrame:

@@ -36,6 +36,8 @@ class FanOutJob:
         self.table = LoadTable(self.spark, f"{self.output}/metrics", schema)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
+
         def write_both(spans: DataFrame, load: int) -> None:
             published = f"{run.checkpoint}/published/{load}"
             if not storage.exists(self.spark, published):

@@ -45,6 +45,7 @@ class DeduplicatedRedJob:
         self.table = LoadTable(self.spark, f"{self.output}/windows", _WINDOWS)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         triaged = triage_messages(run.read(self.source), [*ID_FIELDS, "http_status"], kinds=[SERVER])
         requests = triaged.withColumn("is_pending", F.lit(True))
         self.carried = carry_over(run, "windows", requests, self._close_windows, self.quarantine)

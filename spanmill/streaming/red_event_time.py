@@ -45,6 +45,7 @@ class EventTimeRedJob:
         self.intake = Intake(self.spark, f"{self.output}/intake")
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         arrival, window = F.col("arrival_ts"), self._window_start()
         outcome = (
             F.when(arrival > plus_seconds(window, self.window_seconds + self.lateness_seconds), LATE)

@@ -44,6 +44,7 @@ class RedMetricsJob:
         self.intake = Intake(self.spark, f"{self.output}/intake")
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         partials = red_partials(run.watermarked(self._requests(run)), self._window("arrival_ts"))
         self._deliver(run, red_samples(partials, F.col("window.end"), self.prefix))
 
@@ -82,6 +83,7 @@ class WallClockRedJob(RedMetricsJob):
     """
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         requests = self._requests(run)
         beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         # Literal nulls would be folded out of the state's key in a batch without requests; parsed ones stay.

@@ -34,6 +34,7 @@ class SlidingRedJob:
         self.intake = Intake(self.spark, f"{self.output}/intake")
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         requests = self.intake.start(run, triage_messages(run.read(self.source), ["http_status"], kinds=[SERVER]))
         window = F.window("arrival_ts", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
         figures = red_figures(run.watermarked(requests), [window, "service_name"], self.window_seconds)

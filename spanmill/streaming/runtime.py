@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import Enum
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +59,19 @@ class StreamRun:
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
     _late_rows: dict[tuple[str, int], int] = field(default_factory=dict, init=False)
 
+    @cached_property
+    def job_id(self) -> str:
+        """An id that all runs from this checkpoint share."""
+        if not storage.names(self.spark, f"{self.checkpoint}/job-id/*"):
+            storage.touch(self.spark, f"{self.checkpoint}/job-id/{uuid.uuid4().hex}")
+        return storage.names(self.spark, f"{self.checkpoint}/job-id/*")[0]
+
+    def claim(self, output: str) -> None:
+        """Tie a folder to the checkpoint. Another one would count its batches from 0, and they would pass as done."""
+        if set(storage.names(self.spark, f"{output}/_written-by/*")) - {self.job_id}:
+            raise ValueError(f"{output} was written from another checkpoint than {self.checkpoint}.")
+        storage.touch(self.spark, f"{output}/_written-by/{self.job_id}")
+
     def read(self, source: Source) -> DataFrame:
         """The source as a stream. A drain takes it in one batch, so that its end cannot overtake its rows."""
         return source.stream(self.spark, paced=self.mode is not Mode.DRAIN)

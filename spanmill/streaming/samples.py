@@ -41,6 +41,7 @@ class SampleIngestJob:
         self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REFUSED_SAMPLES)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         run.for_each_batch("ingest", run.read(self.source), self._append)
 
     def _append(self, samples: DataFrame, load: int) -> None:
@@ -60,6 +61,7 @@ class LatestSampleJob:
         self.current = StateTable(self.spark, f"{self.output}/current", _CURRENT)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         run.for_each_batch("current", identify(run.read(self.source)), self._upsert)
 
     def values(self) -> DataFrame:
@@ -90,6 +92,7 @@ class SampleAdmissionJob:
         self.tallies = StateTable(self.spark, f"{self.output}/tallies", _TALLIES)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         carry_over(run, "admission", run.read(self.source), self._admit)
 
     def admitted(self) -> DataFrame:

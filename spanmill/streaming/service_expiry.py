@@ -40,6 +40,7 @@ class ServiceExpiryJob:
         self.living = StateTable(self.spark, f"{self.output}/living", f"{_LIFE_SCHEMA}, series array<string>")
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         series = F.array(*self.dimensions.columns()).alias("series")
         spans = timed_spans(run.read(self.source)).select("arrival_ts", "service_name", series)
         windows = (

@@ -51,6 +51,7 @@ class ServiceGraphJob:
         self.table = LoadTable(self.spark, f"{self.output}/edges", _EDGES)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         fields = [*ID_FIELDS, "parent_span_id", "status_code"]
         triaged = triage_messages(run.read(self.source), fields, kinds=CALLER_KINDS + CALLEE_KINDS)
         self.carried = carry_over(run, "edges", triaged, self._count_calls, self.quarantine)

@@ -65,6 +65,7 @@ class SpanMetricsJob:
         return ["calls", "duration_ns", *self.buckets.columns]
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         run.for_each_result("flushes", self._windows(run), F.col("window_start"), self._flush)
 
     def _windows(self, run: StreamRun) -> DataFrame:

@@ -42,6 +42,7 @@ class TraceAssemblyJob:
         self.table = LoadTable(self.spark, f"{self.output}/fragments", _FRAGMENTS)
 
     def start(self, run: StreamRun) -> None:
+        run.claim(self.output)
         fields = [*ID_FIELDS, "parent_span_id", "status_code"]
         triaged = triage_messages(run.read(self.source), fields).drop("span_position", "kind", "start_ns", "end_ns")
         self.carried = carry_over(run, "fragments", triaged, self._close_fragments, self.quarantine)

@@ -76,8 +76,8 @@ def test_ranges_split_one_key_evenly_and_keep_its_order(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [number + Random(number).randrange(300) for number in range(2_000)]
     rows = spark.createDataFrame([("hot", *row) for row in enumerate(values)], "key string, number int, value int")
-    ranged = in_ranges(rows, ["key"], ["number"])
-    assert max(size for _, size in tuples(ranged.groupBy("slice").count())) < len(values) / 4
+    ranged = in_ranges(rows.repartition(3), ["key"], ["number"], slice_rows=100)
+    assert max(size for _, size in tuples(ranged.groupBy("slice").count())) == 100
     found = with_max_before(ranged, ["key"], ["number"], F.col("slice"), F.col("value"), "greatest")
     assert tuples(found.select("number", "greatest")) == list(enumerate([None, *accumulate(values[:-1], max)]))
 

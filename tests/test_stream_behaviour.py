@@ -115,6 +115,13 @@ def test_input_behind_a_closed_window_fails_the_run_and_can_be_recounted(spark,
     ]
 
 
+def test_a_new_checkpoint_is_refused_for_an_old_output(spark, tmp_path, run):
+    run().claim(f"{tmp_path}/output")
+    job = SampleAdmissionJob(spark, METRIC_SAMPLES.source(str(tmp_path)), f"{tmp_path}/output")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.start(StreamRun(spark, f"{tmp_path}/other"))
+
+
 def test_wall_clock_windows_close_once_while_the_input_is_idle(spark, tmp_path, run):
     write_tables(tmp_path, trace_messages=[])
     store = SampleStore(spark, f"{tmp_path}/store")

@@ -84,6 +84,14 @@ def test_the_store_reads_the_same_before_during_and_after_compaction(spark, tmp_
     assert len(store.read().inputFiles()) == 2
 
 
+def test_writers_with_the_same_load_numbers_share_a_store(spark, tmp_path):
+    first, second = (SampleStore(spark, str(tmp_path), writer) for writer in ("first", "second"))
+    for store, load, value in ((first, 5, 1.0), (second, 0, 2.0), (second, 5, 3.0)):
+        store.compact()
+        store.write(identify(frame(spark, "metric_samples", [sample(value, value)])), load)
+    assert tuples(first.read().select("write_count", "sample_value")) == [(1, 1.0), (1, 2.0), (1, 3.0)]
+
+
 def test_upserts_rewrite_only_their_dates_and_can_be_repeated(spark, tmp_path):
     on_time = {"arrival_ts": at(0)}
     corrected = sample(0, 2.0, batch_id=1) | {"arrival_ts": at(1_200)}
