@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,10 @@ LOCAL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.driver.memory": "6g",
-    "spark.sql.shuffle.partitions": "8",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master`` it is local, unless ``spark-submit`` decides."""
@@ -44,4 +46,20 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where Spark cannot adapt them. Unless that is set, one machine uses its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts inside the block ``shuffle_partitions``, and leave the session as it was."""
+    is_unset = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    spark.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)

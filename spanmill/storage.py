@@ -60,8 +60,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last part of each matching path."""
-    return [path.rpartition("/")[2] for path in glob(spark, pattern)]
+    """The last part of each matching path, without hidden files such as checksums."""
+    found = (path.rpartition("/")[2] for path in glob(spark, pattern))
+    return [name for name in found if not name.startswith(".")]
 
 
 def discard(spark: SparkSession, own_path: str) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spanmill import storage
+from spanmill.session import stream_settings
 from spanmill.sources.streams import Source
 
 END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
@@ -125,11 +126,12 @@ class StreamRun:
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start one query of the job. Unless the run is continuous, also wait for its end."""
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
-        if self.mode is Mode.CONTINUOUS:
-            self.queries.append(writer.trigger(processingTime=f"{self.trigger_seconds} seconds").start())
+        is_continuous = self.mode is Mode.CONTINUOUS
+        trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if is_continuous else {"availableNow": True}
+        with stream_settings(self.spark):
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
+        if is_continuous:
             return
-        self.queries.append(writer.trigger(availableNow=True).start())
         self.await_termination()
         if self._late_rows:
             raise LateInputError(f"Query {name} got input more than {self.disorder_seconds} s out of arrival order.")

@@ -101,6 +101,19 @@ def test_request_metrics_worked_by_hand(spark, tmp_path, run):
         job.start(run())
 
 
+def test_a_continuous_run_delivers_a_window_once_later_input_closes_it(spark, tmp_path, run):
+    write_tables(tmp_path, trace_messages=[message(0, 0, trace_payload(json_span()))])
+    store = SampleStore(spark, f"{tmp_path}/store")
+    live = run(Mode.CONTINUOUS, trigger_seconds=0.2)
+    RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), store, f"{tmp_path}/output").start(live)
+    try:
+        write_tables(tmp_path, trace_messages=[message(1, 45, trace_payload(json_span()))])
+        wait_for(store.appended.loads)
+    finally:
+        live.stop()
+    assert [(second, value) for second, _, value in stored(store)] == [(15, 1), (15, 0.001)]
+
+
 def test_input_behind_a_closed_window_fails_the_run_and_can_be_recounted(spark, tmp_path, run):
     store = SampleStore(spark, f"{tmp_path}/store")
     job = RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), store, str(tmp_path))

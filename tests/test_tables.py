@@ -43,6 +43,7 @@ def test_a_load_counts_once_and_only_when_finished(spark, tmp_path, interrupted)
     table = LoadTable(spark, str(tmp_path), "id bigint")
     assert table.read_all().isEmpty()
     table.write(spark.range(2), 0)
+    (tmp_path / "_loads" / ".0.crc").touch()
     interrupted(lambda: table.write(spark.range(7), 1))
     assert tuples(table.read_all()) == [(0, 0), (1, 0)]
     for _ in range(2):
