@@ -23,7 +23,7 @@ RECOMMENDED_SETTINGS = {
 LOCAL_SETTINGS = {
     # Short tasks spend much of their time on fresh memory, unless pages are small and the young heap is reused.
     "spark.buffer.pageSize": "2m",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.defaultJavaOptions": "-Xmn600m -XX:ReservedCodeCacheSize=512m",
     # Without its native library Hadoop starts a process for each local checksum file and each link check.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

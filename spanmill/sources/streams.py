@@ -60,7 +60,7 @@ class FolderSource:
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
         if self.spread and storage.size_in_bytes(spark, self.path) < _SMALLEST_SPLIT_BYTES * cores // 2:
-            # Unlike a round robin, the position in the file deals the rows out repeatably without sorting them first.
+            # The position in the file deals the rows out evenly and repeatably, without sorting them first.
             return rows.repartition(cores, "_metadata.row_index")
         return rows
 

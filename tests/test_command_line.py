@@ -54,6 +54,7 @@ def run(line: str) -> None:
 def data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("data")
     (folder / "archive").mkdir()
+    # A made-up unreadable line, for the quarantine.
     (folder / "archive" / "lines.txt").write_text("[]\n")
     return write_tables(
         folder,

@@ -1,4 +1,4 @@
-"""Kafka settings and projections, without a broker, and archives as a stream."""
+"""Kafka settings and projections, without a broker, and archives as a stream. The corrupted records are made up."""
 
 from __future__ import annotations
 

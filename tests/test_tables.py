@@ -1,4 +1,4 @@
-"""Tables stay complete through reruns and interruptions."""
+"""Tables stay complete through reruns and interruptions. The unreadable messages are made up for the tests."""
 
 from __future__ import annotations
 
