@@ -1,0 +1,80 @@
+"""Join per-key facts to rows of which one key may hold a large share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spanmill.session import shuffle_partitions
+from spanmill.storage import materialize_measured
+
+BROADCAST_LIMIT = "spark.spanmill.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_SALTS_PER_SHARE = 4
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A written table of measured size.
+
+    It is broadcast if it fits the session's ``spark.spanmill.maxBroadcastBytes``, and joined by a shuffle that
+    salts the hot keys if it does not. Both ways give the same rows.
+    """
+
+    table: DataFrame
+    keys: list[str]
+    n_rows: int
+    n_bytes: int
+    n_uses: int
+
+    @classmethod
+    def store(
+        cls, facts: DataFrame, keys: Sequence[str], *, uses: Column | None = None, row_bytes: Column | int = 64
+    ) -> Lookup:
+        """Write ``facts``. ``uses`` says how many rows will ask for a key, and ``row_bytes`` what a fact takes."""
+        totals = F.struct(F.count("*"), F.sum(F.lit(row_bytes)), F.sum("lookup_uses"))
+        counted = facts.withColumn("lookup_uses", F.lit(1) if uses is None else uses)
+        table, measured = materialize_measured(counted, totals)
+        return cls(table, list(keys), *(total or 0 for total in measured))
+
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """The columns of ``rows`` in their order, then the facts. ``spread_by`` tells the rows of a hot key apart."""
+        facts = self.table.drop("lookup_uses")
+        if self.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))):
+            joined = rows.join(F.broadcast(facts), self.keys, how)
+        elif spread_by:
+            joined = self._salted_join(rows, facts, how, spread_by)
+        else:
+            joined = rows.join(facts.hint("merge"), self.keys, how)
+        return joined.select(*map(_quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+
+    def _salted_join(self, rows: DataFrame, facts: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        # A key is hot if it has more than one in n of all uses. Fewer than n keys can, so they are safe to broadcast.
+        salt_size = max(self.n_uses / (_SALTS_PER_SHARE * shuffle_partitions(rows.sparkSession)), 1)
+        hot = self.table.where(F.col("lookup_uses") > salt_size)
+        hot = F.broadcast(hot.select(*self.keys, F.ceil(F.col("lookup_uses") / salt_size).alias("n_salts")).distinct())
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        asking = rows.join(hot, self.keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_salts))
+        offered = facts.join(hot, self.keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        joined = asking.drop("n_salts").join(offered.drop("n_salts").hint("merge"), [*self.keys, "salt"], how)
+        return joined.drop("salt")
+
+
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
+    return Lookup.store(unwanted.select("doc_id").distinct(), ["doc_id"]).join(documents, "anti")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
