@@ -7,6 +7,7 @@ whole batch of texts is solved in a logarithmic number of array operations, what
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -14,11 +15,13 @@ import numpy as np
 
 _HASH_BITS = 20
 _GREATEST_SCORE = 30.0
+# A small training set is gone through more often, until the weights have had this many updates.
+_FEWEST_UPDATES = 60
 
 
 @dataclass(frozen=True)
 class Chains:
-    """Token sequences side by side: text ``i`` has the columns ``bounds[i]:bounds[i + 1]`` of the 64-bit ``features``."""
+    """Texts side by side: text ``i`` has the columns ``bounds[i]:bounds[i + 1]`` of the 64-bit ``features``."""
 
     features: np.ndarray
     bounds: np.ndarray
@@ -40,7 +43,7 @@ class Chains:
 
 @dataclass
 class ChainCrf:
-    """A tagging scores the ``bias`` and feature ``weights`` of its inside tokens, and ``cohesion`` for each such pair."""
+    """A tagging scores ``bias`` and ``weights`` for each token inside, and ``cohesion`` for each two in a row."""
 
     weights: np.ndarray = field(default_factory=lambda: np.zeros(1 << _HASH_BITS, np.float32))
     bias: float = -6.0
@@ -64,7 +67,7 @@ class ChainCrf:
         """Maximize the likelihood of each batch's boolean tags by AdaGrad. The batches are taken in the given order."""
         model = cls()
         weight_history, scalar_history = np.ones_like(model.weights), np.ones(2)
-        for _ in range(epochs):
+        for _ in range(max(epochs, math.ceil(_FEWEST_UPDATES / len(batches)))):
             for chains, tags in batches:
                 inside, both = model.marginals(chains)
                 surprise = tags - inside

@@ -1,12 +1,13 @@
 """Turn labels of whole documents into labels of tokens.
 
-A cue is a word or stem that hardly occurs outside toxic documents. Many rare words do that by chance, or because a
+A cue is a word or stem that is far more frequent in toxic documents. Many rare words are so by chance, or because a
 toxic document has many copies, so a candidate must also account for documents that stronger cues do not.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from spanmill.llm.crf import Chains
 from spanmill.llm.word_features import Words, portions
 
-_MIN_PRECISION = 0.8
-_MIN_DOCUMENTS = 2
+# How many times as often as a clean document a toxic one must mention a candidate.
+_MIN_RATE_RATIO = 20
+_MIN_TEXTS = 2
 _MIN_MENTIONS = 4
-# Repeating a word in one document adds evidence, but only so often.
-_MENTIONS_PER_DOCUMENT = 3
+# Repeating a word or stem in one document adds evidence, but only so often.
+_MENTIONS_PER_WORD = 2
+_MENTIONS_PER_TEXT = 6
 # Each candidate starts with this many mentions against it, so that those with more evidence rank first.
 _PRIOR_MENTIONS = 10
 # A cue that shares this much of a candidate's documents explains the candidate away.
@@ -31,69 +34,71 @@ _SHADOW = 0.9
 _SIGNIFICANCE = 1e-5
 
 
-def cue_candidates(labelled: DataFrame, max_candidates: int) -> np.ndarray:
-    """The features that are typical of the ``toxic`` rows' ``text``, strongest first. All rows are counted."""
-    toxic, clean, mentions = F.sum("toxic"), F.sum("clean"), F.sum("mentions")
-    strength = mentions / (mentions + _MENTIONS_PER_DOCUMENT * clean + _PRIOR_MENTIONS)
-    is_typical = (toxic >= _MIN_PRECISION * (toxic + clean)) & (toxic >= _MIN_DOCUMENTS) & (mentions >= _MIN_MENTIONS)
+def cue_candidates(labelled: DataFrame, toxic_share: float, max_candidates: int) -> pa.Table:
+    """Each ``feature`` typical of toxic texts, strongest first, with all its ``toxic`` and ``clean`` mentions."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     ranked = (
         labelled.select("text", "toxic")
-        .mapInArrow(_count_features, "feature long, toxic long, clean long, mentions long")
+        .mapInArrow(_count_mentions, "feature long, toxic long, clean long")
         .groupBy("feature")
-        .agg(strength.alias("strength"), is_typical.alias("is_typical"))
-        .where("is_typical")
-        .orderBy(F.desc("strength"), "feature")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic >= _MIN_MENTIONS) & (toxic * (1 - toxic_share) >= _MIN_RATE_RATIO * clean * toxic_share))
+        .orderBy(F.desc(toxic / (clean + _PRIOR_MENTIONS)), "feature")
         .limit(max_candidates)
     )
-    return ranked.toArrow()["feature"].to_numpy().view(np.uint64)
+    return ranked.toArrow()
 
 
-def choose_cues(candidates: np.ndarray, toxic_texts: Sequence[Chains], toxic_share: float) -> np.ndarray:
-    """Go through the candidates in order. Keep those that explain new texts, or are too frequent to be chance."""
-    holders, n_texts = _holders(candidates, toxic_texts)
+def choose_cues(candidates: pa.Table, toxic_texts: Sequence[Chains], toxic_share: float) -> np.ndarray:
+    """From the strongest on, keep the candidates that explain new texts or are too frequent to be chance."""
+    features, clean_mentions = candidates["feature"].to_numpy().view(np.uint64), candidates["clean"].to_numpy()
     beyond_chance = math.log(_SIGNIFICANCE) / math.log(toxic_share) if 0 < toxic_share < 1 else math.inf
-    cues_of_text: list[list[int]] = [[] for _ in range(n_texts)]
-    chosen = []
-    for candidate, texts in holders:
+    cues_of_text: dict[int, list[int]] = defaultdict(list)
+    holders, chosen = _holders(features, toxic_texts), []
+
+    def strength(candidate: int) -> float:
+        mentions = sum(min(times, _MENTIONS_PER_TEXT) for times in holders[candidate].values())
+        return mentions / (clean_mentions[candidate] + _PRIOR_MENTIONS)
+
+    for candidate in sorted(sorted(holders), key=strength, reverse=True):
+        texts = holders[candidate]
         n_unexplained = sum(not cues_of_text[text] for text in texts)
-        if n_unexplained < max(_MIN_DOCUMENTS, len(texts) / 2) and len(texts) < beyond_chance:
-            continue
-        shared = np.bincount([cue for text in texts for cue in cues_of_text[text]], minlength=1)
-        if shared.max() < _SHADOW * len(texts):
+        n_shadowed = np.bincount([cue for text in texts for cue in cues_of_text[text]], minlength=1).max()
+        n_needed = beyond_chance + clean_mentions[candidate]
+        explains_more = n_unexplained >= min(max(_MIN_TEXTS, len(texts) / 2), n_needed)
+        if explains_more or (len(texts) >= n_needed and n_shadowed < _SHADOW * len(texts)):
             for text in texts:
                 cues_of_text[text].append(len(chosen))
             chosen.append(candidate)
-    return candidates[chosen]
+    return features[chosen]
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["text"], 1 << 20):
             words = Words.of(batch["text"][portion])
-            features, texts, times = _occurrences(pc.dictionary_encode(words.features.ravel().view(np.int64)), words)
-            is_toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)[texts]
-            shares = {"toxic": is_toxic, "clean": ~is_toxic, "mentions": is_toxic * times.clip(max=_MENTIONS_PER_DOCUMENT)}
-            numbers = features.indices.to_numpy()
-            totals = {name: np.bincount(numbers, share).astype(np.int64) for name, share in shares.items()}
-            yield pa.record_batch({"feature": features.dictionary, **totals})
-
-
-def _occurrences(encoded: pa.DictionaryArray, chains: Chains) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """Each feature that is not null in ``encoded``, once for each text that has it, with that text and its count there."""
-    n_texts = chains.bounds.size - 1
-    numbers = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)
-    pairs = numbers * n_texts + np.tile(chains.owners(), len(chains.features))
-    pairs, times = np.unique(pairs[numbers >= 0], return_counts=True)
-    return pa.DictionaryArray.from_arrays(pairs // n_texts, encoded.dictionary), pairs % n_texts, times
-
-
-def _holders(candidates: np.ndarray, batches: Sequence[Chains]) -> tuple[list[tuple[int, list[int]]], int]:
-    """For each candidate that occurs, in order, its number and the texts that have it. Also the number of texts."""
-    known, holders, n_texts = pa.array(candidates), {}, 0
+            owners = words.owners()
+            _, first, times = np.unique(
+                words.features[0] + owners.view(np.uint64), return_index=True, return_counts=True
+            )
+            is_toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)[owners[first]]
+            features = pc.dictionary_encode(words.features[:, first].ravel().view(np.int64))
+            totals = {"feature": features.dictionary}
+            for name, is_counted in (("toxic", is_toxic), ("clean", ~is_toxic)):
+                mentions = np.tile(is_counted * times.clip(max=_MENTIONS_PER_WORD), len(words.features))
+                totals[name] = np.bincount(features.indices.to_numpy(), mentions).astype(np.int64)
+            yield pa.record_batch(totals)
+
+
+def _holders(candidates: np.ndarray, batches: Sequence[Chains]) -> dict[int, Counter[int]]:
+    """How often each text has each candidate. A text and most near copies go by their least hash of a word pair."""
+    known, holders = pa.array(candidates), defaultdict(Counter)
     for chains in batches:
-        encoded = pa.DictionaryArray.from_arrays(pc.index_in(chains.features.ravel(), known), known)
-        features, texts, _ = _occurrences(encoded, chains)
-        for candidate, text in zip(features.indices.to_pylist(), (n_texts + texts).tolist(), strict=True):
-            holders.setdefault(candidate, []).append(text)
-        n_texts += chains.bounds.size - 1
-    return sorted(holders.items()), n_texts
+        words, owners = chains.features[0].view(np.int64), chains.owners()
+        signatures = np.full(chains.bounds.size - 1, np.iinfo(np.int64).max)
+        np.minimum.at(signatures, owners, words * (np.roll(words, 1) * chains.follows()[:-1] | 1))
+        numbers = pc.index_in(chains.features.ravel(), known).fill_null(-1).to_numpy()
+        texts = np.tile(signatures[owners], len(chains.features))
+        for candidate, text in zip(numbers[numbers >= 0].tolist(), texts[numbers >= 0].tolist(), strict=True):
+            holders[candidate][text] += 1
+    return holders

@@ -24,6 +24,11 @@ THRESHOLD = 0.5
 
 _ASSESSMENT = "struct<score: double, spans: array<struct<start: long, end: long, score: double>>>"
 _TRAINING_BATCH_BYTES = 1 << 16
+_PASSAGE_WORDS = 150
+# The expected numbers of toxic words in a passage from which fitting chooses the one that makes a text toxic.
+_TIPPING_POINTS = np.array([0.5, 0.75, 1.25, 1.5, 2.5, 3.5, 4.5])
+# Chances are added as integers, so that a score does not depend on where its text lies in a batch.
+_CHANCE_UNITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,13 @@ class TrainingLimits:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted tagger. Its weights have a fixed size of 4 MB, and only the text enters a score."""
+    """A fitted tagger, and the expected number of toxic words in a passage at which a text scores one half.
+
+    The weights have a fixed size of 4 MB, and only the text enters a score.
+    """
 
     field: ChainCrf
+    tipping_point: float
 
     @classmethod
     def from_document_labels(cls, labelled: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:
@@ -53,7 +62,7 @@ class ToxicityModel:
         Rows with a null label are ignored, and null texts are empty. With no toxic rows the model finds nothing.
         """
         table, toxic_share = _training_table(labelled.select(whole_text("text").alias("text"), "toxic"))
-        candidates = cue_candidates(table, limits.max_candidates)
+        candidates = cue_candidates(table, toxic_share, limits.max_candidates)
         sample = _sample(table, limits)
         toxic_texts = sample.filter(sample["toxic"])["text"].combine_chunks()
         cues = choose_cues(candidates, [_chains(toxic_texts[part]) for part in portions(toxic_texts)], toxic_share)
@@ -64,13 +73,16 @@ class ToxicityModel:
             is_cue = pc.is_in(chains.features.ravel(), pa.array(cues)).to_numpy(zero_copy_only=False)
             in_toxic_text = sample["toxic"][part].to_numpy()[chains.owners()]
             batches.append((chains, is_cue.reshape(chains.features.shape).any(axis=0) & in_toxic_text))
-        return cls(ChainCrf.fit(batches, limits.epochs))
+        return _fit(batches, sample["toxic"].to_numpy(), toxic_share, limits.epochs)
 
     @classmethod
     def from_spans(cls, annotated: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:
-        """Learn from ``text`` and its toxic ``spans`` of code points (``start``, ``end``). Null spans mean no annotation."""
+        """Learn from ``text`` and its toxic ``spans`` of code points (``start``, ``end``).
+
+        Null spans mean no annotation.
+        """
         is_toxic = (F.array_size("spans") > 0).alias("toxic")
-        table, _ = _training_table(annotated.select(whole_text("text").alias("text"), is_toxic, "spans"))
+        table, toxic_share = _training_table(annotated.select(whole_text("text").alias("text"), is_toxic, "spans"))
         sample = _sample(table, limits)
 
         batches = []
@@ -83,19 +95,21 @@ class ToxicityModel:
                 for span in spans:
                     tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
             batches.append((words, tags))
-        return cls(ChainCrf.fit(batches, limits.epochs))
+        return _fit(batches, sample["toxic"].to_numpy(), toxic_share, limits.epochs)
 
     def assess(self, text_column: str = "text") -> Column:
-        """A struct of ``score``, the greatest chance that a word is inside a toxic span, and the ``spans``.
+        """A struct of ``score``, from 0 to 1, and the offending ``spans``.
 
-        A span is a run of words that are more likely inside than not, in code points with the end excluded. A text
-        without words, null included, scores zero. Long texts are read whole, and length alone does not raise a score.
+        The score rises with the words' chances of being toxic, summed over the text's worst passage of 150 words. So
+        length neither dilutes a toxic passage nor adds up stray words, and long texts are read whole. A span is a run
+        of words that are more likely toxic than not, in code points with the end excluded. A text without words, null
+        included, scores zero.
         """
-        field = self.field
+        field, tipping_point = self.field, self.tipping_point
 
         @F.arrow_udf(_ASSESSMENT)
         def tag_spans(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_assess(field, Words.of(texts[part])) for part in portions(texts)])
+            return pa.concat_arrays([_assess(field, tipping_point, Words.of(texts[part])) for part in portions(texts)])
 
         return tag_spans(whole_text(text_column))
 
@@ -122,7 +136,9 @@ def _sample(table: DataFrame, limits: TrainingLimits) -> pa.Table:
     for toxic in (True, False):
         is_eligible = (F.col("toxic") == toxic) & (F.octet_length("text") <= limits.max_bytes)
         sizes = table.where(is_eligible).select("draw", F.octet_length("text")).distinct()
-        draws, n_bytes = (column.to_numpy() for column in sizes.orderBy("draw").limit(limits.max_texts).toArrow().columns)
+        draws, n_bytes = (
+            column.to_numpy() for column in sizes.orderBy("draw").limit(limits.max_texts).toArrow().columns
+        )
         if draws.size:
             is_drawn |= is_eligible & (F.col("draw") <= int(draws[np.cumsum(n_bytes) <= limits.max_bytes].max()))
     drawn = table.where(is_drawn).distinct().withColumn("draw", F.xxhash64("draw"))
@@ -134,12 +150,37 @@ def _chains(texts: pa.Array) -> Chains:
     return Chains(words.features, words.bounds)
 
 
-def _assess(field: ChainCrf, words: Words) -> pa.StructArray:
-    chances, _ = field.marginals(words)
-    # Where a text lies in its batch changes the last digits. Rounding keeps scores the same under any partitioning.
-    chances, owners = chances.astype(np.float32).astype(np.float64), words.owners()
-    scores = np.zeros(words.bounds.size - 1)
-    np.maximum.at(scores, owners, chances)
+def _fit(
+    batches: list[tuple[Chains, np.ndarray]], is_toxic: np.ndarray, toxic_share: float, epochs: int
+) -> ToxicityModel:
+    """Fit the field to the tags.
+
+    Then take the lowest tipping point that errs least at the true share of toxic texts.
+    """
+    field = ChainCrf.fit(batches, epochs)
+    worst = np.concatenate([_worst_passages(_chances(field, chains), chains) for chains, _ in batches])
+    costs = np.where(is_toxic, toxic_share / max(is_toxic.sum(), 1), (1 - toxic_share) / max((~is_toxic).sum(), 1))
+    errors = ((worst >= _TIPPING_POINTS[:, None]) != is_toxic) @ costs
+    return ToxicityModel(field, float(_TIPPING_POINTS[errors.round(12).argmin()]))
+
+
+def _chances(field: ChainCrf, chains: Chains) -> np.ndarray:
+    return (field.marginals(chains)[0] * _CHANCE_UNITS).astype(np.int64)
+
+
+def _worst_passages(chances: np.ndarray, chains: Chains) -> np.ndarray:
+    """For each text, the greatest expected number of toxic words in a passage."""
+    totals, owners = np.concatenate([[0], np.cumsum(chances)]), chains.owners()
+    ends = np.minimum(np.arange(chances.size) + _PASSAGE_WORDS, chains.bounds[owners + 1])
+    worst = np.zeros(chains.bounds.size - 1, np.int64)
+    np.maximum.at(worst, owners, totals[ends] - totals[:-1])
+    return worst / _CHANCE_UNITS
+
+
+def _assess(field: ChainCrf, tipping_point: float, words: Words) -> pa.StructArray:
+    units = _chances(field, words)
+    odds = (_worst_passages(units, words) / tipping_point) ** 2
+    scores, chances, owners = odds / (1 + odds), units / _CHANCE_UNITS, words.owners()
 
     inside = np.flatnonzero(chances >= THRESHOLD)
     opens = (np.diff(inside, prepend=-2) > 1) | ~words.follows()[inside]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from spanmill.llm.crf import Chains
 
 # A word is known by itself and by its stems of these lengths in bytes, so that unseen inflections are recognized.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
@@ -39,7 +39,9 @@ class Words(Chains):
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         features = _features(joined, starts, ends)
-        return cls(features, np.searchsorted(starts, text_starts), np.frombuffer(joined, np.uint8), text_starts, starts, ends)
+        return cls(
+            features, np.searchsorted(starts, text_starts), np.frombuffer(joined, np.uint8), text_starts, starts, ends
+        )
 
     def code_points(self, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Turn offsets into ``data`` into code point offsets within their ``texts``."""
