@@ -27,11 +27,15 @@ class BlockedBloomFilter:
     blocks: Broadcast
 
     @classmethod
-    def build(cls, keys: DataFrame, n_keys: int, bits_per_key: int = 16, max_bytes: int = 64 << 20) -> BlockedBloomFilter:
+    def build(
+        cls, keys: DataFrame, n_keys: int, bits_per_key: int = 16, max_bytes: int = 64 << 20
+    ) -> BlockedBloomFilter:
         """The filter of the column ``key``. Its blocks are combined by an aggregation, one row for each."""
         n_blocks = max(min(n_keys * bits_per_key // 8, max_bytes) // (8 * _WORDS_PER_BLOCK), 1)
         hashed = keys.select(_block_hashes(F.col("key")).alias("hashes")).select("hashes.*")
-        words = (F.expr(f"bit_or(shiftleft(1L, int(shiftright(bits, {6 * word}) & 63)))") for word in range(_WORDS_PER_BLOCK))
+        words = (
+            F.expr(f"bit_or(shiftleft(1L, int(shiftright(bits, {6 * word}) & 63)))") for word in range(_WORDS_PER_BLOCK)
+        )
         filled = hashed.groupBy(F.pmod("block", F.lit(n_blocks))).agg(*words).toArrow()
 
         blocks = np.zeros((n_blocks, _WORDS_PER_BLOCK), np.int64)
@@ -66,7 +70,9 @@ class RepeatFilter:
     twice: Broadcast
 
     @classmethod
-    def build(cls, hashes: DataFrame, n_hashes: int, bits_per_hash: int = 12, max_bytes: int = 64 << 20) -> RepeatFilter:
+    def build(
+        cls, hashes: DataFrame, n_hashes: int, bits_per_hash: int = 12, max_bytes: int = 64 << 20
+    ) -> RepeatFilter:
         """The filter of the column ``hash``."""
         n_segments = max(min(n_hashes * bits_per_hash // 8, max_bytes) // _SEGMENT_BYTES, 1)
 
@@ -122,7 +128,9 @@ class _FilterPair:
 
     def segments(self) -> pa.RecordBatch:
         used = np.flatnonzero(self.once.any(axis=1))
-        bits = (pa.array([side[segment].tobytes() for segment in used], pa.binary()) for side in (self.once, self.twice))
+        bits = (
+            pa.array([side[segment].tobytes() for segment in used], pa.binary()) for side in (self.once, self.twice)
+        )
         return pa.record_batch([pa.array(used), *bits], ["segment", "once", "twice"])
 
 

@@ -63,19 +63,20 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     )
     return (
         whole.groupBy("n_turns", *_LANES)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"), F.min_by("parts", "conv_id").alias("parts"))
+        .agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
         .join(continued, ["n_turns", *_LANES], "anti")
-        .select("conv_id", "n_turns", "n_copies", "parts")
+        .select("first.conv_id", "n_turns", "n_copies", "first.parts")
     )
 
 
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render the ``maximal_conversations``: ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
+    """Render the ``maximal_conversations`` as ``text``, with ``conv_id``, ``part``, ``n_turns`` and ``n_copies``.
 
-    The spans are code point offsets into the text, with the end excluded. A conversation is one row, part 0, unless
-    its turn numbers reach ``turns_per_part``. Then its parts, joined in order, are its text, and no task holds it all.
+    The ``trained_spans`` are code point offsets into the text, with the end excluded. A conversation is one row, part
+    0, unless its turn numbers reach ``turns_per_part``. Then its parts, joined in order, are its text, and no task
+    holds it all.
 
     Roles are trimmed and lower-cased, and a null or empty one reads ``unknown``. A null text is empty, and long texts
     stay whole. Turns without a number come first, and turns with one number go by role and then by the digest of their
@@ -101,7 +102,9 @@ def format_chats(
             F.count("*").alias("n_turns"),
             F.max("n_copies").alias("n_copies"),
             F.array_join(F.sort_array(F.collect_list(F.struct("offset", "rendered")))["rendered"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("trained_spans"),
+            F.sort_array(
+                F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))
+            ).alias("trained_spans"),
         )
     )
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.lookups import Lookup
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
 _BATCHES_AT_ONCE = 100
@@ -81,7 +81,9 @@ def _as_stars(links: DataFrame, step: int) -> DataFrame:
             degrees = 1 + np.bincount(centres, minlength=nodes.size)
             yield pa.record_batch({"node": nodes, "other": nodes[centres], "degree": degrees})
 
-    ranked = links.select("node", "other", _priority("node", step).alias("own"), _priority("other", step).alias("theirs"))
+    ranked = links.select(
+        "node", "other", _priority("node", step).alias("own"), _priority("other", step).alias("theirs")
+    )
     return materialize(ranked.mapInArrow(reduce, "node long, other long, degree long"))
 
 

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.lookups import Lookup, without_documents
+from spanmill.llm.documents import without_documents
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"

@@ -34,10 +34,11 @@ def prose_blocks(page: Page) -> list[Block]:
     root = page.elements[0]
     excluded: set[Element] = set()
     for element in page.elements[1:]:
+        has_most_prose = 2 * _prose(element) > _prose(root)
         # Sites also give names such as "with-sidebar" to wrappers, or put a form around the whole page.
-        wraps_article = element.has_headline and 2 * _prose(element) > _prose(root)
+        wraps_article = element.has_headline and has_most_prose
         is_list = element.tag in ("ul", "ol", "div", "section", "td") and not element.has_headline
-        is_menu = is_list and element.n_link_chars > _MENU_LINK_SHARE * element.n_chars and 2 * _prose(element) <= _prose(root)
+        is_menu = is_list and element.n_link_chars > _MENU_LINK_SHARE * element.n_chars and not has_most_prose
         if element.parent in excluded or is_menu or (element.looks_like_furniture and not wraps_article):
             excluded.add(element)
     return [block for block in page.blocks if block.element not in excluded]
@@ -53,8 +54,8 @@ def article_blocks(page: Page, template: Template) -> list[Block]:
 
     article = [block for block in slots if block.element in region]
     if article and not any(block.element.tag == "h1" for block in article):
-        earlier = slots[: slots.index(article[0])]
-        return [block for block in earlier if block.element.tag == "h1" and block.token not in template.tokens][-1:] + article
+        headlines = [block for block in slots[: slots.index(article[0])] if block.element.tag == "h1"]
+        return [block for block in headlines if block.token not in template.tokens][-1:] + article
     return article
 
 

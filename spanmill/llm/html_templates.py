@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanmill.llm.html_slots import prose_blocks
 from spanmill.llm.html_tokens import Page
-from spanmill.llm.lookups import Lookup
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize
 
 _LONGS = pa.list_(pa.int64())
@@ -40,9 +40,11 @@ def deduce_templates(
     count once. A class must be on ``min_pages`` pages and on ``min_share`` of its host's, which bounds a template by
     the host's mean page over that share. ``min_agreement`` of its occurrences must have the same order and parent.
     """
-    tokenized = pages.where(F.col("host") != "").select("host", "html").mapInArrow(_tokenize, from_arrow_schema(_SEQUENCES))
     sequences = materialize(
-        tokenized.groupBy("host", F.xxhash64("prose").alias("page"))
+        pages.where(F.col("host") != "")
+        .select("host", "html")
+        .mapInArrow(_tokenize, from_arrow_schema(_SEQUENCES))
+        .groupBy("host", F.xxhash64("prose").alias("page"))
         .agg(F.min(F.struct("tokens", "uses")).alias("first"))
         .select("host", "page", "first.*")
     )
@@ -155,6 +157,8 @@ def _place_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 by_host[host] = {
                     token: (own["class_id"], len(own["tokens"])) for own in classes.as_py() for token in own["tokens"]
                 }
-            placings.update((host, *found) for found in class_occurrences(tokens.values.to_numpy().tolist(), by_host[host]))
+            placings.update(
+                (host, *found) for found in class_occurrences(tokens.values.to_numpy().tolist(), by_host[host])
+            )
         rows = [dict(zip(_PLACINGS.names, (*placing, times), strict=True)) for placing, times in placings.items()]
         yield pa.RecordBatch.from_pylist(rows, _PLACINGS)

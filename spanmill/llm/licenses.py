@@ -24,7 +24,8 @@ MALFORMED = "malformed-expression"
 
 _SCAN = """
     struct<n_words: long, findings: array<struct<
-        phrase: string, word: long, start: long, end: long, labels: array<string>, restriction: double, decisive: boolean
+        phrase: string, word: long, start: long, end: long, labels: array<string>,
+        restriction: double, decisive: boolean
     >>>
 """
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

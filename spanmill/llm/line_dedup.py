@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.llm.bloom import RepeatFilter
-from spanmill.llm.lookups import Lookup, unused_name
+from spanmill.llm.documents import unused_name
 from spanmill.llm.text import WHITE_SPACE, ascii_lower
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
 

@@ -8,7 +8,6 @@ the gradient and Hessian. The rates are then rounded into whole copies so that t
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.lookups import Lookup, unused_name
+from spanmill.llm.documents import unused_name
 from spanmill.llm.running import with_totals_before
-from spanmill.llm.text import word_count
+from spanmill.llm.text import constants, word_count
+from spanmill.operators.lookups import Lookup
 from spanmill.operators.ordering import in_ranges
 from spanmill.storage import materialize
 
@@ -65,7 +65,10 @@ def group_sizes(measured: DataFrame, column: str) -> dict[Group, int]:
 
 
 def capped_targets(sizes: Mapping[Group, int], weights: Mapping[Group, float], max_copies: int) -> dict[Group, float]:
-    """Share the total size by weight. No group gets more than ``max_copies`` times its own; the others share the rest."""
+    """Share the total size by weight.
+
+    No group gets more than ``max_copies`` times its own; the others share the rest.
+    """
     weighted = {group: Fraction(weights[group]) for group in sizes if weights.get(group, 0) > 0}
     words_left, weight_left = Fraction(sum(sizes.values())), sum(weighted.values())
     targets = dict.fromkeys(sizes, 0.0)
@@ -101,8 +104,8 @@ def plan_mix(
         *measured.columns,
         "rate",
         "copies",
-        F.get(_constants(sizes), F.col("stratum")).cast("long").alias("group_size"),
-        F.get(_constants(targets), F.col("stratum")).alias("target"),
+        F.get(_doubles(sizes), F.col("stratum")).cast("long").alias("group_size"),
+        F.get(_doubles(targets), F.col("stratum")).alias("target"),
     )
 
 
@@ -195,7 +198,10 @@ def _newton_step(point: _Point, ridge: np.ndarray) -> np.ndarray:
 def _number_constraints(
     measured: DataFrame, margins: Sequence[Margin]
 ) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """Add ``constraints``, the number of the document's group in each margin. Also gives their sizes, targets and slacks."""
+    """Add ``constraints``, the number of the document's group in each margin.
+
+    Also gives their sizes, targets and slacks.
+    """
     numbered, facts = measured, []
     for place, margin in enumerate(margins):
         sizes = group_sizes(measured, margin.column)
@@ -223,7 +229,7 @@ def _round_rates(rated: DataFrame, targets: np.ndarray, seed: int) -> DataFrame:
     for share_that_must_fit in (1.0, 0.5):
         totals = plan.groupBy("stratum").agg(F.sum(size * F.col("copies"))).toArrow()
         missing = targets - np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), targets.size)
-        room = F.get(_constants(missing), F.col("stratum")) - size * share_that_must_fit
+        room = F.get(_doubles(missing), F.col("stratum")) - size * share_that_must_fit
         is_candidate = (F.col("copies") < F.col("rate")) & (room >= 0)
         swept = with_totals_before(plan, "stratum", order, {"ahead": F.when(is_candidate, size).otherwise(0)})
         goes_up = is_candidate & (F.col("ahead") <= room)
@@ -232,10 +238,9 @@ def _round_rates(rated: DataFrame, targets: np.ndarray, seed: int) -> DataFrame:
 
 
 def _tilt(multipliers: np.ndarray) -> Column:
-    values = _constants(multipliers)
+    values = _doubles(multipliers)
     return F.aggregate("constraints", F.lit(0.0), lambda total, number: total + F.get(values, number))
 
 
-def _constants(values: np.ndarray) -> Column:
-    """A literal array that reaches the JVM as one text, and not in a call for each value."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+def _doubles(values: np.ndarray) -> Column:
+    return constants(values.tolist(), "array<double>")

@@ -7,9 +7,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.llm.lookups import Lookup
 from spanmill.llm.mixing import Margin, capped_targets, group_sizes, measure_documents, plan_mix
 from spanmill.llm.toxicity import ToxicityModel
+from spanmill.operators.lookups import Lookup
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 3

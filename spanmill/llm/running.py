@@ -21,8 +21,8 @@ def with_totals_before(
 ) -> DataFrame:
     """Add a column for each of ``values``: its total over the key's earlier rows, zero for the first row.
 
-    The rows have a bounded ``slice`` that does not decrease along ``order``. Slices are worked through in parallel,
-    and only one summary row of each meets the others. ``total`` and ``add`` are one operation with zero as its identity.
+    The rows have a bounded ``slice`` that does not decrease along ``order``. Slices are worked through in parallel, and
+    only one summary row of each meets the others. ``total`` and ``add`` are one operation with zero as its identity.
     """
     inside = before(Window.partitionBy(key, "slice").orderBy(*order))
     across = before(Window.partitionBy(key).orderBy("slice"))

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.llm.components import DisjointSets, connected_components
-from spanmill.llm.lookups import Lookup, without_documents
-from spanmill.llm.text import whole_text
+from spanmill.llm.documents import without_documents
+from spanmill.llm.text import constants, whole_text
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
 _BITS = 64
@@ -57,7 +58,9 @@ def near_duplicate_groups(
     """
     fingerprint = simhash(whole_text("text"), shingle_words).alias("fingerprint")
     marked = materialize(documents.select("doc_id", fingerprint))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")))
+    distinct = materialize(
+        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    )
 
     labels = connected_components(spanning_links(distinct.select("fingerprint"), radius, max_bucket))
     shared = materialize(
@@ -83,9 +86,9 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, radius
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """``2 ** (radius + 1) - 1`` masks that keep the ``fixed`` bits, and of which one hides any ``radius`` other bits.
 
-    Each other bit gets a non-zero vector of ``radius + 1`` binary digits, and the mask for a vector ``v`` keeps the bits
-    whose product with ``v`` is odd. Any ``radius`` vectors have a non-zero ``v`` that is orthogonal to them all. The unit
-    vectors are dealt first, so that every mask keeps a new bit while more than ``radius`` are free.
+    Each other bit gets a non-zero vector of ``radius + 1`` binary digits, and the mask for a vector ``v`` keeps the
+    bits whose product with ``v`` is odd. Any ``radius`` vectors have a non-zero ``v`` that is orthogonal to them all.
+    The unit vectors are dealt first, so that every mask keeps a new bit while more than ``radius`` are free.
     """
     vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     free = [bit for bit in range(_BITS) if not fixed >> bit & 1]
@@ -112,7 +115,9 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> Dat
         for batch in batches:
             yield _link_buckets(batch["members"], radius)
 
-    buckets = reduce(DataFrame.union, levels).groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members"))
+    buckets = reduce(DataFrame.union, levels).groupBy("mask", "bucket").agg(
+        F.collect_list("fingerprint").alias("members")
+    )
     return buckets.select("members").mapInArrow(link, "node long, other long").distinct()
 
 
@@ -130,11 +135,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _covered(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Put each member into its buckets under the masks that refine its own. The masks depend on the radius alone."""
-    pairs = [(mask % 2**_BITS, finer) for mask in masks for finer in covering_masks(radius, mask % 2**_BITS)]
-    coarse, fine = np.array(pairs, np.uint64).view(np.int64).T
-    refinements = members.sparkSession.createDataFrame(pa.table({"mask": coarse, "finer": fine}))
-    entries = members.join(F.broadcast(refinements), "mask").select("fingerprint", F.col("finer").alias("mask"))
-    if len(set(fine)) < len(fine):
+    finer = np.array([covering_masks(radius, mask % 2**_BITS) for mask in masks], np.uint64).view(np.int64)
+    place = F.array_position(constants(masks, "array<long>"), F.col("mask")).cast("int")
+    entries = members.withColumn(
+        "mask", F.explode(F.element_at(constants(finer.tolist(), "array<array<long>>"), place))
+    )
+    if np.unique(finer).size < finer.size:
         entries = entries.distinct()
     return entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 

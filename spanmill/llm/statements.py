@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what some of the corpus queries return. They read the tables as views of the same names."""
+"""Plain DuckDB statements of what some of the corpus queries return, over the tables as views."""
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (

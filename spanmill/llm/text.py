@@ -1,7 +1,8 @@
-"""Column expressions for texts and web addresses."""
+"""Column expressions for texts, web addresses and constants."""
 
 from __future__ import annotations
 
+import json
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -34,3 +35,8 @@ def url_host(url: Column) -> Column:
 def url_path(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``. Empty if there is no such part."""
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
+
+
+def constants(values: list, data_type: str) -> Column:
+    """A literal array that reaches the JVM as one text, and not in a call for each value."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

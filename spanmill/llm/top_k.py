@@ -68,8 +68,8 @@ def threshold_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run the threshold algorithm for a block of queries, which share their reads of the sorted lists.
 
-    Returns each query's ``k`` best merits and the number of rows that it scored. A merit is ``score * n + (n - 1 - row)``,
-    which breaks ties towards the earlier row, or minus infinity for an empty place. ``own_rows`` are left out.
+    Returns each query's ``k`` best merits and the number of rows that it scored. A merit is ``score * n + (n - 1 -
+    row)``, which breaks ties towards the earlier row, or minus infinity for an empty place. ``own_rows`` are left out.
     """
     n_rows, width = rows.shape
     rising = np.argsort(rows, axis=0)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.llm.bloom import BlockedBloomFilter
-from spanmill.llm.lookups import Lookup
 from spanmill.llm.text import ascii_lower, url_host, url_path
+from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,7 +29,8 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of a page.
 
     It has no scheme, user, default port, leading ``www.``, trailing dot or slash, fragment or tracking parameter. The
-    host is in lower case, and the other parameters are sorted. A null URL, or one without ``://``, gives the empty text.
+    host is in lower case, and the other parameters are sorted. A null URL, or one without ``://``, gives the empty
+    text.
     """
     host = F.regexp_replace(F.substring_index(url_host(url), "@", -1), r"^www\.|\.?(:80|:443)?\z", "")
     path = F.regexp_replace(url_path(url), r"/(?=/|\z)", "")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from spanmill.llm.lookups import BROADCAST_LIMIT
+from spanmill.operators.lookups import BROADCAST_LIMIT
 
 
 @pytest.fixture

@@ -22,7 +22,9 @@ def brute_force(rows: list[tuple]) -> dict[int, str]:
     return {
         conv_id: rendered(*own)
         for conv_id, own in chats.items()
-        if not any(other[: len(own)] == own and (other != own or other_id < conv_id) for other_id, other in chats.items())
+        if not any(
+            other[: len(own)] == own and (other != own or other_id < conv_id) for other_id, other in chats.items()
+        )
     }
 
 
@@ -57,7 +59,10 @@ def test_spans_cover_what_the_assistant_says_and_copies_are_counted(spark):
     rows = [(conv_id, turn, *said) for conv_id in (4, 2) for turn, said in enumerate(turns)]
     (chat,) = records(format_chats(frame(spark, rows, TURNS)))
     assert (chat["conv_id"], chat["n_turns"], chat["n_copies"], chat["text"].count("<|im_end|>")) == (2, 4, 2, 4)
-    assert [chat["text"][span["start"] : span["end"]] for span in chat["trained_spans"]] == ["héllo<|im_end|>", "<|im_end|>"]
+    assert [chat["text"][span["start"] : span["end"]] for span in chat["trained_spans"]] == [
+        "héllo<|im_end|>",
+        "<|im_end|>",
+    ]
 
 
 def test_odd_rows(spark):

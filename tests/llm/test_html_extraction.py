@@ -27,7 +27,7 @@ def opaque_page(number: int) -> tuple[str, str]:
     title = prose(("title", number), 4)
     paragraphs = [prose((number, n), 60) for n in range(2 + number % 3)] if number else ["brief"]
     remarks = "".join(
-        f'<div class="k"><div class="m">{prose(("name", number, n), 2)}</div><p>{prose(("said", number, n), 70)}</p></div>'
+        f'<div class="k"><div class="m">{prose((number, n), 2)}</div><p>{prose(("said", number, n), 70)}</p></div>'
         for n in range(number % 4 + 2)
     )
     markup = f"""
@@ -67,12 +67,17 @@ def test_classes_nest_and_serve_new_pages(spark, opaque_site):
     assert sorted((len(row["tokens"]), row["repeats"]) for row in nested) == [(2, True), (6, True)]
 
     markup, article = opaque_page(99)
-    assert extract_main_text(frame(spark, [(99, "http://A.example/", markup)], PAGES), templates).first().text == article
+    assert extract_main_text(
+        frame(spark, [(99, "http://A.example/", markup)], PAGES), templates
+    ).first().text == article
 
 
 def test_occurrences_that_cross_or_stop_short_have_no_order():
     classes = {1: ("outer", 3), 2: ("outer", 3), 3: ("outer", 3), 4: ("inner", 2), 5: ("inner", 2)}
-    assert list(class_occurrences([1, 4, 9, 5, 2, 3], classes)) == [("inner", "outer", (4, 5)), ("outer", None, (1, 2, 3))]
+    assert list(class_occurrences([1, 4, 9, 5, 2, 3], classes)) == [
+        ("inner", "outer", (4, 5)),
+        ("outer", None, (1, 2, 3)),
+    ]
     assert [order for own, _, order in class_occurrences([1, 4, 2, 5, 3], classes) if own == "inner"] == [None, None]
 
 
@@ -87,7 +92,10 @@ def test_occurrences_that_cross_or_stop_short_have_no_order():
         ('<article><p>a</p><form>no</form></article><div id="comments"><article><p>no no no</article></div>', "a"),
         ('<form><div class="has-sidebar"><h1>a</h1><p>b c d</p><div class="sidebar">no</div></div></form>', "a\nb c d"),
         ('<ul><li><a href="/">no</a><li><a href="/">no</a></ul><p>a <a href="/">b</a><ul><li>c<li>d</ul>', "a b\nc\nd"),
-        ("<h1>a</h1><div><section><p>b b b b b b b b b b</section><section><p>c</section></div>", "a\nb b b b b b b b b b\nc"),
+        (
+            "<h1>a</h1><div><section><p>b b b b b b b b b b</section><section><p>c</section></div>",
+            "a\nb b b b b b b b b b\nc",
+        ),
         ("<head><title>no</title><p>a</div></p><p>cut off <a href='x", "a\ncut off"),
     ],
 )
@@ -96,7 +104,11 @@ def test_single_pages(markup, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <svg> </svg> <a < > \" = <!-- <script> x & </".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <div> </div> <li> <td> <h1> <svg> </svg> <a < > \" = <!-- <script> x & </".split())
+    )
+)
 def test_any_markup_gives_balanced_tokens(pieces):
     page = Page(" ".join(pieces))
     assert len(page.tokens) == 2 * (len(page.elements) - 1) + len(page.blocks)

@@ -13,7 +13,11 @@ from spanmill.llm.licenses import MALFORMED, scan_licenses
 from tests.llm.corpus import frame, stored
 from tests.support import data_dir, records, tuples
 
-BASE_LABELS = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+BASE_LABELS = {
+    ("cc", "by"): "cc-by",
+    ("general", "public", "license"): "gpl",
+    ("all", "rights", "reserved"): "reserved",
+}
 
 
 def plain_report(doc_id: int, text: str | None) -> tuple:
@@ -29,7 +33,13 @@ def plain_report(doc_id: int, text: str | None) -> tuple:
 
 
 def test_the_query_matches_brute_force(spark, tmp_path):
-    odd = [None, "", "CC_BY cc\0by-cc BY", "écc by acc by cc bye", "Lesser GENERAL\npublic, license  all rights reserved"]
+    odd = [
+        None,
+        "",
+        "CC_BY cc\0by-cc BY",
+        "écc by acc by cc bye",
+        "Lesser GENERAL\npublic, license  all rights reserved",
+    ]
     rows = [(row["doc_id"], row["text"]) for row in stored("documents")] + list(enumerate(odd, -10))
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     report = tuples(queries.license_report(spark, str(tmp_path)))
@@ -80,7 +90,14 @@ def test_the_longest_finding_decides(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "cc0"), (1, None), (2, ""), (2, ""), (3, "spdx license identifier"), (4, "a b MIT license " * 50_000)]
+    rows = [
+        (None, "cc0"),
+        (1, None),
+        (2, ""),
+        (2, ""),
+        (3, "spdx license identifier"),
+        (4, "a b MIT license " * 50_000),
+    ]
     result = scan_licenses(frame(spark, rows, clashing=["scan", "findings", "labels", "score", "n_words"]))
     assert tuples(result.selectExpr("doc_id", "n_words", "size(findings)", "labels", "score")) == [
         (None, 1, 1, ["cc0"], 0.0),

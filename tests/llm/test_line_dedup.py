@@ -13,7 +13,9 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
         key = line.encode().strip().lower().decode()
         return len(key) < 10 or first.setdefault(key, doc_id) == doc_id
 
-    return [(doc_id, "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text in sorted(rows)]
+    return [
+        (doc_id, "\n".join(line for line in text.split("\n") if stays(doc_id, line))) for doc_id, text in sorted(rows)
+    ]
 
 
 def test_the_query_matches_its_statement(spark):
@@ -45,7 +47,8 @@ def test_odd_rows(spark):
     documents = frame(spark, rows, clashing=["lines", "lost", "text_hash", "line", "digest", "n_lines", "a.b"])
     result = drop_repeated_lines(documents, with_counts=True)
     assert result.columns == [*documents.columns, "n_dropped"]
-    assert tuples(result.where("lines = lost and lost = text_hash").select("doc_id", "text", "n_lines", "n_dropped")) == [
+    undisturbed = result.where("lines = lost and lost = text_hash")
+    assert tuples(undisturbed.select("doc_id", "text", "n_lines", "n_dropped")) == [
         (None, shared, 1, 0),
         (1, None, 1, 0),
         (2, "", 1, 0),

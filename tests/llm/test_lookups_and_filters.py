@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from spanmill.llm.bloom import BlockedBloomFilter, RepeatFilter
-from spanmill.llm.lookups import Lookup
+from spanmill.operators.lookups import Lookup
 from tests.support import physical_plan
 
 

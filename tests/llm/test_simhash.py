@@ -69,7 +69,15 @@ def test_components_of_a_long_path_and_a_wide_star_in_many_tasks(spark, settings
 
 def test_odd_rows(spark, no_broadcasts):
     long_text = prose("long", 100_000)
-    rows = [(None, "Two words"), (1, None), (2, ""), (3, " \t"), (4, "two\nWORDS"), (4, "two\nWORDS"), (5, "Étwo words")]
+    rows = [
+        (None, "Two words"),
+        (1, None),
+        (2, ""),
+        (3, " \t"),
+        (4, "two\nWORDS"),
+        (4, "two\nWORDS"),
+        (5, "Étwo words"),
+    ]
     rows += [(6, long_text), (7, long_text + " more"), (8, "a b c d")]
     documents = frame(spark, rows, clashing=["fingerprint", "component_id", "label", "salt"])
     assert tuples(near_duplicate_groups(documents)) == [

@@ -50,7 +50,9 @@ def test_shards_and_blocks_give_the_exact_result_with_ties_and_copies(spark):
     chance = random.Random(2)
     vectors = {n: [1, 1, 1] if n % 3 == 0 else [chance.randint(-2, 2) for _ in range(3)] for n in range(-20, 130)}
     asked = {n: vector for n, vector in vectors.items() if n % 2}
-    result = top_k_search(frame(spark, asked.items(), VECTORS), frame(spark, vectors.items(), VECTORS), 4, block_values=90)
+    result = top_k_search(
+        frame(spark, asked.items(), VECTORS), frame(spark, vectors.items(), VECTORS), 4, block_values=90
+    )
     assert tuples(result) == brute_force(asked, vectors, 4)
 
 

@@ -31,7 +31,9 @@ def test_odd_rows(spark):
         (8, "http://telecom/de/", "telecom", "/de/", None, "allow"),
         (9, f"http://{long_host}/de/", long_host, "/de/", "com/de/", "block"),
     ]
-    pages = frame(spark, [case[:2] for case in cases], URLS, clashing=["host", "rule", "verdict", "key", "keys", "match"])
+    pages = frame(
+        spark, [case[:2] for case in cases], URLS, clashing=["host", "rule", "verdict", "key", "keys", "match"]
+    )
     rules = prefix_rules(spark, [*queries.URL_RULES, (None, "org", "/es"), (BLOCK, None, None), (BLOCK, "", "")])
     assert tuples(judge_urls(pages, rules)) == cases
 
@@ -39,7 +41,9 @@ def test_odd_rows(spark):
 def test_the_join_removes_what_a_full_filter_lets_through(spark, no_broadcasts):
     chance = random.Random(3)
     paths = ["", "/", "/a", "/a/b"]
-    rules = [(chance.choice(["allow", "block"]), f"h{chance.randrange(900)}.net", chance.choice(paths)) for _ in range(900)]
+    rules = [
+        (chance.choice(["allow", "block"]), f"h{chance.randrange(900)}.net", chance.choice(paths)) for _ in range(900)
+    ]
     places = [(rules[0][1], "/a/b") if n % 3 == 0 else (f"h{n}.net", chance.choice(paths)) for n in range(900)]
 
     expected = []
@@ -52,9 +56,14 @@ def test_the_join_removes_what_a_full_filter_lets_through(spark, no_broadcasts):
 
 
 def test_a_listed_url_is_found_under_any_spelling(spark):
-    spellings = ["https://me@WWW.shop.example.:443//item/?utm_source=x&size=2&id=1#top", "ftp://shop.example/item?id=1&size=2"]
+    spellings = [
+        "https://me@WWW.shop.example.:443//item/?utm_source=x&size=2&id=1#top",
+        "ftp://shop.example/item?id=1&size=2",
+    ]
     pages = frame(spark, enumerate([*spellings, "http://shop.example/item?id=2", None]), URLS)
-    listed = frame(spark, [(BLOCK, "http://shop.example/item/?size=2&id=1"), (BLOCK, None)], "verdict string, url string")
+    listed = frame(
+        spark, [(BLOCK, "http://shop.example/item/?size=2&id=1"), (BLOCK, None)], "verdict string, url string"
+    )
     assert pages.select(canonical_url(F.col("url"))).first()[0] == "shop.example/item?id=1&size=2"
     result = judge_urls(pages, prefix_rules(spark, [("allow", "shop.example", None)]), listed)
     assert [row[-1] for row in tuples(result)] == ["block", "block", "allow", "allow"]
