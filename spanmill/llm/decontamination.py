@@ -68,11 +68,12 @@ def template(words: Column) -> Column:
     """Tokens in lower case, with placeholders for numbers, units and names. A name is any word in mixed case."""
 
     def canonical(word: Column, folded: Column) -> Column:
+        # Only digits and signs sort before the letters. Most words are settled by one comparison and one lookup.
+        is_quantity = (word < "A") | folded.isin(NUMBER_WORDS + UNIT_WORDS)
         return (
-            F.when(F.ascii(word).between(ord("0"), ord("9")) | folded.isin(NUMBER_WORDS), NUMBER)
-            .when(folded.isin(UNIT_WORDS), UNIT)
-            .when((word != folded) & (word != F.upper(word)), NAME)
-            .otherwise(folded)
+            F.when(is_quantity, F.when(folded.isin(UNIT_WORDS), UNIT).otherwise(NUMBER))
+            .when((word == folded) | (word == F.upper(word)), folded)
+            .otherwise(NAME)
         )
 
     return F.zip_with(words, F.transform(words, F.lower), canonical)
@@ -91,19 +92,22 @@ def find_leaks(
     null id is reported as it is, and an empty corpus or benchmark gives no rows.
     """
     shape = F.struct(F.count("*"), F.collect_set("width"))
-    index, (n_windows, widths) = materialize_measured(_item_windows(benchmark, rules), shape)
-    windows = _windows(documents.select("doc_id", tokens(F.col("text")).alias("words")), widths or [rules.window])
+    items = _spelled_items(benchmark)
+    index, (n_windows, widths) = materialize_measured(_item_windows(items, rules), shape)
+    texts = _with_template(documents.select("doc_id", tokens(F.col("text")).alias("words")))
 
-    n_passes = max(math.ceil(n_windows / max_broadcast_keys), 1)
+    n_passes = max(math.ceil(2 * n_windows / max_broadcast_keys), 1)
     hits = []
     for number in range(n_passes):
-        hashes = index.where(F.pmod("window_hash", F.lit(n_passes)) == number).select("window_hash").distinct()
-        found = windows.join(F.broadcast(hashes), "window_hash")
-        hits.append(materialize(found.select("doc_id", "start", _window_words().alias("window"))))
+        is_in_share = F.pmod("item_hash", F.lit(n_passes)) == number
+        found = _matching_windows(texts, items.where(is_in_share), index.where(is_in_share), widths or [rules.window])
+        hits.append(materialize(found))
     hits = reduce(DataFrame.union, hits).withColumn("key", _window_key(F.col("window")))
 
     wanted = index.drop("window_hash").join(hits.groupBy("key").count(), "key")
-    lookup = Lookup.store(wanted, ["key"], uses=F.col("count"), row_bytes=256 + 2 * F.octet_length(F.to_json(F.struct("*"))))
+    lookup = Lookup.store(
+        wanted, ["key"], uses=F.col("count"), row_bytes=256 + 2 * F.octet_length(F.to_json(F.struct("*")))
+    )
     return _summarize(_alignments(lookup.join(hits, spread_by=["doc_id", "start"]), rules), rules)
 
 
@@ -112,17 +116,43 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return without_documents(documents, find_leaks(documents, benchmark, rules))
 
 
-def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add the ``width``, ``start`` and ``window_hash`` of every template window of ``words``."""
-    width, start = F.col("width"), F.col("start")
-    last_start = F.size("words") - width
-    members = (F.when(width > place, F.get("template", start + place)) for place in range(max(widths)))
+def _with_template(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("template", template(F.col("words")))
+
+
+def _starts(width: Column | int, stride: int = 1) -> Column:
+    """A row for every ``stride``-th place at which a window of that width fits."""
+    last = F.size("words") - width
+    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))))
+
+
+def _template_hash(start: str, widths: Sequence[int]) -> Column:
+    """The hash of the template window at ``start``. Of several widths, the row's ``width`` says which is meant."""
+    members = [F.get("template", F.col(start) + place) for place in range(max(widths))]
+    optional = (F.when(F.col("width") > place, members[place]) for place in range(min(widths), max(widths)))
+    return F.xxhash64(*members[: min(widths)], *optional)
+
+
+def _matching_windows(texts: DataFrame, items: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The ``start`` and words of each ``window`` of the texts whose hash is in the index.
+
+    Every window contains a shorter anchor that starts at a multiple of the stride. So only those anchors are hashed
+    everywhere, and whole windows only where an item has the anchor too.
+    """
+    stride = max(min(widths) // 2, 1)
+    anchor_width = min(widths) - stride + 1
+    anchor_hash = _template_hash("anchor", [anchor_width]).alias("anchor_hash")
+    anchors = items.withColumn("anchor", _starts(anchor_width)).select(anchor_hash).distinct()
     return (
-        texts.withColumn("template", template(F.col("words")))
+        texts.withColumn("anchor", _starts(anchor_width, stride))
+        .select("*", anchor_hash)
+        .join(F.broadcast(anchors), "anchor_hash")
+        .withColumn("start", F.explode(F.sequence(F.col("anchor") - (stride - 1), "anchor")))
         .withColumn("width", F.explode(F.lit(sorted(widths))))
-        .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("window_hash", F.xxhash64(*members))
-        .drop("template")
+        .where(F.col("start").between(0, F.size("words") - F.col("width")))
+        .withColumn("window_hash", _template_hash("start", widths))
+        .join(F.broadcast(index.select("window_hash").distinct()), "window_hash")
+        .select("doc_id", "start", _window_words().alias("window"))
     )
 
 
@@ -131,7 +161,10 @@ def _window_words() -> Column:
 
 
 def _window_key(window: Column) -> Column:
-    """What matching windows share. A template of mostly placeholders fits any table or list, so there it is the words."""
+    """What matching windows share.
+
+    A template of mostly placeholders fits any table or list, so there it is the words.
+    """
     shape = template(window)
     is_vague = 2 * F.size(F.filter(shape, _is_placeholder)) > F.size(window)
     return F.when(is_vague, F.lower(F.array_join(window, " "))).otherwise(F.array_join(shape, " "))
@@ -141,18 +174,26 @@ def _is_placeholder(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The benchmark's windows with their slots. Case decides what is a name, so items are also taken in other cases."""
+def _spelled_items(benchmark: DataFrame) -> DataFrame:
+    """Case decides what is a name, so each item is taken as written, in lower case and in title case."""
     written = tokens(F.col("text"))
-    spellings = F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap))
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), F.explode(spellings).alias("words"))
+    words = F.explode(F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap)))
+    return _with_template(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), words.alias("words")))
+
+
+def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items' windows with their slots."""
+    widths = range(min(rules.shortest_item, rules.window), rules.window + 1)
 
     def slot(kind: Column, place: Column) -> Column:
-        return F.when(_is_placeholder(kind), F.struct(place.alias("place"), F.lower(F.get("window", place)).alias("value")))
+        return F.when(
+            _is_placeholder(kind), F.struct(place.alias("place"), F.lower(F.get("window", place)).alias("value"))
+        )
 
     return (
-        _windows(items, range(min(rules.shortest_item, rules.window), rules.window + 1))
-        .where(F.col("width") == F.least(F.size("words"), F.lit(rules.window)))
+        items.withColumn("width", F.greatest(F.least(F.size("words"), F.lit(widths[-1])), F.lit(widths[0])))
+        .withColumn("start", _starts(F.col("width")))
+        .withColumn("window_hash", _template_hash("start", widths))
         .select("*", F.size("words").alias("item_tokens"), _window_words().alias("window"))
         .select(
             *_ITEM,
