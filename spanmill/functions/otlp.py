@@ -13,6 +13,7 @@ VALUE_LAYOUT = "struct<stringValue: string, intValue: string, doubleValue: strin
 ACCEPTED, REJECTED = "accepted", "rejected"
 BAD_JSON = "bad_json"
 
+_SEAL = "envelopeSeal"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -23,18 +24,22 @@ def attributes_layout(value_layout: str = VALUE_LAYOUT) -> str:
 def with_document(messages: DataFrame, layout: str) -> DataFrame:
     """Parse ``payload`` once into ``document``, which is null unless the payload is one object in that layout.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the payload as the only element of a list,
-    with a field after that list, makes trailing text an error too.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the middle one of three list
+    elements, which makes trailing text an error too. The other two hold its hash, which it cannot hold itself, so no
+    payload can close the list and forge its neighbours.
     """
+    seal = F.xxhash64("payload").cast("string")
+    guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), "payload", F.lit('],"closed":true}')),
-        f"items array<{layout}>, closed boolean, corrupt string",
+        F.concat(F.lit('{"items":['), guard, F.lit(","), "payload", F.lit(","), guard, F.lit("]}")),
+        f"items array<{layout.rstrip().removesuffix('>')}, {_SEAL}: string>>, corrupt string",
         _STRICT_JSON,
     )
-    readable = F.col("envelope.closed") & F.col("envelope.corrupt").isNull() & (F.size("envelope.items") == 1)
+    items = F.col("envelope.items")
+    is_sealed = (F.size(items) == 3) & (F.get(items, 0)[_SEAL] == seal) & (F.get(items, 2)[_SEAL] == seal)
     return (
         messages.withColumn("envelope", envelope)
-        .withColumn("document", F.when(readable, F.get("envelope.items", 0)))
+        .withColumn("document", F.when(is_sealed & F.col("envelope.corrupt").isNull(), F.get(items, 1)))
         .drop("envelope")
     )
 
