@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.storage import checkpoint_measured
+from spanmill.storage import Loop, checkpoint_measured
 
 DAMPING = 0.85
 
@@ -29,21 +29,20 @@ def services(edges: DataFrame) -> DataFrame:
 def dependents(edges: DataFrame) -> DataFrame:
     """For each ``service_name``, every ``dependent_service`` that reaches it and the fewest ``hops`` it takes.
 
-    This is a breadth-first search from all services at once, in which only the newest paths are extended.
+    This is a breadth-first search from all services at once, in which only the newest paths are extended and written.
     """
     pair = ["service_name", "dependent_service"]
-    paths = edges.select("callee", "caller", F.lit(1)).toDF(*pair, "hops")
-    hops, newest = 1, 1
-    while newest:
+    paths = frontier = edges.select("callee", "caller", F.lit(1)).toDF(*pair, "hops")
+    found = True
+    while found:
         longer = (
-            paths.where(F.col("hops") == hops)
-            .join(edges, F.col("dependent_service") == F.col("callee"))
+            frontier.join(edges, F.col("dependent_service") == F.col("callee"))
             .where(F.col("caller") != F.col("service_name"))
             .select("service_name", "caller", F.col("hops") + 1)
+            .toDF(*paths.columns)
         )
-        hops += 1
-        shortest = paths.union(longer).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        paths, newest = checkpoint_measured(shortest, F.count_if(F.col("hops") == hops))
+        frontier, found = checkpoint_measured(longer.distinct().join(paths, pair, "anti"), F.count("*"))
+        paths = paths.union(frontier)
     return paths
 
 
@@ -83,7 +82,7 @@ def _group_members(edges: DataFrame) -> DataFrame:
 
     members = services(edges).select("service_name", F.col("service_name").alias("group_name"))
     along, against = (side("caller", True), side("callee", True)), (side("callee", False), side("caller", False))
-    edges_left = True
+    loop, edges_left = Loop(), True
     while edges_left:
         links = edges.select(F.stack(F.lit(2), *along, *against).alias("node", "target"))
         names = links.select(F.explode(F.array("node", "target")).alias("node")).select("node", "node.service_name")
@@ -94,7 +93,7 @@ def _group_members(edges: DataFrame) -> DataFrame:
         )
         members = members.union(lowest.where("lower = upper").drop("upper"))
         unplaced = lowest.where("lower < upper")
-        edges, edges_left = checkpoint_measured(
+        edges, edges_left = loop.checkpoint(
             edges.join(unplaced.withColumnRenamed("service_name", "caller"), "caller")
             .join(unplaced.withColumnRenamed("service_name", "callee"), ["callee", "lower", "upper"])
             .select("caller", "callee"),
@@ -108,13 +107,13 @@ def _settle(start: DataFrame, links: DataFrame, combined: Column) -> DataFrame:
 
     ``start`` holds each node and its first value. ``combined`` aggregates a node's own value and those it receives.
     """
-    values = start.toDF("node", "value")
+    loop, values = Loop(), start.toDF("node", "value")
     links, changed = checkpoint_measured(links.union(values.select("node", "node")), F.count("*"))
     own = F.max(F.when(F.col("node") == F.col("target"), F.col("value")))
     while changed:
         for _ in range(_STEPS_PER_CHECKPOINT):
             values = values.join(links, "node").groupBy("target").agg(combined, own).toDF("node", "value", "before")
-        values, changed = checkpoint_measured(values, F.count_if(F.col("value") != F.col("before")))
+        values, changed = loop.checkpoint(values, F.count_if(F.col("value") != F.col("before")))
     return values.select("node", "value")
 
 
@@ -137,6 +136,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
     scores = nodes.select("service_name", F.lit(1.0).alias("total"), F.lit(1.0).alias("fresh"))
     fresh = F.sum(F.col("fresh") * F.col("share"))
     kept = F.sum(F.when(F.col("service_name") == F.col("callee"), F.col("total")))
+    loop = Loop()
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = (
@@ -145,6 +145,6 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-
                 .agg(kept + fresh, fresh)
                 .toDF("service_name", "total", "fresh")
             )
-        scores, (total, moving) = checkpoint_measured(scores, F.array(F.sum("total"), F.sum("fresh")))
+        scores, (total, moving) = loop.checkpoint(scores, F.array(F.sum("total"), F.sum("fresh")))
         if not moving or 2 * moving * damping / (1 - damping) <= tolerance * total:
             return nodes.join(scores.select("service_name", (F.col("total") / total).alias("score")), "service_name")

@@ -7,16 +7,15 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import storage
 
 EARLIEST, LATEST = "earliest", "latest"
 TRACE_TOPIC = "traces"
+INPUT_PARTITIONS = "spark.spanmill.inputPartitions"
 
-# Spark does not cut files into smaller splits than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _OFFSET_BITS = 48
 
 
@@ -32,14 +31,15 @@ class Source(Protocol):
 class FolderSource:
     """Parquet files with a declared schema. If ``nested``, subfolders are plain folders and not partitions.
 
-    Rows that are costly to decode compress so well that a small input makes fewer splits than there are cores.
-    With ``spread`` such an input is dealt out over the cores; a large input is never shuffled for this.
+    Spark cannot split a row group. A caller whose files have fewer of them than there are cores can set
+    ``spark.spanmill.inputPartitions``, and rows that are ``costly`` to decode are then first dealt out over so many
+    tasks.
     """
 
     path: str
     schema: str
     files_per_batch: int | None = None
-    spread: bool = False
+    costly: bool = False
     nested: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -57,12 +57,9 @@ class FolderSource:
         return self._spread(reader.parquet(path, recursiveFileLookup=self.nested))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread and storage.size_in_bytes(spark, self.path) < _SMALLEST_SPLIT_BYTES * cores // 2:
-            # The position in the file deals the rows out evenly and repeatably, without sorting them first.
-            return rows.repartition(cores, "_metadata.row_index")
-        return rows
+        partitions = rows.sparkSession.conf.get(INPUT_PARTITIONS, None)
+        # The position in the file deals the rows out evenly and repeatably, without sorting them first.
+        return rows.repartition(int(partitions), "_metadata.row_index") if self.costly and partitions else rows
 
 
 @dataclass(frozen=True)
@@ -107,3 +104,17 @@ class KafkaSource:
             F.col("timestamp").alias("arrival_ts"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
+
+
+@dataclass(frozen=True)
+class FilteredSource:
+    """The rows of a source for which a ``condition`` holds."""
+
+    source: Source
+    condition: Column
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.source.read(spark).where(self.condition)
+
+    def stream(self, spark: SparkSession, paced: bool = True) -> DataFrame:
+        return self.source.stream(spark, paced).where(self.condition)

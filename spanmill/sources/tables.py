@@ -14,23 +14,23 @@ from spanmill.sources.streams import FolderSource
 class Table:
     """A Parquet file or folder called ``<name>.parquet``.
 
-    See ``FolderSource`` for ``spread``. A table of JSON messages names its id column as ``message_id``.
+    See ``FolderSource`` for ``costly``. A table of JSON messages names its id column as ``message_id``.
     """
 
     name: str
     schema: str
-    spread: bool = False
+    costly: bool = False
     message_id: str | None = None
 
     def source(self, data_dir: str) -> FolderSource:
-        return FolderSource(f"{data_dir}/{self.name}.parquet", self.schema, spread=self.spread)
+        return FolderSource(f"{data_dir}/{self.name}.parquet", self.schema, costly=self.costly)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.source(data_dir).read(spark)
 
 
-TRACE_MESSAGES = Table("trace_messages", schemas.TRACE_MESSAGES, spread=True, message_id="message_id")
+TRACE_MESSAGES = Table("trace_messages", schemas.TRACE_MESSAGES, costly=True, message_id="message_id")
 SPANS = Table("spans", schemas.SPANS)
-METRIC_MESSAGES = Table("metric_messages", schemas.METRIC_MESSAGES, spread=True, message_id="request_id")
-METRIC_SAMPLES = Table("metric_samples", schemas.METRIC_SAMPLES, spread=True)
+METRIC_MESSAGES = Table("metric_messages", schemas.METRIC_MESSAGES, costly=True, message_id="request_id")
+METRIC_SAMPLES = Table("metric_samples", schemas.METRIC_SAMPLES, costly=True)
 SERIES_SELECTORS = Table("series_selectors", schemas.SERIES_SELECTORS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -52,6 +54,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     files.rename(unfinished, location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The matching paths. They cross from the JVM as one text, since a call for each is slow for a long listing."""
     files, location = _locate(spark, pattern)
@@ -71,11 +82,6 @@ def discard(spark: SparkSession, own_path: str) -> None:
     files.delete(location, True)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same place to Spark and to Python workers."""
     files, location = _locate(spark, path)
@@ -88,9 +94,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spanmill-"))
+    own_folder = tempfile.mkdtemp(prefix="spanmill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -136,6 +144,20 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, An
     return rows.observe(observation, measure.alias("measure")).checkpoint(), observation.get["measure"]
 
 
+class Loop:
+    """Checkpoints the steps of a loop, in which each step makes the one before it needless, and removes those."""
+
+    def __init__(self) -> None:
+        self._own_checkpoint: str | None = None
+
+    def checkpoint(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        saved, measured = checkpoint_measured(rows, measure)
+        if self._own_checkpoint:
+            discard(rows.sparkSession, self._own_checkpoint)
+        self._own_checkpoint = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        return saved, measured
+
+
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` made inside the block, so that long jobs do not pile them up."""
