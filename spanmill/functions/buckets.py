@@ -34,7 +34,11 @@ class LatencyBuckets:
     @property
     def labels(self) -> list[str]:
         """The ``le`` label of each bucket."""
-        return [f"{Decimal(str(bound)).normalize():f}" for bound in self.bounds_ms] + [INFINITE_BOUND]
+        return self.labels_in(NANOS_PER_MILLI)
+
+    def labels_in(self, unit_ns: int) -> list[str]:
+        bounds = (Decimal(str(bound)) * NANOS_PER_MILLI / unit_ns for bound in self.bounds_ms)
+        return [f"{bound.normalize():f}" for bound in bounds] + [INFINITE_BOUND]
 
     def index(self, duration_ns: Column) -> Column:
         """The bucket of a duration, decided on whole nanoseconds."""

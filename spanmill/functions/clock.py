@@ -28,6 +28,10 @@ def window_start(timestamp: Column | str, seconds: int | Column) -> Column:
     return F.timestamp_seconds(floor_to(F.unix_seconds(timestamp), seconds)).alias("window_start")
 
 
+def moment(epoch_seconds: int) -> Column:
+    return F.timestamp_seconds(F.lit(epoch_seconds))
+
+
 def plus_seconds(timestamp: Column | str, seconds: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + F.lit(seconds).cast("long") * MICROS_PER_SECOND)
 

@@ -47,7 +47,14 @@ def duration_ns() -> Column:
 
 
 def clamped_duration_ns() -> Column:
-    return F.greatest(F.col("end_ns") - F.col("start_ns"), F.lit(0)).alias("duration_ns")
+    """The duration, but at least zero and at most the greatest 64-bit integer."""
+    positive = F.coalesce(F.try_subtract("end_ns", "start_ns"), F.lit(2**63 - 1))
+    return F.when(F.col("end_ns") > F.col("start_ns"), positive).otherwise(0).alias("duration_ns")
+
+
+def exact_sum(values: Column) -> Column:
+    """A sum of integers as a decimal, which cannot overflow."""
+    return F.sum(values.cast("decimal(28,0)"))
 
 
 def wide_duration_ns() -> Column:

@@ -56,7 +56,7 @@ def pair_deliveries(
         .withColumn("fits", starts_within(max_start_gap_seconds) & (F.col("parent.arrival_us") >= earliest_us)),
         F.count_if(~F.col("fits")),
     )
-    settled = candidates.where("fits").select("child", "parent")
+    settled = candidates.where("fits").select("call_type", "child", "parent")
     if not unsettled_count:
         return settled
     return settled.unionByName(_search(candidates.where("not fits"), parents, gap_us))
@@ -89,9 +89,9 @@ def _search(children: DataFrame, parents: DataFrame, gap_us: int) -> DataFrame:
     found = as_of_join(probes.drop("child").distinct(), deliveries, cell, "reversed_us", 2 * gap_us)
     return (
         probes.join(found.where(F.col("match").isNotNull()), [*cell, "reversed_us"])
-        .groupBy("child.message_id", "child.span_position")
+        .groupBy("child.message_id", "child.span_position", "call_type")
         .agg(F.first("child").alias("child"), F.min("match.parent").alias("parent"))
-        .select("child", "parent")
+        .select("call_type", "child", "parent")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanmill.functions.attributes import attribute_text
 from spanmill.functions.buckets import LatencyBuckets
 from spanmill.functions.clock import NANOS_PER_SECOND, timestamp_from_nanos, window_start
-from spanmill.functions.spans import CLIENT, CONSUMER, PRODUCER, SERVER, is_failed, service_name, span_kind
+from spanmill.functions.spans import CLIENT, CONSUMER, PRODUCER, SERVER, exact_sum, is_failed, service_name, span_kind
 from spanmill.operators.lifetimes import accumulate
 from spanmill.operators.quantiles import exact_percentiles
 from spanmill.operators.spans import distinct_spans
@@ -24,6 +24,11 @@ MAX_ARRIVAL_GAP_SECONDS = 300
 LINK = ["link_id", "trace_id", "call_type"]
 
 
+def call_type() -> Column:
+    """Whether a caller or callee span is part of a request or of a message."""
+    return F.when(F.col("kind").isin(CLIENT, SERVER), REQUEST).otherwise(MESSAGE).alias("call_type")
+
+
 def as_parents(spans: DataFrame, *leading: Column | str) -> DataFrame:
     """The caller spans as ``parent`` structs, which start with the ``leading`` fields, under their ``LINK``."""
     return _side(spans, "parent", CALLER_KINDS, "span_id", *leading)
@@ -61,27 +66,38 @@ def edge_metrics(paired: DataFrame, window_seconds: int, by: Sequence[str] = ())
     return paired.groupBy(window, *_edge(), *by).agg(
         F.count("*").alias("call_count"),
         F.count_if(F.col("parent.failed") | F.col("child.failed")).alias("failed_count"),
-        F.sum(_duration("parent")).alias("caller_ns"),
-        F.sum(_duration("child")).alias("callee_ns"),
+        exact_sum(_duration("parent")).alias("caller_ns"),
+        exact_sum(_duration("child")).alias("callee_ns"),
         F.max(_duration("child")).alias("callee_max_ns"),
     )
 
 
-def edge_totals(paired: DataFrame, window_seconds: int, buckets: LatencyBuckets = LatencyBuckets()) -> DataFrame:
-    """Each edge's ``calls``, ``failures`` and histogram of callee latency so far, for every window with calls."""
-    edge = ["caller", "callee", "call_type"]
+def narrow_durations(edges: DataFrame) -> DataFrame:
+    """Report the exact sums of ``edge_metrics`` in 64 bits. One that does not fit is null."""
+    return edges.withColumns({name: F.col(name).try_cast("bigint") for name in ("caller_ns", "callee_ns")})
+
+
+def edge_histograms(paired: DataFrame, by: Sequence[Column | str], buckets: LatencyBuckets) -> DataFrame:
+    """``calls``, ``failures`` and the histogram of callee latency for each group of ``by``."""
     duration = F.greatest(_duration("child"), F.lit(0))
-    counted = (
+    return (
         paired.withColumn("bucket_index", buckets.index(duration))
-        .groupBy(window_start(timestamp_from_nanos(F.col("child.start_ns")), window_seconds), *_edge(), "call_type")
+        .groupBy(*by)
         .agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("parent.failed") | F.col("child.failed")).alias("failures"),
-            F.sum(duration).alias("duration_ns"),
+            exact_sum(duration).alias("duration_ns"),
             *buckets.counts(),
         )
     )
-    return accumulate(counted, edge, ["calls", "failures", "duration_ns", *buckets.columns])
+
+
+def edge_totals(paired: DataFrame, window_seconds: int, buckets: LatencyBuckets = LatencyBuckets()) -> DataFrame:
+    """Each edge's ``calls``, ``failures`` and histogram of callee latency so far, for every window with calls."""
+    window = window_start(timestamp_from_nanos(F.col("child.start_ns")), window_seconds)
+    counted = edge_histograms(paired, [window, *_edge(), "call_type"], buckets)
+    values = ["calls", "failures", "duration_ns", *buckets.columns]
+    return accumulate(counted, ["caller", "callee", "call_type"], values)
 
 
 def dependency_edges(spans: DataFrame) -> DataFrame:
@@ -117,12 +133,12 @@ def unpaired_spans(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECOND
     parents = distinct.select(
         "trace_id",
         F.col("span_id").alias("parent_span_id"),
-        F.struct("start_ns", F.when(is_caller, _call_type()).alias("call_type")).alias("parent"),
+        F.struct("start_ns", F.when(is_caller, call_type()).alias("call_type")).alias("parent"),
     )
     callee_reason = (
         F.when(F.col("parent_span_id").isNull(), "entry")
         .when(F.col("parent").isNull(), "parent_missing")
-        .when(~F.col("parent.call_type").eqNullSafe(_call_type()), "wrong_kind")
+        .when(~F.col("parent.call_type").eqNullSafe(call_type()), "wrong_kind")
         .when(~starts_within(max_gap_seconds), "too_far")
     )
     described = ["service_name", "kind", "peer", "status_code", "reason"]
@@ -153,14 +169,10 @@ def unpaired_spans(spans: DataFrame, max_gap_seconds: int = MAX_START_GAP_SECOND
     )
 
 
-def _call_type() -> Column:
-    return F.when(F.col("kind").isin(CLIENT, SERVER), REQUEST).otherwise(MESSAGE).alias("call_type")
-
-
 def _side(spans: DataFrame, name: str, kinds: Sequence[int], link_id: str, *leading: Column | str) -> DataFrame:
     span = F.struct(*leading, "service_name", "start_ns", "end_ns", is_failed().alias("failed"))
     return spans.where(F.col("kind").isin(*kinds)).select(
-        F.col(link_id).alias("link_id"), "trace_id", _call_type(), span.alias(name)
+        F.col(link_id).alias("link_id"), "trace_id", call_type(), span.alias(name)
     )
 
 
@@ -169,4 +181,4 @@ def _edge() -> list[Column]:
 
 
 def _duration(side: str) -> Column:
-    return F.col(f"{side}.end_ns") - F.col(f"{side}.start_ns")
+    return F.try_subtract(f"{side}.end_ns", f"{side}.start_ns")

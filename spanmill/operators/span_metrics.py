@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from spanmill.functions.buckets import LatencyBuckets, accumulated, histogram_quantile
 from spanmill.functions.clock import window_start
 from spanmill.functions.dimensions import HTTP_STATUS_CODE, Dimensions
-from spanmill.functions.spans import clamped_duration_ns, duration_ns, exception_columns, http_status, present_id
+from spanmill.functions.spans import (
+    clamped_duration_ns,
+    exact_sum,
+    exception_columns,
+    http_status,
+    present_id,
+    wide_duration_ns,
+)
 from spanmill.operators.lifetimes import cumulative_stretches, flushes
 from spanmill.operators.spans import requests, span_events, timed_spans
 from spanmill.storage import materialize_measured
@@ -22,6 +29,9 @@ from spanmill.storage import materialize_measured
 FLUSH_SECONDS = 15
 EXPIRY_SECONDS = 300
 
+# Of the spans in a bucket, the greatest by these fields is its exemplar.
+EXEMPLAR_FIELDS = ("end_ns", "trace_id", "span_id", "duration_ns")
+
 
 def call_counts(
     spans: DataFrame, dimensions: Dimensions = Dimensions(), window_seconds: int = FLUSH_SECONDS
@@ -30,7 +40,7 @@ def call_counts(
     return (
         timed_spans(spans)
         .groupBy(window_start("arrival_ts", window_seconds), *dimensions.columns())
-        .agg(F.count("*").alias("calls"), F.sum(clamped_duration_ns()).alias("duration_ns"))
+        .agg(F.count("*").alias("calls"), exact_sum(clamped_duration_ns()).alias("duration_ns"))
     )
 
 
@@ -41,10 +51,15 @@ def histograms(spans: DataFrame, by: Sequence[Column | str], buckets: LatencyBuc
         .withColumn("duration_ns", clamped_duration_ns())
         .withColumn("bucket_index", buckets.index(F.col("duration_ns")))
         .groupBy(*by)
-        .agg(F.count("*").alias("calls"), F.sum("duration_ns").alias("duration_ns"), *buckets.counts())
+        .agg(F.count("*").alias("calls"), exact_sum(F.col("duration_ns")).alias("duration_ns"), *buckets.counts())
     )
 
 
+def narrow_duration(totals: DataFrame) -> DataFrame:
+    """Report the exact ``duration_ns`` in 64 bits. One that does not fit is null, and the row's counts stay."""
+    return totals.withColumn("duration_ns", F.col("duration_ns").try_cast("bigint"))
+
+
 def cumulative_histograms(
     spans: DataFrame,
     dimensions: Dimensions = Dimensions(),
@@ -60,7 +75,8 @@ def cumulative_histograms(
     stretches = cumulative_stretches(
         deltas, dimensions.resource_names, dimensions.names, values, horizon, flush_seconds, expiry_seconds
     )
-    return flushes(stretches, flush_seconds).select(*dimensions.names, "flush_ts", "life_start", *values)
+    flushed = narrow_duration(flushes(stretches, flush_seconds))
+    return flushed.select(*dimensions.names, "flush_ts", "life_start", *values)
 
 
 def bucket_rows(counted: DataFrame, buckets: LatencyBuckets = LatencyBuckets()) -> DataFrame:
@@ -72,7 +88,7 @@ def bucket_rows(counted: DataFrame, buckets: LatencyBuckets = LatencyBuckets())
         rows.append(
             F.struct(F.lit(le).alias("le"), F.col(column).alias("bucket_count"), total.alias("cumulative_count"))
         )
-    return counted.select(*keys, F.inline(F.array(*rows)), "duration_ns")
+    return narrow_duration(counted).select(*keys, F.inline(F.array(*rows)), "duration_ns")
 
 
 def with_quantiles(
@@ -84,12 +100,6 @@ def with_quantiles(
     return counted.withColumn("totals", accumulated(F.array(*buckets.columns))).withColumns(estimates).drop("totals")
 
 
-def exemplar() -> Column:
-    """The span as a candidate for exemplar, of which the greatest is taken. Null without a trace id."""
-    candidate = F.struct("end_ns", "trace_id", present_id("span_id").alias("span_id"), clamped_duration_ns())
-    return F.when(F.col("trace_id") != "", candidate).alias("exemplar")
-
-
 def exemplars(
     spans: DataFrame,
     dimensions: Dimensions = Dimensions(),
@@ -97,22 +107,19 @@ def exemplars(
     window_seconds: int = FLUSH_SECONDS,
 ) -> DataFrame:
     """The last span to end in each window, series and bucket, which links that bucket to a trace."""
+    keys = ["window_start", *dimensions.names, "bucket_index"]
+    place = [window_start("arrival_ts", window_seconds), *dimensions.columns(), buckets.index(clamped_duration_ns())]
     return (
         timed_spans(spans)
         .where(F.col("trace_id") != "")
-        .groupBy(
-            window_start("arrival_ts", window_seconds), *dimensions.columns(), buckets.index(clamped_duration_ns())
-        )
-        .agg(F.max(exemplar()).alias("exemplar"))
-        .transform(unpack_exemplars, dimensions)
+        .select(*place, "end_ns", "trace_id", present_id("span_id").alias("span_id"), clamped_duration_ns())
+        # The greatest of structs needs a sort. With a hash in front, it hardly ever has to compare the names.
+        .groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.max(F.struct(*EXEMPLAR_FIELDS)).alias("best"))
+        .select(*keys, "best.trace_id", "best.span_id", "best.end_ns", "best.duration_ns")
     )
 
 
-def unpack_exemplars(chosen: DataFrame, dimensions: Dimensions) -> DataFrame:
-    fields = [f"exemplar.{name}" for name in ("trace_id", "span_id", "end_ns", "duration_ns")]
-    return chosen.select("window_start", *dimensions.names, "bucket_index", *fields)
-
-
 def event_counts(
     spans: DataFrame, dimensions: Dimensions = Dimensions(), window_seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
@@ -136,11 +143,12 @@ def reconcile_with_red(spans: DataFrame, window_seconds: int = FLUSH_SECONDS) ->
 
     def totals(side: str) -> list[Column]:
         on_side = F.col("side") == side
-        duration = F.sum(F.when(on_side, F.col("duration_ns")).otherwise(0))
+        duration = exact_sum(F.when(on_side, F.col("duration_ns")).otherwise(0)).try_cast("bigint")
         return [F.count_if(on_side).alias(f"{side}_count"), duration.alias(f"{side}_ns")]
 
     sides = F.array(
-        filed("job", http_status(), duration_ns()), filed("connector", HTTP_STATUS_CODE.column(), clamped_duration_ns())
+        filed("job", http_status(), wide_duration_ns()),
+        filed("connector", HTTP_STATUS_CODE.column(), clamped_duration_ns()),
     )
     verdict = (
         F.when(F.col("connector_count") == 0, "job_only")

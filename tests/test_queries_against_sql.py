@@ -7,6 +7,7 @@ import pytest
 
 from spanmill.plans import sql
 from spanmill.plans.catalog import ready_made_queries
+from tests.builders import T0_NS, span, write_tables
 from tests.support import ask, assert_matches_sql, assert_same_rows, data_dir
 
 QUERIES = ready_made_queries()
@@ -33,3 +34,9 @@ def test_wall_clock_samples_add_up_to_the_whole_table(spark, odd_dir):
     totals = QUERIES["red_wall_clock_job"](spark, odd_dir)
     assert totals.where("window_count not between 1 and request_count").isEmpty()
     assert_same_rows(totals.drop("window_count").toArrow(), pa.Table.from_pylist(ask(odd_dir, statement)))
+
+
+@pytest.mark.parametrize("name", ["latency_histogram", "metrics_union_job", "red_connector_reconciliation"])
+def test_spans_that_start_at_zero_stop_no_query(spark, tmp_path, name):
+    spans = [span(number, start_ns=0, end_ns=T0_NS) for number in range(6)]
+    assert QUERIES[name](spark, write_tables(tmp_path, spans=spans, metric_messages=[])).toArrow().num_rows
