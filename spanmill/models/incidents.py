@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.functions.clock import floor_div
-from spanmill.functions.spans import CLIENT, SERVER, clamped_duration_ns, is_failed, service_name
+from spanmill.functions.spans import clamped_duration_ns, is_failed, service_name
+from spanmill.operators.service_graph import CALLEE_KINDS, CALLER_KINDS, LINK, call_type
 from spanmill.operators.spans import distinct_spans
-from spanmill.storage import checkpoint_measured, materialize
+from spanmill.storage import Loop, materialize, materialize_measured
 
 RATE, ERRORS, LATENCY = "rate", "errors", "latency"
 
@@ -26,9 +27,9 @@ _INCIDENT = ["service_name", "signal", "incident_start", "incident_end", "severi
 _PLACE = ["holder", "signal", "window"]
 _TRAFFIC = ("visits", "failures", "time_ns", "log_time", "squared_log_time")
 
-# A service keeps a little of what it passes on, so blame cannot circle forever. Crumbs stay where they are.
+# A service keeps a little of what it passes on, so blame cannot circle forever.
 _PASSED_ON = 0.95
-_LEAST_MOVING_BLAME = 0.02
+_NEGLIGIBLE_BLAME = 1e-6
 
 _LEAST_LOG_DEVIATION = 0.1
 _UNUSUAL_SEVERITY = 2.5
@@ -46,11 +47,15 @@ def rank_incident_causes(
     of such windows is an incident if together they reach ``min_severity`` standard deviations. The blame of an
     incident adds up to 1.
     """
-    traffic = materialize(_traffic(spans, window_seconds))
+    traffic, last_window = materialize_measured(_traffic(spans, window_seconds), F.max("window"))
     fleet = traffic.groupBy("window").agg(F.sum("visits").alias("fleet"))
-    edges = _signals(traffic.where(F.col("caller") != F.col("service_name")), ["caller", "service_name"], fleet)
-    services = materialize(_deviations(_signals(traffic, ["service_name"], fleet), ["service_name"], min_ratio))
-    flows = materialize(_flows(services, materialize(_deviations(edges, ["caller", "service_name"], min_ratio))))
+
+    def deviations(rows: DataFrame, *keys: str) -> DataFrame:
+        return materialize(_deviations(_signals(rows, keys, fleet, last_window or 0), keys, min_ratio))
+
+    services = deviations(traffic, "service_name")
+    edges = deviations(traffic.where(F.col("caller") != F.col("service_name")), "caller", "service_name")
+    flows = materialize(_flows(services, edges))
     incidents = _incident_windows(services.where("is_unusual"), window_seconds)
     blame = _spread(incidents.where(F.col("severity") >= min_severity), flows)
     rank = F.row_number().over(Window.partitionBy(*_INCIDENT).orderBy(F.desc("blame"), "cause_service"))
@@ -64,20 +69,20 @@ def rank_incident_causes(
 def _traffic(spans: DataFrame, window_seconds: int) -> DataFrame:
     """Sums over the visits per service, ``caller`` (null if untraced) and numbered window of arrival.
 
-    A visit is the average request that one trace makes there. The requests of a trace are not independent, and a
+    A visit is the average request or message that one trace brings there. Those of a trace are not independent, and a
     single trace with thousands of them is no incident.
     """
     window = floor_div(F.unix_seconds("arrival_ts"), window_seconds).alias("window")
     distinct = distinct_spans(spans, service_name(), "kind", window, clamped_duration_ns(), is_failed().alias("failed"))
-    callers = distinct.select(
-        "trace_id", F.col("span_id").alias("link_id"), "kind", F.col("service_name").alias("caller")
-    ).where(F.col("kind") == CLIENT)
+    callers = distinct.where(F.col("kind").isin(*CALLER_KINDS)).select(
+        "trace_id", F.col("span_id").alias("link_id"), call_type(), F.col("service_name").alias("caller")
+    )
     log_time, place = F.log1p("duration_ns"), ["service_name", "caller", "window"]
     averaged = [F.lit(1), F.col("failed").cast("int"), F.col("duration_ns"), log_time, log_time * log_time]
     return (
-        distinct.where(F.col("kind") == SERVER)
-        .withColumn("link_id", F.coalesce("parent_span_id", "span_id"))
-        .join(materialize(callers), ["trace_id", "link_id"], "left")
+        distinct.where(F.col("kind").isin(*CALLEE_KINDS))
+        .select("*", F.coalesce("parent_span_id", "span_id").alias("link_id"), call_type())
+        .join(materialize(callers), LINK, "left")
         .groupBy("trace_id", *place)
         .agg(*(F.avg(value).alias(name) for name, value in zip(_TRAFFIC, averaged, strict=True)))
         .groupBy(*place)
@@ -85,14 +90,14 @@ def _traffic(spans: DataFrame, window_seconds: int) -> DataFrame:
     )
 
 
-def _signals(traffic: DataFrame, keys: Sequence[str], fleet: DataFrame) -> DataFrame:
+def _signals(traffic: DataFrame, keys: Sequence[str], fleet: DataFrame, last_window: int) -> DataFrame:
     """Per key, window and signal: the traffic, and the amount ``seen`` that is normally in proportion to ``basis``.
 
-    Silent windows between a key's first and last one count too. The normal rate follows the fleet's load.
+    Silent windows after a key's first count too, so an outage shows while it lasts. The normal rate follows the fleet.
     """
     silent = (
         traffic.groupBy(*keys)
-        .agg(F.sequence(F.min("window"), F.max("window")).alias("windows"))
+        .agg(F.sequence(F.min("window"), F.lit(last_window)).alias("windows"))
         .select(*keys, F.explode("windows").alias("window"))
     )
     proportions = {RATE: ("visits", "fleet"), ERRORS: ("failures", "visits"), LATENCY: ("log_time", "visits")}
@@ -190,19 +195,17 @@ def _flows(services: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _spread(blame: DataFrame, flows: DataFrame) -> DataFrame:
-    """Move blame along the flows, one hop per pass, until all of it has come to rest."""
+    """Move blame along the flows, one hop per pass, until what still moves is negligible in all."""
     holder, has_moved = F.coalesce("receiver", "holder").alias("holder"), F.col("receiver").isNotNull()
-    moving = True
-    while moving:
-        blame, moving = checkpoint_measured(
+    loop, moving = Loop(), math.inf
+    while (moving or 0) > _NEGLIGIBLE_BLAME:
+        blame, moving = loop.checkpoint(
             blame.join(flows, [*_PLACE, "is_moving"], "left")
-            .groupBy(*_INCIDENT, "window", holder, has_moved.alias("has_moved"))
+            .groupBy(*_INCIDENT, "window", holder, has_moved.alias("is_moving"))
             .agg(
                 F.min(F.col("hops") + has_moved.cast("int")).alias("hops"),
                 F.sum(F.col("blame") * F.coalesce("share", F.lit(1.0))).alias("blame"),
-            )
-            .withColumn("is_moving", F.col("has_moved") & (F.col("blame") >= _LEAST_MOVING_BLAME))
-            .drop("has_moved"),
-            F.bool_or("is_moving"),
+            ),
+            F.sum(F.when(F.col("is_moving"), F.col("blame"))),
         )
     return blame

@@ -215,3 +215,33 @@ def test_planted_incidents_are_found_and_blamed_on_their_cause(spark, tmp_path):
         ("shop", "rate", silent, "front", 1),
     ]
     assert [row[-1] for row in tuples(ranked.groupBy(*incident).sum("blame"))] == pytest.approx([1] * 9)
+
+
+def test_blame_crosses_a_wide_fan_out_and_a_queue_and_an_outage_may_last(spark, tmp_path):
+    random, rows = Random(6), []
+
+    def call(trace, arrival, caller, callee, duration_ns, kinds=(3, 2), **fields):
+        common = {"arrival": arrival, "trace_id": trace}
+        rows.append(span(len(rows), kind=kinds[0], service_name=caller, **common))
+        fields |= {"kind": kinds[1], "service_name": callee, "parent_span_id": rows[-1]["span_id"]}
+        rows.append(span(len(rows), duration_ns=duration_ns, **fields, **common))
+
+    for arrival in range(0, HOUR, 20):
+        window, trace = arrival // 300, f"t{arrival}"
+        db_ns = int(random.uniform(1, 2) * MS) * (50 if window == 3 else 1)
+        for middle in range(60):
+            call(trace, arrival, "front", f"middle{middle}", db_ns)
+            call(trace, arrival, f"middle{middle}", "db", db_ns)
+        call(trace, arrival, "front", "mailer", MS, kinds=(4, 5), status_code=2 * (window == 6))
+        rows.append(
+            span(len(rows), arrival, 60 * db_ns, trace_id=trace, service_name="front", status_code=2 * (window == 6))
+        )
+    rows += [span(len(rows) + n, n, trace_id=f"u{n}", service_name="lost") for n in range(0, 8 * 300, 5)]
+
+    ranked = learning.incident_cause_ranking(spark, write_tables(tmp_path, spans=rows))
+    firsts = ranked.where("cause_rank = 1 and service_name in ('front', 'lost')")
+    assert tuples(firsts.select("service_name", "signal", "incident_end", "cause_service")) == [
+        ("front", "errors", plain_at(7 * 300), "mailer"),
+        ("front", "latency", plain_at(4 * 300), "db"),
+        ("lost", "rate", plain_at(HOUR), "lost"),
+    ]
