@@ -7,29 +7,35 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.spans import duration_ns
 from spanmill.operators.latency import OPERATION
+from spanmill.operators.lookups import Lookup
 from spanmill.operators.quantiles import exact_percentiles
 from spanmill.operators.spans import requests
 from spanmill.storage import materialize
 
 
 def learn_baselines(spans: DataFrame, min_requests: int = 5, min_spread_ns: int = 1_000) -> DataFrame:
-    """``median_ns`` and ``spread_ns`` of each operation with enough requests."""
+    """``median_ns``, ``spread_ns`` and the ``value_count`` behind them, for each operation with enough requests."""
     timed = requests(spans).select(*OPERATION, duration_ns())
-    medians = materialize(exact_percentiles(timed, OPERATION, "duration_ns", {"median_ns": 50}, min_requests))
+    medians = exact_percentiles(timed, OPERATION, "duration_ns", {"median_ns": 50}, min_requests)
     distance = F.abs(F.col("duration_ns") - F.col("median_ns")).alias("distance")
-    distances = materialize(timed.join(medians, OPERATION).select(*OPERATION, "median_ns", distance))
-    return exact_percentiles(distances, [*OPERATION, "median_ns"], "distance", {"spread_ns": 50}).select(
-        *OPERATION, "median_ns", F.greatest("spread_ns", F.lit(min_spread_ns)).alias("spread_ns")
-    )
+    distances = materialize(_with_baseline(timed, medians).select(*OPERATION, "median_ns", distance))
+    spreads = exact_percentiles(distances, [*OPERATION, "median_ns"], "distance", {"spread_ns": 50})
+    return spreads.withColumn("spread_ns", F.greatest("spread_ns", F.lit(min_spread_ns)))
 
 
 def find_anomalies(spans: DataFrame, baselines: DataFrame, min_score: float = 6) -> DataFrame:
     """Each request, once, that lies more than ``min_score`` spreads above its operation's median."""
     return (
-        requests(spans)
-        .join(baselines, OPERATION)
+        _with_baseline(requests(spans).select("record_id", *OPERATION, "start_ns", "end_ns"), baselines)
         .select("record_id", *OPERATION, duration_ns(), "median_ns", "spread_ns")
         .withColumn("score", (F.col("duration_ns") - F.col("median_ns")) / F.col("spread_ns"))
         .where(F.col("score") > min_score)
         .dropDuplicates(["record_id"])
     )
+
+
+def _with_baseline(timed: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Copies of a request have to part too, so a hot operation is spread by the task that read each row."""
+    row_bytes = 128 + 2 * F.octet_length(F.concat(*OPERATION))
+    lookup = Lookup.store(baselines, OPERATION, uses=F.col("value_count"), row_bytes=row_bytes)
+    return lookup.join(timed.withColumn("task", F.spark_partition_id()), spread_by=["task"])

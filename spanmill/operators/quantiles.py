@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.functions.clock import floor_div
+from spanmill.operators.lookups import Lookup
 from spanmill.operators.ordering import so_far
 from spanmill.storage import materialize_measured
 
@@ -38,15 +39,19 @@ def exact_percentiles(
         _cells(rows, [*keys, "magnitude"])
         .withColumn("value_count", F.sum("cell_count").over(Window.partitionBy(*keys)))
         .where(F.col("value_count") >= min_count)
+        .withColumn("magnitude_count", F.col("cell_count"))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("position", F.greatest(floor_div(F.col("value_count") * F.col("percent") + 99, 100), F.lit(1)))
     )
 
     def narrowed(targets: DataFrame, cell: Column) -> DataFrame:
         located = targets.withColumn("magnitude", _magnitude(low))
-        candidates = rows.join(located, [*keys, "magnitude"]).where(value.between(low, high))
-        # Grouping by all keys of the join would rely on its partitions, and Spark could not split a hot one.
-        target = [*keys, "value_count", "percent", "position"]
+        row_bytes = 128 + 2 * F.octet_length(F.to_json(F.struct(*keys)))
+        lookup = Lookup.store(located, [*keys, "magnitude"], uses=F.col("magnitude_count"), row_bytes=row_bytes)
+        # Equal values have to part too, so a hot cell is spread by the task that read each row.
+        candidates = lookup.join(rows.withColumn("task", F.spark_partition_id()), spread_by=["task"])
+        candidates = candidates.where(value.between(low, high))
+        target = [*keys, "value_count", "magnitude_count", "percent", "position"]
         return _cell_at_position(_cells(candidates, [*target, cell.alias("cell")]).drop("cell"), keys)
 
     most_values = F.max(F.least("cell_count", high - low + 1))

@@ -12,6 +12,7 @@ from spanmill.operators.quantiles import exact_percentiles
 from spanmill.storage import materialize
 
 NO_NAME = "no_name"
+DURATION_METRIC = "duration_milliseconds"
 STALE_AFTER_MS = 300_000
 SLICE_MS = 600_000
 
@@ -20,6 +21,11 @@ def is_named() -> Column:
     return F.col("metric_name").isNotNull() & (F.col("metric_name") != "")
 
 
+def is_counter() -> Column:
+    """Whether the metric is cumulative: a total, or a part of the span latency histogram."""
+    return F.col("metric_name").endswith("_total") | F.col("metric_name").startswith(f"{DURATION_METRIC}_")
+
+
 def write_order() -> Column:
     """Of several writes to one series and time the greatest wins: by batch, then value (NaN highest, null lowest)."""
     return F.struct("batch_id", "sample_value")
@@ -49,8 +55,12 @@ def nameless(samples: DataFrame) -> DataFrame:
 
 def stored_samples(samples: DataFrame, *series_columns: Column | str) -> DataFrame:
     """The winning write per ``series_key`` and ``timestamp_ms``, with columns derived from its name or labels."""
-    timed = identify(samples).where(F.col("timestamp_ms").isNotNull())
-    rows = timed.select("timestamp_ms", "series_key", *series_columns, write_order().alias("write"))
+    return winning_writes(identify(samples).where(F.col("timestamp_ms").isNotNull()), *series_columns)
+
+
+def winning_writes(identified: DataFrame, *series_columns: Column | str) -> DataFrame:
+    """``stored_samples`` of rows that already have their ``series_key``."""
+    rows = identified.select("timestamp_ms", "series_key", *series_columns, write_order().alias("write"))
     keys = rows.columns[:-1]
     return rows.groupBy(*keys).agg(F.max("write").alias("write")).select(*keys, "write.*")
 

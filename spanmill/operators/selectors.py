@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from spanmill import schemas
 from spanmill.functions.attributes import entries
 from spanmill.functions.clock import utc_date
-from spanmill.functions.series import label, label_pair
-from spanmill.operators.samples import finite_samples, identify
+from spanmill.functions.series import is_finite, label, label_pair
+from spanmill.operators.lookups import Lookup
+from spanmill.operators.samples import identify, winning_writes
 from spanmill.storage import materialize
 
 EQUAL, UNEQUAL, MATCHES, MISMATCHES = "=", "!=", "=~", "!~"
@@ -52,13 +53,25 @@ def answer_selectors(samples: DataFrame, selectors: DataFrame) -> DataFrame:
     series = identify(samples.select("metric_name", "labels").distinct()).distinct()
     selected = materialize(_matching(_candidates(series, selectors)))
     return (
-        finite_samples(samples)
+        winning_writes(_wanted_writes(samples, selected))
+        .where(is_finite(F.col("sample_value")))
         .join(selected, "series_key")
         .where(_in_range(F.col("start_ms"), F.col("end_ms")))
         .select("selector_id", "series_key", "timestamp_ms", "sample_value")
     )
 
 
+def _wanted_writes(samples: DataFrame, selected: DataFrame) -> DataFrame:
+    """Drop the writes that no selector asks for before they are shuffled. The overall range reaches the scan."""
+    first_ms = F.min(F.coalesce("start_ms", F.lit(-(2**63))))
+    last_ms = F.max(F.coalesce("end_ms", F.lit(2**63 - 1)))
+    extents = selected.groupBy("series_key").agg(first_ms.alias("start_ms"), last_ms.alias("end_ms"))
+    wanted = Lookup.store(extents, ["series_key"], row_bytes=64 + 2 * F.octet_length("series_key"))
+    time = F.col("timestamp_ms")
+    in_reach = identify(samples.where(time.between(*wanted.table.agg(first_ms, last_ms).first())))
+    return wanted.join(in_reach).where(time.between(F.col("start_ms"), F.col("end_ms")))
+
+
 def _in_range(start_ms: Column, end_ms: Column) -> Column:
     time = F.col("timestamp_ms")
     return (start_ms.isNull() | (time >= start_ms)) & (end_ms.isNull() | (time < end_ms))

@@ -10,15 +10,13 @@ from spanmill.operators.metric_decoding import triage_metric_messages
 from spanmill.operators.trace_decoding import triage_messages
 from spanmill.operators.trace_encoding import encode_messages
 from spanmill.plans import requests, span_metrics, store
-from spanmill.sources.streams import FolderSource
+from spanmill.sources.streams import INPUT_PARTITIONS
 from spanmill.sources.tables import METRIC_MESSAGES, SPANS, TRACE_MESSAGES
 from tests.support import physical_plan
 
 
 @pytest.fixture(autouse=True)
-def as_on_large_input(monkeypatch, settings):
-    """Small inputs are spread over the cores by a shuffle that large ones do not get."""
-    monkeypatch.setattr(FolderSource, "_spread", lambda source, rows: rows)
+def whole_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "100"})
 
 
@@ -58,3 +56,16 @@ def test_one_shuffle_nests_all_three_levels_of_a_message(spark, odd_dir):
 
 def test_a_dashboard_reads_only_its_metric(spark, odd_dir):
     assert "EqualTo(metric_name,calls_total)" in physical_plan(store.stored_error_ratio(spark, odd_dir))
+
+
+def test_input_is_dealt_out_only_at_the_callers_wish(spark, odd_dir):
+    spark.conf.set(INPUT_PARTITIONS, 5)
+    try:
+        assert TRACE_MESSAGES.read(spark, odd_dir).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
+
+
+def test_series_are_selected_before_samples_are_shuffled(spark, odd_dir):
+    below_the_shuffle = physical_plan(store.select_series(spark, odd_dir)).partition("Exchange hashpartitioning")[2]
+    assert "Join" in below_the_shuffle and "GreaterThanOrEqual(timestamp_ms" in below_the_shuffle
