@@ -21,21 +21,26 @@ from spanmill.session import shuffle_partitions
 from spanmill.sinks.sender import RECEIPTS, SendLimits, send_lane
 from spanmill.sinks.tables import LoadTable, empty_table
 from spanmill.sinks.transports import REQUEST_SUFFIX, Transport
-from spanmill.sinks.wire import decode_requests
+from spanmill.sinks.wire import decode_requests, encode_series
 
 NAME_LABEL = "__name__"
 
-_RUNS = f"request_file string, labels {schemas.LABELS}, times array<bigint>, values array<double>"
+_PIECES = "series_key string, first_ms bigint, sample_count bigint, series binary"
+_RUNS = f"""
+    request_file string, labels {schemas.LABELS}, times array<bigint>, values array<double>,
+    exemplars array<struct<exemplar_labels: {schemas.LABELS}, value: double, timestamp_ms: bigint>>
+"""
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RemoteWriteSink:
-    """Sends identified samples, one per series and time, and keeps a receipt for every request.
+    """Sends identified samples, one per series and time, each with any ``exemplar``, and keeps every request's receipt.
 
-    All samples of a series go through one of ``lanes`` parallel senders, which waits for each answer, so they
-    arrive in time order. Status 429, 5xx and lost connections are retried within the ``limits``, and then fail the
-    delivery. Other refusals cannot be cured by retrying; they are recorded and logged.
+    Samples are encoded in parallel, a slice of a series at a time. All bytes of a series then go through one of
+    ``lanes`` senders, which waits for each answer, so they arrive in time order. Status 429, 5xx and lost connections
+    are retried within the ``limits``, and then fail the delivery. Other refusals cannot be cured by retrying; they are
+    recorded and logged.
 
     A finished delivery is not sent again. An interrupted one repeats the very same requests, which a receiver
     takes as duplicates.
@@ -46,18 +51,20 @@ class RemoteWriteSink:
     limits: SendLimits = SendLimits()
     lanes: int | None = None
 
+    takes_corrections = False
+
     def write(self, samples: DataFrame, load: int) -> None:
         spark = samples.sparkSession
         receipts = self.receipts(spark)
         if receipts.has(load):
             return
         lanes = self.lanes or shuffle_partitions(spark)
-        refusals = Observation()
+        lane, refusals = F.format_string("%012d-%05d", F.lit(load), F.spark_partition_id()), Observation()
         sent = (
-            _runs(samples)
+            _encoded(samples, self.limits.max_request_bytes)
             .repartition(lanes, "series_key")
-            .sortWithinPartitions("series_key", "slice")
-            .select(F.format_string("%012d-%05d", F.lit(load), F.spark_partition_id()).alias("lane"), "run")
+            .sortWithinPartitions("series_key", "first_ms")
+            .select(lane.alias("lane"), "series", "sample_count")
             .mapInArrow(partial(send_lane, transport=self.transport, limits=self.limits), RECEIPTS)
             .observe(refusals, F.count_if(~_is_accepted()).alias("requests"))
         )
@@ -84,11 +91,23 @@ class RemoteWriteSink:
 
 def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """The identified samples in the requests that a ``FolderTransport`` accepted, with their ``request_file``."""
+    samples = F.arrays_zip(F.col("times").alias("timestamp_ms"), F.col("values").alias("sample_value"))
+    runs = _delivered_runs(spark, folder, with_samples=True)
+    return runs.select("request_file", "metric_name", "labels", "series_key", F.inline(samples))
+
+
+def read_delivered_exemplars(spark: SparkSession, folder: str) -> DataFrame:
+    """The exemplars in those requests: the ``series_key``, and their own ``labels``, ``value`` and ``timestamp_ms``."""
+    exemplars = _delivered_runs(spark, folder, with_samples=False).select("series_key", F.inline("exemplars"))
+    return exemplars.withColumnRenamed("exemplar_labels", "labels")
+
+
+def _delivered_runs(spark: SparkSession, folder: str, with_samples: bool) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RUNS))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = decode_requests(batch["content"].to_pylist())
+            decoded = decode_requests(batch["content"].to_pylist(), with_samples)
             for path, runs in zip(batch["path"].to_pylist(), decoded, strict=True):
                 yield pa.RecordBatch.from_pylist([{"request_file": path, **run} for run in runs], schema)
 
@@ -97,12 +116,10 @@ def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
         runs = files.select("path", "content").mapInArrow(decode, _RUNS)
     else:
         runs = empty_table(spark, _RUNS)
-    samples = F.arrays_zip(F.col("times").alias("timestamp_ms"), F.col("values").alias("sample_value"))
     return (
         runs.withColumn("metric_name", label(NAME_LABEL))
         .withColumn("labels", F.filter("labels", lambda pair: pair["name"] != NAME_LABEL))
         .withColumn("series_key", series_key(F.col("metric_name"), F.col("labels")))
-        .select("request_file", "metric_name", "labels", "series_key", F.inline(samples))
     )
 
 
@@ -110,22 +127,25 @@ def _is_accepted() -> Column:
     return F.col("status").between(200, 299)
 
 
-def _runs(samples: DataFrame) -> DataFrame:
-    """Pack each series into sorted runs of a slice of time, in parallel, so that a lane gets its labels once a run."""
-    point = F.struct("timestamp_ms", F.coalesce("sample_value", F.lit(float("nan"))).alias("value"))
+def _encoded(samples: DataFrame, max_bytes: int) -> DataFrame:
+    """Encode each series in sorted runs of a slice of time, so that its labels are sent once a run."""
 
     def unreserved(pair: Column) -> Column:
         name = F.when(pair["name"] == NAME_LABEL, f"exported_{NAME_LABEL}").otherwise(pair["name"])
         return label_pair(name, pair["value"])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in batches:
+            pieces = encode_series(runs["labels"], runs["points"], max_bytes)
+            yield pieces.set_column(0, "series_key", runs["series_key"].take(pieces["run"])).cast(schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+    value = F.coalesce("sample_value", F.lit(float("nan"))).alias("value")
+    point = F.struct("timestamp_ms", value, *({"exemplar"} & {*samples.columns}))
     labels = F.array_append(F.transform("labels", unreserved), label_pair(NAME_LABEL, F.col("metric_name")))
-    run = F.struct(
-        F.sort_array(labels).alias("labels"),
-        F.col("points.timestamp_ms").alias("times"),
-        F.col("points.value").alias("values"),
-    )
     return (
-        samples.groupBy(floor_div(F.col("timestamp_ms"), SLICE_MS).alias("slice"), "series_key", "metric_name")
+        samples.groupBy(floor_div(F.col("timestamp_ms"), SLICE_MS), "series_key", "metric_name")
         .agg(F.first("labels").alias("labels"), F.sort_array(F.collect_list(point)).alias("points"))
-        .select("series_key", "slice", run.alias("run"))
+        .select("series_key", F.sort_array(labels).alias("labels"), "points")
+        .mapInArrow(encode, _PIECES)
     )

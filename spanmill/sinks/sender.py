@@ -11,7 +11,7 @@ from itertools import chain
 import pyarrow as pa
 
 from spanmill.sinks.transports import Transport
-from spanmill.sinks.wire import encode_requests
+from spanmill.sinks.wire import pack_requests
 
 RECEIPTS = "request_id string, status bigint, attempts bigint, sample_count bigint, byte_count bigint"
 
@@ -26,12 +26,11 @@ class SendLimits:
 
 
 def send_lane(batches: Iterator[pa.RecordBatch], transport: Transport, limits: SendLimits) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``lane`` and ``run`` into requests, send them, and yield a receipt for each."""
+    """Join the encoded series of a ``lane`` into requests, send them, and yield a receipt for each."""
     first = next(batches, None)
     if first is None:
         return
-    runs = (run for batch in chain([first], batches) for run in batch["run"].to_pylist())
-    for number, (body, sample_count) in enumerate(encode_requests(runs, limits.max_request_bytes)):
+    for number, (body, sample_count) in enumerate(pack_requests(chain([first], batches), limits.max_request_bytes)):
         request_id = f"{first['lane'][0]}-{number:09d}"
         status, attempts = send_patiently(transport, request_id, body, limits)
         receipt = {"request_id": request_id, "status": status, "attempts": attempts}

@@ -1,85 +1,97 @@
-"""The Prometheus remote-write format: a protobuf ``WriteRequest`` in a Snappy block. This runs inside tasks."""
+"""The Prometheus remote-write format: a protobuf ``WriteRequest`` in a Snappy block. This runs inside tasks.
+
+A protobuf message is the concatenation of its fields. Series are therefore encoded a column at a time, with no Python
+call per sample, and a request is just some of them joined.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The protocol's messages, each with the name and type of its fields in field-number order.
 _MESSAGES = {
-    "Label": (("name", "string"), ("value", "string")),
-    "Sample": (("value", "double"), ("timestamp", "int64")),
-    "TimeSeries": (("labels", "Label"), ("samples", "Sample")),
-    "WriteRequest": (("timeseries", "TimeSeries"),),
+    "Label": {"name": "string", "value": "string"},
+    "Sample": {"value": "double", "timestamp": "int64"},
+    "Exemplar": {"labels": "Label", "value": "double", "timestamp": "int64"},
+    "TimeSeries": {"labels": "Label", "samples": "Sample", "exemplars": "Exemplar"},
+    "WriteRequest": {"timeseries": "TimeSeries"},
 }
-_MOST_SAMPLE_BYTES = 22
-_MOST_SERIES_HEADER_BYTES = 6
+# Protobuf's wire types.
+_VARINT, _FIXED_64, _LENGTH_DELIMITED = 0, 1, 2
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
-def write_request_class() -> Any:
-    try:
-        from google.protobuf import descriptor_pb2, message_factory
-    except ImportError as error:
-        raise ImportError("Remote write needs the protobuf package on the executors.") from error
-
-    file = descriptor_pb2.FileDescriptorProto(name="remote_write.proto", syntax="proto3")
-    for name, fields in _MESSAGES.items():
-        message = file.message_type.add(name=name)
-        for number, (field_name, field_type) in enumerate(fields, start=1):
-            field = message.field.add(name=field_name, number=number)
-            if field_type in _MESSAGES:
-                field.label, field.type, field.type_name = field.LABEL_REPEATED, field.TYPE_MESSAGE, f".{field_type}"
-            else:
-                field.label, field.type = field.LABEL_OPTIONAL, field.Type.Value(f"TYPE_{field_type.upper()}")
-    return message_factory.GetMessages([file])["WriteRequest"]
+def encode_series(labels: pa.ListArray, points: pa.ListArray, max_bytes: int) -> pa.RecordBatch:
+    """Encode runs of ``points`` (``timestamp_ms``, ``value`` and perhaps ``exemplar``) under their ``labels``.
 
-
-def encode_requests(runs: Iterable[dict[str, list]], max_bytes: int) -> Iterator[tuple[bytes, int]]:
-    """Pack runs of ``labels``, ``times`` and ``values``, in order, into request bodies with their sample counts.
-
-    A body holds at most ``max_bytes`` before compression, unless one sample with its labels is larger than that.
+    Gives pieces with their ``run``, ``first_ms``, ``sample_count`` and bytes as ``series``. A piece has at most
+    ``max_bytes``, unless one sample with its labels is larger than that.
     """
-    request, size, count = write_request_class()(), 0, 0
-    for run in runs:
-        series = None
-        for time, value in zip(run["times"], run["values"], strict=True):
-            if series is None:
-                series = request.timeseries.add(labels=run["labels"])
-                header = series.ByteSize() + _MOST_SERIES_HEADER_BYTES
-                size += header
-            if count and size + _MOST_SAMPLE_BYTES > max_bytes:
-                if not series.samples:
-                    del request.timeseries[-1]
-                yield _body(request), count
-                request, size, count = type(request)(), header, 0
-                series = request.timeseries.add(labels=run["labels"])
-            series.samples.add(value=value, timestamp=time)
-            size, count = size + _MOST_SAMPLE_BYTES, count + 1
-    if count:
-        yield _body(request), count
-
-
-def decode_requests(bodies: Iterable[bytes]) -> Iterator[list[dict[str, list]]]:
-    """The runs of each request body."""
-    request_class = write_request_class()
+    flat, runs = points.flatten(), pc.list_parent_indices(points).to_numpy()
+    items = _field("TimeSeries", "samples", _point("Sample", flat))
+    if "exemplar" in flat.type.names:
+        items = _joined(items, _exemplars(pc.struct_field(flat, "exemplar")))
+    headers = _labels("TimeSeries", labels)
+
+    sizes, largest = pc.binary_length(items).to_numpy(), np.zeros(len(points), np.int64)
+    np.maximum.at(largest, runs, sizes)
+    framing = 1 + len(_varints(np.array([max_bytes]))[0].as_py())
+    room = np.maximum(max_bytes - framing - pc.binary_length(headers).to_numpy() - largest, 1)
+    ahead = np.cumsum(sizes) - sizes
+    numbers = (ahead - ahead[np.searchsorted(runs, runs)]) // room[runs]
+    starts = np.flatnonzero(np.diff(runs, prepend=-1) | np.diff(numbers, prepend=-1))
+    counts = np.diff(starts, append=len(items))
+
+    series = _field("WriteRequest", "timeseries", _joined(headers.take(runs[starts]), _grouped(items, counts)))
+    first_ms = pc.struct_field(flat, "timestamp_ms").take(starts)
+    return pa.record_batch({"run": runs[starts], "first_ms": first_ms, "sample_count": counts, "series": series})
+
+
+def pack_requests(pieces: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """Join encoded ``series``, in order, into request bodies of at most ``max_bytes`` before compression."""
+    parts, size, count = [], 0, 0
+    for batch in pieces:
+        ends, start = np.concatenate([[0], np.cumsum(pc.binary_length(batch["series"]).to_numpy())]), 0
+        while start < len(batch):
+            fitting = np.searchsorted(ends, ends[start] + max_bytes - size, "right") - 1
+            stop = max(fitting, start + (not parts))
+            if taken := batch[start:stop]:
+                parts.append(_grouped(taken["series"].cast(pa.large_binary()), np.array([len(taken)]))[0].as_py())
+                size, count = size + len(parts[-1]), count + pc.sum(taken["sample_count"]).as_py()
+            if stop < len(batch):
+                yield _body(parts), count
+                parts, size, count = [], 0, 0
+            start = stop
+    if parts:
+        yield _body(parts), count
+
+
+def decode_requests(bodies: Iterable[bytes], with_samples: bool = True) -> Iterator[list[dict[str, list]]]:
+    """The runs of each request body, as a receiver would read them. This needs the protobuf package."""
+
+    def pairs(labels: Iterable[Any]) -> list[dict[str, str]]:
+        return [{"name": label.name, "value": label.value} for label in labels]
+
+    request_class = _write_request_class()
     for body in bodies:
         request = request_class.FromString(pa.decompress(body, uncompressed_size(body), "snappy", asbytes=True))
         yield [
             {
-                "labels": [{"name": label.name, "value": label.value} for label in series.labels],
-                "times": [sample.timestamp for sample in series.samples],
-                "values": [sample.value for sample in series.samples],
+                "labels": pairs(series.labels),
+                "times": [sample.timestamp for sample in series.samples] if with_samples else [],
+                "values": [sample.value for sample in series.samples] if with_samples else [],
+                "exemplars": [(pairs(each.labels), each.value, each.timestamp) for each in series.exemplars],
             }
             for series in request.timeseries
+            if with_samples or series.exemplars
         ]
 
 
-def _body(request: Any) -> bytes:
-    return pa.compress(request.SerializeToString(), "snappy", asbytes=True)
-
-
 def uncompressed_size(block: bytes) -> int:
     """A Snappy block starts with its uncompressed size, seven bits to the byte."""
     size = 0
@@ -88,3 +100,81 @@ def uncompressed_size(block: bytes) -> int:
         if byte < 0x80:
             break
     return size
+
+
+def _body(parts: list[bytes]) -> bytes:
+    return pa.compress(b"".join(parts), "snappy", asbytes=True)
+
+
+def _point(message: str, points: pa.StructArray) -> pa.Array:
+    value, time = (pc.struct_field(points, name) for name in ("value", "timestamp_ms"))
+    return _joined(_field(message, "value", value), _field(message, "timestamp", time))
+
+
+def _labels(message: str, lists: pa.ListArray) -> pa.Array:
+    pairs = _joined(*(_field("Label", part, pc.struct_field(lists.flatten(), part)) for part in _MESSAGES["Label"]))
+    return _grouped(_field(message, "labels", pairs), lists.value_lengths().to_numpy())
+
+
+def _exemplars(exemplars: pa.StructArray) -> pa.Array:
+    """The field for each exemplar, and no bytes for a null."""
+    present = exemplars.drop_null()
+    content = _joined(_labels("Exemplar", pc.struct_field(present, "labels")), _point("Exemplar", present))
+    encoded = _field("TimeSeries", "exemplars", content)
+    return pc.replace_with_mask(pa.repeat(_NOTHING, len(exemplars)), exemplars.is_valid(), encoded)
+
+
+def _field(message: str, name: str, values: pa.Array) -> pa.Array:
+    """Each value as that field of that message."""
+    match _MESSAGES[message][name]:
+        case "int64":
+            wire_type, parts = _VARINT, [_varints(values.to_numpy())]
+        case "double":
+            wire_type, parts = _FIXED_64, [_binaries(values.to_numpy().astype("<f8"), np.full(len(values), 8))]
+        case _:
+            lengths = _varints(pc.binary_length(values).to_numpy())
+            wire_type, parts = _LENGTH_DELIMITED, [lengths, values.cast(pa.large_binary())]
+    number = list(_MESSAGES[message]).index(name) + 1
+    return _joined(pa.scalar(bytes([number << 3 | wire_type]), pa.large_binary()), *parts)
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    rests = numbers.astype(np.int64).view(np.uint64)[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    digits = (rests & 0x7F).astype(np.uint8) | (rests > 0x7F).view(np.uint8) << 7
+    is_needed = (rests > 0) | (np.arange(rests.shape[1]) == 0)
+    return _binaries(digits[is_needed], is_needed.sum(axis=1))
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)], dtype=np.int64)
+
+
+def _binaries(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(_offsets(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def _joined(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, _NOTHING)
+
+
+def _grouped(items: pa.Array, counts: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(_offsets(counts), items), _NOTHING)
+
+
+def _write_request_class() -> Any:
+    try:
+        from google.protobuf import descriptor_pb2, message_factory
+    except ImportError as error:
+        raise ImportError("Reading remote-write requests needs the protobuf package on the executors.") from error
+
+    file = descriptor_pb2.FileDescriptorProto(name="remote_write.proto", syntax="proto3")
+    for name, fields in _MESSAGES.items():
+        message = file.message_type.add(name=name)
+        for number, (field_name, field_type) in enumerate(fields.items(), start=1):
+            field = message.field.add(name=field_name, number=number)
+            if field_type in _MESSAGES:
+                field.label, field.type, field.type_name = field.LABEL_REPEATED, field.TYPE_MESSAGE, f".{field_type}"
+            else:
+                field.label, field.type = field.LABEL_OPTIONAL, field.Type.Value(f"TYPE_{field_type.upper()}")
+    return message_factory.GetMessages([file])["WriteRequest"]

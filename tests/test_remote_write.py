@@ -19,7 +19,7 @@ from spanmill.jobs.sample_delivery import deliver_samples
 from spanmill.sinks.remote_write import RemoteWriteSink, read_delivered
 from spanmill.sinks.sender import SendLimits, send_patiently
 from spanmill.sinks.transports import FolderTransport, HttpTransport
-from spanmill.sinks.wire import decode_requests, encode_requests, uncompressed_size
+from spanmill.sinks.wire import decode_requests, encode_series, pack_requests, uncompressed_size
 from tests.builders import frame, sample
 from tests.support import records, tuples
 
@@ -38,6 +38,19 @@ def answering(*outcomes):
     return SimpleNamespace(send=send)
 
 
+def encode_requests(runs, max_bytes):
+    points = [
+        [{"timestamp_ms": time, "value": value} for time, value in zip(run["times"], run["values"])] for run in runs
+    ]
+    labels = pa.array([run["labels"] for run in runs], pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})))
+    points = pa.array(points, pa.list_(pa.struct({"timestamp_ms": pa.int64(), "value": pa.float64()})))
+    batches = (
+        encode_series(labels[start : start + 2], points[start : start + 2], max_bytes)
+        for start in range(0, len(runs), 2)
+    )
+    return pack_requests(batches, max_bytes)
+
+
 def test_bytes_follow_the_protocol():
     run = {"labels": [{"name": "a", "value": "b"}], "times": [300], "values": [1.5]}
     ((body, count),) = encode_requests([run], 100)
