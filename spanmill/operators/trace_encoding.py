@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanmill.functions.clock import floor_div
 from spanmill.functions.spans import SERVICE_NAME_KEY
-from spanmill.operators.hot_keys import oversized_groups
+from spanmill.operators.ordering import before
 
 COUNT_COLUMNS = ("resource_count", "scope_count", "span_count")
 MAX_SPANS_PER_MESSAGE = 1_500
+MAX_BYTES_PER_MESSAGE = 900_000
+
+_RECORDS_PER_LANE = 1 << 14
+# What the keys and brackets around a span's resource and scope can add to a message.
+_NESTING_BYTES = 72
 
 
 def encode_messages(spans: DataFrame, message_key: Sequence[str] = ("export_id",)) -> DataFrame:
@@ -21,16 +27,59 @@ def encode_messages(spans: DataFrame, message_key: Sequence[str] = ("export_id",
     ``payload``. One shuffle on the key serves all three levels of nesting. A message is one value and has to fit
     into a task; ``encode_bounded_messages`` splits the exports that would not.
     """
+    return _nested(_as_texts(spans.repartition(*message_key), *message_key), message_key)
+
+
+def encode_bounded_messages(
+    spans: DataFrame, max_spans: int = MAX_SPANS_PER_MESSAGE, max_bytes: int = MAX_BYTES_PER_MESSAGE
+) -> DataFrame:
+    """Messages with a ``message_id``, in which every span keeps its arrival time.
+
+    An export's rows fill messages in the order of their record ids. A message has at most ``max_spans``, and passes
+    ``max_bytes`` by at most its last span. The messages depend on the rows alone, and not on how they were read. Tasks
+    take bounded ranges of record ids, and bounded numbers of a row's copies, so no export is too large.
+    """
+    texts = _as_texts(spans, "export_id", "record_id")
+    lane = ["export_id", "received_ts", "record_range", "round"]
+    copies = F.least(F.col("count") - F.col("round") * max_spans, F.lit(max_spans))
+    # A message has room for max_spans * max_bytes units, of which a span takes its share by count or by size.
+    size = sum(F.octet_length(text).cast("bigint") for text in ("resource", "scope", "span")) + _NESTING_BYTES
+    in_order = before(Window.partitionBy(*lane).orderBy("record_id", "span", "resource", "scope"))
+    taken = F.zeroifnull(F.sum(F.greatest(size * max_spans, F.lit(max_bytes))).over(in_order))
+    dealt = (
+        texts.groupBy(*texts.columns)
+        .count()
+        .withColumn("round", F.explode(F.sequence(F.lit(0), floor_div(F.col("count") - 1, max_spans))))
+        .withColumn("record_range", floor_div(F.col("record_id"), _RECORDS_PER_LANE))
+        .withColumn("received_ts", F.col("arrival_ts"))
+        .repartition(*lane)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .withColumn("taken", taken)
+        .withColumn("part", floor_div(F.col("taken"), max_spans * max_bytes))
+    )
+    message_id = F.xxhash64(*lane, "part").alias("message_id")
+    return _nested(dealt, [*lane, "part"]).select(message_id, "arrival_ts", *COUNT_COLUMNS, "payload")
+
+
+def _as_texts(spans: DataFrame, *columns: str) -> DataFrame:
+    return spans.select(
+        *columns,
+        "arrival_ts",
+        "service_name",
+        _json(F.struct(_resource_attributes().alias("attributes"))).alias("resource"),
+        _json(F.struct(F.col("scope_name").alias("name"))).alias("scope"),
+        _json(_span()).alias("span"),
+    )
+
+
+def _nested(texts: DataFrame, message_key: Sequence[str]) -> DataFrame:
     earliest = F.min("earliest_ts").alias("earliest_ts")
     return (
-        spans.repartition(*message_key)
-        .withColumn("resource", _json(F.struct(_resource_attributes().alias("attributes"))))
-        .withColumn("scope", _json(F.struct(F.col("scope_name").alias("name"))))
-        .groupBy(*message_key, "service_name", "resource", "scope")
+        texts.groupBy(*message_key, "service_name", "resource", "scope")
         .agg(
             F.min("arrival_ts").alias("earliest_ts"),
             F.count("*").alias("span_count"),
-            _json_object(scope=F.col("scope"), spans=_json_list(_json(_span()))).alias("entry"),
+            _json_object(scope=F.col("scope"), spans=_json_list(F.col("span"))).alias("entry"),
         )
         .groupBy(*message_key, "service_name", "resource")
         .agg(
@@ -50,23 +99,6 @@ def encode_messages(spans: DataFrame, message_key: Sequence[str] = ("export_id",
     )
 
 
-def encode_bounded_messages(spans: DataFrame, max_spans: int = MAX_SPANS_PER_MESSAGE) -> DataFrame:
-    """Messages with a ``message_id``, in which every span keeps its arrival time.
-
-    An export with more than ``max_spans`` rows is dealt out over messages of about half that size.
-    """
-    key = ["export_id", "received_ts"]
-    spans = spans.withColumn("received_ts", F.col("arrival_ts"))
-    oversized = oversized_groups(spans, key, max_spans)
-    if oversized is not None:
-        # Copies of a row have to part too, so the rows are numbered as they are read, before any shuffle.
-        part = F.pmod(F.xxhash64("row_number"), F.ceil(2 * F.col("group_size") / max_spans))
-        numbered = spans.withColumn("row_number", F.monotonically_increasing_id())
-        spans, key = numbered.join(oversized, key, "left").withColumn("part", part), [*key, "part"]
-    messages = encode_messages(spans, key)
-    return messages.select(F.xxhash64(*key).alias("message_id"), "arrival_ts", *COUNT_COLUMNS, "payload")
-
-
 def _span() -> Column:
     return F.struct(
         F.col("trace_id").alias("traceId"),
@@ -121,7 +153,7 @@ def _json(value: Column) -> Column:
 
 def _json_list(texts: Column) -> Column:
     """Aggregate JSON texts into a JSON list. Text passes through the levels far cheaper than nested structs do."""
-    return F.concat(F.lit("["), F.concat_ws(",", F.collect_list(texts)), F.lit("]"))
+    return F.concat(F.lit("["), F.concat_ws(",", F.sort_array(F.collect_list(texts))), F.lit("]"))
 
 
 def _json_object(**texts: Column) -> Column:

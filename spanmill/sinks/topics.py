@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill import schemas
+from spanmill import schemas, storage
 from spanmill.operators.trace_encoding import COUNT_COLUMNS
 from spanmill.sinks.tables import replace_partitions
 from spanmill.sources.streams import TRACE_TOPIC, FolderSource
@@ -19,21 +19,24 @@ _ROWS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, segment: Column) -> None:
-        """Publish messages with ``message_id``, ``arrival_ts``, ``payload`` and the ``COUNT_COLUMNS``."""
+    def publish(self, messages: DataFrame, batch_key: str) -> None:
+        """Publish messages with ``message_id``, ``arrival_ts``, ``payload`` and the ``COUNT_COLUMNS``.
+
+        ``batch_key`` names these messages, in characters that a file name may have. A repeat has the same key.
+        """
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records in the trace message schema. Publishing a numbered segment again replaces it.
+    """Records in the trace message schema. Each batch is a segment of its own, which only its repeat replaces.
 
     Each writing task is a topic partition, so no shuffle is needed. Its offsets rise with the segment.
     """
 
     path: str
 
-    def publish(self, messages: DataFrame, segment: Column) -> None:
-        segment = segment.cast("bigint")
+    def publish(self, messages: DataFrame, batch_key: str) -> None:
+        segment = F.lit(self._segment(messages.sparkSession, batch_key)).cast("bigint")
         records = messages.select(
             "message_id",
             F.spark_partition_id().cast("bigint").alias("topic_partition"),
@@ -49,6 +52,13 @@ class FolderTopic:
         counts = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
         return FolderSource(self.path, f"{schemas.TRACE_MESSAGES}, {counts}", nested=True)
 
+    def _segment(self, spark: SparkSession, batch_key: str) -> int:
+        """The number that a batch got when it was first published. Only one publisher may run at a time."""
+        note = f"{self.path}/_segments/{batch_key}"
+        if not storage.exists(spark, note):
+            storage.write_text(spark, note, str(len(storage.names(spark, f"{self.path}/_segments/*"))))
+        return int(storage.read_text(spark, note))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -58,7 +68,7 @@ class KafkaTopic:
     topic: str = TRACE_TOPIC
     connector_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame, segment: Column) -> None:
+    def publish(self, messages: DataFrame, batch_key: str) -> None:
         self.records(messages).write.format("kafka").options(**self.options()).save()
 
     def options(self) -> dict[str, str]:

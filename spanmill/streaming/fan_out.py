@@ -32,7 +32,7 @@ class FanOutJob:
 
     def __post_init__(self) -> None:
         series = ", ".join(f"{name} string" for name in self.dimensions.names)
-        schema = f"window_start timestamp, {series}, calls bigint, duration_ns bigint"
+        schema = f"window_start timestamp, {series}, calls bigint, duration_ns decimal(38,0)"
         self.table = LoadTable(self.spark, f"{self.output}/metrics", schema)
 
     def start(self, run: StreamRun) -> None:
@@ -41,7 +41,7 @@ class FanOutJob:
         def write_both(spans: DataFrame, load: int) -> None:
             published = f"{run.checkpoint}/published/{load}"
             if not storage.exists(self.spark, published):
-                self.topic.publish(encode_bounded_messages(spans), F.lit(load))
+                self.topic.publish(encode_bounded_messages(spans), f"{run.job_id}-{load}")
                 storage.touch(self.spark, published)
             self.table.write(call_counts(spans, self.dimensions, self.window_seconds), load)
 
@@ -65,6 +65,6 @@ class FanOutJob:
             .agg(
                 F.count_if(F.col("calls").isNull()).alias("exported_spans"),
                 F.zeroifnull(F.sum("calls")).alias("metered_calls"),
-                F.zeroifnull(F.sum("duration_ns")).alias("metered_duration_ns"),
+                F.zeroifnull(F.sum("duration_ns")).try_cast("bigint").alias("metered_duration_ns"),
             )
         )

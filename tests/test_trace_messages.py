@@ -29,6 +29,7 @@ def test_unreadable_payloads_are_kept_as_they_came(spark):
     whole = json.dumps(trace_payload(json_span()))
     payloads = [None, "", "null", f"[{whole}]", whole[:-1], f"{whole} x", whole * 2, whole.replace('"', "'")]
     payloads += ['{"resourceSpans": "none"}', json.dumps(trace_payload(json_span(events=[{"attributes": {}}])))]
+    payloads += ['{}],"x":[1', '{}],"items":[{},{}', '{},{}]} x', f"{whole},{whole}"]
     triaged = triage_messages(messages(spark, *payloads))
     assert accepted(triaged).isEmpty()
     assert tuples(rejected(triaged).drop("arrival_ts")) == [
@@ -180,6 +181,14 @@ def test_a_huge_export_of_copies_is_split(spark):
     assert sum(sizes) == 901 and max(sizes) <= 100
 
 
+def test_split_messages_are_repeatable_and_bounded_in_bytes(spark):
+    rows = [span(number // 2, span_name="x" * 20 * (number // 2)) for number in range(100)]
+    layouts = (frame(spark, "spans", rows), frame(spark, "spans", rows[::-1]).repartition(3))
+    first, second = (tuples(encode_bounded_messages(spans, max_bytes=10_000)) for spans in layouts)
+    assert first == second
+    assert sum(row[-2] for row in first) == 100 and max(len(row[-1]) for row in first) < 10_000 + 1_400
+
+
 def test_exporting_again_does_not_double_the_topic(spark, odd_rows, odd_dir, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     for _ in range(2):
