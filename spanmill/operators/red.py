@@ -17,6 +17,7 @@ SERIES_LABELS = {"span_kind": "spanKind", "service_name": "serviceName", "http_s
 WINDOW_SECONDS = 15
 
 RED_KEYS = ("service_name", "span_kind", "http_status")
+PARTIAL_VALUES = ("span_count", "duration_ns")
 ALL_VALUES = "*"
 
 
@@ -29,11 +30,14 @@ def in_seconds(nanoseconds: Column) -> Column:
     return nanoseconds.cast("double") / float(NANOS_PER_SECOND)
 
 
+def partial_sums() -> list[Column]:
+    """The aggregates behind the ``PARTIAL_VALUES``."""
+    return [F.count("*").alias("span_count"), F.sum(wide_duration_ns()).alias("duration_ns")]
+
+
 def red_partials(spans: DataFrame, window: Column) -> DataFrame:
     """``span_count`` and the exact ``duration_ns`` per ``window``, service, kind name and ``http_status``."""
-    return spans.groupBy(window, "service_name", span_kind(), "http_status").agg(
-        F.count("*").alias("span_count"), F.sum(wide_duration_ns()).alias("duration_ns")
-    )
+    return spans.groupBy(window, "service_name", span_kind(), "http_status").agg(*partial_sums())
 
 
 def red_samples(partials: DataFrame, timestamp: Column, prefix: str = METRIC_PREFIX) -> DataFrame:

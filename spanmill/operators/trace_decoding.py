@@ -6,7 +6,7 @@ each payload once and needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spanmill.functions import otlp
 from spanmill.functions.attributes import entries, first_value, flat_map
 from spanmill.functions.otlp import ACCEPTED, BAD_JSON, REJECTED, json_integer, typed_attributes
-from spanmill.functions.spans import HTTP_STATUS_KEY, present_id
+from spanmill.functions.spans import HTTP_STATUS_KEY, KIND_NAMES, OTHER_KIND_NAME, present_id
 
 BAD_TIME, BAD_KIND, NO_IDS = "bad_time", "bad_kind", "no_ids"
 
@@ -34,6 +34,7 @@ ALL_FIELDS = (
 _MESSAGE_COLUMNS = ("message_id", "arrival_ts")
 _SPAN_COLUMNS = ("span_position", "service_name", "kind", "start_ns", "end_ns")
 _REJECT_COLUMNS = ("reason", "span_positions", "payload")
+_POSITION_BITS = 14
 _PLAIN_VALUE = "struct<stringValue: string, intValue: string>"
 
 
@@ -76,6 +77,7 @@ def triage_messages(
     kinds: Sequence[int] | None = None,
     status_key: str = HTTP_STATUS_KEY,
     require_ids: bool = False,
+    named_kinds: bool = False,
     fail_on_fault: bool = False,
 ) -> DataFrame:
     """One row per accepted span and one per message and reason for rejects, told apart by ``outcome``.
@@ -83,7 +85,8 @@ def triage_messages(
     An accepted span has its message's id and arrival, ``span_position``, ``service_name``, ``kind``, ``start_ns``,
     ``end_ns`` and the requested ``fields``; ``kinds`` keeps only some of the spans. A reject has the ``reason``, the
     ``span_positions`` that it applies to (-1 for a whole message) and the original ``payload``, which is thus
-    not copied for each bad span. With ``fail_on_fault`` the first reject stops the job instead.
+    not copied for each bad span. With ``fail_on_fault`` the first reject stops the job instead. With
+    ``named_kinds`` a kind may also be written as its protobuf name, such as ``SPAN_KIND_SERVER``.
 
     Writing the result partitioned by ``outcome`` fills the span table and the quarantine in one pass.
     """
@@ -106,7 +109,7 @@ def triage_messages(
     # The appended null stands for the accepted spans of the message.
     groups = F.array_append(F.filter(rejects, lambda group: F.size(group["span_positions"]) > 0), None)
     triaged = (
-        with_spans(messages, fields, require_ids=require_ids)
+        with_spans(messages, fields, require_ids=require_ids, named_kinds=named_kinds)
         .select(*_MESSAGE_COLUMNS, "payload", "spans", F.inline(groups))
         .withColumns(
             {"payload": F.when(is_reject, F.col("payload")), "spans": F.when(~is_reject, F.filter(spans, is_wanted))}
@@ -129,6 +132,23 @@ def rejected(triaged: DataFrame, *more_columns: str) -> DataFrame:
     return triaged.where(F.col("outcome") == REJECTED).select(*_MESSAGE_COLUMNS, *_REJECT_COLUMNS, *more_columns)
 
 
+def reduce_accepted(triaged: DataFrame, keys: Mapping[str, Column], *aggregates: Column) -> DataFrame:
+    """Aggregate the accepted spans by ``keys``, and pass every other row through as a group of its own.
+
+    One parse and one write then serve both a job's partial results and its quarantine.
+    """
+    is_accepted = F.col("outcome") == ACCEPTED
+    whole = F.when(~is_accepted, F.struct(*triaged.drop("outcome", *keys).columns)).alias("whole")
+    grouped = triaged.groupBy(*(key.alias(name) for name, key in keys.items()), "outcome", whole)
+    return grouped.agg(*aggregates).select("*", "whole.*").drop("whole")
+
+
+def with_record_ids(spans: DataFrame) -> DataFrame:
+    """Add the ids of a span table: the message as ``export_id``, and a ``record_id`` that counts up within it."""
+    first_record = F.shiftleft(F.shiftrightunsigned(F.xxhash64("message_id"), _POSITION_BITS + 2), _POSITION_BITS)
+    return spans.withColumns({"export_id": F.col("message_id"), "record_id": first_record + F.col("span_position")})
+
+
 def decode_spans(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS, *, keep_faulty: bool = False) -> DataFrame:
     """The accepted spans alone, for reports that keep no quarantine, or all spans of the readable messages."""
     # A plain generator would make Spark filter out empty lists beforehand, and parse again to do so.
@@ -137,7 +157,9 @@ def decode_spans(messages: DataFrame, fields: Sequence[str] = ALL_FIELDS, *, kee
     return spans.where(is_wanted).select(*_span_columns(fields, HTTP_STATUS_KEY))
 
 
-def with_spans(messages: DataFrame, fields: Sequence[str] = (), *, require_ids: bool = False) -> DataFrame:
+def with_spans(
+    messages: DataFrame, fields: Sequence[str] = (), *, require_ids: bool = False, named_kinds: bool = False
+) -> DataFrame:
     """Add ``spans``: the message's spans in document order, each with its ``fault``; null if it is unreadable.
 
     Only what decides a fault is typed here. The ``fields`` are left for after the spans have become rows, where
@@ -152,10 +174,16 @@ def with_spans(messages: DataFrame, fields: Sequence[str] = (), *, require_ids:
             entry["scopeSpans"].alias("scopes"),
         )
 
+    def kind(sent: Column) -> Column:
+        number = F.when(sent.isNull(), 0)
+        for value, name in {0: OTHER_KIND_NAME, **KIND_NAMES}.items() if named_kinds else ():
+            number = number.when(sent == f"SPAN_KIND_{name}", value)
+        return number.otherwise(json_integer(sent, "int")).alias("kind")
+
     def placed(resource: Column, scope: Column, span: Column) -> Column:
         return F.struct(
             resource["service_name"].alias("service_name"),
-            F.when(span["kind"].isNull(), 0).otherwise(json_integer(span["kind"], "int")).alias("kind"),
+            kind(span["kind"]),
             json_integer(span["startTimeUnixNano"]).alias("start_ns"),
             json_integer(span["endTimeUnixNano"]).alias("end_ns"),
             resource["attributes"].alias("sent_resource"),

@@ -24,6 +24,7 @@ from spanmill.functions.series import (
     store_name,
 )
 from spanmill.operators.metric_decoding import HISTOGRAM, SOURCE_COLUMNS, SUM, with_source
+from spanmill.operators.samples import DURATION_METRIC
 from spanmill.operators.temporality import with_running_total
 from spanmill.session import shuffle_partitions
 from spanmill.storage import materialize
@@ -32,7 +33,6 @@ COMPONENT_KEY = ["source_id", "component"]
 
 # The metrics that are derived from spans.
 CALLS_METRIC = "calls"
-DURATION_METRIC = "duration_milliseconds"
 EVENTS_METRIC = "events"
 EDGE_METRIC = "service_graph_request"
 
@@ -120,11 +120,6 @@ def span_metric_points(
     return _derived_points(histograms, dimensions, time, points)
 
 
-def event_metric_points(counters: DataFrame, dimensions: Sequence[str], time: Column) -> DataFrame:
-    """Cumulative event counters as metric points."""
-    return _derived_points(counters, dimensions, time, [_point(EVENTS_METRIC, F.col("event_count"))])
-
-
 def edge_metric_points(totals: DataFrame, buckets: LatencyBuckets, time: Column) -> DataFrame:
     """The totals of the service graph's edges as metric points. They belong to no single job."""
     points = [

@@ -10,6 +10,12 @@ TRACE_MESSAGES = "message_id bigint, topic_partition bigint, log_offset bigint,
 
 REJECTED_TRACES = "message_id bigint, arrival_ts timestamp, reason string, span_positions array<int>, payload string"
 
+TRIAGED_SPANS = f"""
+    {REJECTED_TRACES}, span_position int, service_name string, kind int, start_ns bigint, end_ns bigint,
+    trace_id string, span_id string
+"""
+LINKED_SPANS = f"{TRIAGED_SPANS}, parent_span_id string, status_code int"
+
 SPANS = f"""
     record_id bigint, export_id bigint, arrival_ts timestamp, service_name string,
     resource_attributes {ATTRIBUTES}, scope_name string, trace_id string, span_id string, parent_span_id string,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from enum import IntEnum
 from functools import reduce
 from operator import or_
 from typing import Protocol
@@ -10,19 +11,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas, storage
-from spanmill.operators.samples import with_sample_date, write_order
+from spanmill.operators.samples import with_sample_date
 from spanmill.sinks.tables import LoadTable
 
-STORE_SCHEMA = f"{schemas.STORED_SAMPLES}, write_count bigint"
+_WRITE = "struct<precedence: int, batch_id: bigint, sample_value: double, writer: string>"
+STORE_SCHEMA = f"{schemas.STORED_SAMPLES}, write_count bigint, writer string, precedence int, replaced {_WRITE}"
 
 Loads = dict[str, list[int]]
 
 
 class SampleSink(Protocol):
+    takes_corrections: bool
+    """Whether a load may hold times that are not later than those of its series in earlier loads."""
+
     def write(self, samples: DataFrame, load: int) -> None:
         """Take a load of identified samples. Loads have rising numbers, and one that is written again counts once."""
 
 
+class Precedence(IntEnum):
+    """Which writer wins where several wrote one series and time. Among equals the greater batch does."""
+
+    PUSHED = 0
+    STREAMED = 1
+    REBUILT = 2
+
+
 class SampleStore:
     """Appended loads and their compacted form. A read merges the two, so it is complete at every moment.
 
@@ -30,16 +43,26 @@ class SampleStore:
     compaction may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, writer: str = "default") -> None:
-        self.spark, self.path = spark, path
+    takes_corrections = True
+
+    def __init__(
+        self, spark: SparkSession, path: str, writer: str = "default", precedence: Precedence = Precedence.PUSHED
+    ) -> None:
+        self.spark, self.path, self.writer, self.precedence = spark, path, writer, precedence
         self.appended = self._appended_by(writer)
         self.compacted = LoadTable(spark, f"{path}/compacted", STORE_SCHEMA, "sample_date")
 
     def write(self, samples: DataFrame, load: int) -> None:
         """Append identified samples, without a shuffle. Unless they bring a ``batch_id``, later loads win."""
+        marks = {"write_count": 1, "writer": self.writer, "precedence": int(self.precedence), "replaced": None}
         if "batch_id" not in samples.columns:
-            samples = samples.withColumn("batch_id", F.lit(load))
-        self.appended.write(with_sample_date(samples).withColumn("write_count", F.lit(1)), load)
+            marks["batch_id"] = load
+        marked = with_sample_date(samples).withColumns({name: F.lit(value) for name, value in marks.items()})
+        self.appended.write(marked, load)
+
+    def append(self, samples: DataFrame) -> None:
+        """Write the writer's next load, for jobs that do not number their own."""
+        self.write(samples, self.appended.next_load())
 
     def compact(self) -> None:
         """Rewrite the dates with new appends into few sorted files.
@@ -56,13 +79,19 @@ class SampleStore:
             self.compacted.write(merged, generation, sort_by=order)
 
     def read(self) -> DataFrame:
-        """The winning write for each series and time, with the ``write_count`` of all writes to it."""
+        """The winning write for each series and time, with its ``writer`` and the ``write_count`` of all writes to it.
+
+        ``replaced`` is the best write of any other writer.
+        """
         generation, pending = self._pending()
         settled = self.compacted.read_latest(before=generation)
         if not pending:
             return settled
         return settled.where(~self._on_dates_of(pending)).unionByName(self._merged(generation, pending))
 
+    def _writers(self) -> list[str]:
+        return storage.names(self.spark, f"{self.path}/writers/*")
+
     def _appended_by(self, writer: str) -> LoadTable:
         return LoadTable(self.spark, f"{self.path}/writers/{writer}/appended", STORE_SCHEMA, "sample_date")
 
@@ -71,9 +100,8 @@ class SampleStore:
 
     def _pending(self) -> tuple[int, Loads]:
         """The generation that the next compaction writes, and each writer's loads that no finished one took in."""
-        generation = max(self.compacted.loads(), default=-1) + 1
-        pending = {}
-        for writer in storage.names(self.spark, f"{self.path}/writers/*"):
+        generation, pending = self.compacted.next_load(), {}
+        for writer in self._writers():
             marks = [name.split("_through_") for name in storage.names(self.spark, self._mark("*", writer, "*"))]
             taken = max((int(load) for made_by, load in marks if int(made_by) < generation), default=-1)
             if loads := [load for load in self._appended_by(writer).loads() if load > taken]:
@@ -86,14 +114,19 @@ class SampleStore:
     def _merged(self, generation: int, pending: Loads) -> DataFrame:
         settled = self.compacted.read_latest(before=generation).where(self._on_dates_of(pending))
         appended = [self._appended_by(writer).read_all(loads).drop("load") for writer, loads in pending.items()]
-        return (
+        key = ["timestamp_ms", "series_key", "metric_name", "sample_date"]
+        shared = [F.first("labels").alias("labels"), F.sum("write_count").alias("write_count")]
+        writes = F.array(F.struct("precedence", "batch_id", "sample_value", "writer"), "replaced")
+        best = (
             reduce(DataFrame.unionByName, appended, settled)
-            .groupBy("timestamp_ms", "series_key", "metric_name", "sample_date")
-            .agg(
-                F.first("labels").alias("labels"),
-                F.max(write_order()).alias("write"),
-                F.sum("write_count").alias("write_count"),
-            )
-            .select("*", "write.*")
-            .drop("write")
+            .select(*key, "labels", "write_count", F.posexplode(writes).alias("place", "write"))
+            .where(F.col("write").isNotNull())
+            .withColumn("write_count", F.when(F.col("place") == 0, F.col("write_count")))
+            .groupBy(*key, "write.writer")
+            .agg(*shared, F.array(F.max("write")).alias("writes"))
         )
+        if len(self._writers()) > 1:
+            ranked = F.sort_array(F.flatten(F.collect_list("writes")), asc=False)
+            best = best.groupBy(*key).agg(*shared, ranked.alias("writes"))
+        leading = [F.get("writes", 0).alias("write"), F.get("writes", 1).alias("replaced")]
+        return best.select(*key, "labels", "write_count", *leading).select("*", "write.*").drop("write")

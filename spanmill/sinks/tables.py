@@ -59,6 +59,9 @@ class LoadTable:
         """The finished loads, in order."""
         return sorted(map(int, storage.names(self.spark, self._marker("*"))))
 
+    def next_load(self) -> int:
+        return max(self.loads(), default=-1) + 1
+
     def has(self, load: int) -> bool:
         return storage.exists(self.spark, self._marker(load))
 
@@ -79,16 +82,16 @@ class LoadTable:
     def read_all(self, loads: Collection[int] | None = None, partitions: Iterable[str] = ("*",)) -> DataFrame:
         """The rows of these loads and partitions, by default all, with their ``load``. For tables that loads add to."""
         loads = self.loads() if loads is None else loads
-        return self._read([folder for name in partitions for _, folder in self._folders(loads, name)])
+        return self._read([folder for name in partitions for _, folder in self.folders(loads, name)])
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """Each partition as the latest load that covers it left it. For tables that loads replace."""
-        latest = dict(self._folders([load for load in self.loads() if before is None or load < before]))
+        latest = dict(self.folders([load for load in self.loads() if before is None or load < before]))
         return self._read(list(latest.values())).drop(_LOAD)
 
     def superseded_folders(self) -> list[str]:
         """The folders that ``read_latest`` needs neither now nor to repeat the latest load."""
-        folders = self._folders(self.loads()[:-1])
+        folders = self.folders(self.loads()[:-1])
         needed = dict(folders)
         return [folder for partition, folder in folders if folder != needed[partition]]
 
@@ -106,7 +109,25 @@ class LoadTable:
 
     def covered_by(self, loads: Collection[int]) -> Column:
         """A filter for the partitions that these loads cover."""
-        return self.in_partitions({partition.rpartition("=")[2] for partition, _ in self._folders(loads)})
+        return self.in_partitions({partition.rpartition("=")[2] for partition, _ in self.folders(loads)})
+
+    def folders(self, loads: Collection[int], partition: str = "*") -> list[tuple[str, str]]:
+        """The ``(partition folder, load folder)`` of these loads, in order. A single load needs no listing."""
+        if not loads:
+            return []
+        wanted = loads if isinstance(loads, range) else set(loads)
+        found = []
+        for folder in storage.glob(self.spark, self._folder(partition, min(wanted) if len(wanted) == 1 else "*")):
+            parent, _, load = folder.rpartition(f"/{_LOAD}=")
+            if int(load) in wanted:
+                found.append((int(load), parent, folder))
+        return [(parent, folder) for _, parent, folder in sorted(found)]
+
+    def discard_own(self, load: int) -> None:
+        """Remove a load that this run wrote itself."""
+        storage.discard(self.spark, self._marker(load))
+        for _, folder in self.folders([load]):
+            storage.discard(self.spark, folder)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -119,16 +140,6 @@ class LoadTable:
         parent = f"{self.path}/{self.partition_by}={partition}" if self.partition_by else self.path
         return f"{parent}/{_LOAD}={load}"
 
-    def _folders(self, loads: Collection[int], partition: str = "*") -> list[tuple[str, str]]:
-        """The ``(partition folder, load folder)`` of these loads, in order. A single load needs no listing."""
-        wanted = set(loads)
-        found = []
-        for folder in storage.glob(self.spark, self._folder(partition, min(wanted) if len(wanted) == 1 else "*")):
-            parent, _, load = folder.rpartition(f"/{_LOAD}=")
-            if int(load) in wanted:
-                found.append((int(load), parent, folder))
-        return [(parent, folder) for _, parent, folder in sorted(found)]
-
     def _read(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {_LOAD} bigint"
         if not folders:
@@ -155,6 +166,4 @@ class StateTable(LoadTable):
         self.write(rows, load)
         self._written.append(load)
         if len(self._written) > self.kept:
-            oldest = self._written.pop(0)
-            storage.discard(self.spark, self._marker(oldest))
-            storage.discard(self.spark, self._folder(None, oldest))
+            self.discard_own(self._written.pop(0))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
-from spanmill.functions.clock import utc_date
+from spanmill.functions.clock import MILLIS_PER_SECOND
 from spanmill.operators.metric_decoding import (
     TRIAGED_POINTS,
     accepted_points,
@@ -16,21 +16,25 @@ from spanmill.operators.metric_decoding import (
     triage_metric_messages,
     with_source,
 )
-from spanmill.operators.samples import STALE_AFTER_MS, with_sample_date
+from spanmill.operators.samples import STALE_AFTER_MS
 from spanmill.operators.translation import COMPONENT_KEY, component_series, component_values, with_cumulative_value
+from spanmill.sinks.journal import Journal, MergingTable
 from spanmill.sinks.sample_store import SampleSink
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
 from spanmill.storage import materialize, materialize_measured
+from spanmill.streaming.delivery import Delivery
 from spanmill.streaming.runtime import StreamRun
 
 _SENDER = ["service_name", "instance_id"]
 _ENTRY = ["timestamp_ms", *COMPONENT_KEY, *_SENDER, "is_delta"]
 _NAMES = ["series_key", "metric_name", "labels"]
-_LEDGER = f"""
-    sample_date date, timestamp_ms bigint, source_id binary, component int, service_name string, instance_id string,
-    is_delta boolean, request_id bigint, point_position int, value double, series_key string, metric_name string,
-    labels {schemas.LABELS}, sample_value double, is_changed boolean
+_SERIES = f"""
+    source_id binary, component int, series_id binary, series_key string, metric_name string, labels {schemas.LABELS}
+"""
+_LEDGER = """
+    sample_ts timestamp, timestamp_ms bigint, source_id binary, component int, service_name string, instance_id string,
+    is_delta boolean, request_id bigint, point_position int, value double, sample_value double, delivered double
 """
 
 
@@ -38,9 +42,10 @@ _LEDGER = f"""
 class AppMetricsJob:
     """A late or corrected point counts in its place, so it changes the running totals after it.
 
-    The ledger keeps every value with its total. A batch revises each of its senders from that sender's earliest new
-    point on, and delivers the samples that changed; the sink has to let a later load win. Only sources of one
-    sender can translate to the same series, so the revision also sees every collision.
+    The ledger keeps every value with its total, and the names of its series are kept once, apart from it. A batch
+    revises each of its senders from that sender's earliest new point on, and delivers the samples that changed. Those
+    that are not the newest of their series are corrections. Only sources of one sender can translate to the same
+    series, so the revision also sees every collision.
     """
 
     spark: SparkSession
@@ -50,7 +55,9 @@ class AppMetricsJob:
 
     def __post_init__(self) -> None:
         self.intake = LoadTable(self.spark, f"{self.output}/intake", TRIAGED_POINTS, "outcome")
-        self.ledger = LoadTable(self.spark, f"{self.output}/ledger", _LEDGER, "sample_date")
+        self.ledger = Journal(self.spark, f"{self.output}/ledger", _LEDGER, "sample_ts")
+        self.series = MergingTable(LoadTable(self.spark, f"{self.output}/series", _SERIES), lambda rows: rows)
+        self.delivery = Delivery(self.spark, self.output, self.sink)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
@@ -62,51 +69,61 @@ class AppMetricsJob:
 
     def _process(self, messages: DataFrame, load: int) -> None:
         self.intake.write(triage_metric_messages(messages), load)
-        if not self.ledger.has(load):
-            self.ledger.write(self._revised(with_source(accepted_points(self.intake.read_all([load])))), load)
-        samples = (
-            self.ledger.read_all([load])
-            .groupBy("timestamp_ms", *_NAMES)
-            .agg(F.max("sample_value").alias("sample_value"), F.bool_or("is_changed").alias("is_changed"))
+        points = with_source(accepted_points(self.intake.read_all([load])))
+        unnamed = points.join(self.series.read(before=load).select("source_id"), "source_id", "anti")
+        self.series.update(component_series(unnamed).withColumn("series_id", F.unhex(F.sha2("series_key", 256))), load)
+        if not self.ledger.table.has(load):
+            self.ledger.append(self._revised(points, load), load)
+        self._deliver(load)
+
+    def _deliver(self, load: int) -> None:
+        """Resolve collisions on narrow rows. The names join the samples only after the shuffles."""
+        time, series = F.col("timestamp_ms"), self.series.read(before=load + 1)
+        entries = self.ledger.read([load]).join(series.select(*COMPONENT_KEY, "series_id"), COMPONENT_KEY, "left")
+        changed = (
+            entries.groupBy("series_id", time)
+            .agg(F.max("sample_value").alias("sample_value"), F.max("delivered").alias("delivered"))
+            .where(~F.col("sample_value").eqNullSafe(F.col("delivered")))
         )
-        self.sink.write(samples.where("is_changed").drop("is_changed"), load)
-
-    def _revised(self, points: DataFrame) -> DataFrame:
-        """The ledger entries that the new points touch, with fresh totals. Names join them only after the shuffles."""
-        values = component_values(points, *_SENDER, "request_id", "point_position")
-        history = self._history(values)
-        entries = values.withColumn("is_anchor", F.lit(False)).unionByName(history, allowMissingColumns=True)
-        names = component_series(points).unionByName(history.where("not is_anchor"), allowMissingColumns=True)
+        names = series.select("series_id", *_NAMES).distinct()
+
+        def named(samples: DataFrame) -> DataFrame:
+            return samples.join(names, "series_id", "left").select(*_NAMES, time, "sample_value")
+
+        if self.delivery.takes_corrections:
+            self.delivery.send(named(changed), None, load)
+            return
+        sent = entries.where(F.col("delivered").isNotNull()).groupBy("series_id").agg(F.max(time).alias("sent_ms"))
+        changed, is_behind = materialize(changed.join(sent, "series_id", "left")), time <= F.col("sent_ms")
+        self.delivery.send(named(changed.where(~is_behind.eqNullSafe(True))), named(changed.where(is_behind)), load)
+
+    def _revised(self, points: DataFrame, load: int) -> DataFrame:
+        """The ledger entries that the new points touch, with fresh totals beside those that were ``delivered``."""
+        entries = component_values(points, *_SENDER, "request_id", "point_position").withColumn(
+            "is_anchor", F.lit(False)
+        )
+        history = self._history(entries, load) if load else self.ledger.read([])
         distinct = materialize(
-            entries.groupBy(*_ENTRY, "is_anchor")
+            entries.unionByName(history, allowMissingColumns=True)
+            .groupBy(*_ENTRY, "is_anchor")
             .agg(
                 F.max(F.struct("request_id", "point_position", "value")).alias("sent"),
                 F.max_by("sample_value", "load").alias("delivered"),
             )
             .select(*_ENTRY, "is_anchor", "sent.*", "delivered")
         )
-        return (
-            with_cumulative_value(distinct)
-            .where("not is_anchor")
-            .withColumn("is_changed", ~F.col("sample_value").eqNullSafe(F.col("delivered")))
-            .join(materialize(names.select(*COMPONENT_KEY, *_NAMES).distinct()), COMPONENT_KEY, "left")
-            .transform(with_sample_date)
-        )
+        totals = with_cumulative_value(distinct).where("not is_anchor")
+        return totals.withColumn("sample_ts", F.timestamp_millis("timestamp_ms"))
 
-    def _history(self, values: DataFrame) -> DataFrame:
+    def _history(self, values: DataFrame, load: int) -> DataFrame:
         """The entries from each sender's earliest new value on, and as anchors the totals just before that."""
         time, since = F.col("timestamp_ms"), F.col("since_ms")
-        dates = self.ledger.partitions()
-        if not dates:
-            return self.ledger.read_all().withColumn("is_anchor", F.lit(False))
-        reach_ms = F.min(since) - STALE_AFTER_MS
-        senders, (first_ms, first_date) = materialize_measured(
-            values.groupBy(*_SENDER).agg(F.min(time).alias("since_ms")),
-            F.struct(reach_ms, utc_date(reach_ms).cast("string")),
+        senders, first_ms = materialize_measured(
+            values.groupBy(*_SENDER).agg(F.min(time).alias("since_ms")), F.min(since)
         )
+        earlier_loads = range(0 if first_ms is None else load)
         recent = (
-            self.ledger.read_all(partitions=[date for date in dates if first_date and date >= first_date])
-            .where(time >= F.lit(first_ms).cast("bigint"))
+            self.ledger.read(earlier_loads, since=((first_ms or 0) - STALE_AFTER_MS) // MILLIS_PER_SECOND)
             .join(senders, _SENDER)
             .where(time >= since - STALE_AFTER_MS)
             .withColumn("is_anchor", time < since)

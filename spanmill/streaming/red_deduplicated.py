@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
-from spanmill.functions.clock import MICROS_PER_SECOND, plus_seconds, window_start
-from spanmill.functions.spans import SERVER, duration_ns
+from spanmill.functions.clock import MICROS_PER_SECOND, window_start
+from spanmill.functions.otlp import REJECTED
+from spanmill.functions.spans import SERVER, wide_duration_ns
 from spanmill.operators.ordering import session_slices
 from spanmill.operators.red import WINDOW_SECONDS
-from spanmill.operators.trace_decoding import ID_FIELDS, triage_messages
+from spanmill.operators.trace_decoding import ID_FIELDS, rejected, triage_messages
+from spanmill.sinks.journal import Journal, added_up, difference
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
-from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.runtime import StreamRun
+from spanmill.streaming.runtime import Step, StreamRun
 
 _KEYS = ("window_start", "service_name", "status")
 _TOTALS = ("request_count", "duration_ns", "repeat_count")
 _WINDOWS = """
-    window_start timestamp, service_name string, status string, request_count bigint, duration_ns bigint,
+    window_start timestamp, service_name string, status string, request_count bigint, duration_ns decimal(38,0),
     repeat_count bigint
 """
 
@@ -30,6 +31,9 @@ _WINDOWS = """
 class DeduplicatedRedJob:
     """A request is a repeat if one with the same ids, repeat or not, arrived at most ``memory_seconds`` before.
 
+    A step looks only that far around its new requests, so older ids are forgotten. A request that comes out of order
+    can turn a counted one into a repeat, which the step writes as a negative count.
+
     ``dropDuplicatesWithinWatermark`` does not fit: it keeps an arbitrary copy, does not count what it drops, and
     does not let a repeat prolong the memory.
     """
@@ -41,45 +45,45 @@ class DeduplicatedRedJob:
     memory_seconds: int = 1_200
 
     def __post_init__(self) -> None:
-        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
+        schema = f"{schemas.TRIAGED_SPANS}, http_status string"
+        self.requests = Journal(self.spark, f"{self.output}/requests", schema, "arrival_ts")
         self.table = LoadTable(self.spark, f"{self.output}/windows", _WINDOWS)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        triaged = triage_messages(run.read(self.source), [*ID_FIELDS, "http_status"], kinds=[SERVER])
-        requests = triaged.withColumn("is_pending", F.lit(True))
-        self.carried = carry_over(run, "windows", requests, self._close_windows, self.quarantine)
+        run.in_steps(self.source, self.requests, self._take, self._settle)
 
     def windows(self) -> DataFrame:
-        """The closed windows. Requests that came after their window had closed are added to it."""
-        return _added_up(self.table.read_all())
-
-    def _close_windows(self, requests: DataFrame, load: int, clock: Column) -> DataFrame:
-        arrival, closed_before = F.col("arrival_ts"), window_start(clock, self.window_seconds)
-        self.table.write(self._count(requests.where((arrival < closed_before) | ~F.col("is_pending"))), load)
-        return requests.where(arrival >= plus_seconds(closed_before, -self.memory_seconds)).withColumn(
-            "is_pending", F.col("is_pending") & (arrival >= closed_before)
-        )
-
-    def _count(self, requests: DataFrame) -> DataFrame:
-        """Count every pending request with ids as a repeat, and then correct that for the first of each chain."""
-        has_ids = F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
-        order = ["is_pending", "arrival_ts", "message_id", "span_position"]
-        delivery = F.struct(*order, "service_name", "http_status", "start_ns", "end_ns")
-        memory_us = self.memory_seconds * MICROS_PER_SECOND
-        chains = session_slices(
-            requests.where(has_ids), ID_FIELDS, F.unix_micros("arrival_ts"), memory_us, F.min(delivery).alias("first")
-        )
-        originals = chains.where(F.col("session_start") == F.col("first_time")).select("first.*")
+        """The counts per window. A duration beyond 64 bits reads as null."""
+        totals = added_up(self.table.read_all(), _KEYS, _TOTALS)
+        return totals.withColumn("duration_ns", F.col("duration_ns").try_cast("bigint"))
 
-        def entries(rows: DataFrame, counted: Column, repeated: Column) -> DataFrame:
-            window = window_start("arrival_ts", self.window_seconds)
-            values = [window, "service_name", "http_status", counted, counted * duration_ns(), repeated]
-            return rows.where("is_pending").select(*values).toDF(*_KEYS, *_TOTALS)
+    def rejects(self) -> DataFrame:
+        return rejected(self.requests.set_aside(REJECTED))
 
-        everything = entries(requests, (~has_ids).cast("int"), has_ids.cast("int"))
-        return _added_up(everything.unionByName(entries(originals, F.lit(1), F.lit(-1))))
+    def _take(self, messages: DataFrame, load: int) -> None:
+        self.requests.append(triage_messages(messages, [*ID_FIELDS, "http_status"], kinds=[SERVER]), load)
 
+    def _settle(self, step: Step) -> None:
+        """Count every new request with ids as a repeat, and correct that for the first of each chain."""
+        has_ids = F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
+        new = self.requests.read(step.new_loads)
+        nearby = self.requests.read(step.old_loads, step.since - self.memory_seconds, step.until + self.memory_seconds)
+        old = nearby.join(new.select(*ID_FIELDS).distinct(), list(ID_FIELDS), "semi")
+
+        everything = self._entries(new, (~has_ids).cast("int"), has_ids.cast("int"))
+        now = everything.unionByName(self._originals(old.unionByName(new.where(has_ids))))
+        self.table.write(difference(now, self._originals(old), _TOTALS), step.number)
+
+    def _originals(self, requests: DataFrame) -> DataFrame:
+        order = ["arrival_ts", "message_id", "span_position"]
+        first = F.min(F.struct(*order, "service_name", "http_status", "start_ns", "end_ns")).alias("first")
+        memory_us = self.memory_seconds * MICROS_PER_SECOND
+        chains = session_slices(requests, ID_FIELDS, F.unix_micros("arrival_ts"), memory_us, first)
+        originals = chains.where(F.col("session_start") == F.col("first_time")).select("first.*")
+        return self._entries(originals, F.lit(1), F.lit(-1))
 
-def _added_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    def _entries(self, requests: DataFrame, counted: Column, repeated: Column) -> DataFrame:
+        window = window_start("arrival_ts", self.window_seconds)
+        values = [window, "service_name", "http_status", counted, counted * wide_duration_ns(), repeated]
+        return requests.select(*values).toDF(*_KEYS, *_TOTALS)

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import schemas
 from spanmill.functions.clock import plus_seconds, window_start
+from spanmill.functions.otlp import ACCEPTED, REJECTED
 from spanmill.functions.spans import SERVER
-from spanmill.operators.red import WINDOW_SECONDS, event_time, red_partials
-from spanmill.operators.trace_decoding import triage_messages
+from spanmill.operators.red import PARTIAL_VALUES, WINDOW_SECONDS, event_time, partial_sums
+from spanmill.operators.trace_decoding import reduce_accepted, rejected, triage_messages
+from spanmill.sinks.journal import Journal, added_up
 from spanmill.sources.streams import Source
-from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import StreamRun
 
 LATE, FUTURE = "late", "future"
 
-_WINDOWS = """
-    window_start timestamp, service_name string, http_status string, span_count bigint, duration_ns decimal(38,0)
-"""
-_SET_ASIDE = """
-    message_id bigint, span_position int, arrival_ts timestamp, service_name string, http_status string,
-    start_ns bigint, end_ns bigint
+_PARTIALS = f"""
+    window_start timestamp, service_name string, http_status string, span_count bigint, duration_ns decimal(38,0),
+    span_position int, start_ns bigint, end_ns bigint, {schemas.REJECTED_TRACES}
 """
 
 
@@ -30,8 +29,9 @@ _SET_ASIDE = """
 class EventTimeRedJob:
     """Counts each request in the window of its end time, if it arrives in time for that window.
 
-    Whether it does is decided by its own arrival and not by a watermark, so the verdict does not depend on
-    batching, and a sender whose clock runs ahead cannot make others late.
+    Whether it does is decided by its own arrival and not by a watermark, so the verdict does not depend on batching,
+    and a sender whose clock runs ahead cannot make others late. Each batch writes its share of the windows, and the
+    job remembers nothing.
     """
 
     spark: SparkSession
@@ -42,47 +42,46 @@ class EventTimeRedJob:
     earliness_seconds: int = 60
 
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.partials = Journal(self.spark, f"{self.output}/windows", _PARTIALS, "window_start")
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        arrival, window = F.col("arrival_ts"), self._window_start()
-        outcome = (
-            F.when(arrival > plus_seconds(window, self.window_seconds + self.lateness_seconds), LATE)
-            .when(arrival < plus_seconds(window, -self.earliness_seconds), FUTURE)
-            .otherwise(F.col("outcome"))
-        )
-        triaged = triage_messages(run.read(self.source), ["http_status"], kinds=[SERVER])
-        on_time = self.intake.start(run, triaged.withColumn("outcome", outcome)).withColumn("event_ts", event_time())
-        # Requests that are on time at the same moment are at most this far apart, so the watermark drops none.
-        spread_seconds = self.earliness_seconds + 2 * self.window_seconds + self.lateness_seconds
-        windows = red_partials(
-            run.watermarked(on_time, "event_ts", spread_seconds), F.window("event_ts", f"{self.window_seconds} seconds")
-        )
-        closed = windows.withColumn("window_start", F.col("window.start")).drop("window")
-        run.append_to("windows", closed, f"{self.output}/windows")
+        run.for_each_batch("windows", run.read(self.source), self._take)
 
     def windows(self) -> DataFrame:
-        """The closed windows of the requests that were on time."""
-        return self.spark.read.schema(_WINDOWS).parquet(f"{self.output}/windows")
+        """The windows of the requests that were on time."""
+        return added_up(self.partials.read(), ["window_start", "service_name", "http_status"], PARTIAL_VALUES)
 
     def set_aside(self) -> DataFrame:
         """The side output: each request whose ``outcome`` is late or future."""
-        return self.intake.read(_SET_ASIDE).where(F.col("outcome").isin(LATE, FUTURE))
+        return self.partials.set_aside(LATE, FUTURE).drop("reason", "span_positions", "payload")
+
+    def rejects(self) -> DataFrame:
+        return rejected(self.partials.set_aside(REJECTED))
 
     def report(self) -> DataFrame:
-        """The closed windows together with the number of requests that each missed."""
-        return (
-            self.set_aside()
-            .withColumn("window_start", self._window_start())
-            .unionByName(self.windows(), allowMissingColumns=True)
-            .groupBy("window_start", "service_name", F.col("http_status").alias("status"))
-            .agg(
-                F.zeroifnull(F.sum("span_count")).alias("request_count"),
-                F.zeroifnull(F.sum("duration_ns")).cast("bigint").alias("duration_ns"),
-                *(F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_count") for outcome in (LATE, FUTURE)),
-            )
+        """The windows together with the number of requests that each missed."""
+        totals = {
+            "request_count": ("span_count", ACCEPTED),
+            "duration_ns": ("duration_ns", ACCEPTED),
+            "late_count": ("span_count", LATE),
+            "future_count": ("span_count", FUTURE),
+        }
+        sums = [
+            F.sum(F.when(F.col("outcome") == outcome, F.col(value)).otherwise(0)).try_cast("bigint").alias(name)
+            for name, (value, outcome) in totals.items()
+        ]
+        on_time = self.partials.read().withColumn("outcome", F.lit(ACCEPTED))
+        everything = on_time.unionByName(self.partials.set_aside(LATE, FUTURE))
+        return everything.groupBy("window_start", "service_name", F.col("http_status").alias("status")).agg(*sums)
+
+    def _take(self, messages: DataFrame, load: int) -> None:
+        arrival, window = F.col("arrival_ts"), window_start(event_time(), self.window_seconds)
+        outcome = (
+            F.when(arrival > plus_seconds(window, self.window_seconds + self.lateness_seconds), LATE)
+            .when(arrival < plus_seconds(window, -self.earliness_seconds), FUTURE)
+            .otherwise(F.col("outcome"))
         )
-
-    def _window_start(self) -> Column:
-        return window_start(event_time(), self.window_seconds)
+        triaged = triage_messages(messages, ["http_status"], kinds=[SERVER]).withColumn("outcome", outcome)
+        keys = {"window_start": window, "service_name": F.col("service_name"), "http_status": F.col("http_status")}
+        self.partials.append(reduce_accepted(triaged, keys, *partial_sums()), load)

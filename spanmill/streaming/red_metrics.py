@@ -5,30 +5,37 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.functions.clock import plus_seconds, window_start
-from spanmill.functions.spans import HTTP_STATUS_KEY, SERVER
-from spanmill.operators.red import METRIC_PREFIX, WINDOW_SECONDS, red_partials, red_samples
+from spanmill import schemas
+from spanmill.functions.clock import MILLIS_PER_SECOND, moment, plus_seconds, window_start
+from spanmill.functions.otlp import REJECTED
+from spanmill.functions.spans import HTTP_STATUS_KEY, SERVER, span_kind
+from spanmill.operators.red import METRIC_PREFIX, PARTIAL_VALUES, RED_KEYS, WINDOW_SECONDS, partial_sums, red_samples
 from spanmill.operators.samples import identify
-from spanmill.operators.trace_decoding import accepted, triage_messages
+from spanmill.operators.trace_decoding import reduce_accepted, rejected, triage_messages
+from spanmill.sinks.journal import Journal, added_up
 from spanmill.sinks.sample_store import SampleSink
 from spanmill.sources.streams import Source
-from spanmill.streaming.intake import Intake
-from spanmill.streaming.runtime import Mode, StreamRun
+from spanmill.streaming.delivery import Delivery
+from spanmill.streaming.runtime import Step, StreamRun
 
-_REQUESTS = "arrival_ts timestamp, service_name string, kind int, http_status string, start_ns bigint, end_ns bigint"
+_KEYS = ["window_start", *RED_KEYS]
+_PARTIALS = f"""
+    window_start timestamp, service_name string, span_kind string, http_status string, span_count bigint,
+    duration_ns decimal(38,0), {schemas.REJECTED_TRACES}
+"""
 
 
 @dataclass
 class RedMetricsJob:
-    """Windows the requests by arrival time and delivers each window once, stamped with its end.
+    """Windows the requests by arrival time, and delivers each window when it closes, stamped with its end.
 
-    The samples depend on the input alone, so a replay gives the same ones. The spans' own times only give their
-    durations, and no span is too old to count. Rejects are kept under ``output``.
+    A batch is reduced to a count and a sum per series and window before anything is written. The samples depend on the
+    input alone. The spans' own times only give their durations, and no span is too old to count: one that comes after
+    its window has closed corrects that window. Rejects are kept under ``output``.
     """
 
     spark: SparkSession
@@ -40,62 +47,67 @@ class RedMetricsJob:
     kinds: Sequence[int] = (SERVER,)
     status_key: str = HTTP_STATUS_KEY
 
+    by_wall_clock = False
+
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.partials = Journal(self.spark, f"{self.output}/partials", _PARTIALS, "window_start")
+        self.delivery = Delivery(self.spark, self.output, self.sink)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        partials = red_partials(run.watermarked(self._requests(run)), self._window("arrival_ts"))
-        self._deliver(run, red_samples(partials, F.col("window.end"), self.prefix))
-
-    def recount(self, start: datetime, end: datetime) -> DataFrame:
-        """The identified samples of the windows that start in this range, counted afresh from the intake table.
-
-        That table also holds the requests that came too far out of order for the stream, so this corrects their
-        windows in any sink that takes corrections.
-        """
-        window = window_start("arrival_ts", self.window_seconds)
-        requests = accepted(self.intake.read(_REQUESTS)).where(
-            F.col("arrival_ts").between(start, end + timedelta(seconds=self.window_seconds))
-        )
-        partials = red_partials(requests.where((window >= start) & (window < end)), window)
-        return identify(red_samples(partials, plus_seconds("window_start", self.window_seconds), self.prefix))
-
-    def _requests(self, run: StreamRun) -> DataFrame:
-        triaged = triage_messages(run.read(self.source), ["http_status"], kinds=self.kinds, status_key=self.status_key)
-        return self.intake.start(run, triaged)
-
-    def _window(self, column: str) -> Column:
-        return F.window(column, f"{self.window_seconds} seconds")
-
-    def _deliver(self, run: StreamRun, samples: DataFrame) -> None:
-        def write(rows: DataFrame, load: int, _newest: Column) -> None:
-            self.sink.write(identify(rows), load)
-
-        run.for_each_result("samples", samples, F.timestamp_millis("timestamp_ms"), write)
+        timing = (self.window_seconds, self.sink.takes_corrections, self.by_wall_clock)
+        run.in_steps(self.source, self.partials, self._take, self._settle, *timing)
+
+    def rejects(self) -> DataFrame:
+        """The quarantined messages, each with its reason and payload."""
+        return rejected(self.partials.set_aside(REJECTED))
+
+    def _clock(self) -> Column:
+        """The time that chooses a request's window."""
+        return F.col("arrival_ts")
+
+    def _stamp(self, step: Step) -> Column:
+        return plus_seconds("window_start", self.window_seconds)
+
+    def _take(self, messages: DataFrame, load: int) -> None:
+        triaged = triage_messages(messages, ["http_status"], kinds=self.kinds, status_key=self.status_key)
+        keys = [
+            window_start(self._clock(), self.window_seconds),
+            F.col("service_name"),
+            span_kind(),
+            F.col("http_status"),
+        ]
+        self.partials.append(reduce_accepted(triaged, dict(zip(_KEYS, keys, strict=True)), *partial_sums()), load)
+
+    def _settle(self, step: Step) -> None:
+        def samples(partials: DataFrame) -> DataFrame:
+            return identify(red_samples(added_up(partials, _KEYS, PARTIAL_VALUES), self._stamp(step), self.prefix))
+
+        if min(step.closed_until, step.horizon) <= step.open_since and not step.has_late_rows:
+            return
+        corrections = None
+        if step.has_late_rows:
+            late = self.partials.read(step.new_loads, until=step.open_since)
+            corrections = samples(
+                self.partials.read(step.all_loads, step.since, step.open_since).join(late, _KEYS, "semi")
+            )
+        closing = self.partials.read(step.all_loads, step.open_since, step.closed_until)
+        self.delivery.send(samples(closing), corrections, step.number)
 
 
 class WallClockRedJob(RedMetricsJob):
     """Windows the requests by the time at which they are processed, and stamps samples when they are emitted.
 
-    A watermark only moves when rows come. A heartbeat row in every micro-batch closes the windows while the input
-    is idle too; having no duration, it gives no sample.
+    Windows close by the wall clock, also while no input comes. A drain waits for the end of its last window.
     """
 
-    def start(self, run: StreamRun) -> None:
-        run.claim(self.output)
-        requests = self._requests(run)
-        beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-        # Literal nulls would be folded out of the state's key in a batch without requests; parsed ones stay.
-        blank = F.from_json(F.to_json(F.struct("value")), requests.schema).alias("blank")
-        stamped = (
-            requests.unionByName(beats.select(blank).select("blank.*"))
-            .withColumn("processed_ts", F.current_timestamp())
-            .withWatermark("processed_ts", "0 seconds")
-        )
-        partials = red_partials(stamped, self._window("processed_ts")).where(F.col("duration_ns").isNotNull())
-        samples = red_samples(partials, F.current_timestamp(), self.prefix)
-        self._deliver(run, samples)
-        if run.mode is Mode.DRAIN:
-            time.sleep(self.window_seconds - time.time() % self.window_seconds)
-            self._deliver(run, samples)
+    by_wall_clock = True
+
+    def _clock(self) -> Column:
+        return moment(int(time.time()))
+
+    def _stamp(self, step: Step) -> Column:
+        """The present. Windows that close together are a millisecond apart, as a series has one value at a time."""
+        time.sleep(max(step.closed_until - time.time(), 0))
+        windows_after = (step.closed_until - F.unix_seconds(super()._stamp(step))) / self.window_seconds
+        return F.timestamp_millis(int(time.time() * MILLIS_PER_SECOND) - windows_after.cast("bigint"))

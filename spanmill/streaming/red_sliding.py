@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.functions.spans import SERVER
-from spanmill.operators.red import red_figures
-from spanmill.operators.trace_decoding import triage_messages
+from spanmill import schemas
+from spanmill.functions.clock import window_start
+from spanmill.functions.otlp import REJECTED
+from spanmill.functions.spans import SERVER, is_error_status, wide_duration_ns
+from spanmill.operators.red import in_seconds, partial_sums
+from spanmill.operators.trace_decoding import reduce_accepted, rejected, triage_messages
+from spanmill.sinks.journal import Journal
 from spanmill.sources.streams import Source
-from spanmill.streaming.intake import Intake
 from spanmill.streaming.runtime import StreamRun
 
-_WINDOWS = """
-    service_name string, window_start timestamp, request_count bigint, request_rate double, error_ratio double,
-    mean_seconds double, max_seconds double
+_PANES = f"""
+    pane_start timestamp, service_name string, span_count bigint, error_count bigint, duration_ns decimal(38,0),
+    max_ns decimal(38,0), {schemas.REJECTED_TRACES}
 """
 
 
 @dataclass
 class SlidingRedJob:
-    """Writes each overlapping window of arrival time once, when it closes."""
+    """Each batch writes its share of the panes of arrival time, from which the overlapping windows are put together.
+
+    A request is thus written once however many windows it falls in, and it counts whenever it comes.
+    """
 
     spark: SparkSession
     source: Source
@@ -31,15 +38,38 @@ class SlidingRedJob:
     slide_seconds: int = 60
 
     def __post_init__(self) -> None:
-        self.intake = Intake(self.spark, f"{self.output}/intake")
+        self.panes = Journal(self.spark, f"{self.output}/panes", _PANES, "pane_start")
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        requests = self.intake.start(run, triage_messages(run.read(self.source), ["http_status"], kinds=[SERVER]))
-        window = F.window("arrival_ts", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
-        figures = red_figures(run.watermarked(requests), [window, "service_name"], self.window_seconds)
-        closed = figures.withColumn("window_start", F.col("window.start")).drop("window")
-        run.append_to("windows", closed, f"{self.output}/windows")
+        run.for_each_batch("panes", run.read(self.source), self._take)
 
     def windows(self) -> DataFrame:
-        return self.spark.read.schema(_WINDOWS).parquet(f"{self.output}/windows")
+        window = F.window("pane_start", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
+        request_count = F.sum("span_count")
+        return (
+            self.panes.read()
+            .withColumn("window_start", window["start"])
+            .groupBy("service_name", "window_start")
+            .agg(
+                request_count.alias("request_count"),
+                (request_count / self.window_seconds).alias("request_rate"),
+                (F.sum("error_count") / request_count).alias("error_ratio"),
+                (in_seconds(F.sum("duration_ns")) / request_count).alias("mean_seconds"),
+                in_seconds(F.max("max_ns")).alias("max_seconds"),
+            )
+        )
+
+    def rejects(self) -> DataFrame:
+        return rejected(self.panes.set_aside(REJECTED))
+
+    def _take(self, messages: DataFrame, load: int) -> None:
+        pane = window_start("arrival_ts", math.gcd(self.window_seconds, self.slide_seconds))
+        shares = reduce_accepted(
+            triage_messages(messages, ["http_status"], kinds=[SERVER]),
+            {"pane_start": pane, "service_name": F.col("service_name")},
+            *partial_sums(),
+            F.count_if(is_error_status("http_status")).alias("error_count"),
+            F.max(wide_duration_ns()).alias("max_ns"),
+        )
+        self.panes.append(shares, load)

@@ -1,26 +1,34 @@
-"""How the queries of a streaming job are started, paced and brought to an end."""
+"""How a streaming job is started, paced and brought to an end.
+
+No job has a watermark, because nothing promises that its input comes in order. A micro-batch only appends its rows,
+reduced as far as the job allows, to a journal. A *step* then works out what the new rows add to the results, and what
+they change in earlier ones, from the stretch of the journal around them. Late input thus costs more, but counts in
+full.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
+import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass, field
 from enum import Enum
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spanmill import storage
 from spanmill.session import stream_settings
+from spanmill.sinks.journal import Journal
 from spanmill.sources.streams import Source
 
-END_OF_INPUT = datetime(9000, 1, 1, tzinfo=UTC)
+USUAL_DISORDER_SECONDS = 30
 
 _POLL_SECONDS = 5
 _log = logging.getLogger(__name__)
@@ -28,15 +36,11 @@ _log = logging.getLogger(__name__)
 
 class Mode(Enum):
     CONTINUOUS = "continuous"
-    """Run until stopped."""
+    """Run until stopped, with a step after every micro-batch."""
     CATCH_UP = "catch-up"
-    """Process what is waiting and stop. Open windows stay in the checkpoint for the next run."""
+    """Take all that is waiting, make one step, and stop. Open windows stay for the next run."""
     DRAIN = "drain"
-    """Process what is waiting as the last input there will be, and close every window."""
-
-
-class LateInputError(RuntimeError):
-    """Input came further out of arrival order than the run allows, so closed windows lack it."""
+    """Take all that is waiting, make one step that closes every window, and stop."""
 
 
 class StreamJob(Protocol):
@@ -44,21 +48,61 @@ class StreamJob(Protocol):
         """Start the job's queries. Unless the run is continuous, this returns when they have ended."""
 
 
+@dataclass(frozen=True)
+class Step:
+    """Work on some new loads of a journal. It is saved before it starts, so a repeat does the same.
+
+    Times are in epoch seconds. The new rows lie from ``since`` up to ``until``, and all rows so far before ``horizon``.
+    The step closes the windows from ``open_since`` up to ``closed_until``; earlier ones were closed before it.
+    """
+
+    number: int
+    first_load: int
+    next_load: int
+    since: int
+    until: int
+    horizon: int
+    open_since: int
+    closed_until: int
+    has_closed: bool
+
+    @property
+    def old_loads(self) -> range:
+        return range(self.first_load)
+
+    @property
+    def new_loads(self) -> range:
+        return range(self.first_load, self.next_load)
+
+    @property
+    def all_loads(self) -> range:
+        return range(self.next_load)
+
+    @property
+    def has_late_rows(self) -> bool:
+        """Whether a new row belongs to a window that was already closed."""
+        return self.since < min(self.until, self.open_since)
+
+
 @dataclass
 class StreamRun:
-    """One run of a job. Its queries keep their positions and state under ``checkpoint``.
+    """One run of a job. Its queries keep their positions under ``checkpoint``.
 
-    Arrival time drives the jobs. It only rises within a topic partition, but partitions are not read in step:
-    ``disorder_seconds`` is how far a record may lie behind the newest one of an earlier micro-batch.
+    A window closes ``disorder_seconds`` after the newest arrival has passed its end. Input that is later still
+    corrects it. A sink that takes no corrections cannot be told, so without ``disorder_seconds`` a catch-up run closes
+    nothing for it, while a continuous one assumes 30. With ``idle_flush`` the wall clock closes windows while a
+    continuous run has no input. With ``retention_seconds`` the run removes its history of that age, after which input
+    for that time can no longer be related to it.
     """
 
     spark: SparkSession
     checkpoint: str
     mode: Mode = Mode.CATCH_UP
     trigger_seconds: float = 5
-    disorder_seconds: int = 30
+    disorder_seconds: int | None = None
+    idle_flush: bool = False
+    retention_seconds: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _late_rows: dict[tuple[str, int], int] = field(default_factory=dict, init=False)
 
     @cached_property
     def job_id(self) -> str:
@@ -74,30 +118,7 @@ class StreamRun:
         storage.touch(self.spark, f"{output}/_written-by/{self.job_id}")
 
     def read(self, source: Source) -> DataFrame:
-        """The source as a stream. A drain takes it in one batch, so that its end cannot overtake its rows."""
-        return source.stream(self.spark, paced=self.mode is not Mode.DRAIN)
-
-    def with_end_of_input(self, stream: DataFrame, column: str = "arrival_ts") -> DataFrame:
-        """The stream and, in a drain, one more row whose only value is ``END_OF_INPUT`` in ``column``."""
-        folder = f"{self.checkpoint}/end-of-input"
-        storage.make_folder(self.spark, folder)
-        if storage.exists(self.spark, f"{folder}/end.json"):
-            if self.mode is not Mode.DRAIN:
-                raise ValueError(f"The job at {self.checkpoint} was drained. Give it a new checkpoint and output.")
-        elif self.mode is Mode.DRAIN:
-            storage.write_text(self.spark, f"{folder}/end.json", json.dumps({column: END_OF_INPUT.isoformat()}))
-        # Spark prunes a source that has no rows in a batch, and saved state must have one schema either way.
-        nullable = stream.select(*(F.when(is_input(column), F.col(name)).alias(name) for name in stream.columns))
-        return nullable.unionByName(self.spark.readStream.schema(nullable.schema).json(folder))
-
-    def watermarked(self, stream: DataFrame, column: str = "arrival_ts", lateness_seconds: int = 0) -> DataFrame:
-        """The stream with a watermark on ``column`` that a drain moves past every window."""
-        delay = f"{lateness_seconds + self.disorder_seconds} seconds"
-        return self.with_end_of_input(stream, column).withWatermark(column, delay).where(is_input(column))
-
-    def append_to(self, name: str, stream: DataFrame, path: str, *partition_by: str) -> None:
-        """Append the stream to a Parquet table, exactly once."""
-        self.start(name, stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        return source.stream(self.spark)
 
     def for_each_batch(self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
         """Call ``process`` with each micro-batch and its number. After a failure the last call is repeated."""
@@ -108,21 +129,43 @@ class StreamRun:
 
         self.start(name, stream.writeStream.foreachBatch(tidily))
 
-    def for_each_result(
-        self, name: str, stream: DataFrame, time: Column, process: Callable[[DataFrame, int, Column], None]
+    def in_steps(
+        self,
+        source: Source,
+        journal: Journal,
+        take: Callable[[DataFrame, int], None],
+        settle: Callable[[Step], None],
+        window_seconds: int = 1,
+        takes_corrections: bool = True,
+        by_wall_clock: bool = False,
     ) -> None:
-        """Call ``process`` with each non-empty micro-batch as a table, its number, and its greatest ``time``.
+        """Let ``take`` append each micro-batch to the journal as a load, and ``settle`` work on the loads in steps.
 
-        Stateful operators run exactly once this way, and ``process`` gets adaptive planning, which Spark turns off
-        inside a stateful query.
+        Windows close by the times in the journal, or ``by_wall_clock`` if that is where those times come from.
         """
+        disorder = 0 if by_wall_clock else self.disorder_seconds
+        if disorder is None and (takes_corrections or self.mode is not Mode.CATCH_UP):
+            disorder = USUAL_DISORDER_SECONDS
+        if disorder is None:
+            _log.warning("The sink takes no corrections and no disorder is given, so windows stay open until a drain.")
+        steps = _Steps(self, journal, settle, window_seconds, disorder, by_wall_clock)
+        steps.finish_last()
+
+        if self.mode is not Mode.CONTINUOUS:
+            self.for_each_batch("intake", self.read(source), take)
+            steps.advance(journal.table.next_load())
+            return
 
-        def staged(batch: DataFrame, load: int) -> None:
-            rows, newest_us = storage.materialize_measured(batch, F.max(F.unix_micros(time)), self.spark)
-            if newest_us is not None:
-                process(rows, load, F.timestamp_micros(F.lit(newest_us)))
+        def take_and_settle(batch: DataFrame, load: int) -> None:
+            with steps.lock:
+                take(batch, load)
+                steps.advance(load + 1)
 
-        self.for_each_batch(name, stream, staged)
+        self.for_each_batch("intake", self.read(source), take_and_settle)
+        if self.idle_flush or by_wall_clock:
+            # A source that always has news serves as a timer, which fails and stops with the job's other queries.
+            beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+            self.for_each_batch("timer", beats, lambda *_: steps.tick())
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start one query of the job. Unless the run is continuous, also wait for its end."""
@@ -130,18 +173,14 @@ class StreamRun:
         trigger = {"processingTime": f"{self.trigger_seconds} seconds"} if is_continuous else {"availableNow": True}
         with stream_settings(self.spark):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
-        if is_continuous:
-            return
-        self.await_termination()
-        if self._late_rows:
-            raise LateInputError(f"Query {name} got input more than {self.disorder_seconds} s out of arrival order.")
+        if not is_continuous:
+            self.await_termination()
 
     def await_termination(self) -> None:
-        """Wait until a query ends, stop the others, and raise what made it fail. Late input is logged meanwhile."""
+        """Wait until a query ends, stop the others, and raise what made it fail."""
         try:
             while self.queries and not any(query.awaitTermination(_POLL_SECONDS) for query in self.queries):
-                self._report_late_rows()
-            self._report_late_rows()
+                continue
         finally:
             self.stop()
 
@@ -149,16 +188,75 @@ class StreamRun:
         while self.queries:
             self.queries.pop().stop()
 
-    def _report_late_rows(self) -> None:
-        for query in self.queries:
-            for progress in query.recentProgress:
-                batch = (query.id, progress.batchId)
-                late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if late and batch not in self._late_rows:
-                    self._late_rows[batch] = late
-                    _log.error("Batch %d had %d groups behind the watermark; backfill their windows.", batch[1], late)
 
-
-def is_input(column: str = "arrival_ts") -> Column:
-    """False for the row that marks the end of the input."""
-    return F.col(column) < F.lit(END_OF_INPUT)
+@dataclass
+class _Steps:
+    """Plans the steps of a run, and records them in its checkpoint."""
+
+    run: StreamRun
+    journal: Journal
+    settle: Callable[[Step], None]
+    window_seconds: int
+    disorder_seconds: int | None
+    by_wall_clock: bool
+
+    def __post_init__(self) -> None:
+        self.spark = self.run.spark
+        number = max(map(int, storage.names(self.spark, self._path("planned", "*"))), default=None)
+        saved = None if number is None else storage.read_text(self.spark, self._path("planned", number))
+        self.last = saved and Step(**json.loads(saved))
+        self.lock = threading.Lock()
+        self._idle_since = time.monotonic()
+
+    def finish_last(self) -> None:
+        if self.last and not storage.exists(self.spark, self._path("done", self.last.number)):
+            with storage.intermediate_tables(self.spark):
+                self.settle(self.last)
+            storage.touch(self.spark, self._path("done", self.last.number))
+
+    def advance(self, next_load: int) -> None:
+        """Make a step for the loads before ``next_load`` that no step has taken yet."""
+        loads, second = range(self.last.next_load if self.last else 0, next_load), F.unix_seconds(self.journal.time)
+        since, until = self.journal.read(loads).agg(F.min(second), F.max(second) + 1).first()
+        if since is not None:
+            self._make(self._plan(loads, since, until))
+        elif self.last:
+            self._make(self._plan(loads, self.last.horizon, self.last.horizon))
+        self._idle_since = time.monotonic()
+
+    def tick(self) -> None:
+        """Let the time that the run has been waiting for input close further windows."""
+        with self.lock:
+            if last := self.last:
+                no_loads = range(last.next_load, last.next_load)
+                self._make(self._plan(no_loads, last.horizon, last.horizon, int(time.monotonic() - self._idle_since)))
+
+    def _plan(self, loads: range, since: int, until: int, idle_seconds: int = 0) -> Step:
+        last, window = self.last, self.window_seconds
+        number, horizon, open_since, had_closed = 0, until, since - since % window, False
+        if last:
+            number, horizon, had_closed = last.number + 1, max(until, last.horizon), last.has_closed
+            open_since = last.closed_until if had_closed else min(open_since, last.closed_until)
+        if self.run.mode is Mode.DRAIN:
+            clock = horizon + window - 1
+        elif self.by_wall_clock:
+            clock = int(time.time())
+        else:
+            clock = open_since if self.disorder_seconds is None else horizon - 1 - self.disorder_seconds + idle_seconds
+        closed_until = max(clock - clock % window, open_since)
+        has_closed = had_closed or closed_until > open_since
+        return Step(number, loads.start, loads.stop, since, until, horizon, open_since, closed_until, has_closed)
+
+    def _make(self, step: Step) -> None:
+        if step.since == step.until and step.open_since == step.closed_until:
+            return
+        storage.write_text(self.spark, self._path("planned", step.number), json.dumps(asdict(step)))
+        self.last = step
+        self.finish_last()
+        if (retention := self.run.retention_seconds) is not None:
+            if step.has_late_rows and step.since < step.open_since - retention:
+                _log.error("Step %d has rows older than the retained history; backfill their time.", step.number)
+            self.journal.forget(step.closed_until - retention)
+
+    def _path(self, state: str, number: int | str) -> str:
+        return f"{self.run.checkpoint}/steps/{state}/{number}"

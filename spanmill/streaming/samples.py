@@ -11,17 +11,19 @@ from spanmill import schemas
 from spanmill.functions.otlp import ACCEPTED, REJECTED
 from spanmill.functions.series import finite_or_null
 from spanmill.operators.ordering import in_ranges, with_max_before
-from spanmill.operators.samples import identify, nameless
+from spanmill.operators.samples import NO_NAME, identify, is_named, nameless
+from spanmill.sinks.journal import Journal, MergingTable, added_up, difference
 from spanmill.sinks.sample_store import SampleStore
-from spanmill.sinks.tables import LoadTable, StateTable
+from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
-from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.runtime import StreamRun
+from spanmill.storage import materialize
+from spanmill.streaming.runtime import Step, StreamRun
 
 DUPLICATE, OUT_OF_ORDER = "duplicate", "out_of_order"
 
 _CURRENT = "series_key string, timestamp_ms bigint, batch_id bigint, sample_value double"
-_VERDICTS = f"{schemas.REFUSED_SAMPLES}, series_key string, behind_ms bigint, copies bigint, outcome string"
+_VERDICTS = f"{schemas.REFUSED_SAMPLES}, series_key string, behind_ms bigint, copies bigint"
+_COUNTS = {"admitted_count": None, "duplicate_count": DUPLICATE, "out_of_order_count": OUT_OF_ORDER}
 _TALLIES = """
     series_key string, admitted_count bigint, duplicate_count bigint, out_of_order_count bigint, newest_ms bigint,
     max_behind_ms bigint
@@ -35,9 +37,10 @@ class SampleIngestJob:
     spark: SparkSession
     source: Source
     output: str
+    writer: str = "push"
 
     def __post_init__(self) -> None:
-        self.store = SampleStore(self.spark, self.output)
+        self.store = SampleStore(self.spark, self.output, self.writer)
         self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REFUSED_SAMPLES)
 
     def start(self, run: StreamRun) -> None:
@@ -58,29 +61,25 @@ class LatestSampleJob:
     output: str
 
     def __post_init__(self) -> None:
-        self.current = StateTable(self.spark, f"{self.output}/current", _CURRENT)
+        self.current = MergingTable(LoadTable(self.spark, f"{self.output}/current", _CURRENT), _newest)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        run.for_each_batch("current", identify(run.read(self.source)), self._upsert)
+        run.for_each_batch("current", identify(run.read(self.source)), self.current.update)
 
     def values(self) -> DataFrame:
         """Each series' current value. One that is not finite shows as null, and its series ``is_stale``."""
         value = finite_or_null(F.col("sample_value"))
-        return self.current.read_latest().withColumns({"sample_value": value, "is_stale": value.isNull()})
-
-    def _upsert(self, samples: DataFrame, load: int) -> None:
-        known = self.current.read_latest(before=load)
-        newest = F.max(F.struct("timestamp_ms", "batch_id", "sample_value")).alias("newest")
-        merged = known.unionByName(samples.select(*known.columns)).groupBy("series_key").agg(newest)
-        self.current.replace(merged.select("series_key", "newest.*"), load)
+        return self.current.read().withColumns({"sample_value": value, "is_stale": value.isNull()})
 
 
 @dataclass
 class SampleAdmissionJob:
     """Judges samples as a store does that takes each series only in rising time order.
 
-    Rows are judged in order of arrival, batch and time. Identical rows are written once, with their ``copies``.
+    Rows are judged in order of arrival, batch and time. Identical rows are written once, with their ``copies``. If a
+    batch brings rows that arrived before judged ones, those are judged again, and a verdict that changes is withdrawn
+    by negative copies.
     """
 
     spark: SparkSession
@@ -88,67 +87,85 @@ class SampleAdmissionJob:
     output: str
 
     def __post_init__(self) -> None:
-        self.verdicts = LoadTable(self.spark, f"{self.output}/samples", _VERDICTS, "outcome")
-        self.tallies = StateTable(self.spark, f"{self.output}/tallies", _TALLIES)
+        self.samples = Journal(self.spark, f"{self.output}/samples", schemas.REFUSED_SAMPLES, "arrival_ts")
+        self.verdicts = Journal(self.spark, f"{self.output}/verdicts", _VERDICTS, "arrival_ts")
+        self.tallies = MergingTable(LoadTable(self.spark, f"{self.output}/tallies", _TALLIES), _merged_tallies)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        carry_over(run, "admission", run.read(self.source), self._admit)
+        run.in_steps(self.source, self.samples, self._take, self._settle)
 
     def admitted(self) -> DataFrame:
-        return self.verdicts.read_all().where(F.col("outcome") == ACCEPTED)
+        return _standing(self.verdicts.read()).where(F.col("reason").isNull())
 
     def refused(self) -> DataFrame:
         """The side output: duplicate, out-of-order and nameless rows, each with its ``reason``."""
-        return self.verdicts.read_all().where(F.col("outcome") == REJECTED)
+        without_name = self.samples.set_aside(REJECTED).drop("load", "outcome").withColumn("copies", F.lit(1))
+        judged = _standing(self.verdicts.read()).where(F.col("reason").isNotNull())
+        return judged.unionByName(without_name, allowMissingColumns=True)
+
+    def _take(self, samples: DataFrame, load: int) -> None:
+        marks = {"outcome": F.when(is_named(), ACCEPTED).otherwise(REJECTED), "reason": F.when(~is_named(), NO_NAME)}
+        self.samples.append(samples.withColumns(marks), load)
+
+    def _settle(self, step: Step) -> None:
+        new = identify(self.samples.read(step.new_loads).drop("load", "reason")).withColumn("copies", F.lit(1))
+        newest = self.tallies.read(before=step.number).select("series_key", "newest_ms")
+        if step.number:
+            later = self.verdicts.read(range(step.number), since=step.since)
+            old = materialize(_standing(later.join(new.select("series_key").distinct(), "series_key", "semi")))
+            # Each verdict tells how far its series had come. The least of these is where it stood before them all.
+            reached = newest.union(old.select("series_key", F.col("timestamp_ms") + F.col("behind_ms")))
+            newest = reached.groupBy("series_key").agg(F.min(F.struct("newest_ms"))["newest_ms"].alias("newest_ms"))
+            changes = difference(_judged(new.unionByName(old.select(*new.columns)), newest), old, ["copies"])
+        else:
+            changes = _judged(new, newest)
+        self.verdicts.append(changes, step.number)
+        self.tallies.update(_tallied(self.verdicts.read([step.number])), step.number)
+
+
+def _newest(samples: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("timestamp_ms", "batch_id", "sample_value")).alias("newest")
+    return samples.groupBy("series_key").agg(newest).select("series_key", "newest.*")
 
-    def _admit(self, samples: DataFrame, load: int, clock: Column) -> DataFrame:
-        due = samples.where(F.col("arrival_ts") < clock)
-        tallies = self.tallies.read_latest(before=load)
-        without_name = nameless(due).withColumn("copies", F.lit(1))
-        verdicts = _judged(due, tallies).unionByName(without_name, allowMissingColumns=True)
-        outcome = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-        self.verdicts.write(verdicts.withColumn("outcome", outcome), load)
-        self.tallies.replace(_tallied(self.verdicts.read_all([load]), tallies), load)
-        return samples.where(F.col("arrival_ts") >= clock)
 
+def _standing(verdicts: DataFrame) -> DataFrame:
+    return added_up(verdicts, verdicts.drop("load", "copies").columns, ["copies"]).where(F.col("copies") > 0)
 
-def _judged(samples: DataFrame, tallies: DataFrame) -> DataFrame:
+
+def _judged(samples: DataFrame, newest: DataFrame) -> DataFrame:
+    """The verdicts on identified samples with ``copies``, given the ``newest_ms`` of each series before them."""
     time, behind = F.col("timestamp_ms"), F.col("behind_ms")
-    named = identify(samples)
-    order = ["arrival_ts", "batch_id", time, "sample_value"]
-    rows = in_ranges(named.groupBy(*named.columns).agg(F.count("*").alias("row_count")), ["series_key"], order)
+    columns, order = samples.drop("copies").columns, ["arrival_ts", "batch_id", time, "sample_value"]
+    rows = in_ranges(added_up(samples, columns, ["copies"]), ["series_key"], order)
 
     def verdict(reason: Column, copies: Column) -> Column:
         return F.struct(reason.alias("reason"), copies.cast("bigint").alias("copies"))
 
     reason = F.when(behind > 0, OUT_OF_ORDER).when(behind == 0, DUPLICATE)
-    first_and_others = F.array(verdict(reason, F.lit(1)), verdict(reason.otherwise(DUPLICATE), F.col("row_count") - 1))
+    first_and_others = F.array(verdict(reason, F.lit(1)), verdict(reason.otherwise(DUPLICATE), F.col("copies") - 1))
     return (
         with_max_before(rows, ["series_key"], order, F.col("slice"), time, "newest_in_batch_ms")
-        .join(tallies.select("series_key", "newest_ms"), "series_key", "left")
+        .join(newest, "series_key", "left")
         .withColumn("behind_ms", F.greatest("newest_ms", "newest_in_batch_ms") - time)
-        .select(*named.columns, behind, F.inline(first_and_others))
+        .select(*columns, behind, F.inline(first_and_others))
         .where(F.col("copies") > 0)
     )
 
 
-def _tallied(verdicts: DataFrame, tallies: DataFrame) -> DataFrame:
-    counts = {"admitted_count": None, "duplicate_count": DUPLICATE, "out_of_order_count": OUT_OF_ORDER}
-    added = verdicts.where(F.col("series_key").isNotNull()).select(
+def _tallied(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(
         "series_key",
         *(
             F.when(F.col("reason").eqNullSafe(reason), F.col("copies")).otherwise(0).alias(name)
-            for name, reason in counts.items()
+            for name, reason in _COUNTS.items()
         ),
         F.col("timestamp_ms").alias("newest_ms"),
         F.greatest("behind_ms", F.lit(0)).alias("max_behind_ms"),
     )
-    return (
-        tallies.unionByName(added)
-        .groupBy("series_key")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            *(F.max(name).alias(name) for name in ("newest_ms", "max_behind_ms")),
-        )
-    )
+
+
+def _merged_tallies(tallies: DataFrame) -> DataFrame:
+    """More rows can only put a sample further behind, so the greatest distance needs no withdrawal."""
+    greatest = (F.max(name).alias(name) for name in ("newest_ms", "max_behind_ms"))
+    return tallies.groupBy("series_key").agg(*(F.sum(name).alias(name) for name in _COUNTS), *greatest)

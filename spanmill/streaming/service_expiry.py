@@ -7,26 +7,30 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanmill.functions.clock import plus_seconds
+from spanmill.functions.clock import moment, plus_seconds, window_start
 from spanmill.functions.dimensions import Dimensions
-from spanmill.operators.lifetimes import with_lives
+from spanmill.operators.ordering import before
 from spanmill.operators.span_metrics import EXPIRY_SECONDS, FLUSH_SECONDS
 from spanmill.operators.spans import timed_spans
-from spanmill.sinks.tables import LoadTable, StateTable
+from spanmill.sinks.journal import Journal, MergingTable
+from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
-from spanmill.storage import materialize
-from spanmill.streaming.runtime import StreamRun
+from spanmill.storage import materialize_measured
+from spanmill.streaming.runtime import Step, StreamRun
 
-_LIFE = ("service_name", "life_start", "last_active", "expired_ts", "active_windows")
-_LIFE_SCHEMA = """
-    service_name string, life_start timestamp, last_active timestamp, expired_ts timestamp, active_windows bigint,
-    span_count bigint
-"""
+_LIFE = ["service_name", "life_start", "last_active"]
+_EXTENT = "service_name string, life_start timestamp, last_active timestamp"
+_EXPIRIES = f"{_EXTENT}, expired_ts timestamp, active_windows bigint, span_count bigint, series_count bigint"
+_ACTIVITY = "window_start timestamp, service_name string, series array<string>, span_count bigint"
 
 
 @dataclass
 class ServiceExpiryJob:
-    """Writes a row to ``expiries`` when a service's life ends. Only the series of living services are remembered."""
+    """Writes a row to ``expiries`` when a service's life ends.
+
+    Between steps only the first and last window of each life are remembered. A life's spans and series are counted from
+    the journal when it ends, and again only if late input falls into it.
+    """
 
     spark: SparkSession
     source: Source
@@ -36,48 +40,65 @@ class ServiceExpiryJob:
     expiry_seconds: int = EXPIRY_SECONDS
 
     def __post_init__(self) -> None:
-        self.expiries = LoadTable(self.spark, f"{self.output}/expiries", f"{_LIFE_SCHEMA}, series_count bigint")
-        self.living = StateTable(self.spark, f"{self.output}/living", f"{_LIFE_SCHEMA}, series array<string>")
+        self.activity = Journal(self.spark, f"{self.output}/activity", _ACTIVITY, "window_start")
+        self.extents = MergingTable(LoadTable(self.spark, f"{self.output}/extents", _EXTENT), self._joined)
+        self.expiries = LoadTable(self.spark, f"{self.output}/expiries", _EXPIRIES)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        series = F.array(*self.dimensions.columns()).alias("series")
-        spans = timed_spans(run.read(self.source)).select("arrival_ts", "service_name", series)
-        windows = (
-            run.watermarked(spans)
-            .groupBy(F.window("arrival_ts", f"{self.window_seconds} seconds"), "service_name", "series")
-            .agg(F.count("*").alias("span_count"))
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
-        run.for_each_result("lives", windows, F.col("window_start"), self._advance)
+        run.in_steps(self.source, self.activity, self._take, self._settle, self.window_seconds)
 
     def lives(self) -> DataFrame:
-        """The ended lives, and the current ones with a null ``expired_ts``."""
-        return self.expiries.read_all().drop("load").unionByName(_per_life(self.living.read_latest()))
-
-    def _advance(self, windows: DataFrame, load: int, horizon: Column) -> None:
-        carried = self.living.read_latest(before=load).withColumnRenamed("last_active", "window_start")
-        rows = windows.withColumn("active_windows", F.lit(1)).unionByName(carried, allowMissingColumns=True)
-        activity = rows.groupBy("service_name", "window_start").agg(
-            F.max("life_start").alias("life_start"), F.max("active_windows").alias("active_windows")
-        )
-        expiry = plus_seconds("last_active", (self.expiry_seconds // self.window_seconds + 1) * self.window_seconds)
-        lives = with_lives(activity, ["service_name"], self.expiry_seconds).withColumns(
-            {
-                "active_windows": F.sum("active_windows").over(Window.partitionBy("service_name", "life_start")),
-                "expired_ts": F.when(expiry <= horizon, expiry),
-            }
-        )
-        series = materialize(
-            rows.select("service_name", "window_start", "series", "span_count")
-            .join(lives, ["service_name", "window_start"], "left")
-            .groupBy(*_LIFE, "series")
-            .agg(F.sum("span_count").alias("span_count"))
+        """The ended lives as last counted, and the current ones with a null ``expired_ts``."""
+        extents, written = self.extents.read(), self.expiries.read_all()
+        figures = F.max_by(F.struct(*written.drop("load", *_LIFE).columns), "load").alias("figures")
+        ended = written.join(extents, _LIFE, "semi").groupBy(*_LIFE).agg(figures).select(*_LIFE, "figures.*")
+        return ended.unionByName(self._counted(extents.join(written, _LIFE, "anti")), allowMissingColumns=True)
+
+    def _take(self, spans: DataFrame, load: int) -> None:
+        series = F.array(*self.dimensions.columns()).alias("series")
+        windows = timed_spans(spans).groupBy(window_start("arrival_ts", self.window_seconds), "service_name", series)
+        self.activity.append(windows.agg(F.count("*").alias("span_count")), load)
+
+    def _settle(self, step: Step) -> None:
+        new = self.activity.read(step.new_loads).select("service_name", "window_start").distinct()
+        self.extents.update(new.select("service_name", "window_start", "window_start").toDF(*_LIFE), step.number)
+
+        ended = self.extents.read(before=step.number + 1).where(self._expiry() < moment(step.closed_until))
+        is_touched = (F.col("last_active") >= moment(step.since)) & (F.col("life_start") < moment(step.until))
+        due = ended.where((self._expiry() >= moment(step.open_since)) | is_touched)
+        self.expiries.write(self._counted(due).withColumn("expired_ts", self._expiry()), step.number)
+
+    def _expiry(self) -> Column:
+        return plus_seconds("last_active", (self.expiry_seconds // self.window_seconds + 1) * self.window_seconds)
+
+    def _joined(self, extents: DataFrame) -> DataFrame:
+        """Join the stretches of a service that overlap or lie at most the expiry time apart."""
+        in_time = Window.partitionBy("service_name").orderBy("life_start")
+        reach = plus_seconds(F.max("last_active").over(before(in_time)), self.expiry_seconds)
+        return (
+            extents.withColumn("opening", F.when(F.col("life_start") <= reach, None).otherwise(F.col("life_start")))
+            .withColumn("opening", F.max("opening").over(in_time))
+            .groupBy("service_name", F.col("opening").alias("life_start"))
+            .agg(F.max("last_active").alias("last_active"))
         )
-        self.expiries.write(_per_life(series.where(F.col("expired_ts").isNotNull())), load)
-        self.living.replace(series.where(F.col("expired_ts").isNull()), load)
 
+    def _counted(self, lives: DataFrame) -> DataFrame:
+        """Add each life's windows, spans and series.
 
-def _per_life(series: DataFrame) -> DataFrame:
-    return series.groupBy(*_LIFE).agg(F.sum("span_count").alias("span_count"), F.count("*").alias("series_count"))
+        Rows find their life by their window, which spreads a busy service.
+        """
+        first, last = F.unix_seconds("life_start"), F.unix_seconds("last_active")
+        lives, (since, until) = materialize_measured(lives, F.struct(F.min(first), F.max(last) + 1))
+        windows = lives.withColumn("second", F.explode(F.sequence(first, last, F.lit(self.window_seconds))))
+        return (
+            self.activity.read(since=since or 0, until=until or 0)
+            .withColumn("second", F.unix_seconds("window_start"))
+            .join(windows.hint("merge"), ["service_name", "second"])
+            .groupBy(*_LIFE)
+            .agg(
+                F.count_distinct("second").alias("active_windows"),
+                F.sum("span_count").alias("span_count"),
+                F.count_distinct("series").alias("series_count"),
+            )
+        )

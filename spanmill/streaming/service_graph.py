@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
-from spanmill.functions.clock import plus_seconds
+from spanmill.functions.otlp import REJECTED
 from spanmill.operators.pairing import pair_deliveries
 from spanmill.operators.red import WINDOW_SECONDS
 from spanmill.operators.service_graph import (
@@ -17,27 +18,55 @@ from spanmill.operators.service_graph import (
     MAX_ARRIVAL_GAP_SECONDS,
     MAX_START_GAP_SECONDS,
     edge_metrics,
+    narrow_durations,
 )
-from spanmill.operators.trace_decoding import ID_FIELDS, triage_messages
+from spanmill.operators.trace_decoding import ID_FIELDS, rejected, triage_messages
+from spanmill.sinks.journal import Journal, added_up, difference
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
-from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.runtime import StreamRun
+from spanmill.storage import materialize_measured
+from spanmill.streaming.runtime import Step, StreamRun
 
 _TOTALS = ("call_count", "failed_count", "caller_ns", "callee_ns")
 _EDGES = """
-    window_start timestamp, caller string, callee string, call_count bigint, failed_count bigint, caller_ns bigint,
-    callee_ns bigint
+    window_start timestamp, caller string, callee string, call_count bigint, failed_count bigint,
+    caller_ns decimal(38,0), callee_ns decimal(38,0)
 """
 
 
+@dataclass(frozen=True)
+class CallPairing:
+    """Pairs the spans of a journal, which arrive in different messages and in any order."""
+
+    spans: Journal
+    start_gap_seconds: int = MAX_START_GAP_SECONDS
+    arrival_gap_seconds: int = MAX_ARRIVAL_GAP_SECONDS
+
+    def changes(self, step: Step, count: Callable[[DataFrame], DataFrame], values: Sequence[str]) -> DataFrame:
+        """What the step's spans change in the ``values`` that ``count`` sums over the pairs.
+
+        A new caller span can win over the callees within one arrival gap, whose former callers lie within another.
+        Spans further away are forgotten, and so are those of other calls.
+        """
+        is_caller, reach = F.col("kind").isin(*CALLER_KINDS), 2 * self.arrival_gap_seconds
+        call = F.struct("trace_id", F.when(is_caller, F.col("span_id")).otherwise(F.col("parent_span_id")))
+
+        def counted(spans: DataFrame) -> DataFrame:
+            return count(pair_deliveries(spans, spans, self.start_gap_seconds, self.arrival_gap_seconds))
+
+        new = self.spans.read(step.new_loads)
+        if step.old_loads:
+            nearby = self.spans.read(step.old_loads, step.since - reach, step.until + reach)
+            calls = new.where(F.col("trace_id").isNotNull()).select(call.alias("call")).distinct()
+            old, old_count = materialize_measured(nearby.join(calls, call == F.col("call"), "semi"), F.count("*"))
+            if old_count:
+                return difference(counted(old.unionByName(new)), counted(old), values)
+        return counted(new)
+
+
 @dataclass
 class ServiceGraphJob:
-    """Pairs spans that arrive in different messages and in either order.
-
-    A callee span waits until every parent that it could pair with has arrived, and is then counted and forgotten.
-    A caller span is forgotten once no waiting or future callee can reach it.
-    """
+    """Counts a call once both its spans are there, and corrects it if an earlier copy of its caller turns up."""
 
     spark: SparkSession
     source: Source
@@ -47,24 +76,28 @@ class ServiceGraphJob:
     window_seconds: int = WINDOW_SECONDS
 
     def __post_init__(self) -> None:
-        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
+        self.spans = Journal(self.spark, f"{self.output}/spans", schemas.LINKED_SPANS, "arrival_ts")
         self.table = LoadTable(self.spark, f"{self.output}/edges", _EDGES)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        fields = [*ID_FIELDS, "parent_span_id", "status_code"]
-        triaged = triage_messages(run.read(self.source), fields, kinds=CALLER_KINDS + CALLEE_KINDS)
-        self.carried = carry_over(run, "edges", triaged, self._count_calls, self.quarantine)
+        run.in_steps(self.source, self.spans, self._take, self._settle)
 
     def edges(self) -> DataFrame:
         """The metrics per window and edge. The calls of one window can arrive over many loads."""
-        totals = [F.sum(name).alias(name) for name in _TOTALS]
-        return self.table.read_all().groupBy("window_start", "caller", "callee").agg(*totals)
-
-    def _count_calls(self, spans: DataFrame, load: int, clock: Column) -> DataFrame:
-        arrival = F.col("arrival_ts")
-        is_due = arrival < plus_seconds(clock, -self.arrival_gap_seconds)
-        paired = pair_deliveries(spans.where(is_due), spans, self.start_gap_seconds, self.arrival_gap_seconds)
-        self.table.write(edge_metrics(paired, self.window_seconds), load)
-        is_reachable = arrival >= plus_seconds(clock, -2 * self.arrival_gap_seconds)
-        return spans.where(~is_due | (F.col("kind").isin(*CALLER_KINDS) & is_reachable))
+        totals = added_up(self.table.read_all(), ["window_start", "caller", "callee"], _TOTALS)
+        return narrow_durations(totals.where(F.col("call_count") > 0))
+
+    def rejects(self) -> DataFrame:
+        return rejected(self.spans.set_aside(REJECTED))
+
+    def _take(self, messages: DataFrame, load: int) -> None:
+        fields = [*ID_FIELDS, "parent_span_id", "status_code"]
+        self.spans.append(triage_messages(messages, fields, kinds=CALLER_KINDS + CALLEE_KINDS), load)
+
+    def _settle(self, step: Step) -> None:
+        def count(paired: DataFrame) -> DataFrame:
+            return edge_metrics(paired, self.window_seconds).drop("callee_max_ns")
+
+        pairing = CallPairing(self.spans, self.start_gap_seconds, self.arrival_gap_seconds)
+        self.table.write(pairing.changes(step, count, _TOTALS), step.number)

@@ -4,34 +4,43 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.functions.attributes import entries
 from spanmill.functions.buckets import LatencyBuckets
+from spanmill.functions.clock import moment, plus_seconds, window_start
 from spanmill.functions.dimensions import Dimensions
-from spanmill.functions.spans import clamped_duration_ns, exception_columns
 from spanmill.operators.lifetimes import cumulative_stretches, flushes
-from spanmill.operators.span_metrics import EXPIRY_SECONDS, FLUSH_SECONDS, exemplar, unpack_exemplars
-from spanmill.operators.spans import timed_spans
-from spanmill.operators.translation import event_metric_points, span_metric_points, translate
+from spanmill.operators.span_metrics import (
+    EXEMPLAR_FIELDS,
+    EXPIRY_SECONDS,
+    FLUSH_SECONDS,
+    event_counts,
+    exemplars,
+    histograms,
+    narrow_duration,
+)
+from spanmill.operators.span_series import event_samples, histogram_samples
+from spanmill.sinks.journal import Journal, added_up
 from spanmill.sinks.sample_store import SampleSink
-from spanmill.sinks.tables import LoadTable, StateTable
 from spanmill.sources.streams import Source
-from spanmill.streaming.runtime import StreamRun
+from spanmill.streaming.delivery import Delivery
+from spanmill.streaming.runtime import Step, StreamRun
+
+OVERFLOW = "duration_overflow"
 
 _EXCEPTION = ("exception_type", "exception_message")
-_EVENT_KEYS = ("is_event", *_EXCEPTION)
 
 
 @dataclass
 class SpanMetricsJob:
     """Flushes the totals of every live series at the end of each window, changed or not.
 
-    A streaming aggregation first reduces the spans to closed windows. The totals are then continued from those of
-    the previous flush, series by series, so no task ever holds all series of a service. A service that was silent
-    for ``expiry_seconds`` is no longer in that flush, and is thereby forgotten. With a ``sink``, each flush is
-    also delivered as samples.
+    A batch is reduced to what each series gained per window. A step continues the totals from the previous flush,
+    series by series, so no task ever holds all series of a service. A service that was silent for ``expiry_seconds`` is
+    no longer in that flush, and is thereby forgotten. Spans for windows that were already flushed rewind their service
+    to the flush before them, and the rows that this changes are written as revisions. With a ``sink``, each flush is
+    also delivered as samples, with the exemplars of its window.
     """
 
     spark: SparkSession
@@ -44,83 +53,116 @@ class SpanMetricsJob:
     sink: SampleSink | None = None
 
     def __post_init__(self) -> None:
-        series = ", ".join(f"{name} string" for name in self.dimensions.names)
-        values = ", ".join(f"{name} bigint" for name in self._values)
-        exception = "exception_type string, exception_message string"
-        flush = "flush_ts timestamp, life_start timestamp"
-        chosen = "trace_id string, span_id string, end_ns bigint, duration_ns bigint"
-        stretch = "life_start timestamp, last_active timestamp, first_window timestamp, last_window timestamp"
-
-        def table(name: str, schema: str) -> LoadTable:
-            return LoadTable(self.spark, f"{self.output}/{name}", schema)
-
-        self.metrics = table("metrics", f"{series}, {flush}, {values}")
-        self.events = table("events", f"{series}, {exception}, {flush}, event_count bigint")
-        self.exemplars = table("exemplars", f"window_start timestamp, {series}, bucket_index int, {chosen}")
-        totals = f"{series}, is_event boolean, {exception}, {stretch}, is_open boolean, {values}"
-        self.totals = StateTable(self.spark, f"{self.output}/totals", totals)
-
-    @property
-    def _values(self) -> list[str]:
-        return ["calls", "duration_ns", *self.buckets.columns]
+        self._series = [*self.dimensions.names, *_EXCEPTION, "is_event"]
+        self._values = ["calls", "duration_ns", *self.buckets.columns]
+        dimensions = ", ".join(f"{name} string" for name in self.dimensions.names)
+        counts = ", ".join(f"{name} bigint" for name in self.buckets.columns)
+        totals = f"""
+            {dimensions}, exception_type string, exception_message string, is_event boolean, calls bigint,
+            duration_ns decimal(38,0), {counts}
+        """
+        candidate = "bucket_index int, trace_id string, span_id string, end_ns bigint, duration_ns bigint"
+
+        def journal(name: str, time: str, schema: str) -> Journal:
+            return Journal(self.spark, f"{self.output}/{name}", f"{time} timestamp, {schema}", time)
+
+        self.gains = journal("gains", "window_start", totals)
+        self.candidates = journal("exemplars", "window_start", f"{dimensions}, {candidate}")
+        self.flushes = journal("flushes", "flush_ts", f"life_start timestamp, {totals}")
+        self.revisions = journal("revisions", "flush_ts", f"life_start timestamp, {totals}")
+        self.delivery = Delivery(self.spark, self.output, self.sink)
 
     def start(self, run: StreamRun) -> None:
-        run.claim(self.output)
-        run.for_each_result("flushes", self._windows(run), F.col("window_start"), self._flush)
-
-    def _windows(self, run: StreamRun) -> DataFrame:
-        """Closed windows of spans per bucket and of events per exception, from one aggregation."""
-        is_span, duration = F.col("event").isNull(), F.col("duration_ns")
-        observations = (
-            timed_spans(run.read(self.source))
-            .select("arrival_ts", *self.dimensions.columns(), clamped_duration_ns(), exemplar(), "span_events")
-            .withColumn("event", F.explode(F.array_append(entries(F.col("span_events")), None)))
-            .select(
-                "arrival_ts",
-                *self.dimensions.names,
-                (~is_span).alias("is_event"),
-                *exception_columns(F.col("event")),
-                F.when(is_span, self.buckets.index(duration)).alias("bucket_index"),
-                F.when(is_span, duration).otherwise(0).alias("duration_ns"),
-                F.when(is_span, F.col("exemplar")).alias("exemplar"),
-            )
-        )
-        window = F.window("arrival_ts", f"{self.flush_seconds} seconds")
-        return (
-            run.watermarked(observations)
-            .groupBy(*self.dimensions.names, window, *_EVENT_KEYS, "bucket_index")
-            .agg(F.count("*").alias("calls"), F.sum(duration).alias("duration_ns"), F.max("exemplar").alias("exemplar"))
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
+        def settle(step: Step) -> None:
+            self.flush(step)
+            if self.sink:
+                self.delivery.send(*self.samples(step), step.number)
 
-    def _flush(self, windows: DataFrame, load: int, horizon: Column) -> None:
-        series = [*self.dimensions.names, *_EVENT_KEYS]
-        deltas = windows.groupBy("window_start", *series).agg(
-            F.sum("calls").alias("calls"),
-            F.sum("duration_ns").alias("duration_ns"),
-            *self.buckets.counts(F.col("calls")),
+        run.claim(self.output)
+        run.in_steps(self.source, self.gains, self.take, settle, self.flush_seconds, self.delivery.takes_corrections)
+
+    def metrics(self) -> DataFrame:
+        """Every flush of the call counters and histograms. A duration beyond 64 bits is null; see ``overflows``."""
+        flushed = narrow_duration(self._current().where("not is_event"))
+        return flushed.select(*self.dimensions.names, "flush_ts", "life_start", *self._values)
+
+    def overflows(self) -> DataFrame:
+        """The flushes whose exact ``duration_ns`` does not fit 64 bits, as when a sender's spans start at zero."""
+        beyond = self._current().where(F.col("duration_ns").try_cast("bigint").isNull())
+        return beyond.select(*self.dimensions.names, "flush_ts", "duration_ns", F.lit(OVERFLOW).alias("reason"))
+
+    def events(self) -> DataFrame:
+        """Every flush of the event counters."""
+        columns = [*self.dimensions.names, *_EXCEPTION, "flush_ts", "life_start"]
+        return self._current().where("is_event").select(*columns, F.col("calls").alias("event_count"))
+
+    def exemplars(self) -> DataFrame:
+        """One span for each series, window and bucket."""
+        return self._best(self.candidates.read())
+
+    def take(self, spans: DataFrame, load: int) -> None:
+        """Write a batch's gains and exemplars. The two are apart so that the counters get a hash aggregation."""
+        by = [window_start("arrival_ts", self.flush_seconds), *self.dimensions.columns()]
+        calls = histograms(spans, by, self.buckets).withColumn("is_event", F.lit(False))
+        events = event_counts(spans, self.dimensions, self.flush_seconds).withColumnRenamed("event_count", "calls")
+        both = calls.unionByName(events.withColumn("is_event", F.lit(True)), allowMissingColumns=True)
+        self.candidates.append(exemplars(spans, self.dimensions, self.buckets, self.flush_seconds), load)
+        self.gains.append(both.fillna("", _EXCEPTION).fillna(0, self._values), load)
+
+    def flush(self, step: Step) -> None:
+        """Revise the flushes that the step's spans change, and add those of the windows that it closes."""
+        if step.has_late_rows:
+            resource = self.dimensions.resource_names
+            late = self.gains.read(step.new_loads, until=step.open_since).select(*resource).distinct()
+            again = self._totals(step, step.since, step.open_since, late)
+            known = self._current(step.number, step.since + 1, step.open_since + 1).join(late, resource, "semi")
+            self.revisions.append(again.subtract(known.select(*again.columns)), step.number)
+        if step.closed_until > step.open_since:
+            self.flushes.append(self._totals(step, step.open_since, step.closed_until), step.number)
+
+    def samples(self, step: Step) -> tuple[DataFrame, DataFrame | None]:
+        """The identified samples of a step's flushes, and those of its revisions if it has any."""
+        chosen = self._best(self.candidates.read(step.all_loads, step.open_since, step.closed_until))
+        chosen = chosen.withColumn("flush_ts", plus_seconds("window_start", self.flush_seconds))
+        revised = self._as_samples(self.revisions.read([step.number])) if step.has_late_rows else None
+        return self._as_samples(self.flushes.read([step.number]), chosen), revised
+
+    def _totals(self, step: Step, since: int, until: int, resources: DataFrame | None = None) -> DataFrame:
+        """The flushes of the windows from ``since`` up to ``until``, continued from the flush at ``since``."""
+        resource, length = self.dimensions.resource_names, self.flush_seconds
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if resources is None else rows.join(resources, resource, "semi")
+
+        earlier = None
+        if step.number:
+            recent = self.gains.read(step.all_loads, since - self.expiry_seconds - length, since)
+            last_active = recent.groupBy(*resource).agg(F.max("window_start").alias("last_active"))
+            # Revisions only start after ``since``, while new flushes build on the revisions of their own step.
+            previous = self._current(step.number + (resources is None), since, since + 1)
+            carried = {"last_window": moment(since - length), "is_open": F.lit(True)}
+            earlier = chosen(previous).join(last_active, resource).withColumns(carried)
+        gains = added_up(
+            chosen(self.gains.read(step.all_loads, since, until)), ["window_start", *self._series], self._values
         )
         stretches = cumulative_stretches(
-            deltas,
-            self.dimensions.resource_names,
-            series,
-            self._values,
-            horizon,
-            self.flush_seconds,
-            self.expiry_seconds,
-            earlier=self.totals.read_latest(before=load),
+            gains, resource, self._series, self._values, moment(until - length), length, self.expiry_seconds, earlier
         )
-        self.totals.replace(stretches, load)
-        flushed = flushes(self.totals.read_all([load]), self.flush_seconds)
-        self.metrics.write(flushed.where("not is_event"), load)
-        self.events.write(flushed.where("is_event").withColumnRenamed("calls", "event_count"), load)
-        self.exemplars.write(unpack_exemplars(windows.where(F.col("exemplar").isNotNull()), self.dimensions), load)
-        if self.sink:
-            self.sink.write(self._samples(load), load)
-
-    def _samples(self, load: int) -> DataFrame:
-        names, time = self.dimensions.names, F.col("flush_ts")
-        histograms = span_metric_points(self.metrics.read_all([load]), names, self.buckets, time)
-        events = event_metric_points(self.events.read_all([load]), [*names, *_EXCEPTION], time)
-        return translate(histograms.unionByName(events))
+        return flushes(stretches, length)
+
+    def _current(self, before: int | None = None, since: int | None = None, until: int | None = None) -> DataFrame:
+        """The flushes as the steps before ``before`` left them: each series and time as last written."""
+        steps = None if before is None else range(before)
+        first, revised = (journal.read(steps, since, until) for journal in (self.flushes, self.revisions))
+        key = F.struct("flush_ts", *self._series)
+        latest = revised.groupBy(key.alias("key")).agg(F.max_by(F.struct(*first.columns), "load").alias("row"))
+        return first.join(latest.select("key"), key == F.col("key"), "anti").unionByName(latest.select("row.*"))
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        keys = ["window_start", *self.dimensions.names, "bucket_index"]
+        return candidates.groupBy(*keys).agg(F.max(F.struct(*EXEMPLAR_FIELDS)).alias("best")).select(*keys, "best.*")
+
+    def _as_samples(self, flushed: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+        calls = histogram_samples(flushed.where("not is_event"), self.dimensions.names, self.buckets, chosen)
+        events = event_samples(flushed.where("is_event"), [*self.dimensions.names, *_EXCEPTION])
+        return calls.unionByName(events, allowMissingColumns=True)

@@ -100,4 +100,4 @@ class TopicTailJob:
                 *(F.sum(name).alias(name) for name in _COUNTS),
             )
         )
-        self.positions.replace(merged, max(self.positions.loads(), default=-1) + 1)
+        self.positions.replace(merged, self.positions.next_load())

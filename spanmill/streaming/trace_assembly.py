@@ -4,32 +4,35 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
 from spanmill.functions.clock import MICROS_PER_SECOND
+from spanmill.functions.otlp import REJECTED
 from spanmill.functions.spans import is_failed
 from spanmill.operators.ordering import with_sessions
-from spanmill.operators.trace_decoding import ID_FIELDS, triage_messages
+from spanmill.operators.trace_decoding import ID_FIELDS, rejected, triage_messages
+from spanmill.sinks.journal import Journal, added_up, difference
 from spanmill.sinks.tables import LoadTable
 from spanmill.sources.streams import Source
-from spanmill.storage import materialize
-from spanmill.streaming.carry_over import carry_over
-from spanmill.streaming.runtime import StreamRun
+from spanmill.storage import materialize_measured
+from spanmill.streaming.runtime import Step, StreamRun
 
 _FRAGMENTS = """
     trace_id string, first_arrival_ts timestamp, last_arrival_ts timestamp, message_count bigint,
-    delivery_count bigint, span_count bigint, service_count bigint, has_root boolean, has_failure boolean
+    delivery_count bigint, span_count bigint, service_count bigint, has_root boolean, has_failure boolean, sign bigint
 """
+_REACH_GROWTH = 8
 
 
 @dataclass
 class TraceAssemblyJob:
     """Writes one row per fragment: the spans of a trace that arrive at most ``quiet_seconds`` apart.
 
-    A session window could only count different spans by collecting their ids into one state row, which a huge
-    trace would burst. The spans of open fragments are carried over as rows instead.
+    A fragment is written as soon as it is seen. If later input extends it or joins it to another, the step withdraws it
+    with a negative ``sign`` and writes the new one. A fragment that stays quiet is never read again. A session window
+    could only count different spans by collecting their ids into one state row, which a huge trace would burst.
     """
 
     spark: SparkSession
@@ -38,25 +41,48 @@ class TraceAssemblyJob:
     quiet_seconds: int = 30
 
     def __post_init__(self) -> None:
-        self.quarantine = LoadTable(self.spark, f"{self.output}/quarantine", schemas.REJECTED_TRACES)
+        self.spans = Journal(self.spark, f"{self.output}/spans", schemas.LINKED_SPANS, "arrival_ts")
         self.table = LoadTable(self.spark, f"{self.output}/fragments", _FRAGMENTS)
 
     def start(self, run: StreamRun) -> None:
         run.claim(self.output)
-        fields = [*ID_FIELDS, "parent_span_id", "status_code"]
-        triaged = triage_messages(run.read(self.source), fields).drop("span_position", "kind", "start_ns", "end_ns")
-        self.carried = carry_over(run, "fragments", triaged, self._close_fragments, self.quarantine)
+        run.in_steps(self.source, self.spans, self._take, self._settle)
 
     def fragments(self) -> DataFrame:
-        return self.table.read_all().drop("load")
-
-    def _close_fragments(self, spans: DataFrame, load: int, clock: Column) -> DataFrame:
-        quiet_us = self.quiet_seconds * MICROS_PER_SECOND
-        traced = spans.where(F.col("trace_id").isNotNull())
-        gathered = materialize(with_sessions(traced, ["trace_id"], F.unix_micros("arrival_ts"), quiet_us))
-        is_closed = F.col("session_end") < F.unix_micros(clock) - quiet_us
-        fragments = (
-            gathered.where(is_closed)
+        """The fragments that have not been withdrawn."""
+        written = self.table.read_all().drop("load")
+        return added_up(written, written.drop("sign").columns, ["sign"]).where(F.col("sign") > 0).drop("sign")
+
+    def rejects(self) -> DataFrame:
+        return rejected(self.spans.set_aside(REJECTED))
+
+    def _take(self, messages: DataFrame, load: int) -> None:
+        self.spans.append(triage_messages(messages, [*ID_FIELDS, "parent_span_id", "status_code"]), load)
+
+    def _settle(self, step: Step) -> None:
+        new = self.spans.read(step.new_loads).where(F.col("trace_id").isNotNull())
+        if step.old_loads:
+            old = self._adjoining(step, new.select("trace_id").distinct())
+            changes = difference(self._gathered(old.unionByName(new)), self._gathered(old), ["sign"])
+        else:
+            changes = self._gathered(new)
+        self.table.write(changes, step.number)
+
+    def _adjoining(self, step: Step, traces: DataFrame) -> DataFrame:
+        """The traces' earlier spans around the step's, out to where no fragment is cut."""
+        second, reach = F.unix_seconds("arrival_ts"), self.quiet_seconds + 1
+        while True:
+            reach *= _REACH_GROWTH
+            since, until = step.since - reach, step.until + reach
+            is_at_edge = (second < since + self.quiet_seconds) | (second >= until - self.quiet_seconds)
+            nearby = self.spans.read(step.old_loads, since, until).join(traces, "trace_id", "semi")
+            spans, at_edge = materialize_measured(nearby, F.count_if(is_at_edge))
+            if not at_edge:
+                return spans
+
+    def _gathered(self, spans: DataFrame) -> DataFrame:
+        return (
+            with_sessions(spans, ["trace_id"], F.unix_micros("arrival_ts"), self.quiet_seconds * MICROS_PER_SECOND)
             .groupBy(
                 "trace_id",
                 F.timestamp_micros("session_start").alias("first_arrival_ts"),
@@ -70,6 +96,5 @@ class TraceAssemblyJob:
                 F.bool_or(F.col("parent_span_id").isNull()).alias("has_root"),
                 F.bool_or(is_failed()).alias("has_failure"),
             )
+            .withColumn("sign", F.lit(1))
         )
-        self.table.write(fragments, load)
-        return gathered.where(~is_closed)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from spanmill.plans import sql
@@ -18,7 +19,9 @@ TABLES = ("trace_messages", "spans", "metric_messages", "metric_samples", "serie
 
 
 def data_dir(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{folder}/{scale}"
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:

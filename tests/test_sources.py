@@ -50,4 +50,4 @@ def test_archived_lines_arrive_when_their_file_was_written(spark, tmp_path):
     job = SlidingRedJob(spark, ArchiveSource(f"{tmp_path}/archive"), f"{tmp_path}/output", window_seconds=60)
     job.start(StreamRun(spark, f"{tmp_path}/checkpoint", Mode.DRAIN))
     assert tuples(job.windows().select("window_start", "request_count")) == [(plain_at(60), 2)]
-    assert job.intake.rejects().isEmpty()
+    assert job.rejects().isEmpty()

@@ -9,22 +9,27 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spanmill.functions.buckets import LatencyBuckets
 from spanmill.functions.dimensions import Dimension, Dimensions
+from spanmill.sinks.journal import Journal
+from spanmill.sinks.remote_write import RemoteWriteSink, read_delivered, read_delivered_exemplars
 from spanmill.sinks.sample_store import SampleStore
 from spanmill.sinks.tables import LoadTable
 from spanmill.sinks.topics import FolderTopic
+from spanmill.sinks.transports import FolderTransport
 from spanmill.sources.tables import METRIC_MESSAGES, METRIC_SAMPLES, SPANS, TRACE_MESSAGES
 from spanmill.streaming.app_metrics import AppMetricsJob
+from spanmill.streaming.counter_merging import CounterMergingJob
 from spanmill.streaming.fan_out import FanOutJob
 from spanmill.streaming.red_deduplicated import DeduplicatedRedJob
 from spanmill.streaming.red_metrics import RedMetricsJob, WallClockRedJob
-from spanmill.streaming.runtime import LateInputError, Mode, StreamRun
-from spanmill.streaming.samples import SampleAdmissionJob
+from spanmill.streaming.runtime import Mode, StreamRun
+from spanmill.streaming.samples import LatestSampleJob, SampleAdmissionJob
 from spanmill.streaming.service_graph import ServiceGraphJob
 from spanmill.streaming.span_metrics import SpanMetricsJob
 from spanmill.streaming.topic_tail import TopicTailJob
@@ -56,6 +61,10 @@ def stored(store: SampleStore) -> list[tuple]:
     return tuples(store.read().select(seconds.cast("int"), "series_key", "sample_value"))
 
 
+def remote_write(folder) -> RemoteWriteSink:
+    return RemoteWriteSink(FolderTransport(f"{folder}/sent"), f"{folder}/receipts", lanes=1)
+
+
 def wait_for(condition: Callable[[], object], seconds: float = 90) -> None:
     deadline = time.monotonic() + seconds
     while not condition():
@@ -93,12 +102,11 @@ def test_request_metrics_worked_by_hand(spark, tmp_path, run):
     assert stored(store) == sorted(closed)
     job.start(run(Mode.DRAIN))
     assert stored(store) == sorted(closed + still_open)
-    assert tuples(job.intake.rejects().select("message_id", "reason", "span_positions")) == [
+    assert tuples(job.rejects().select("message_id", "reason", "span_positions")) == [
         (4, "bad_kind", [1]),
         (5, "bad_json", [-1]),
     ]
-    with pytest.raises(ValueError, match="was drained"):
-        job.start(run())
+    assert job.partials.table.loads() == [0, 1, 2, 3]
 
 
 def test_a_continuous_run_delivers_a_window_once_later_input_closes_it(spark, tmp_path, run):
@@ -114,18 +122,107 @@ def test_a_continuous_run_delivers_a_window_once_later_input_closes_it(spark, tm
     assert [(second, value) for second, _, value in stored(store)] == [(15, 1), (15, 0.001)]
 
 
-def test_input_behind_a_closed_window_fails_the_run_and_can_be_recounted(spark, tmp_path, run):
-    store = SampleStore(spark, f"{tmp_path}/store")
-    job = RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), store, str(tmp_path))
-    write_tables(tmp_path, trace_messages=[message(1, 600, trace_payload(json_span()))])
-    job.start(run())
-    write_tables(tmp_path, trace_messages=[message(2, 0, trace_payload(json_span()))])
-    with pytest.raises(LateInputError):
-        job.start(run())
-    assert tuples(job.recount(at(0), at(600)).select("timestamp_ms", "sample_value")) == [
-        (T0_MS + 15_000, 0.001),
-        (T0_MS + 15_000, 1.0),
+@pytest.mark.parametrize("takes_corrections", [True, False])
+def test_input_behind_a_delivered_window_corrects_it_or_is_reported(spark, tmp_path, run, caplog, takes_corrections):
+    sink = SampleStore(spark, f"{tmp_path}/store") if takes_corrections else remote_write(tmp_path)
+    job = RedMetricsJob(spark, TRACE_MESSAGES.source(str(tmp_path)), sink, f"{tmp_path}/output")
+    for arrivals in ([0, 600], [1]):
+        write_tables(tmp_path, trace_messages=[message(n, n, trace_payload(json_span())) for n in arrivals])
+        job.start(run(disorder_seconds=30))
+    corrected = sink.read() if takes_corrections else job.delivery.withheld.read_all()
+    assert tuples(corrected.select("timestamp_ms", "sample_value")) == [(T0_MS + 15_000, 0.002), (T0_MS + 15_000, 2)]
+    assert ("2 samples of load 1 came too late" in caplog.text) != takes_corrections
+
+
+def calls_of_minute(minute: int) -> list[dict]:
+    ids = [{"traceId": f"t{minute}-{number}"} for number in range(5)]
+    spans = [json_span(3, spanId="a", **own) for own in ids] + [
+        json_span(spanId="b", parentSpanId="a", **own) for own in ids
     ]
+    return [message(minute, 60 * minute, trace_payload(*spans))]
+
+
+def series_of_minute(minute: int) -> list[dict]:
+    return [sample(60 * minute, 1.0, instance=f"{minute}-{number}") for number in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("job_class", "table", "rows_of"),
+    [
+        (DeduplicatedRedJob, TRACE_MESSAGES, calls_of_minute),
+        (ServiceGraphJob, TRACE_MESSAGES, calls_of_minute),
+        (LatestSampleJob, METRIC_SAMPLES, series_of_minute),
+        (SampleAdmissionJob, METRIC_SAMPLES, series_of_minute),
+    ],
+)
+def test_a_batch_writes_no_more_as_the_job_remembers_more(spark, tmp_path, run, job_class, table, rows_of):
+    totals = []
+    for minute in range(10):
+        write_tables(tmp_path, **{table.name: rows_of(minute)})
+        job_class(spark, table.source(str(tmp_path)), f"{tmp_path}/output").start(run())
+        totals.append(sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("output/**/*.parquet")))
+    assert totals[0] > 0 and totals == [totals[0] * batches for batches in range(1, 11)]
+
+
+def test_old_history_is_not_read_and_is_removed_after_its_retention(spark, tmp_path, run, monkeypatch):
+    job = DeduplicatedRedJob(spark, TRACE_MESSAGES.source(str(tmp_path)), f"{tmp_path}/output")
+    write_tables(tmp_path, trace_messages=calls_of_minute(0))
+    job.start(run(retention_seconds=3_600))
+    (old_hour,), opened, read = job.requests.hours(), [], Journal.read
+
+    def watched(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Journal, "read", watched)
+    write_tables(tmp_path, trace_messages=calls_of_minute(150))
+    job.start(run(retention_seconds=3_600))
+    assert opened and not any(f"slot={old_hour}/" in file for file in opened)
+    assert tuples(job.requests.read().select("message_id").distinct()) == [(150,)]
+    assert job.windows().count() == 2
+
+
+def test_a_drain_is_paced_and_takes_its_files_in_any_order(spark, tmp_path, run):
+    for second in (900, 0, 450):
+        write_tables(tmp_path, spans=[span(second, second)])
+    source, sink = replace(SPANS.source(str(tmp_path)), files_per_batch=1), remote_write(tmp_path)
+    job = SpanMetricsJob(spark, source, f"{tmp_path}/output", sink=sink)
+    job.start(run(Mode.DRAIN))
+    assert job.gains.table.loads() == [0, 1, 2]
+    assert read_delivered(spark, sink.transport.folder).where("metric_name = 'calls_total'").count() == 21 + 21 + 1
+    assert read_delivered_exemplars(spark, sink.transport.folder).count() == 3
+
+
+def test_span_metrics_flush_and_expire_while_the_input_is_idle(spark, tmp_path, run):
+    write_tables(tmp_path, spans=[span()])
+    job = SpanMetricsJob(spark, SPANS.source(str(tmp_path)), f"{tmp_path}/output", flush_seconds=1, expiry_seconds=2)
+    live = run(Mode.CONTINUOUS, trigger_seconds=0.2, disorder_seconds=0, idle_flush=True)
+    job.start(live)
+    try:
+        wait_for(lambda: len(job.flushes.table.loads()) >= 4)
+    finally:
+        live.stop()
+    assert tuples(
+        job.metrics().select((F.unix_millis("flush_ts") - T0_MS) / 1_000, "calls")
+    ) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_spans_that_start_at_zero_are_counted_and_reported(spark, tmp_path, run):
+    write_tables(tmp_path, spans=[span(number, start_ns=0, end_ns=T0_NS) for number in range(6)])
+    job = SpanMetricsJob(spark, SPANS.source(str(tmp_path)), f"{tmp_path}/output")
+    job.start(run(Mode.DRAIN))
+    assert tuples(job.metrics().select("calls", "duration_ns")) == [(6, None)]
+    assert tuples(job.overflows().select("duration_ns", "reason")) == [(6 * T0_NS, "duration_overflow")]
+
+
+def test_a_counter_continues_from_a_sample_however_far_back(spark, tmp_path, run):
+    target = SampleStore(spark, f"{tmp_path}/store")
+    job = CounterMergingJob(spark, METRIC_SAMPLES.source(str(tmp_path)), target, f"{tmp_path}/output")
+    for second, value in ((0, 5.0), (9_000, 7.0), (4_000, 1.0)):
+        write_tables(tmp_path, metric_samples=[sample(second, value, "n_total", instance="a")])
+        job.start(run())
+    assert stored(target) == [(60, "n_total{}", 0), (4_020, "n_total{}", 1), (9_060, "n_total{}", 7)]
 
 
 def test_a_new_checkpoint_is_refused_for_an_old_output(spark, tmp_path, run):
@@ -158,7 +255,6 @@ def test_a_repeat_prolongs_the_memory_and_old_ids_are_forgotten(spark, tmp_path,
     job = DeduplicatedRedJob(spark, TRACE_MESSAGES.source(str(tmp_path)), f"{tmp_path}/output")
     write_tables(tmp_path, trace_messages=[message(0, 0, copy), message(1, 1_200, copy), message(2, 2_400, copy)])
     job.start(run())
-    assert tuples(job.carried.read_latest().select("message_id")) == [(1,), (2,)]
     write_tables(tmp_path, trace_messages=[message(3, 3_600.000001, copy), message(4, 3_601, "{cut off")])
     job.start(run(Mode.DRAIN))
     assert [row[1:] for row in tuples(job.windows().select("window_start", "request_count", "repeat_count"))] == [
@@ -167,11 +263,10 @@ def test_a_repeat_prolongs_the_memory_and_old_ids_are_forgotten(spark, tmp_path,
         (0, 1),
         (1, 0),
     ]
-    assert job.carried.read_latest().isEmpty()
-    assert tuples(job.quarantine.read_all().select("message_id", "reason", "payload")) == [(4, "bad_json", "{cut off")]
+    assert tuples(job.rejects().select("message_id", "reason", "payload")) == [(4, "bad_json", "{cut off")]
 
 
-def test_spans_pair_across_batches_and_are_then_forgotten(spark, tmp_path, run):
+def test_spans_pair_across_batches_within_the_gap(spark, tmp_path, run):
     def caller(span_id: str) -> dict:
         return trace_payload(json_span(3, traceId="t", spanId=span_id), service="front")
 
@@ -186,7 +281,6 @@ def test_spans_pair_across_batches_and_are_then_forgotten(spark, tmp_path, run):
     write_tables(tmp_path, trace_messages=[*later, message(6, 1_000, caller("d"))])
     job.start(run())
     assert tuples(job.edges().select("caller", "callee", "call_count")) == [("front", "cart", 2)]
-    assert tuples(job.carried.read_latest().select("message_id")) == [(6,)]
 
 
 def test_span_metrics_side_outputs_expiry_and_samples(spark, tmp_path, run):
@@ -200,15 +294,15 @@ def test_span_metrics_side_outputs_expiry_and_samples(spark, tmp_path, run):
     job.start(run(Mode.DRAIN))
 
     flush = (F.unix_millis("flush_ts") - T0_MS) / 1_000
-    assert sorted(tuples(job.metrics.read_all().select(flush, "calls", "bucket_0", "bucket_1"))) == [
+    assert sorted(tuples(job.metrics().select(flush, "calls", "bucket_0", "bucket_1"))) == [
         (10, 2, 2, 0),
         (20, 3, 2, 1),
         (30, 3, 2, 1),
         (40, 3, 2, 1),
         (70, 1, 1, 0),
     ]
-    assert tuples(job.events.read_all().select(flush, "event_count")) == [(10, 2), (20, 2), (30, 2), (40, 2)]
-    assert tuples(job.exemplars.read_all().select("span_id", "bucket_index")) == [("s1", 0), ("s2", 1), ("s3", 0)]
+    assert tuples(job.events().select(flush, "event_count")) == [(10, 2), (20, 2), (30, 2), (40, 2)]
+    assert tuples(job.exemplars().select("span_id", "bucket_index")) == [("s1", 0), ("s2", 1), ("s3", 0)]
     assert [row[1:] for row in stored(store) if row[0] == 20] == [
         ('calls_total{job="cart",tier="free"}', 3),
         ('duration_milliseconds_bucket{job="cart",le="+Inf",tier="free"}', 3),
@@ -223,9 +317,9 @@ def test_a_stop_between_the_two_outputs_publishes_once(spark, tmp_path, run):
     published = []
 
     class CountingTopic(FolderTopic):
-        def publish(self, messages, segment):
-            published.append(segment)
-            super().publish(messages, segment)
+        def publish(self, messages, batch_key):
+            published.append(batch_key)
+            super().publish(messages, batch_key)
 
     def fail(*_):
         raise OSError("lost the machine")
@@ -241,11 +335,22 @@ def test_a_stop_between_the_two_outputs_publishes_once(spark, tmp_path, run):
     assert tuples(job.metrics().select("calls")) == [(2,)]
 
 
-def test_a_late_point_revises_only_the_totals_after_it(spark, tmp_path, run):
-    def deltas(request_id: int, *seconds: int) -> dict:
-        points = [{"timeUnixNano": T0_NS + second * SECOND, "asInt": 1} for second in seconds]
-        return metric_message(request_id, {"name": "n", "sum": {"aggregationTemporality": 1, "dataPoints": points}})
+def deltas(request_id: int, *seconds: int) -> dict:
+    points = [{"timeUnixNano": T0_NS + second * SECOND, "asInt": 1} for second in seconds]
+    return metric_message(request_id, {"name": "n", "sum": {"aggregationTemporality": 1, "dataPoints": points}})
+
 
+def test_a_late_point_never_sends_a_series_back_in_time(spark, tmp_path, run):
+    job = AppMetricsJob(spark, METRIC_MESSAGES.source(str(tmp_path)), remote_write(tmp_path), f"{tmp_path}/output")
+    for request in (deltas(1, 0, 100, 200), deltas(2, 50, 300)):
+        write_tables(tmp_path, metric_messages=[request])
+        job.start(run())
+    columns = [(F.col("timestamp_ms") - T0_MS) / 1_000, "sample_value"]
+    assert tuples(read_delivered(spark, f"{tmp_path}/sent").select(*columns)) == [(0, 1), (100, 2), (200, 3), (300, 5)]
+    assert tuples(job.delivery.withheld.read_all().select(*columns)) == [(50, 2), (100, 3), (200, 4)]
+
+
+def test_a_late_point_revises_only_the_totals_after_it(spark, tmp_path, run):
     store = SampleStore(spark, f"{tmp_path}/store")
     job = AppMetricsJob(spark, METRIC_MESSAGES.source(str(tmp_path)), store, f"{tmp_path}/output")
     unsupported = metric_message(2, {"name": "old", "summary": {}})
