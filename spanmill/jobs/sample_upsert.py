@@ -1,79 +1,103 @@
-"""Upsert loads of late, repeated and corrected samples into a date-partitioned table."""
+"""Upsert loads of late, repeated and corrected samples into a sample store."""
 
 from __future__ import annotations
 
-import math
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import schemas
-from spanmill.jobs.loads import unfinished_loads
+from spanmill.functions.clock import floor_to, moment, utc_date
+from spanmill.functions.spans import exact_sum
 from spanmill.operators.samples import identify, nameless, with_sample_date, write_order
-from spanmill.sinks.tables import LoadTable, replace_partitions
+from spanmill.sinks.sample_store import SampleStore
+from spanmill.sinks.tables import LoadTable
 from spanmill.storage import intermediate_tables, materialize
 
-CHANGES = ("inserted", "replaced", "ignored")
+INSERTED, REPLACED, IGNORED = CHANGES = ("inserted", "replaced", "ignored")
 
 _REPORT = """
     load_start timestamp, sample_date date, inserted_count bigint, replaced_count bigint, ignored_count bigint,
-    rows_after bigint
+    rows_after bigint, fingerprint string
 """
 
 
 class UpsertedSamples:
-    """One row per series and time. A load rewrites only the dates that it has samples for."""
+    """One row per series and time. A load appends only the samples that it inserts or replaces.
+
+    Upserting is idempotent, so no row is ever skipped for being old. A window is passed over only if a finished load
+    had exactly its rows; with a straggler it is applied again.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self.table = LoadTable(spark, f"{path}/samples", f"{schemas.STORED_SAMPLES}, change string", "sample_date")
+        self.store = SampleStore(spark, path, "upserts")
         self.reports = LoadTable(spark, f"{path}/changes", _REPORT)
+        self.quarantine = LoadTable(spark, f"{path}/upsert-quarantine", schemas.REFUSED_SAMPLES)
 
-    def upsert(self, samples: DataFrame, load_seconds: int, until: datetime | None = None) -> None:
-        """Apply each window of arrivals as one load, in order. See ``unfinished_loads`` for which ones are due."""
-        due = unfinished_loads(samples, self.table, load_seconds, until)
-        replace_partitions(nameless(due), f"{self.path}/quarantine", "load")
-        with intermediate_tables(self.table.spark):
-            staged = materialize(with_sample_date(identify(due)), partition_by=["load"])
-            dates = F.collect_set(self.table.partition_name())
-            for load, covered in sorted(staged.groupBy("load").agg(dates).collect()):
-                stored = self.read().where(self.table.in_partitions(covered))
-                self.table.write(_merged(stored, staged.where(F.col("load") == load)), load)
-        self._report_new_loads()
+    def upsert(self, samples: DataFrame, load_seconds: int) -> None:
+        """Apply each window of arrivals as one load, in order."""
+        with intermediate_tables(self.store.spark):
+            windowed = samples.withColumn("window", floor_to(F.unix_seconds("arrival_ts"), load_seconds))
+            staged = materialize(with_sample_date(identify(windowed)), partition_by=["window"])
+            windows = staged.groupBy("window").agg(
+                F.concat_ws("-", F.count("*"), exact_sum(F.xxhash64(*samples.columns))).alias("fingerprint"),
+                F.min("timestamp_ms").alias("first_ms"),
+                F.max("timestamp_ms").alias("last_ms"),
+            )
+            refused = nameless(samples).select(*self.refused().columns)
+            self.quarantine.write(refused.exceptAll(self.refused()), self.quarantine.next_load())
+            due = sorted(windows.join(self._reports(), "fingerprint", "anti").collect(), key=lambda row: row.window)
+            for load, window in enumerate(due, self.store.appended.next_load()):
+                self._apply(staged.where(F.col("window") == window.window), window, load)
 
     def read(self) -> DataFrame:
-        return self.table.read_latest().drop("change")
+        return self.store.read()
+
+    def refused(self) -> DataFrame:
+        """The rows without a metric name."""
+        return self.quarantine.read_all().drop("load")
 
     def changes(self) -> DataFrame:
-        """Per load and date: how many candidates were inserted, replaced a row or were ignored, and the rows after."""
-        return self.reports.read_all().drop("load")
-
-    def _report_new_loads(self) -> None:
-        """Keep the counts apart from the rows, whose superseded versions a retention job may expire."""
-        reported_through = max(self.reports.loads(), default=-math.inf)
-        loads = [load for load in self.table.loads() if load > reported_through]
-        if loads:
-            counts = [F.count_if(F.col("change") == change).alias(f"{change}_count") for change in CHANGES]
-            report = (
-                self.table.read_all(loads)
-                .groupBy(F.timestamp_seconds("load").alias("load_start"), "sample_date")
-                .agg(*counts, F.count("*").alias("rows_after"))
-            )
-            self.reports.write(report, loads[-1])
+        """Per load and date: how many candidates were inserted, replaced a row or were ignored.
+
+        ``rows_after`` counts the rows that upserts have put into that date so far.
+        """
+        return self._reports().drop("load", "fingerprint")
+
+    def _reports(self) -> DataFrame:
+        return self.reports.read_all(self.store.appended.loads())
+
+    def _apply(self, offered: DataFrame, window: Row, load: int) -> None:
+        first, last = (F.lit(time).cast("bigint") for time in (window.first_ms, window.last_ms))
+        is_beyond_dates = utc_date(first).isNull() | utc_date(last).isNull()
+        on_its_dates = F.col("sample_date").between(utc_date(first), utc_date(last)) | is_beyond_dates
+        stored = self.store.read().where(on_its_dates & F.col("timestamp_ms").between(first, last))
+        candidates = materialize(_judged(stored, offered))
+
+        counts = [F.count_if(F.col("change") == change).alias(f"{change}_count") for change in CHANGES]
+        earlier = self._reports().groupBy("sample_date").agg(F.max("rows_after").alias("rows_before"))
+        report = (
+            candidates.unionByName(earlier, allowMissingColumns=True)
+            .groupBy("sample_date")
+            .agg(*counts, F.zeroifnull(F.max("rows_before")).alias("rows_before"), F.count("change").alias("offered"))
+            .where(F.col("offered") > 0)
+            .withColumn("rows_after", F.col("rows_before") + F.col("inserted_count"))
+            .withColumns({"load_start": moment(window.window), "fingerprint": F.lit(window.fingerprint)})
+        )
+        # The report goes first, since it only counts once the store has its load.
+        self.reports.write(report, load)
+        self.store.write(candidates.where(F.col("change") != IGNORED), load)
 
 
-def _merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def _judged(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """One aggregation picks each load's candidate and meets it with the stored row, in place of an outer join."""
     key = ["timestamp_ms", "series_key", "metric_name", "sample_date"]
     old, new = F.col("old"), F.col("new")
-    inserted, replaced, ignored = CHANGES
-    change = F.when(old.isNull(), inserted).when(new > old, replaced).when(new.isNotNull(), ignored)
+    change = F.when(old.isNull(), INSERTED).when(new > old, REPLACED).otherwise(IGNORED)
     return (
-        stored.select(*key, "labels", write_order().alias("old"))
+        stored.select(*key, write_order().alias("old"))
         .unionByName(offered.select(*key, "labels", write_order().alias("new")), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.first("labels").alias("labels"), F.max(old).alias("old"), F.max(new).alias("new"))
-        .withColumn("winner", F.greatest(old, new))
-        .select(*key, "labels", "winner.*", change.alias("change"))
+        .agg(F.first("labels", ignorenulls=True).alias("labels"), F.max(old).alias("old"), F.max(new).alias("new"))
+        .where(new.isNotNull())
+        .select(*key, "labels", "new.*", change.alias("change"))
     )

@@ -2,67 +2,101 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import storage
 from spanmill.functions.clock import NANOS_PER_MILLI, floor_div, utc_date
-from spanmill.jobs.loads import unfinished_loads
+from spanmill.functions.otlp import ACCEPTED, REJECTED
 from spanmill.operators.trace_decoding import accepted, rejected, triage_messages
-from spanmill.sinks.tables import LoadTable, replace_partitions
-from spanmill.storage import intermediate_tables, materialize
+from spanmill.sinks.tables import LoadTable
 
-_KEY = ["span_id", "trace_id"]
+_CONSUMED = "consumed"
+_KEY, _MESSAGE = ["span_id", "trace_id"], ["message_id", "arrival_ts"]
 _DELIVERY = ("last_arrival_ts", "message_id", "span_position")
 _FIELDS = ("span_date", "service_name", "span_name", "kind", "start_ns", "end_ns", "status_code")
-_SCHEMA = """
+_SPANS = """
     trace_id string, span_id string, span_date date, service_name string, span_name string, kind int,
     start_ns bigint, end_ns bigint, status_code int, first_arrival_ts timestamp, last_arrival_ts timestamp,
     delivery_count bigint, message_id bigint, span_position int
 """
+_LOADS = f"{_SPANS}, arrival_ts timestamp, reason string, span_positions array<int>, payload string, outcome string"
 
 
 class SpanTable:
-    """One row per trace and span id, as last delivered, with the number and extent of its deliveries."""
+    """One row per trace and span id, as last delivered, with the number and extent of its deliveries.
+
+    A load appends its spans, its rejects and the ids of the messages that it consumed in one write. A message thus
+    counts exactly once, whenever and however often it is offered. Reads merge the appended spans with the table, and
+    a compaction does so for good.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self.table = LoadTable(spark, f"{path}/spans", _SCHEMA, "span_date")
-
-    def merge(self, messages: DataFrame, load_seconds: int, until: datetime | None = None) -> None:
-        """Merge each window of arrivals as one load, in order. See ``unfinished_loads`` for which ones are due."""
-        with intermediate_tables(self.table.spark):
-            triaged = triage_messages(messages, [*_KEY, "span_name", "status_code"], require_ids=True)
-            staged = materialize(unfinished_loads(triaged, self.table, load_seconds, until), partition_by=["load"])
-            replace_partitions(rejected(staged, "load"), f"{self.path}/quarantine", "load")
-            for (load,) in sorted(staged.select("load").distinct().collect()):
-                self._merge_load(accepted(staged).where(F.col("load") == load), load)
+        self.spark, self.path = spark, path
+        self.loads = LoadTable(spark, f"{path}/loads", _LOADS, "outcome")
+        self.table = LoadTable(spark, f"{path}/spans", _SPANS, "span_date")
+
+    def merge(self, messages: DataFrame, load_seconds: int, compact_after: int = 24) -> None:
+        """Merge the new messages, each window of arrivals as one load. Compact if ``compact_after`` loads wait."""
+        new = messages.join(self.loads.read_all(partitions=[_CONSUMED]).select(*_MESSAGE), _MESSAGE, "anti")
+        triaged = triage_messages(new, [*_KEY, "span_name", "status_code"], require_ids=True)
+        with storage.intermediate_tables(self.spark):
+            windowed = triaged.withColumn("window", floor_div(F.unix_seconds("arrival_ts"), load_seconds))
+            staged = storage.materialize(windowed, partition_by=["window"])
+            windows = sorted(window for (window,) in staged.select("window").distinct().collect())
+            for load, window in enumerate(windows, self.loads.next_load()):
+                self.loads.write(_load(staged.where(F.col("window") == window)), load)
+        if len(self._pending()) >= compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the dates of the appended spans and of their earlier copies, which may have had other dates."""
+        if not (pending := self._pending()):
+            return
+        stored, appended, generation = self.table.read_latest(), self._appended(pending), self.table.next_load()
+        known = stored.join(appended.select(*_KEY).distinct(), _KEY)
+        (dates,) = appended.unionByName(known).agg(F.collect_set(self.table.partition_name())).first()
+        # The mark only counts once its generation is finished.
+        storage.touch(self.spark, f"{self.path}/compacted/{generation}_through_{pending[-1]}")
+        merged = _merged(stored.where(self.table.in_partitions(dates)).unionByName(appended))
+        self.table.write(merged, generation, covers=dates)
 
     def read(self) -> DataFrame:
-        return self.table.read_latest().drop("message_id", "span_position")
-
-    def _merge_load(self, spans: DataFrame, load: int) -> None:
-        """Rewrite the dates of the new spans and of their earlier copies: a span sent again can change its date."""
-        stored = self.table.read_latest()
-        delivered = spans.withColumns(
-            {
-                "span_date": utc_date(floor_div(F.col("start_ns"), NANOS_PER_MILLI)),
-                "first_arrival_ts": F.col("arrival_ts"),
-                "last_arrival_ts": F.col("arrival_ts"),
-                "delivery_count": F.lit(1),
-            }
-        ).select(*stored.columns)
-        known = stored.join(delivered.select(*_KEY).distinct(), _KEY)
-        (dates,) = delivered.unionByName(known).agg(F.collect_set(self.table.partition_name())).first()
-        merged = (
-            stored.where(self.table.in_partitions(dates))
-            .unionByName(delivered)
-            .groupBy(*_KEY)
-            .agg(
-                F.max(F.struct(*_DELIVERY, *_FIELDS)).alias("last"),
-                F.min("first_arrival_ts").alias("first_arrival_ts"),
-                F.sum("delivery_count").alias("delivery_count"),
-            )
-        )
-        self.table.write(merged.select("*", "last.*"), load, covers=dates)
+        spans = self.table.read_latest()
+        if pending := self._pending():
+            spans = _merged(spans.unionByName(self._appended(pending))).select(*spans.columns)
+        return spans.drop("message_id", "span_position")
+
+    def rejects(self) -> DataFrame:
+        """Unreadable messages, bad spans and spans without ids, each with its reason and payload."""
+        return rejected(self.loads.read_all(partitions=[REJECTED]))
+
+    def _pending(self) -> list[int]:
+        generation = self.table.next_load()
+        marks = [name.split("_through_") for name in storage.names(self.spark, f"{self.path}/compacted/*")]
+        taken = max((int(load) for made_by, load in marks if int(made_by) < generation), default=-1)
+        return [load for load in self.loads.loads() if load > taken]
+
+    def _appended(self, loads: list[int]) -> DataFrame:
+        return self.loads.read_all(loads, [ACCEPTED]).select(*self.table.read_all([]).drop("load").columns)
+
+
+def _load(triaged: DataFrame) -> DataFrame:
+    delivery = {
+        "span_date": utc_date(floor_div(F.col("start_ns"), NANOS_PER_MILLI)),
+        "first_arrival_ts": F.col("arrival_ts"),
+        "last_arrival_ts": F.col("arrival_ts"),
+        "delivery_count": F.lit(1),
+    }
+    spans = _merged(accepted(triaged).withColumns(delivery)).withColumn("outcome", F.lit(ACCEPTED))
+    consumed = triaged.select(*_MESSAGE, F.lit(_CONSUMED).alias("outcome")).distinct()
+    return spans.unionByName(consumed, True).unionByName(rejected(triaged, "outcome"), True)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    merged = spans.groupBy(*_KEY).agg(
+        F.max(F.struct(*_DELIVERY, *_FIELDS)).alias("last"),
+        F.min("first_arrival_ts").alias("first_arrival_ts"),
+        F.sum("delivery_count").alias("delivery_count"),
+    )
+    return merged.select("*", "last.*").drop("last")
