@@ -15,12 +15,13 @@ from spanmill.functions.buckets import DEFAULT_BOUNDS_MS, LatencyBuckets
 from spanmill.functions.dimensions import BUILT_IN_DIMENSIONS, Dimension, Dimensions
 from spanmill.operators.red import METRIC_PREFIX
 from spanmill.sinks.remote_write import RemoteWriteSink
-from spanmill.sinks.sample_store import SampleSink, SampleStore
+from spanmill.sinks.sample_store import Precedence, SampleSink, SampleStore
 from spanmill.sinks.topics import FolderTopic, KafkaTopic, Topic
 from spanmill.sinks.transports import FolderTransport, HttpTransport
 from spanmill.sources.archive import ArchiveSource
+from spanmill.sources.decoded import DecodedSpans
 from spanmill.sources.streams import EARLIEST, LATEST, TRACE_TOPIC, FolderSource, KafkaSource, Source
-from spanmill.sources.tables import TRACE_MESSAGES, Table
+from spanmill.sources.tables import SPANS, TRACE_MESSAGES, Table
 from spanmill.streaming.runtime import StreamRun
 
 Option = tuple[str, dict[str, Any]]
@@ -55,7 +56,7 @@ def option(flag: str, meaning: str, **settings: Any) -> Option:
     return flag, {"help": meaning, **settings}
 
 
-def seconds(name: str, meaning: str, default: int) -> Option:
+def seconds(name: str, meaning: str, default: int | None) -> Option:
     return option(f"--{name}-seconds", meaning, type=int, default=default, metavar="N")
 
 
@@ -82,13 +83,15 @@ def settings_option(flag: str, meaning: str) -> Option:
     return option(flag, meaning, type=setting, nargs="*", default=(), metavar="KEY=VALUE")
 
 
-_SOURCE_FORMS = f"Parquet file or folder; for messages also {_KAFKA}BROKERS/TOPIC, for traces also {_ARCHIVE}FOLDER"
+_SOURCE_FORMS = f"Parquet file or folder, {_KAFKA}BROKERS/TOPIC of OTLP JSON, or {_ARCHIVE}FOLDER of traces"
 SINK_FORMS = f"remote-write URL, {_REQUEST_FOLDER}FOLDER for such requests as files, or the folder of a sample store"
 
 SOURCE = (
     option("--source", _SOURCE_FORMS, required=True),
     settings_option("--kafka-options", "further options of Spark's Kafka connector"),
 )
+MESSAGES = option("--messages", "the Parquet source holds trace messages, and not typed spans", action="store_true")
+STORE = option("--store", "folder of the sample store", required=True)
 OUTPUT = option("--output", "folder for the job's tables and its quarantine", required=True)
 TOPIC = option("--topic", f"folder or {_KAFKA}BROKERS/TOPIC that takes the trace messages", required=True)
 SENDING = (
@@ -106,7 +109,9 @@ DIMENSIONS = (
 
 
 def open_source(options: Namespace, table: Table) -> Source:
-    """The ``--source``, which holds rows like those of ``table``."""
+    """The ``--source``, which holds rows like those of ``table``. Typed spans may be decoded from trace messages."""
+    if table is SPANS and (getattr(options, "messages", False) or options.source.startswith((_ARCHIVE, _KAFKA))):
+        return DecodedSpans(open_source(options, TRACE_MESSAGES))
     per_batch = getattr(options, "max_per_batch", None)
     if options.source.startswith(_ARCHIVE) and table is TRACE_MESSAGES:
         return ArchiveSource(options.source.removeprefix(_ARCHIVE), per_batch)
@@ -125,15 +130,22 @@ def open_topic(options: Namespace) -> Topic:
     return FolderTopic(options.topic)
 
 
+def open_store(
+    spark: SparkSession, options: Namespace, path: str, precedence: Precedence = Precedence.PUSHED
+) -> SampleStore:
+    """All jobs can share a store: a stream writes under the id of its checkpoint, a batch job under its command."""
+    if "checkpoint" in options:
+        return SampleStore(spark, path, StreamRun(spark, options.checkpoint).job_id, Precedence.STREAMED)
+    return SampleStore(spark, path, options.command, precedence)
+
+
 def open_sink(spark: SparkSession, options: Namespace) -> SampleSink:
-    """The ``--sink``. Streams can share a sample store, since each writes to it under the id of its checkpoint."""
     if options.sink.startswith(("http://", "https://")):
         transport = HttpTransport(options.sink, dict(options.headers))
     elif options.sink.startswith(_REQUEST_FOLDER):
         transport = FolderTransport(storage.qualified(spark, options.sink.removeprefix(_REQUEST_FOLDER)))
     else:
-        writer = StreamRun(spark, options.checkpoint).job_id if "checkpoint" in options else "deliveries"
-        return SampleStore(spark, options.sink, writer)
+        return open_store(spark, options, options.sink)
     return RemoteWriteSink(transport, f"{options.output}/receipts", lanes=options.lanes)
 
 

@@ -14,6 +14,7 @@ from spanmill.cli.arguments import (
     PREFIX,
     SINK,
     SOURCE,
+    STORE,
     TOPIC,
     chosen_buckets,
     chosen_dimensions,
@@ -21,27 +22,34 @@ from spanmill.cli.arguments import (
     moment,
     open_sink,
     open_source,
+    open_store,
     open_topic,
     option,
     seconds,
 )
 from spanmill.functions.clock import MILLIS_PER_SECOND
 from spanmill.jobs import request_metrics, sample_delivery
+from spanmill.jobs.exemplar_delivery import deliver_histograms
 from spanmill.jobs.metrics_union import union_metrics
+from spanmill.jobs.quarantine_replay import Quarantine, RequestTotals, replay
 from spanmill.jobs.sample_upsert import UpsertedSamples
 from spanmill.jobs.span_table import SpanTable
+from spanmill.models.clock_offsets import ClockModel
 from spanmill.operators.red import WINDOW_SECONDS
 from spanmill.operators.selectors import select_series
-from spanmill.operators.trace_decoding import triage_messages
+from spanmill.operators.trace_decoding import triage_messages, with_record_ids
 from spanmill.plans.catalog import ready_made_queries
-from spanmill.sinks.sample_store import SampleStore
+from spanmill.sinks.sample_store import Precedence, SampleStore
 from spanmill.sinks.tables import create_table
 from spanmill.sources.streams import FolderSource
 from spanmill.sources.tables import METRIC_MESSAGES, METRIC_SAMPLES, SPANS, TRACE_MESSAGES
 
-_UNTIL = option("--until", "ISO time up to which the input is complete, if more is still to come", type=moment)
 _SPANS = option("--spans", "Parquet file or folder of typed spans", required=True)
-_STORE = option("--store", "folder of the sample store", required=True)
+_ALSO_STORE = option("--store", "folder of a sample store that gets the samples too")
+_TOTALS = (
+    option("--totals", "folder of the request totals", required=True),
+    option("--quarantine", "folder of their quarantine", required=True),
+)
 _DELIVERY = option("--delivery", "a rising number; a finished one is not sent again", type=int, required=True)
 _RESULT = option("--output", "new folder for the result as Parquet; without it the first rows are shown")
 
@@ -50,7 +58,7 @@ _RESULT = option("--output", "new folder for the result as Parquet; without it t
 def decode_traces(spark: SparkSession, given: Namespace) -> None:
     """Decode trace messages into a new table of accepted spans and rejects."""
     messages = open_source(given, TRACE_MESSAGES).read(spark)
-    create_table(triage_messages(messages, fail_on_fault=given.fail), given.output, "outcome")
+    create_table(with_record_ids(triage_messages(messages, fail_on_fault=given.fail)), given.output, "outcome")
 
 
 @command(*SOURCE, TOPIC, option("--max-spans", "split exports with more rows than this", type=int, metavar="N"))
@@ -62,12 +70,49 @@ def export_traces(spark: SparkSession, given: Namespace) -> None:
 @command(
     option("--archive", "folder of text files with one trace message per line", required=True),
     OUTPUT,
+    _ALSO_STORE,
     PREFIX,
     seconds("window", "window length", WINDOW_SECONDS),
 )
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the stored request metrics by event time from archived messages."""
-    request_metrics.backfill(spark, given.archive, given.output, given.window_seconds, given.prefix)
+    store = given.store and open_store(spark, given, given.store, Precedence.REBUILT)
+    request_metrics.backfill(spark, given.archive, given.output, given.window_seconds, given.prefix, store)
+
+
+@command(
+    *SOURCE,
+    STORE,
+    option("--start", "ISO time at which the outage began", type=moment, required=True),
+    option("--end", "ISO time at which it was over", type=moment, required=True),
+    PREFIX,
+    seconds("window", "window length", WINDOW_SECONDS),
+)
+def repair_store(spark: SparkSession, given: Namespace) -> None:
+    """Fill the hole that an outage of the request stream left in a sample store, from kept trace messages."""
+    messages = open_source(given, TRACE_MESSAGES).read(spark)
+    store = open_store(spark, given, given.store, Precedence.REBUILT)
+    request_metrics.repair_store(messages, store, given.start, given.end, given.window_seconds, given.prefix)
+
+
+@command(*SOURCE, *_TOTALS, option("--load", "a number; a finished one is not added again", type=int, required=True))
+def count_requests(spark: SparkSession, given: Namespace) -> None:
+    """Add trace messages to a table of request totals, and their rejects to its quarantine."""
+    messages = open_source(given, TRACE_MESSAGES).read(spark)
+    RequestTotals(spark, given.totals).load(messages, Quarantine(spark, given.quarantine), given.load)
+
+
+@command(*_TOTALS)
+def replay_quarantine(spark: SparkSession, given: Namespace) -> None:
+    """Repair what can be repaired in a quarantine, and add the recovered requests to the totals."""
+    replay(Quarantine(spark, given.quarantine), RequestTotals(spark, given.totals))
+
+
+@command(*SOURCE, OUTPUT)
+def correct_clocks(spark: SparkSession, given: Namespace) -> None:
+    """Learn each instance's clock offset from typed spans, and write the offsets and the corrected spans."""
+    spans = open_source(given, SPANS).read(spark)
+    ClockModel(spans).write(spans, given.output)
 
 
 @command(*SOURCE, OUTPUT)
@@ -76,29 +121,30 @@ def spans_to_dashboard(spark: SparkSession, given: Namespace) -> None:
     request_metrics.spans_to_dashboard(open_source(given, SPANS).read(spark), given.output).show(truncate=False)
 
 
-@command(*SOURCE, _SPANS, OUTPUT, BOUNDS, *DIMENSIONS)
+@command(*SOURCE, _SPANS, OUTPUT, _ALSO_STORE, BOUNDS, *DIMENSIONS)
 def metrics_union(spark: SparkSession, given: Namespace) -> None:
     """Translate application metrics (the source) and span metrics into one sample table."""
     messages = open_source(given, METRIC_MESSAGES).read(spark)
     spans = FolderSource(given.spans, schemas.SPANS).read(spark)
-    union_metrics(messages, spans, given.output, chosen_dimensions(given), chosen_buckets(given))
+    store = given.store and open_store(spark, given, given.store, Precedence.REBUILT)
+    union_metrics(messages, spans, given.output, chosen_dimensions(given), chosen_buckets(given), store=store)
 
 
-@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_800), _UNTIL)
+@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_800))
 def merge_spans(spark: SparkSession, given: Namespace) -> None:
     """Merge new loads of trace messages into a span table."""
     messages = open_source(given, TRACE_MESSAGES).read(spark)
-    SpanTable(spark, given.output).merge(messages, given.load_seconds, given.until)
+    SpanTable(spark, given.output).merge(messages, given.load_seconds)
 
 
-@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_200), _UNTIL)
+@command(*SOURCE, OUTPUT, seconds("load", "arrivals per load", 1_200))
 def upsert_samples(spark: SparkSession, given: Namespace) -> None:
-    """Upsert new loads of samples into a sample table."""
+    """Upsert new loads of samples into a sample store."""
     samples = open_source(given, METRIC_SAMPLES).read(spark)
-    UpsertedSamples(spark, given.output).upsert(samples, given.load_seconds, given.until)
+    UpsertedSamples(spark, given.output).upsert(samples, given.load_seconds)
 
 
-@command(_STORE)
+@command(STORE)
 def compact_samples(spark: SparkSession, given: Namespace) -> None:
     """Compact a sample store to one value per series and time."""
     SampleStore(spark, given.store).compact()
@@ -111,6 +157,13 @@ def deliver_samples(spark: SparkSession, given: Namespace) -> None:
     sample_delivery.deliver_samples(samples, open_sink(spark, given), given.output, given.delivery)
 
 
+@command(*SOURCE, *SINK, OUTPUT, _DELIVERY, BOUNDS, *DIMENSIONS)
+def deliver_exemplars(spark: SparkSession, given: Namespace) -> None:
+    """Deliver the latency histograms of typed spans together with their exemplars."""
+    spans, sink = open_source(given, SPANS).read(spark), open_sink(spark, given)
+    deliver_histograms(spans, sink, given.delivery, chosen_dimensions(given), chosen_buckets(given))
+
+
 @command(*SOURCE, OUTPUT, seconds("window", "window length", 300))
 def downsample(spark: SparkSession, given: Namespace) -> None:
     """Write coarser aggregates of every series."""
@@ -119,7 +172,7 @@ def downsample(spark: SparkSession, given: Namespace) -> None:
 
 
 @command(
-    _STORE,
+    STORE,
     option("--metric", "metric name; by default any"),
     option("--match", "a condition on a label", nargs=3, action="append", metavar=("LABEL", "OPERATOR", "OPERAND")),
     option("--start", "ISO time of the first sample", type=moment),
@@ -161,12 +214,17 @@ COMMANDS = (
     decode_traces,
     export_traces,
     backfill,
+    repair_store,
+    count_requests,
+    replay_quarantine,
+    correct_clocks,
     spans_to_dashboard,
     metrics_union,
     merge_spans,
     upsert_samples,
     compact_samples,
     deliver_samples,
+    deliver_exemplars,
     downsample,
     select,
     query,

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from spanmill.cli.arguments import (
     BOUNDS,
     DIMENSIONS,
+    MESSAGES,
     OUTPUT,
     PREFIX,
     SENDING,
     SINK,
     SINK_FORMS,
     SOURCE,
+    STORE,
     TOPIC,
     Command,
     Option,
@@ -25,6 +27,7 @@ from spanmill.cli.arguments import (
     command,
     open_sink,
     open_source,
+    open_store,
     open_topic,
     option,
     position,
@@ -33,6 +36,8 @@ from spanmill.cli.arguments import (
 from spanmill.sources.streams import LATEST
 from spanmill.sources.tables import METRIC_MESSAGES, METRIC_SAMPLES, SPANS, TRACE_MESSAGES
 from spanmill.streaming.app_metrics import AppMetricsJob
+from spanmill.streaming.connectors import ConnectorJob
+from spanmill.streaming.counter_merging import CounterMergingJob
 from spanmill.streaming.fan_out import FanOutJob
 from spanmill.streaming.red_deduplicated import DeduplicatedRedJob
 from spanmill.streaming.red_event_time import EventTimeRedJob
@@ -56,7 +61,17 @@ _RUN_OPTIONS = (
     option("--starting", "where a topic is first read: latest, earliest or an ISO time", type=position, default=LATEST),
     option("--max-per-batch", "most files or topic records in a micro-batch", type=int, metavar="N"),
     seconds("trigger", "time between micro-batches", StreamRun.trigger_seconds),
-    seconds("disorder", "how far input may be out of arrival order", StreamRun.disorder_seconds),
+    seconds("disorder", "how long a window stays open after later input has come", StreamRun.disorder_seconds),
+    seconds("retention", "age at which the run removes its own history", StreamRun.retention_seconds),
+    option("--idle-flush", "let the wall clock close windows while no input comes", action="store_true"),
+)
+_FLUSH_OPTIONS = (
+    BOUNDS,
+    *DIMENSIONS,
+    seconds("flush", "time between flushes", SpanMetricsJob.flush_seconds),
+    seconds("expiry", "silence after which a service is forgotten", SpanMetricsJob.expiry_seconds),
+    option("--sink", f"also deliver the flushes as samples: {SINK_FORMS}"),
+    *SENDING,
 )
 
 
@@ -66,7 +81,8 @@ def stream_command(*options: Option) -> Callable[[JobBuilder], Command]:
     def declare(build: JobBuilder) -> Command:
         @wraps(build)
         def run_job(spark: SparkSession, given: Namespace) -> None:
-            run = StreamRun(spark, given.checkpoint, Mode(given.mode), given.trigger_seconds, given.disorder_seconds)
+            timing = (given.trigger_seconds, given.disorder_seconds, given.idle_flush, given.retention_seconds)
+            run = StreamRun(spark, given.checkpoint, Mode(given.mode), *timing)
             build(spark, given).start(run)
             run.await_termination()
 
@@ -144,14 +160,7 @@ def topic_tail(spark: SparkSession, given: Namespace) -> StreamJob:
     return TopicTailJob(spark, open_source(given, TRACE_MESSAGES), given.output, given.starting)
 
 
-@stream_command(
-    BOUNDS,
-    *DIMENSIONS,
-    seconds("flush", "time between flushes", SpanMetricsJob.flush_seconds),
-    seconds("expiry", "silence after which a service is forgotten", SpanMetricsJob.expiry_seconds),
-    option("--sink", f"also deliver the flushes as samples: {SINK_FORMS}"),
-    *SENDING,
-)
+@stream_command(MESSAGES, *_FLUSH_OPTIONS)
 def span_metrics(spark: SparkSession, given: Namespace) -> StreamJob:
     """Turn typed spans into cumulative call counters, latency histograms, exemplars and event counters."""
     return SpanMetricsJob(
@@ -166,7 +175,16 @@ def span_metrics(spark: SparkSession, given: Namespace) -> StreamJob:
     )
 
 
+@stream_command(STORE, *_FLUSH_OPTIONS)
+def connectors(spark: SparkSession, given: Namespace) -> StreamJob:
+    """Turn trace messages into span metrics and service-graph series, in one sample store."""
+    source, store = open_source(given, TRACE_MESSAGES), open_store(spark, given, given.store)
+    settings = (chosen_buckets(given), chosen_dimensions(given), given.flush_seconds, given.expiry_seconds)
+    return ConnectorJob(spark, source, store, given.output, open_sink(spark, given) if given.sink else None, *settings)
+
+
 @stream_command(
+    MESSAGES,
     *DIMENSIONS,
     seconds("window", "window length", ServiceExpiryJob.window_seconds),
     seconds("expiry", "silence that ends a service's life", ServiceExpiryJob.expiry_seconds),
@@ -177,7 +195,7 @@ def service_expiry(spark: SparkSession, given: Namespace) -> StreamJob:
     return ServiceExpiryJob(spark, open_source(given, SPANS), given.output, *settings)
 
 
-@stream_command(TOPIC, *DIMENSIONS, seconds("window", "window length", FanOutJob.window_seconds))
+@stream_command(MESSAGES, TOPIC, *DIMENSIONS, seconds("window", "window length", FanOutJob.window_seconds))
 def fan_out(spark: SparkSession, given: Namespace) -> StreamJob:
     """Feed typed spans both to a trace topic and to span metrics."""
     source, topic = open_source(given, SPANS), open_topic(given)
@@ -196,6 +214,17 @@ def ingest_samples(spark: SparkSession, given: Namespace) -> StreamJob:
     return SampleIngestJob(spark, open_source(given, METRIC_SAMPLES), given.output)
 
 
+@stream_command(
+    STORE,
+    option("--drop", "labels to merge the series over", nargs="+", default=CounterMergingJob.dropped_labels),
+    seconds("interval", "time between merged samples", CounterMergingJob.interval_seconds),
+)
+def merge_counters(spark: SparkSession, given: Namespace) -> StreamJob:
+    """Merge the pushed counters of each service's instances into one."""
+    source, store = open_source(given, METRIC_SAMPLES), open_store(spark, given, given.store)
+    return CounterMergingJob(spark, source, store, given.output, given.drop, given.interval_seconds)
+
+
 @stream_command()
 def latest_samples(spark: SparkSession, given: Namespace) -> StreamJob:
     """Keep a table of each series' current value."""
@@ -217,10 +246,12 @@ COMMANDS = (
     trace_assembly,
     topic_tail,
     span_metrics,
+    connectors,
     service_expiry,
     fan_out,
     app_metrics,
     ingest_samples,
+    merge_counters,
     latest_samples,
     admit_samples,
 )

@@ -19,6 +19,7 @@ from spanmill.operators.metric_decoding import (
 from spanmill.operators.samples import with_sample_date
 from spanmill.operators.span_metrics import FLUSH_SECONDS, histograms
 from spanmill.operators.translation import span_metric_points, translate
+from spanmill.sinks.sample_store import SampleStore
 from spanmill.sinks.tables import replace_partitions
 from spanmill.storage import intermediate_tables, materialize
 
@@ -32,11 +33,13 @@ def union_metrics(
     dimensions: Dimensions = Dimensions(),
     buckets: LatencyBuckets = LatencyBuckets(),
     window_seconds: int = FLUSH_SECONDS,
+    store: SampleStore | None = None,
 ) -> DataFrame:
     """Write both kinds of metrics to ``<target>/samples``, deltas as running totals, and return that table.
 
     Every sample keeps its ``origin`` and ``job``, and none is dropped for equalling another. Rejects go to
     ``<target>/quarantine``. Both tables are partitioned by date, and a rerun replaces the dates that it covers.
+    With a ``store``, the samples are written there too.
     """
     point = [*SOURCE_COLUMNS, "point_value", "bucket_counts"]
 
@@ -55,4 +58,7 @@ def union_metrics(
         from_spans = span_metric_points(totals, dimensions.names, buckets, window_end)
         from_apps = distinct_points(accepted_points(triaged), *point)
         points = materialize(tagged(from_apps, APP_ORIGIN).unionByName(tagged(from_spans, SPAN_ORIGIN)))
-        return replace_partitions(with_sample_date(translate(points, "origin")), f"{target}/samples", "sample_date")
+        samples = translate(points, "origin")
+        if store:
+            store.append(samples)
+        return replace_partitions(with_sample_date(samples), f"{target}/samples", "sample_date")

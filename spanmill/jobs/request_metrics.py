@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.functions.clock import floor_div, plus_seconds, window_start
-from spanmill.functions.spans import SERVER
+from spanmill.functions.clock import moment, plus_seconds, window_start
+from spanmill.functions.spans import SERVER, exact_sum
 from spanmill.operators.dashboards import red_dashboard
 from spanmill.operators.red import METRIC_PREFIX, WINDOW_SECONDS, event_time, red_partials, red_samples
 from spanmill.operators.samples import identify, with_sample_date
 from spanmill.operators.trace_decoding import accepted, rejected, triage_messages
 from spanmill.operators.trace_encoding import MAX_SPANS_PER_MESSAGE, encode_bounded_messages, encode_messages
+from spanmill.sinks.sample_store import SampleStore
 from spanmill.sinks.tables import replace_partitions
 from spanmill.sinks.topics import FolderTopic, Topic
 from spanmill.sources.archive import ArchiveSource
@@ -23,20 +26,27 @@ from spanmill.storage import intermediate_tables, materialize
 def export_traces(spans: DataFrame, topic: Topic, max_spans: int | None = None) -> None:
     """Publish one message per export, or several for an export of more than ``max_spans`` rows.
 
-    Each hour of arrivals is one segment, so a rerun into a folder replaces the hours that it covers.
+    The batch is named after its records, so in a folder a rerun doubles nothing and other exports stay.
     """
     if max_spans is None:
         messages = encode_messages(spans).withColumnRenamed("export_id", "message_id")
     else:
         messages = encode_bounded_messages(spans, max_spans)
-    topic.publish(messages, floor_div(F.unix_seconds("arrival_ts"), 3_600))
+    count, digest = spans.agg(F.count("*"), exact_sum(F.xxhash64("record_id", "export_id", "arrival_ts"))).first()
+    topic.publish(messages, f"export-{count}-{digest}")
 
 
 def backfill(
-    spark: SparkSession, archive: str, target: str, window_seconds: int = WINDOW_SECONDS, prefix: str = METRIC_PREFIX
+    spark: SparkSession,
+    archive: str,
+    target: str,
+    window_seconds: int = WINDOW_SECONDS,
+    prefix: str = METRIC_PREFIX,
+    store: SampleStore | None = None,
 ) -> DataFrame:
     """Rebuild the request samples of an archive by event time, so that old spans land in their own windows."""
-    return rebuild_samples(ArchiveSource(archive).read(spark), archive, target, event_time(), window_seconds, prefix)
+    messages = ArchiveSource(archive).read(spark)
+    return rebuild_samples(messages, archive, target, event_time(), window_seconds, prefix, store)
 
 
 def rebuild_samples(
@@ -46,22 +56,42 @@ def rebuild_samples(
     clock: Column,
     window_seconds: int = WINDOW_SECONDS,
     prefix: str = METRIC_PREFIX,
+    store: SampleStore | None = None,
 ) -> DataFrame:
     """Replace the dates of ``<target>/samples`` that the messages cover, and return that table.
 
     Rejects go to ``<target>/quarantine``, where they replace those of an earlier run from the same ``origin``.
+    With a ``store``, the samples are written there too.
     """
     with intermediate_tables(messages.sparkSession):
-        triaged = materialize(triage_messages(messages, ["http_status"], kinds=[SERVER]))
-        origin_id = F.lit(hashlib.sha256(origin.encode()).hexdigest())
-        rejects = rejected(triaged).withColumns({"origin": F.lit(origin), "origin_id": origin_id})
-        replace_partitions(rejects, f"{target}/quarantine", "origin_id")
-        partials = red_partials(accepted(triaged), window_start(clock, window_seconds))
-        samples = identify(red_samples(partials, plus_seconds("window_start", window_seconds), prefix))
+        samples = _request_samples(messages, origin, f"{target}/quarantine", clock, window_seconds, prefix)
         stored = with_sample_date(samples).withColumn("batch_id", F.lit(0).cast("bigint"))
+        if store:
+            store.append(samples)
         return replace_partitions(stored, f"{target}/samples", "sample_date")
 
 
+def repair_store(
+    messages: DataFrame,
+    store: SampleStore,
+    start: datetime,
+    end: datetime,
+    window_seconds: int = WINDOW_SECONDS,
+    prefix: str = METRIC_PREFIX,
+) -> None:
+    """Count every window of arrivals that overlaps an outage afresh, and write its request samples to the store.
+
+    Give the store's writer a precedence over the stream's. Other series and times stay as they are, and repairing
+    again changes nothing. Rejects go to ``repair-quarantine`` in the store's folder.
+    """
+    since = math.floor(start.timestamp() / window_seconds) * window_seconds
+    until = math.ceil(end.timestamp() / window_seconds) * window_seconds
+    arrival, quarantine = F.col("arrival_ts"), f"{store.path}/repair-quarantine"
+    with intermediate_tables(messages.sparkSession):
+        overlapping = messages.where((arrival >= moment(since)) & (arrival < moment(until)))
+        store.append(_request_samples(overlapping, f"{since}-{until}", quarantine, arrival, window_seconds, prefix))
+
+
 def spans_to_dashboard(spans: DataFrame, target: str, panel_seconds: int = 60) -> DataFrame:
     """Run the whole path: spans, trace messages, request samples, store, and dashboard figures from that store.
 
@@ -72,3 +102,14 @@ def spans_to_dashboard(spans: DataFrame, target: str, panel_seconds: int = 60) -
     store = rebuild_samples(topic.source().read(spans.sparkSession), topic.path, target, F.col("arrival_ts"))
     # A sample is stamped with the end of its window, which the window itself excludes.
     return red_dashboard(store.withColumn("timestamp_ms", F.col("timestamp_ms") - 1), panel_seconds)
+
+
+def _request_samples(
+    messages: DataFrame, origin: str, quarantine: str, clock: Column, window_seconds: int, prefix: str
+) -> DataFrame:
+    triaged = materialize(triage_messages(messages, ["http_status"], kinds=[SERVER]))
+    origin_id = F.lit(hashlib.sha256(origin.encode()).hexdigest())
+    rejects = rejected(triaged).withColumns({"origin": F.lit(origin), "origin_id": origin_id})
+    replace_partitions(rejects, quarantine, "origin_id")
+    partials = red_partials(accepted(triaged), window_start(clock, window_seconds))
+    return identify(red_samples(partials, plus_seconds("window_start", window_seconds), prefix))

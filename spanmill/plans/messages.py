@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.functions.spans import span_kind
+from spanmill.jobs.quarantine_replay import Quarantine, RequestTotals, replay
 from spanmill.jobs.request_metrics import export_traces
 from spanmill.jobs.span_table import SpanTable
 from spanmill.operators.strict_schema import strict_violations
@@ -56,6 +57,15 @@ def trace_quarantine(spark: SparkSession, data_dir: str, fail_on_fault: bool = F
     return rejects.select("message_id", F.explode("span_positions").alias("span_position"), "arrival_ts", "reason")
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the request totals, replay the quarantine with repairs, and return the corrected totals."""
+    output = work_folder(spark, "quarantine-replay")
+    quarantine, totals = Quarantine(spark, f"{output}/quarantine"), RequestTotals(spark, f"{output}/totals")
+    totals.load(TRACE_MESSAGES.read(spark, data_dir), quarantine, load=0)
+    replay(quarantine, totals)
+    return totals.read()
+
+
 def strict_schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that a consumer with a strict schema cannot take, with every reason that applies."""
     return strict_violations(TRACE_MESSAGES.read(spark, data_dir))
@@ -65,6 +75,7 @@ def span_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the messages into a span table in half-hour loads, and return the final table."""
     table = SpanTable(spark, work_folder(spark, "span-table"))
     table.merge(TRACE_MESSAGES.read(spark, data_dir), load_seconds=1_800)
+    table.compact()
     return table.read()
 
 

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.clock import window_start
 from spanmill.functions.dimensions import Dimensions
+from spanmill.functions.series import label
+from spanmill.jobs.exemplar_delivery import deliver_histograms
 from spanmill.operators import cardinality, span_metrics
+from spanmill.operators.span_series import GRAPH_METRIC
 from spanmill.operators.spans import requests
+from spanmill.operators.translation import CALLS_METRIC
 from spanmill.plans.replay import drain
-from spanmill.sources.tables import SPANS
+from spanmill.sinks.remote_write import RemoteWriteSink, read_delivered_exemplars
+from spanmill.sinks.sample_store import SampleStore
+from spanmill.sinks.transports import FolderTransport
+from spanmill.sources.tables import SPANS, TRACE_MESSAGES
 from spanmill.storage import work_folder
+from spanmill.streaming.connectors import ConnectorJob
 from spanmill.streaming.service_expiry import ServiceExpiryJob
 from spanmill.streaming.span_metrics import SpanMetricsJob
 
@@ -20,7 +28,29 @@ def span_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream cumulative call counters and latency histograms, and return every flush."""
     job = SpanMetricsJob(spark, SPANS.source(data_dir), work_folder(spark, "span-metrics"))
     job.start(drain(spark, job.output))
-    return job.metrics.read_all().drop("load")
+    return job.metrics()
+
+
+def connector_replacement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream span metrics and the service graph from the messages into one store, and read their two call counters."""
+    output = work_folder(spark, "connectors")
+    store = SampleStore(spark, f"{output}/store")
+    sink = RemoteWriteSink(FolderTransport(f"{output}/endpoint"), f"{output}/receipts")
+    ConnectorJob(spark, TRACE_MESSAGES.source(data_dir), store, output, sink).start(drain(spark, output))
+    counters = store.read().where(F.col("metric_name").isin(f"{CALLS_METRIC}_total", f"{GRAPH_METRIC}_total"))
+    return counters.select("series_key", "timestamp_ms", "sample_value").dropna()
+
+
+def exemplar_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the latency histograms by remote write, and list the exemplars that the receiver got with them."""
+    output = work_folder(spark, "exemplar-delivery")
+    endpoint = FolderTransport(f"{output}/endpoint")
+    deliver_histograms(SPANS.read(spark, data_dir), RemoteWriteSink(endpoint, f"{output}/receipts"), delivery=0)
+    return (
+        read_delivered_exemplars(spark, endpoint.folder)
+        .groupBy("series_key", *(label(name).alias(name) for name in ("trace_id", "span_id")), "timestamp_ms")
+        .agg(F.count("*").alias("sent_count"), F.max("value").alias("duration_ms"))
+    )
 
 
 def span_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

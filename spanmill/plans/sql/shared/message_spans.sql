@@ -13,9 +13,10 @@ SELECT
     try_cast(regexp_extract(span ->> 'endTimeUnixNano', '^-?[0-9]+$') AS BIGINT) AS end_ns,
     coalesce(try_cast(regexp_extract(span ->> '$.status.code', '^-?[0-9]+$') AS INT), 0) AS status_code,
     [a FOR a IN json_extract(span, '$.attributes[*]') IF (a ->> 'key') = 'http.response.status_code'][1] AS response,
-    span
+    span,
+    resource
 FROM (
-    SELECT message_id, arrival_ts, entry_number, service,
+    SELECT message_id, arrival_ts, entry_number, service, entry -> 'resource' AS resource,
         unnest(listed) AS span, generate_subscripts(listed, 1) AS span_number
     FROM (SELECT *, json_extract(entry, '$.scopeSpans[*].spans[*]') AS listed FROM message_resources)
 )

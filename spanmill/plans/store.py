@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.functions.series import finite_or_null
+from spanmill.jobs.request_metrics import repair_store
 from spanmill.jobs.sample_delivery import deliver_samples, write_downsampled
 from spanmill.jobs.sample_upsert import UpsertedSamples
 from spanmill.operators import dashboards
 from spanmill.operators.cardinality import label_profile
 from spanmill.operators.red import METRIC_PREFIX
-from spanmill.operators.samples import find_gaps, finite_samples, with_increase
+from spanmill.operators.samples import find_gaps, finite_samples, is_counter, with_increase
 from spanmill.operators.selectors import answer_selectors
 from spanmill.operators.temporality import with_running_total
-from spanmill.operators.translation import DURATION_METRIC
 from spanmill.plans.replay import drain
 from spanmill.sinks.remote_write import RemoteWriteSink, read_delivered
+from spanmill.sinks.sample_store import Precedence, SampleStore
 from spanmill.sinks.transports import FolderTransport
-from spanmill.sources.tables import METRIC_SAMPLES, SERIES_SELECTORS
+from spanmill.sources.streams import FilteredSource
+from spanmill.sources.tables import METRIC_SAMPLES, SERIES_SELECTORS, TRACE_MESSAGES
 from spanmill.storage import materialize, work_folder
+from spanmill.streaming.counter_merging import CounterMergingJob
+from spanmill.streaming.red_metrics import RedMetricsJob
 from spanmill.streaming.samples import LatestSampleJob, SampleAdmissionJob, SampleIngestJob
 
 MEMORY_METRIC = "process_memory_bytes"
+OUTAGE = (datetime(2024, 1, 1, 23, 49, 38, tzinfo=UTC), datetime(2024, 1, 2, 0, 2, 34, tzinfo=UTC))
 
 
 def remote_write_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +60,30 @@ def sample_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store.read().select("sample_date", "series_key", "timestamp_ms", value, "batch_id", "write_count")
 
 
+def store_repair_job(spark: SparkSession, data_dir: str, outage: tuple[datetime, datetime] = OUTAGE) -> DataFrame:
+    """Fill one store by pushes and by a request stream that has an outage, repair the hole, and return the store."""
+    path, messages, (start, end) = work_folder(spark, "store-repair"), TRACE_MESSAGES.source(data_dir), outage
+    SampleIngestJob(spark, METRIC_SAMPLES.source(data_dir), path).start(drain(spark, path))
+
+    received = FilteredSource(messages, (F.col("arrival_ts") < start) | (F.col("arrival_ts") >= end))
+    stream = RedMetricsJob(spark, received, SampleStore(spark, path, "stream", Precedence.STREAMED), f"{path}/stream")
+    stream.start(drain(spark, stream.output))
+
+    store = SampleStore(spark, path, "backfill", Precedence.REBUILT)
+    repair_store(messages.read(spark), store, start, end)
+    values = {"sample_value": "sample_value", "replaced_value": "replaced.sample_value"}
+    finite = [finite_or_null(F.col(column)).alias(name) for name, column in values.items()]
+    return store.read().select("series_key", "timestamp_ms", "writer", *finite)
+
+
+def counter_preaggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the counters of each service's instances into one counter per minute, which survives their restarts."""
+    output = work_folder(spark, "counter-merging")
+    job = CounterMergingJob(spark, METRIC_SAMPLES.source(data_dir), SampleStore(spark, f"{output}/store"), output)
+    job.start(drain(spark, output))
+    return job.merged()
+
+
 def sample_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the samples in 20-minute loads, and report what each load changed per date."""
     store = UpsertedSamples(spark, work_folder(spark, "sample-upsert"))
@@ -64,7 +95,7 @@ def sample_admission_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, what a store that needs rising times would admit and refuse of the sample stream."""
     job = SampleAdmissionJob(spark, METRIC_SAMPLES.source(data_dir), work_folder(spark, "sample-admission"))
     job.start(drain(spark, job.output))
-    return job.tallies.read_latest()
+    return job.tallies.read()
 
 
 def latest_sample_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +118,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of a cumulative counter with its increase and rate."""
-    name = F.col("metric_name")
-    is_counter = name.endswith("_total") | name.startswith(f"{DURATION_METRIC}_")
-    return with_increase(finite_samples(METRIC_SAMPLES.read(spark, data_dir).where(is_counter)))
+    return with_increase(finite_samples(METRIC_SAMPLES.read(spark, data_dir).where(is_counter())))
 
 
 def red_cumulative_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanmill.functions.buckets import LatencyBuckets
 from spanmill.functions.clock import NANOS_PER_MILLI, plus_seconds
+from spanmill.models.clock_offsets import ClockModel
 from spanmill.operators import dependencies, service_graph, trace_trees
 from spanmill.operators.spans import with_service
 from spanmill.operators.translation import edge_metric_points, translate
@@ -34,7 +35,7 @@ def trace_assembly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, failures and latency per minute, caller, callee and type of call."""
     calls = service_graph.calls(with_service(SPANS.read(spark, data_dir)))
-    return service_graph.edge_metrics(calls, window_seconds=60, by=["call_type"])
+    return service_graph.narrow_durations(service_graph.edge_metrics(calls, window_seconds=60, by=["call_type"]))
 
 
 def service_graph_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,14 @@ def edge_transit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_graph.transit_times(service_graph.span_pairs(with_service(SPANS.read(spark, data_dir))))
 
 
+def clock_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each instance's clock offset, write the offsets and the corrected spans, and report what that mends."""
+    spans, output = SPANS.read(spark, data_dir), work_folder(spark, "clock-correction")
+    model = ClockModel(spans)
+    model.write(spans, output)
+    return model.report()
+
+
 def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each service, every service that depends on it directly or indirectly."""
     return dependencies.dependents(_edges(spark, data_dir))

@@ -2,48 +2,81 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from spanmill.cli import batch, build_parser, main, streams
 from spanmill.cli.arguments import open_sink, open_source
 from spanmill.plans.catalog import ready_made_queries
+from spanmill.plans.traces import service_graph_edges
 from spanmill.sinks.remote_write import read_delivered
 from spanmill.sinks.transports import HttpTransport
+from spanmill.sources.decoded import DecodedSpans
 from spanmill.sources.streams import KafkaSource
-from spanmill.sources.tables import SPANS, TRACE_MESSAGES
-from spanmill.streaming.runtime import StreamRun
-from tests.builders import T0_MS, attributes, json_span, message, sample, span, trace_payload, write_tables
+from spanmill.sources.tables import METRIC_SAMPLES, SPANS, TRACE_MESSAGES
+from tests.builders import (
+    T0_MS,
+    T0_NS,
+    attributes,
+    json_span,
+    message,
+    metric_message,
+    sample,
+    span,
+    trace_payload,
+    write_tables,
+)
 from tests.support import tuples
 
 STREAM_ARGUMENTS = {
-    "red-metrics": "--source {data}/trace_messages.parquet --sink {out}/store --clock wall",
+    "red-metrics": "--source {data}/trace_messages.parquet --sink {out}/store --clock wall --window-seconds 1",
     "red-event-time": "--source {data}/trace_messages.parquet",
     "red-deduplicated": "--source {data}/trace_messages.parquet",
-    "red-sliding": "--source archive:{data}",
+    "red-sliding": "--source archive:{data}/archive",
     "service-graph": "--source {data}/trace_messages.parquet --start-gap-seconds 5",
     "trace-assembly": "--source {data}/trace_messages.parquet",
-    "topic-tail": "--source {data}/trace_messages.parquet --starting 2024-01-02",
+    "topic-tail": "--source {data}/trace_messages.parquet --starting 2024-01-01",
     "span-metrics": "--source {data}/spans.parquet --bounds-ms 5 50 --dimensions tier=free --exclude span.name",
-    "service-expiry": "--source {data}/spans.parquet",
+    "service-expiry": "--source {data}/trace_messages.parquet --messages",
+    "merge-counters": "--source {data}/metric_samples.parquet --store {out}/store --drop zone",
     "fan-out": "--source {data}/spans.parquet --topic {out}/topic",
     "app-metrics": "--source {data}/metric_messages.parquet --sink {out}/store",
     "ingest-samples": "--source {data}/metric_samples.parquet",
     "latest-samples": "--source {data}/metric_samples.parquet",
     "admit-samples": "--source {data}/metric_samples.parquet",
 }
+STREAM_RESULTS = {
+    **dict.fromkeys(["red-metrics", "merge-counters", "app-metrics"], "store"),
+    **dict.fromkeys(["red-event-time", "red-deduplicated"], "windows"),
+    "red-sliding": "panes",
+    "service-graph": "edges",
+    "trace-assembly": "fragments",
+    "topic-tail": "positions",
+    "span-metrics": "flushes",
+    "service-expiry": "extents",
+    "fan-out": "metrics",
+    "ingest-samples": "writers",
+    "latest-samples": "current",
+    "admit-samples": "tallies",
+}
 BATCH_ARGUMENTS = {
     "decode-traces": "--source {data}/trace_messages.parquet --output {out} --fail",
     "export-traces": "--source {data}/spans.parquet --topic {out} --max-spans 10",
     "backfill": "--archive {data}/archive --output {out}",
+    "count-requests": "--source {data}/trace_messages.parquet --totals {out} --quarantine {out}/rejects --load 0",
+    "correct-clocks": "--source {data}/spans.parquet --output {out}",
+    "deliver-exemplars": "--source {data}/spans.parquet --sink requests:{out}/sent --output {out} --delivery 0",
     "spans-to-dashboard": "--source {data}/spans.parquet --output {out}",
     "metrics-union": "--source {data}/metric_messages.parquet --spans {data}/spans.parquet --output {out}",
     "merge-spans": "--source {data}/trace_messages.parquet --output {out}",
-    "upsert-samples": "--source {data}/metric_samples.parquet --output {out} --until 2025-01-01",
+    "upsert-samples": "--source {data}/metric_samples.parquet --output {out}",
     "deliver-samples": "--source {data}/metric_samples.parquet --sink requests:{out}/sent --output {out} --delivery 3",
     "downsample": "--source {data}/metric_samples.parquet --output {out}",
     "query": "span_call_counts --data {data} --output {out}",
 }
-TESTED_APART = {"compact-samples", "select", "list-queries"}
+TESTED_APART = {"connectors", "repair-store", "replay-quarantine", "compact-samples", "select", "list-queries"}
 
 
 def run(line: str) -> None:
@@ -54,14 +87,18 @@ def run(line: str) -> None:
 def data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("data")
     (folder / "archive").mkdir()
+    call = trace_payload(json_span(3, traceId="t", spanId="c"), json_span(traceId="t", spanId="s", parentSpanId="c"))
     # A made-up unreadable line, for the quarantine.
-    (folder / "archive" / "lines.txt").write_text("[]\n")
+    (folder / "archive" / "lines.txt").write_text(f"[]\n{json.dumps(call)}\n")
+    gauges = [sample(second, 1.0, zone=zone) for second in (0, 60, 3_600) for zone in ("east", "west")]
     return write_tables(
         folder,
         spans=[span(attributes=attributes(("http.response.status_code", 200)))],
-        trace_messages=[message(0, 0, trace_payload(json_span(traceId="t", spanId="s")))],
-        metric_messages=[],
-        metric_samples=[sample(second, 1.0, zone=zone) for second in (0, 60, 3_600) for zone in ("east", "west")],
+        trace_messages=[message(0, 0, call)],
+        metric_messages=[
+            metric_message(0, {"name": "n", "gauge": {"dataPoints": [{"timeUnixNano": T0_NS, "asInt": 1}]}})
+        ],
+        metric_samples=[*gauges, sample(0, 1.0, "jobs_total", zone="east")],
     )
 
 
@@ -71,13 +108,34 @@ def test_no_command_goes_untested():
 
 
 @pytest.mark.parametrize("name", STREAM_ARGUMENTS)
-def test_a_stream_command_declares_its_queries(data, tmp_path, monkeypatch, name):
-    started = []
-    monkeypatch.setattr(StreamRun, "start", lambda run, query, writer: started.append(query))
-    (tmp_path / "intake").mkdir()
+def test_a_stream_command_processes_rows(data, tmp_path, name):
     arguments = STREAM_ARGUMENTS[name].format(data=data, out=tmp_path)
-    run(f"{name} {arguments} --output {tmp_path} --checkpoint {tmp_path}/checkpoint")
-    assert started
+    run(f"{name} {arguments} --output {tmp_path} --checkpoint {tmp_path}/checkpoint --mode drain")
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"{STREAM_RESULTS[name]}/**/*.parquet"))
+
+
+def test_all_writers_share_one_store(spark, data, tmp_path):
+    messages, store = f"--source {data}/trace_messages.parquet", f"--store {tmp_path}/store"
+    run(f"connectors {messages} {store} --output {tmp_path}/a --checkpoint {tmp_path}/checkpoint --mode drain")
+    run(f"repair-store {messages} {store} --start 2024-01-01T23:00:10 --end 2024-01-01T23:00:11 --prefix repaired")
+    run(f"backfill --archive {data}/archive {store} --output {tmp_path}/b --prefix archived")
+    run(f"upsert-samples --source {data}/metric_samples.parquet --output {tmp_path}/store")
+    run(f"select {store} --output {tmp_path}/result")
+    found = {key.partition("{")[0]: value for key, _, value in tuples(spark.read.parquet(f"{tmp_path}/result"))}
+    names = ["calls_total", "traces_service_graph_request_total", "repaired_count", "archived_count", "up"]
+    assert [found[name] for name in names] == [1] * len(names)
+
+
+def test_decoded_traces_are_a_span_table(spark, data, tmp_path):
+    run(f"decode-traces --source {data}/trace_messages.parquet --output {tmp_path}/spans.parquet")
+    assert tuples(service_graph_edges(spark, str(tmp_path)).select("call_count")) == [(1,)]
+
+
+def test_a_quarantine_is_replayed(data, tmp_path):
+    tables = f"--totals {tmp_path}/totals --quarantine {tmp_path}/quarantine"
+    run(f"count-requests --source archive:{data}/archive {tables} --load 0")
+    run(f"replay-quarantine {tables}")
+    assert list(tmp_path.glob("quarantine/replays/**/*.parquet"))
 
 
 @pytest.mark.parametrize("name", BATCH_ARGUMENTS)
@@ -119,8 +177,9 @@ def test_live_services_get_their_settings(spark):
     assert open_source(given, TRACE_MESSAGES) == expected
     sink = open_sink(spark, given)
     assert (sink.transport, sink.lanes) == (HttpTransport("https://store.invalid/push", {"X-Tenant": "blue"}), 4)
+    assert open_source(given, SPANS) == DecodedSpans(expected)
     with pytest.raises(ValueError, match="cannot hold"):
-        open_source(given, SPANS)
+        open_source(given, METRIC_SAMPLES)
 
 
 def test_every_query_is_listed_with_its_purpose(spark, capsys):

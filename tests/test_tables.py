@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanmill import storage
 from spanmill.jobs import request_metrics
 from spanmill.jobs.metrics_union import union_metrics
+from spanmill.jobs.quarantine_replay import Quarantine, RequestTotals, replay
 from spanmill.jobs.sample_delivery import write_downsampled
 from spanmill.jobs.sample_upsert import UpsertedSamples
 from spanmill.jobs.span_table import SpanTable
 from spanmill.operators.samples import identify
-from spanmill.sinks.sample_store import SampleStore
+from spanmill.sinks.journal import MergingTable, added_up
+from spanmill.sinks.sample_store import Precedence, SampleStore
 from spanmill.sinks.tables import LoadTable, StateTable
+from spanmill.sinks.topics import FolderTopic
 from spanmill.sources.archive import write_archive
 from tests.builders import SECOND, T0_NS, at, frame, json_span, message, metric_message, sample, span, trace_payload
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 
 DAY = 86_400
 
@@ -93,20 +98,24 @@ def test_writers_with_the_same_load_numbers_share_a_store(spark, tmp_path):
     assert tuples(first.read().select("write_count", "sample_value")) == [(1, 1.0), (1, 2.0), (1, 3.0)]
 
 
-def test_upserts_rewrite_only_their_dates_and_can_be_repeated(spark, tmp_path):
-    on_time = {"arrival_ts": at(0)}
+def test_precedence_decides_between_writers_through_compactions(spark, tmp_path):
+    for writer, precedence, batch_id in (("b", 2, 0), ("a", 0, 9), ("c", 1, 0), ("b", 2, 1)):
+        store = SampleStore(spark, str(tmp_path), writer, Precedence(precedence))
+        store.append(identify(frame(spark, "metric_samples", [sample(0, float(precedence), batch_id=batch_id)])))
+        store.compact()
+    assert tuples(store.read().select("writer", "write_count", "replaced.sample_value")) == [("b", 4, 1.0)]
+
+
+def test_upserts_take_stragglers_write_only_changes_and_can_be_repeated(spark, tmp_path):
     corrected = sample(0, 2.0, batch_id=1) | {"arrival_ts": at(1_200)}
-    rows = [sample(0, 1.0), sample(-DAY, 5.0) | on_time, sample(0, 0.0, None), corrected]
-    samples = frame(spark, "metric_samples", rows)
+    rows = [sample(0, 1.0), sample(0, 0.0, None), corrected, sample(-DAY, 5.0) | {"arrival_ts": at(0)}]
     store = UpsertedSamples(spark, str(tmp_path))
-    store.upsert(samples, 1_200, until=at(1_300))
-    assert tuples(store.read().select("sample_value")) == [(1.0,), (5.0,)]
-    for _ in range(2):
-        store.upsert(samples, 1_200)
-    assert tuples(store.read().select("sample_value")) == [(2.0,), (5.0,)]
-    assert [row[2:] for row in tuples(store.changes())] == [(1, 0, 0, 1), (1, 0, 0, 1), (0, 1, 0, 1)]
-    assert len(list(tmp_path.glob("samples/sample_date=2023-12-31/load=*"))) == 1
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("reason")) == [("no_name",)]
+    for offered in (rows[:3], rows, rows):
+        store.upsert(frame(spark, "metric_samples", offered), 1_200)
+    assert tuples(SampleStore(spark, str(tmp_path)).read().select("sample_value")) == [(2.0,), (5.0,)]
+    assert [row[2:] for row in tuples(store.changes())] == [(1, 0, 0, 1), (0, 0, 1, 1), (1, 0, 0, 1), (0, 1, 0, 1)]
+    assert store.store.appended.read_all().count() == 3
+    assert tuples(store.refused().select("reason")) == [("no_name",)]
 
 
 def test_a_resent_span_moves_to_its_new_date_after_a_restart(spark, tmp_path, interrupted):
@@ -114,13 +123,53 @@ def test_a_resent_span_moves_to_its_new_date_after_a_restart(spark, tmp_path, in
     second = trace_payload(json_span(traceId="t", spanId="s"))
     messages = frame(spark, "trace_messages", [message(0, 0, first), message(1, 1_800, second)])
     table = SpanTable(spark, str(tmp_path))
-    table.merge(messages, 1_800, until=at(1_800))
+    table.merge(messages.where("message_id = 0"), 1_800, compact_after=1)
     interrupted(lambda: table.merge(messages, 1_800))
     assert tuples(table.read().select("span_date", "delivery_count")) == [(date(2023, 12, 31), 1)]
     for _ in range(2):
         table.merge(messages, 1_800)
-    assert tuples(table.read().select("span_date", "delivery_count")) == [(date(2024, 1, 1), 2)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("reason", "span_positions")) == [("no_ids", [1])]
+        assert tuples(table.read().select("span_date", "delivery_count")) == [(date(2024, 1, 1), 2)]
+        table.compact()
+    assert tuples(table.rejects().select("reason", "span_positions")) == [("no_ids", [1])]
+
+
+def test_load_boundaries_and_stragglers_leave_the_span_table_alone(spark, odd_rows, odd_dir, tmp_path):
+    messages, table = frame(spark, "trace_messages", odd_rows["trace_messages"]), SpanTable(spark, str(tmp_path))
+    table.merge(messages.where("message_id % 3 = 0"), 1_800)
+    table.merge(messages.where("message_id % 2 = 0"), 3_600, compact_after=1)
+    table.merge(messages, 1_800)
+    assert_matches_sql(table.read(), "span_table_merge", odd_dir)
+
+
+def test_exports_add_to_a_topic_and_reruns_do_not(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for export_id in (1, 2, 1):
+        request_metrics.export_traces(frame(spark, "spans", [span(export_id, export_id=export_id)]), topic)
+    (first, second) = tuples(topic.source().read(spark).select("message_id", "log_offset"))
+    assert (first[0], second[0]) == (1, 2) and first[1] < second[1]
+
+
+def test_a_replay_recovers_each_repairable_request_once(spark, tmp_path, interrupted):
+    named = json_span("SPAN_KIND_SERVER")
+    payloads = [
+        trace_payload(json_span(), named, json_span("SPAN_KIND_CLIENT")),
+        f" {json.dumps([trace_payload(json_span(), named)], indent=1)}\n",
+        trace_payload(named, json_span("span_kind_server"), named | {"endTimeUnixNano": "soon"}),
+        json.dumps([trace_payload(named)] * 2),
+        json.dumps([[trace_payload(named)]]),
+        None,
+    ]
+    quarantine, totals = Quarantine(spark, f"{tmp_path}/quarantine"), RequestTotals(spark, f"{tmp_path}/totals")
+    totals.load(frame(spark, "trace_messages", [message(n, 0, text) for n, text in enumerate(payloads)]), quarantine, 0)
+    interrupted(lambda: replay(quarantine, totals))
+    for expected in ((1, 0), (5, 4), (5, 4)):
+        assert tuples(totals.read().select("request_count", "recovered_count")) == [expected]
+        replay(quarantine, totals)
+    assert tuples(quarantine.unresolved().select("message_id", "reason")) == [
+        (2, "bad_kind"),
+        (2, "bad_time"),
+        *((number, "bad_json") for number in (3, 4, 5)),
+    ]
 
 
 def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
@@ -173,3 +222,22 @@ def test_intermediate_tables_live_in_the_shared_folder_and_end_with_their_block(
         file = Path(urlparse(storage.materialize(spark.range(1)).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(urlparse(storage.shared_folder(spark)).path)
     assert not file.exists()
+
+
+def test_a_merging_table_is_whole_across_snapshots_and_drops_its_old_loads(spark, tmp_path):
+    table = MergingTable(
+        LoadTable(spark, str(tmp_path), "id bigint, n int"), lambda rows: added_up(rows, ["id"], ["n"]), 2
+    )
+    for load in range(6):
+        table.update(spark.range(load % 3, 3).withColumn("n", F.lit(1)), load)
+    assert (tuples(table.read()), tuples(table.read(before=5))) == ([(0, 2), (1, 4), (2, 6)], [(0, 2), (1, 4), (2, 5)])
+    assert table.table.loads() == [2, 3, 4, 5]
+
+
+def test_a_loop_keeps_only_its_last_checkpoint(spark):
+    rows, _ = storage.checkpoint_measured(spark.range(1), F.count("*"))
+    pattern = f"{spark.sparkContext.getCheckpointDir()}/rdd-*"
+    before, loop = set(storage.glob(spark, pattern)), storage.Loop()
+    for _ in range(3):
+        rows, total = loop.checkpoint(rows.withColumn("id", F.col("id") + 1), F.sum("id"))
+    assert (total, tuples(rows), len(set(storage.glob(spark, pattern)) - before)) == (3, [(3,)], 1)
