@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spanmill.operators.lookups import Lookup
+
+def join_documents(documents: DataFrame, decisions: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Add decisions behind the documents' columns. They grow with the corpus, so they are never broadcast."""
+    joined = documents.join(decisions.hint("merge"), keys, how)
+    names = dict.fromkeys([*documents.columns, *joined.columns])
+    return joined.select(*("`{}`".format(name.replace("`", "``")) for name in names))
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
-    return Lookup.store(unwanted.select("doc_id").distinct(), ["doc_id"]).join(documents, "anti")
+    return join_documents(documents, unwanted.select("doc_id").distinct(), ["doc_id"], "anti")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

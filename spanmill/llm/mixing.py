@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.documents import unused_name
+from spanmill.llm.documents import join_documents, unused_name
 from spanmill.llm.running import with_totals_before
 from spanmill.llm.text import constants, word_count
-from spanmill.operators.lookups import Lookup
 from spanmill.operators.ordering import in_ranges
 from spanmill.storage import materialize
 
@@ -116,7 +115,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame, copy_column: str = "copy")
     """
     copies = unused_name(documents, "copies")
     wanted = plan.groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias(copies)).where(F.col(copies) > 0)
-    taken = Lookup.store(wanted, ["doc_id"]).join(documents.where(F.col("doc_id").isNotNull()))
+    taken = join_documents(documents, wanted, ["doc_id"], "inner")
     return taken.withColumn(copy_column, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
