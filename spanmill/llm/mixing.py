@@ -28,7 +28,7 @@ MAX_GROUPS = 1_000_000
 
 _TOLERANCE = 1e-7
 _MAX_STEP = 2.0
-_DAMPING = 1e-6
+_DAMPING = 0.05
 _NEGLIGIBLE_RATE = 1e-30
 # Sums of doubles differ in their last digits from run to run. Rounded rates do not.
 _RATE_DIGITS = 6
@@ -141,17 +141,24 @@ class _Dual:
     max_rate: float
 
     def minimize(self, start: np.ndarray, max_steps: int) -> np.ndarray:
-        """Damped Newton steps, halved until the value falls."""
+        """Damped Newton steps, halved until the value falls. Where rounding hides that, the worst miss decides."""
         scale = np.maximum(self.targets, 1)
+        rounding = 1e-13 * scale.sum()
+
+        def worst_miss(point: _Point) -> float:
+            return np.abs(point.gradient / scale).max(initial=0)
+
         point, step = self._evaluate(start), None
         for _ in range(max_steps):
-            if (np.abs(point.gradient) <= _TOLERANCE * scale).all():
+            if worst_miss(point) <= _TOLERANCE:
                 return point.multipliers
             if step is None:
-                step = _newton_step(point, self.ridge + _DAMPING * scale)
+                step = _newton_step(point, self.ridge + _DAMPING * (np.abs(point.gradient) + _TOLERANCE * scale))
                 step *= min(_MAX_STEP / np.abs(step).max(), 1)
             trial = self._evaluate(point.multipliers + step)
-            point, step = (trial, None) if trial.value <= point.value + 1e-12 * scale.sum() else (point, step / 2)
+            gain = point.value - trial.value
+            is_better = gain > 0 if abs(gain) > rounding else worst_miss(trial) <= worst_miss(point) + _TOLERANCE
+            point, step = (trial, None) if is_better else (point, step / 2)
         raise ValueError("The margins' targets cannot all be met. Give all but one of them some slack.")
 
     def _evaluate(self, multipliers: np.ndarray) -> _Point:
