@@ -84,6 +84,7 @@ def test_occurrences_that_cross_or_stop_short_have_no_order():
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
+        pytest.param(f"a&#{9:05000};", "a\ufffd", id="endless reference"),
         ("no markup &amp; 1 < 2", "no markup & 1 < 2"),
         ("<p> a\n\t<b>b</b>c<br>d &#233;&lt;p&gt;<P>e", "a bc d é<p>\ne"),
         ('<script>x = "</p><p>no"</script><style>p {}</style><!-- <p>no --><p title="a > b">yes', "yes"),
