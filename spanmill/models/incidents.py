@@ -33,6 +33,7 @@ _NEGLIGIBLE_BLAME = 1e-6
 
 _LEAST_LOG_DEVIATION = 0.1
 _UNUSUAL_SEVERITY = 2.5
+_ESTABLISHED_WINDOWS = 4
 
 # Three quarters of a Poisson count's deviances lie below this.
 _UPPER_QUARTILE_DEVIANCE = 1.32
@@ -117,7 +118,8 @@ def _signals(traffic: DataFrame, keys: Sequence[str], fleet: DataFrame, last_win
 def _deviations(signals: DataFrame, keys: Sequence[str], min_ratio: float) -> DataFrame:
     """Per key, window and signal: the ``excess``, its ``severity`` in standard deviations, and if it ``is_unusual``.
 
-    What is normal is estimated twice, the second time without the windows that looked unusual at first.
+    What is normal is estimated twice, the second time without the windows that looked unusual at first. The first time
+    leaves out the silence after an established series' last visit, or a long outage would pass for normal.
     """
     history = Window.partitionBy(*keys, "signal")
     seen, expected, visits = F.col("seen"), F.col("expected"), F.col("visits")
@@ -135,7 +137,8 @@ def _deviations(signals: DataFrame, keys: Sequence[str], min_ratio: float) -> Da
     # A count's severity is the root of its Poisson deviance. Half an event as a prior keeps that finite.
     deviance = 2 * F.abs(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) - (seen - expected))
     # Requests come in bursts, so a rate is judged by how much its own series usually strays.
-    strays = F.when(F.col("signal") == RATE, F.percentile(deviance, 0.75).over(history) / _UPPER_QUARTILE_DEVIANCE)
+    usual_deviance = F.percentile(F.when(~F.col("has_ceased"), deviance), 0.75).over(history)
+    strays = F.when(F.col("signal") == RATE, usual_deviance / _UPPER_QUARTILE_DEVIANCE)
     slowdown = F.try_divide(seen - expected, visits)
     effect = by_signal(slowdown, F.log1p(seen) - F.log1p(expected))
     severity = F.sqrt(by_signal(slowdown**2 * visits / F.col("variance"), deviance / F.greatest(strays, F.lit(1))))
@@ -147,7 +150,10 @@ def _deviations(signals: DataFrame, keys: Sequence[str], min_ratio: float) -> Da
     }
     judged = {"severity": severity, "is_unusual": F.coalesce(is_large & (severity >= _UNUSUAL_SEVERITY), F.lit(False))}
 
-    rows = signals.withColumn("is_unusual", F.lit(False))
+    active = F.when(visits > 0, F.col("window"))
+    is_established = F.count(active).over(history) >= _ESTABLISHED_WINDOWS
+    rows = signals.withColumn("has_ceased", is_established & (F.col("window") > F.max(active).over(history)))
+    rows = rows.withColumn("is_unusual", F.col("has_ceased"))
     for _ in range(2):
         rows = rows.withColumns(normal).withColumns(judged)
     excess = by_signal(F.col("time_ns") - F.col("expected_ns"), seen - expected)
