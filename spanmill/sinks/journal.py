@@ -15,6 +15,8 @@ from spanmill.sinks.tables import LoadTable
 
 SLOT_SECONDS = 3_600
 
+_ANY_HOUR = "{-,[0-9]}*"
+
 
 class Journal:
     """Numbered loads of rows, filed under the hour of their ``time``, so that a stretch of time is read by itself.
@@ -42,9 +44,11 @@ class Journal:
         self, loads: Collection[int] | None = None, since: int | None = None, until: int | None = None
     ) -> DataFrame:
         """The accepted rows of these loads, by default all, from ``since`` up to ``until`` in epoch seconds."""
-        hours = [hour for hour in self.hours() if since is None or hour >= since // SLOT_SECONDS]
-        hours = [hour for hour in hours if until is None or hour * SLOT_SECONDS < until]
-        rows = self.table.read_all(loads, map(str, hours)).drop("slot")
+        slots = [_ANY_HOUR]
+        if since is not None:
+            hours = (hour for hour in self.hours() if hour >= since // SLOT_SECONDS)
+            slots = [str(hour) for hour in hours if until is None or hour * SLOT_SECONDS < until]
+        rows = self.table.read_all(loads, slots).drop("slot")
         if since is not None:
             rows = rows.where(F.col(self.time) >= moment(since))
         return rows if until is None else rows.where(F.col(self.time) < moment(until))

@@ -57,9 +57,13 @@ class ConnectorJob:
         self.delivery = Delivery(self.spark, self.output, self.store, self.sink)
 
     def start(self, run: StreamRun) -> None:
+        def settle(step: Step) -> None:
+            self._settle(step)
+            run.expire(self.pairing.spans, step)
+
         run.claim(self.output)
         gains, takes_corrections = self.span_metrics.gains, self.delivery.takes_corrections
-        run.in_steps(self.source, gains, self._take, self._settle, self.flush_seconds, takes_corrections)
+        run.in_steps(self.source, gains, self._take, settle, self.flush_seconds, takes_corrections)
 
     def rejects(self) -> DataFrame:
         """The quarantined messages, each with its reason and payload."""

@@ -167,6 +167,11 @@ class StreamRun:
             beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
             self.for_each_batch("timer", beats, lambda *_: steps.tick())
 
+    def expire(self, journal: Journal, step: Step) -> None:
+        """Remove what this run wrote to a journal and no longer has to retain."""
+        if self.retention_seconds is not None:
+            journal.forget(step.open_since - self.retention_seconds)
+
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start one query of the job. Unless the run is continuous, also wait for its end."""
         is_continuous = self.mode is Mode.CONTINUOUS
@@ -253,10 +258,10 @@ class _Steps:
         storage.write_text(self.spark, self._path("planned", step.number), json.dumps(asdict(step)))
         self.last = step
         self.finish_last()
-        if (retention := self.run.retention_seconds) is not None:
-            if step.has_late_rows and step.since < step.open_since - retention:
-                _log.error("Step %d has rows older than the retained history; backfill their time.", step.number)
-            self.journal.forget(step.closed_until - retention)
+        retention = self.run.retention_seconds
+        if retention is not None and step.has_late_rows and step.since < step.open_since - retention:
+            _log.error("Step %d has rows older than the retained history; backfill their time.", step.number)
+        self.run.expire(self.journal, step)
 
     def _path(self, state: str, number: int | str) -> str:
         return f"{self.run.checkpoint}/steps/{state}/{number}"

@@ -29,7 +29,7 @@ class ServiceExpiryJob:
     """Writes a row to ``expiries`` when a service's life ends.
 
     Between steps only the first and last window of each life are remembered. A life's spans and series are counted from
-    the journal when it ends, and again only if late input falls into it.
+    the journal when it ends, and again only if late input falls into it. So a run's retention must outlast the lives.
     """
 
     spark: SparkSession

@@ -176,10 +176,11 @@ def test_old_history_is_not_read_and_is_removed_after_its_retention(spark, tmp_p
         return rows
 
     monkeypatch.setattr(Journal, "read", watched)
-    write_tables(tmp_path, trace_messages=calls_of_minute(150))
-    job.start(run(retention_seconds=3_600))
+    for minute in (150, 151):
+        write_tables(tmp_path, trace_messages=calls_of_minute(minute))
+        job.start(run(retention_seconds=3_600))
     assert opened and not any(f"slot={old_hour}/" in file for file in opened)
-    assert tuples(job.requests.read().select("message_id").distinct()) == [(150,)]
+    assert tuples(job.requests.read().select("message_id").distinct()) == [(150,), (151,)]
     assert job.windows().count() == 2
 
 
