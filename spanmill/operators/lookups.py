@@ -12,7 +12,7 @@ from spanmill.session import shuffle_partitions
 from spanmill.storage import materialize_measured
 
 BROADCAST_LIMIT = "spark.spanmill.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 << 20
+_DEFAULT_BROADCAST_BYTES = 10 << 20
 _SALTS_PER_SHARE = 4
 
 
