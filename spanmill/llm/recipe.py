@@ -7,9 +7,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.llm.bloom import BlockedBloomFilter
 from spanmill.llm.mixing import Margin, capped_targets, group_sizes, measure_documents, plan_mix
 from spanmill.llm.toxicity import ToxicityModel
-from spanmill.operators.lookups import Lookup
 
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 3
@@ -32,8 +32,11 @@ def is_held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A tagger fitted on the folder's labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    texts = read_table(spark, data_dir, "documents").where(~is_held_out(F.col("doc_id"))).select("doc_id", "text")
-    return ToxicityModel.from_document_labels(Lookup.store(labels, ["doc_id"], row_bytes=40).join(texts))
+    # Most documents have no label. A filter of bounded size keeps their texts out of the shuffle.
+    key = F.col("doc_id").cast("string").alias("key")
+    labelled = BlockedBloomFilter.build(labels.select(key), labels.count())
+    texts = read_table(spark, data_dir, "documents").where(F.size(labelled.possible_hits(F.array(key))) > 0)
+    return ToxicityModel.from_document_labels(texts.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
 
 
 def source_mix(documents: DataFrame) -> DataFrame:
