@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spanmill.llm.running import with_totals_before
 from spanmill.operators.ordering import before, slice_number
+from spanmill.storage import materialize
 
 TURNS_PER_PART = 10_000
 
@@ -52,11 +53,13 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     """
     distinct = _cleaned(turns, turns_per_part).drop("text").repartition("conv_id", "slice").distinct()
     numbered = with_totals_before(distinct, "conv_id", _TURN_ORDER, {"position": F.lit(1)})
-    terms = {lane: F.xxhash64(F.lit(lane), "position", "role", "digest") for lane in _LANES}
-    rolled = with_totals_before(numbered, "conv_id", _TURN_ORDER, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+    own = F.struct(*(F.xxhash64(F.lit(lane), "position", "role", "digest").alias(lane) for lane in _LANES))
+    hashed = materialize(numbered.select("conv_id", "slice", "position", own.alias("own")))
+    terms = {lane: F.col("own")[lane] for lane in _LANES}
+    rolled = with_totals_before(hashed, "conv_id", ["position"], terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
 
-    continued = rolled.select(F.col("position").alias("n_turns"), *_LANES).distinct()
-    whole = numbered.groupBy("conv_id").agg(
+    continued = rolled.where("position > 0").select(F.col("position").alias("n_turns"), *_LANES).distinct()
+    whole = hashed.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"),
         *(F.bit_xor(term).alias(lane) for lane, term in terms.items()),
         F.collect_set("slice").alias("parts"),
