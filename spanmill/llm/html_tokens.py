@@ -48,6 +48,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ARTICLE_HEADER = re.compile(r"(?:article|post|entry|story)[-_]*header", re.I)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -122,13 +123,13 @@ class Page:
             while self._current.tag in _ENDED_BY[tag]:
                 self._leave()
         if tag in _BLOCKS:
-            self._enter(tag, *_describe(attributes))
+            self._enter(tag, *_describe(tag, attributes))
         elif tag == "br":
             self._add_text(" ")
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag not in _VOID and not attributes.endswith("/"):
-            if tag in _WIDGETS or tag in self._muted[:1] or _describe(attributes)[1]:
+        elif tag not in _VOID and not attributes.endswith("/") and not self._n_open["pre"]:
+            if tag in _WIDGETS or tag in self._muted[:1] or _describe(tag, attributes)[1]:
                 self._muted.append(tag)
 
     def _close(self, tag: str) -> None:
@@ -181,12 +182,14 @@ def _token(role: int, step: str) -> int:
     return xxhash.xxh3_64_intdigest(step, role + _SIGN_BIT) - _SIGN_BIT
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name, which is its first class or its id without numbers, and whether it is hidden or furniture."""
     if not attributes:
         return "", False
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # A heading's id is made from its words, and says nothing about its role.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _ARTICLE_HEADER.sub("title", " ".join(values.get(key, "") for key in keys)).split()
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     is_furniture = is_hidden or any(part.lower() in _FURNITURE_NAMES for part in _NAME_PART.findall(" ".join(names)))
     return "-".join(_NAME_PART.findall(names[0])) if names else "", bool(is_furniture)

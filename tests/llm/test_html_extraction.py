@@ -97,6 +97,8 @@ def test_occurrences_that_cross_or_stop_short_have_no_order():
             "<h1>a</h1><div><section><p>b b b b b b b b b b</section><section><p>c</section></div>",
             "a\nb b b b b b b b b b\nc",
         ),
+        ('<div class="entry-header"><h1>a</h1></div><h2 id="related-work">b</h2><p>c d', "a\nb\nc d"),
+        ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
         ("<head><title>no</title><p>a</div></p><p>cut off <a href='x", "a\ncut off"),
     ],
 )
