@@ -88,8 +88,8 @@ def find_leaks(
     names and units differ, and ``first_token`` where it starts in the document. The hashes of the benchmark's windows
     are broadcast, about ``max_broadcast_keys`` at a time, with one pass over the corpus for each such share.
 
-    Null and empty texts hold and match nothing. Long texts are read whole. Repeated rows on either side count once, a
-    null id is reported as it is, and an empty corpus or benchmark gives no rows.
+    Null and empty texts hold and match nothing. Long texts are read whole. Repeated rows count once, and items with one
+    text go by their smallest id. A null id is reported as it is, and an empty corpus or benchmark gives no rows.
     """
     shape = F.struct(F.count("*"), F.collect_set("width"))
     items = _spelled_items(benchmark)
@@ -178,7 +178,8 @@ def _spelled_items(benchmark: DataFrame) -> DataFrame:
     """Case decides what is a name, so each item is taken as written, in lower case and in title case."""
     written = tokens(F.col("text"))
     words = F.explode(F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap)))
-    return _with_template(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), words.alias("words")))
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    return _with_template(items.select("item_id", F.xxhash64("text").alias("item_hash"), words.alias("words")))
 
 
 def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
