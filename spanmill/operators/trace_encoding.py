@@ -40,8 +40,8 @@ def encode_bounded_messages(
     take bounded ranges of record ids, and bounded numbers of a row's copies, so no export is too large.
     """
     texts = _as_texts(spans, "export_id", "record_id")
-    lane = ["export_id", "received_ts", "record_range", "round"]
-    copies = F.least(F.col("count") - F.col("round") * max_spans, F.lit(max_spans))
+    lane = ["export_id", "received_ts", "record_range", "copy_range"]
+    copies = F.least(F.col("count") - F.col("copy_range") * max_spans, F.lit(max_spans))
     # A message has room for max_spans * max_bytes units, of which a span takes its share by count or by size.
     size = sum(F.octet_length(text).cast("bigint") for text in ("resource", "scope", "span")) + _NESTING_BYTES
     in_order = before(Window.partitionBy(*lane).orderBy("record_id", "span", "resource", "scope"))
@@ -49,7 +49,7 @@ def encode_bounded_messages(
     dealt = (
         texts.groupBy(*texts.columns)
         .count()
-        .withColumn("round", F.explode(F.sequence(F.lit(0), floor_div(F.col("count") - 1, max_spans))))
+        .withColumn("copy_range", F.explode(F.sequence(F.lit(0), floor_div(F.col("count") - 1, max_spans))))
         .withColumn("record_range", floor_div(F.col("record_id"), _RECORDS_PER_LANE))
         .withColumn("received_ts", F.col("arrival_ts"))
         .repartition(*lane)
