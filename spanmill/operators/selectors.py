@@ -14,9 +14,8 @@ from spanmill import schemas
 from spanmill.functions.attributes import entries
 from spanmill.functions.clock import utc_date
 from spanmill.functions.series import is_finite, label, label_pair
-from spanmill.operators.lookups import Lookup
 from spanmill.operators.samples import identify, winning_writes
-from spanmill.storage import materialize
+from spanmill.storage import materialize_measured
 
 EQUAL, UNEQUAL, MATCHES, MISMATCHES = "=", "!=", "=~", "!~"
 
@@ -51,9 +50,16 @@ def answer_selectors(samples: DataFrame, selectors: DataFrame) -> DataFrame:
     and must match the whole value. A selector with an unknown operator or an invalid expression selects nothing.
     """
     series = identify(samples.select("metric_name", "labels").distinct()).distinct()
-    selected = materialize(_matching(_candidates(series, selectors)))
+    reach = [
+        F.min(F.coalesce("start_ms", F.lit(-(2**63)))).alias("first_ms"),
+        F.max(F.coalesce("end_ms", F.lit(2**63 - 1))).alias("last_ms"),
+    ]
+    selected, overall = materialize_measured(_matching(_candidates(series, selectors)), F.struct(*reach))
+    wanted, time = selected.groupBy("series_key").agg(*reach), F.col("timestamp_ms")
+    # The overall range reaches the scan, and only wanted writes go on to be sorted.
+    writes = identify(samples.where(time.between(*overall))).join(wanted, "series_key")
     return (
-        winning_writes(_wanted_writes(samples, selected))
+        winning_writes(writes.where(time.between(F.col("first_ms"), F.col("last_ms"))))
         .where(is_finite(F.col("sample_value")))
         .join(selected, "series_key")
         .where(_in_range(F.col("start_ms"), F.col("end_ms")))
@@ -61,17 +67,6 @@ def answer_selectors(samples: DataFrame, selectors: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_writes(samples: DataFrame, selected: DataFrame) -> DataFrame:
-    """Drop the writes that no selector asks for before they are shuffled. The overall range reaches the scan."""
-    first_ms = F.min(F.coalesce("start_ms", F.lit(-(2**63))))
-    last_ms = F.max(F.coalesce("end_ms", F.lit(2**63 - 1)))
-    extents = selected.groupBy("series_key").agg(first_ms.alias("start_ms"), last_ms.alias("end_ms"))
-    wanted = Lookup.store(extents, ["series_key"], row_bytes=64 + 2 * F.octet_length("series_key"))
-    time = F.col("timestamp_ms")
-    in_reach = identify(samples.where(time.between(*wanted.table.agg(first_ms, last_ms).first())))
-    return wanted.join(in_reach).where(time.between(F.col("start_ms"), F.col("end_ms")))
-
-
 def _in_range(start_ms: Column, end_ms: Column) -> Column:
     time = F.col("timestamp_ms")
     return (start_ms.isNull() | (time >= start_ms)) & (end_ms.isNull() | (time < end_ms))

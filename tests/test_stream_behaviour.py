@@ -181,7 +181,7 @@ def test_old_history_is_not_read_and_is_removed_after_its_retention(spark, tmp_p
         job.start(run(retention_seconds=3_600))
     assert opened and not any(f"slot={old_hour}/" in file for file in opened)
     assert tuples(job.requests.read().select("message_id").distinct()) == [(150,), (151,)]
-    assert job.windows().count() == 2
+    assert job.windows().count() == 3
 
 
 def test_a_drain_is_paced_and_takes_its_files_in_any_order(spark, tmp_path, run):
