@@ -161,6 +161,8 @@ class StreamRun:
                 take(batch, load)
                 steps.advance(load + 1)
 
+        # An earlier run may have stopped between taking its batches and making their step.
+        steps.advance(journal.table.next_load())
         self.for_each_batch("intake", self.read(source), take_and_settle)
         if self.idle_flush or by_wall_clock:
             # A source that always has news serves as a timer, which fails and stops with the job's other queries.
