@@ -83,8 +83,8 @@ def threshold_search(
     while active.size and not seen.all():
         step = slice(depth, depth := min(depth + 1 + depth // 2, n_rows))
         from_top, from_bottom = (gains[active] > 0).any(axis=0), (losses[active] < 0).any(axis=0)
-        # Queries of all zeros favour no list, but they still have to meet the rows.
-        from_top[0] |= not (from_top.any() or from_bottom.any())
+        # A query of all zeros favours no list, but it has to read one from its very start to meet every row.
+        from_top[0] |= (queries[active] == 0).all(axis=1).any()
         reached = np.union1d(falling[step, from_top], rising[step, from_bottom])
         fresh = reached[~seen[reached]]
         seen[fresh] = True

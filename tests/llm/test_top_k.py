@@ -39,6 +39,12 @@ def test_stopping_early_never_changes_the_result(data, width, n_rows, k):
     assert (np.sort(merits)[:, -min(k, n_rows) :] == np.sort(everything)[:, -k:]).all()
 
 
+def test_a_zero_query_meets_every_row_after_the_others_have_stopped():
+    rows = np.array([[3.0], [2.0], [1.0], [-5.0], [0.0], [-1.0], [-2.0]])
+    merits, n_scored = threshold_search(np.array([[0.0], [-1.0]]), rows, 1, np.full(2, -1))
+    assert (merits[0, 0], n_scored[0]) == (len(rows) - 1, len(rows))
+
+
 def test_the_bound_spares_most_rows_of_few_dimensions():
     chance = np.random.default_rng(1)
     rows = chance.normal(0, 100, (20_000, 3)).round()
