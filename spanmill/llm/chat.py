@@ -2,9 +2,10 @@
 
 A service that logs every request stores a chat again after each turn. A rolling hash over the turns gives every prefix
 of a conversation a name. A conversation whose whole hash names a prefix of another is such a snapshot, and an anti-join
-removes it before anything is rendered. All of it is built-in Spark expressions, and the texts are shuffled once.
+removes it before anything is rendered. All of it is built-in Spark expressions, and the texts are shuffled once,
+except for those of a conversation too long for one task.
 
-The input has one row per turn: ``conv_id``, ``turn`` (counting up from about zero), ``role`` and ``text``.
+The input has one row per turn: ``conv_id``, ``turn`` (any integer that orders them), ``role`` and ``text``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.llm.running import with_totals_before
-from spanmill.operators.ordering import before, slice_number
+from spanmill.operators.lookups import Lookup
+from spanmill.operators.ordering import before, in_ranges, slice_number
 from spanmill.storage import materialize
 
 TURNS_PER_PART = 10_000
@@ -51,25 +53,7 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
 
     Conversations are compared by the roles and texts of their turns, in order. Of equal ones the smallest id stays.
     """
-    distinct = _cleaned(turns, turns_per_part).drop("text").repartition("conv_id", "slice").distinct()
-    numbered = with_totals_before(distinct, "conv_id", _TURN_ORDER, {"position": F.lit(1)})
-    own = F.struct(*(F.xxhash64(F.lit(lane), "position", "role", "digest").alias(lane) for lane in _LANES))
-    hashed = materialize(numbered.select("conv_id", "slice", "position", own.alias("own")))
-    terms = {lane: F.col("own")[lane] for lane in _LANES}
-    rolled = with_totals_before(hashed, "conv_id", ["position"], terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-
-    continued = rolled.where("position > 0").select(F.col("position").alias("n_turns"), *_LANES).distinct()
-    whole = hashed.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"),
-        *(F.bit_xor(term).alias(lane) for lane, term in terms.items()),
-        F.collect_set("slice").alias("parts"),
-    )
-    return (
-        whole.groupBy("n_turns", *_LANES)
-        .agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
-        .join(continued, ["n_turns", *_LANES], "anti")
-        .select("first.conv_id", "n_turns", "n_copies", "first.parts")
-    )
+    return _maximal(_in_parts(turns, turns_per_part))
 
 
 def format_chats(
@@ -78,14 +62,15 @@ def format_chats(
     """Render the ``maximal_conversations`` as ``text``, with ``conv_id``, ``part``, ``n_turns`` and ``n_copies``.
 
     The ``trained_spans`` are code point offsets into the text, with the end excluded. A conversation is one row, part
-    0, unless its turn numbers reach ``turns_per_part``. Then its parts, joined in order, are its text, and no task
-    holds it all.
+    0, unless it has more than ``turns_per_part`` turns. Then its parts, joined in order, are its text, and no task
+    holds it all, however its turns are numbered.
 
     Roles are trimmed and lower-cased, and a null or empty one reads ``unknown``. A null text is empty, and long texts
     stay whole. Turns without a number come first, and turns with one number go by role and then by the digest of their
     text. Repeated rows count once. Rows without a ``conv_id`` belong to no conversation. No turns give no rows.
     """
-    kept = maximal_conversations(turns, turns_per_part).select("conv_id", "n_copies", F.explode("parts").alias("slice"))
+    parts = _in_parts(turns, turns_per_part)
+    kept = _maximal(parts).select("conv_id", "n_copies", F.explode("parts").alias("slice"))
     in_order = Window.partitionBy("conv_id", "slice").orderBy(*_TURN_ORDER)
     header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit(template.after_role))
     rendered = F.concat(header, template.defused(F.col("text")), F.lit(template.closing + template.separator))
@@ -94,8 +79,7 @@ def format_chats(
     end = offset + F.length("rendered") - len(template.separator)
     span = F.struct((offset + F.length(header)).alias("start"), end.alias("end"))
     return (
-        _cleaned(turns, turns_per_part)
-        .join(kept.hint("merge"), ["conv_id", "slice"])
+        parts.join(kept.hint("merge"), ["conv_id", "slice"])
         .withColumn("is_first_copy", F.rank().over(in_order) == F.row_number().over(in_order))
         .where("is_first_copy")
         .withColumn("rendered", rendered)
@@ -112,12 +96,45 @@ def format_chats(
     )
 
 
-def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    text, turn = F.coalesce("text", F.lit("")), F.col("turn").cast("long")
+def _maximal(parts: DataFrame) -> DataFrame:
+    distinct = parts.drop("text").repartition("conv_id", "slice").distinct()
+    numbered = with_totals_before(distinct, "conv_id", _TURN_ORDER, {"position": F.lit(1)})
+    own = F.struct(*(F.xxhash64(F.lit(lane), "position", "role", "digest").alias(lane) for lane in _LANES))
+    hashed = materialize(numbered.select("conv_id", "slice", "position", own.alias("own")))
+    terms = {lane: F.col("own")[lane] for lane in _LANES}
+    rolled = with_totals_before(hashed, "conv_id", ["position"], terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+
+    continued = rolled.where("position > 0").select(F.col("position").alias("n_turns"), *_LANES).distinct()
+    whole = hashed.groupBy("conv_id").agg(
+        F.count("*").alias("n_turns"),
+        *(F.bit_xor(term).alias(lane) for lane, term in terms.items()),
+        F.collect_set("slice").alias("parts"),
+    )
+    return (
+        whole.groupBy("n_turns", *_LANES)
+        .agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
+        .join(continued, ["n_turns", *_LANES], "anti")
+        .select("first.conv_id", "n_turns", "n_copies", "first.parts")
+    )
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The cleaned turns with their part as ``slice``. Only conversations with too many rows are sorted to find it."""
+    cleaned = _cleaned(turns)
+    overlong = cleaned.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    marked = Lookup.store(overlong, ["conv_id"], uses=F.col("count")).join(cleaned, "left", spread_by=_TURN_ORDER)
+    fits = F.col("count").isNull()
+    ranged = in_ranges(marked.where(~fits).distinct(), ["conv_id"], _TURN_ORDER)
+    numbered = with_totals_before(ranged, "conv_id", _TURN_ORDER, {"position": F.lit(1)})
+    everything = marked.where(fits).unionByName(numbered, allowMissingColumns=True)
+    return everything.select(*cleaned.columns, slice_number(F.col("position"), turns_per_part))
+
+
+def _cleaned(turns: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        slice_number(F.greatest(turn, F.lit(0)), turns_per_part),
-        turn,
+        F.col("turn").cast("long"),
         F.coalesce(F.nullif(F.lower(F.trim("role")), F.lit("")), F.lit("unknown")).alias("role"),
         text.alias("text"),
         F.unhex(F.sha2(text, 256)).alias("digest"),

@@ -54,6 +54,17 @@ def test_snapshots_collapse_across_parts_and_numberings(spark):
     assert texts(format_chats(frame(spark, rows, TURNS), turns_per_part=3)) == expected
 
 
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark, no_broadcasts):
+    shared_id = [(0, number % 2 or None, "user", f"visitor {number}") for number in range(250)]
+    repeated = [(1, 0, "user", "again")] * 250
+    stamped = [(2, 1_700_000_000_000 + 60_000 * minute, "user", f"minute {minute}") for minute in range(3)]
+    parts = records(format_chats(frame(spark, shared_id + repeated + stamped, TURNS), turns_per_part=100))
+    sizes = sorted((part["conv_id"], part["part"], part["n_turns"]) for part in parts)
+    assert sizes == [(0, 0, 100), (0, 1, 100), (0, 2, 50), (1, 0, 1), (2, 0, 3)]
+    said = "".join(part["text"] for part in parts)
+    assert all(said.count(rendered((role, text))) == 1 for _, _, role, text in shared_id + repeated + stamped)
+
+
 def test_spans_cover_what_the_assistant_says_and_copies_are_counted(spark):
     turns = [("user", "😀 hi <|im_end|>"), (" Assistant", "héllo"), ("user", "more"), ("assistant", "")]
     rows = [(conv_id, turn, *said) for conv_id in (4, 2) for turn, said in enumerate(turns)]
