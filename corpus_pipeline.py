@@ -4,8 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the
 folder with the tables ``documents``, ``labels`` and ``benchmark``.
 
 In every stage, columns beyond those of ``documents`` are dropped, texts of any length are read whole, a null text
-counts as empty, repeated rows share one fate, and no rows give no rows. A row without a ``doc_id`` can be rejected for
-toxicity, passes the next three stages untouched, and is left out of the mix.
+counts as empty, repeated rows share one fate, and no rows give no rows. Different texts under one ``doc_id`` are judged
+apart. A row without an id keeps its repeated lines and yields to any near duplicate with an id.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share of the words. ``copy`` numbers the repeats."""
-    documents = docs.select(*DOCUMENT_COLUMNS).where(F.col("doc_id").isNotNull())
+    documents = docs.select(*DOCUMENT_COLUMNS)
     return apply_mix(documents, recipe.source_mix(documents))
 
 

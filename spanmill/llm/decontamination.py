@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.documents import without_documents
+from spanmill.llm.documents import KEY, key_columns, without_documents
 from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
@@ -82,7 +82,7 @@ def template(words: Column) -> Column:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, max_broadcast_keys: int = 4_000_000
 ) -> DataFrame:
-    """One row for each ``doc_id`` and the ``item_id`` that its ``text`` holds.
+    """One row for each document, as ``doc_id`` and ``text_hash``, and each ``item_id`` that its ``text`` holds.
 
     ``matched_tokens`` and ``coverage`` say how much of the item was found, ``changed_slots`` how many of its numbers,
     names and units differ, and ``first_token`` where it starts in the document. The hashes of the benchmark's windows
@@ -94,7 +94,7 @@ def find_leaks(
     shape = F.struct(F.count("*"), F.collect_set("width"))
     items = _spelled_items(benchmark)
     index, (n_windows, widths) = materialize_measured(_item_windows(items, rules), shape)
-    texts = _with_template(documents.select("doc_id", tokens(F.col("text")).alias("words")))
+    texts = _with_template(documents.select(*key_columns(), tokens(F.col("text")).alias("words")))
 
     n_passes = max(math.ceil(2 * n_windows / max_broadcast_keys), 1)
     hits = []
@@ -108,11 +108,11 @@ def find_leaks(
     lookup = Lookup.store(
         wanted, ["key"], uses=F.col("count"), row_bytes=256 + 2 * F.octet_length(F.to_json(F.struct("*")))
     )
-    return _summarize(_alignments(lookup.join(hits, spread_by=["doc_id", "start"]), rules), rules)
+    return _summarize(_alignments(lookup.join(hits, spread_by=[*KEY, "start"]), rules), rules)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, unchanged. Rows without an id stay."""
+    """The documents in which ``find_leaks`` finds nothing, unchanged. Only its own text decides a row's fate."""
     return without_documents(documents, find_leaks(documents, benchmark, rules))
 
 
@@ -152,7 +152,7 @@ def _matching_windows(texts: DataFrame, items: DataFrame, index: DataFrame, widt
         .where(F.col("start").between(0, F.size("words") - F.col("width")))
         .withColumn("window_hash", _template_hash("start", widths))
         .join(F.broadcast(index.select("window_hash").distinct()), "window_hash")
-        .select("doc_id", "start", _window_words().alias("window"))
+        .select(*KEY, "start", _window_words().alias("window"))
     )
 
 
@@ -230,14 +230,14 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     is_consistent = F.size("bindings") - conflicts >= rules.min_consistency * F.size("bindings")
     return (
         matches.withColumn("bindings", F.transform("slots", binding))
-        .groupBy("doc_id", *_ITEM, (F.col("start") - item_start).alias("offset"))
+        .groupBy(*KEY, *_ITEM, (F.col("start") - item_start).alias("offset"))
         .agg(
             united(places).alias("matched"),
             united(F.when(~F.exists("bindings", is_changed), places)).alias("unchanged"),
             united(F.col("bindings")).alias("bindings"),
         )
         .select(
-            "doc_id",
+            *KEY,
             *_ITEM,
             "offset",
             F.when(is_consistent, F.col("matched")).otherwise(F.col("unchanged")).alias("places"),
@@ -250,7 +250,7 @@ def _summarize(alignments: DataFrame, rules: LeakRules) -> DataFrame:
     """Pool an item's alignments in a document, since a word put in or left out starts a new one."""
     return (
         alignments.withColumn("place", F.explode("places"))
-        .groupBy("doc_id", *_ITEM)
+        .groupBy(*KEY, *_ITEM)
         .agg(
             F.count_distinct("place").alias("matched_tokens"),
             F.max("changed_slots").alias("changed_slots"),
@@ -258,5 +258,5 @@ def _summarize(alignments: DataFrame, rules: LeakRules) -> DataFrame:
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
         .where((F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
-        .select("doc_id", "item_id", "matched_tokens", "coverage", "changed_slots", "first_token")
+        .select(*KEY, "item_id", "matched_tokens", "coverage", "changed_slots", "first_token")
     )

@@ -1,20 +1,33 @@
-"""Change a table of documents without disturbing the caller's other columns."""
+"""Apply decisions to a table of documents without disturbing the caller's other columns.
+
+Ids may be missing or repeated, so a decision names its document by ``KEY``: the id together with a hash of the text.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+KEY = ("doc_id", "text_hash")
+
+
+def key_columns() -> tuple[Column, Column]:
+    """The ``KEY`` of a row with ``doc_id`` and ``text``."""
+    return F.col("doc_id"), F.xxhash64("text").alias("text_hash")
 
 
-def join_documents(documents: DataFrame, decisions: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Add decisions behind the documents' columns. They grow with the corpus, so they are never broadcast."""
-    joined = documents.join(decisions.hint("merge"), keys, how)
-    names = dict.fromkeys([*documents.columns, *joined.columns])
-    return joined.select(*("`{}`".format(name.replace("`", "``")) for name in names))
+def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Add what ``decisions`` hold beside their ``KEY``. They grow with the corpus, so they are never broadcast."""
+    # Structs are equal also where both have a null id. The key is made before the shuffle, which can so drop the text.
+    own, decided = (unused_name(documents, name) for name in ("own_key", "decided_key"))
+    keyed = documents.withColumn(own, F.struct(*key_columns()))
+    offered = decisions.withColumn(decided, F.struct(*KEY)).drop(*KEY).hint("merge")
+    return keyed.join(offered, F.col(own) == F.col(decided), how).drop(own, decided)
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they were."""
-    return join_documents(documents, unwanted.select("doc_id").distinct(), ["doc_id"], "anti")
+    """The documents whose ``KEY`` is not in ``unwanted``, with their columns as they were."""
+    return join_documents(documents, unwanted.select(*KEY).distinct(), "anti")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.llm.bloom import RepeatFilter
-from spanmill.llm.documents import join_documents, unused_name
+from spanmill.llm.documents import KEY, join_documents, key_columns, unused_name
 from spanmill.llm.text import WHITE_SPACE, ascii_lower
 from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
@@ -28,10 +28,10 @@ def repeated_lines(documents: DataFrame, *, min_length: int = 10, max_filter_byt
     key = F.btrim("line", F.lit(WHITE_SPACE))
     digests = (
         documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", _text_hash().alias("text_hash"), "text")
-        .select("doc_id", "text_hash", F.posexplode(_lines()).alias("line_number", "line"))
+        .select(*key_columns(), "text")
+        .select(*KEY, F.posexplode(_lines()).alias("line_number", "line"))
         .where(F.length(key) >= min_length)
-        .select("doc_id", "text_hash", "line_number", F.unhex(F.sha2(ascii_lower(key), 256)).alias("digest"))
+        .select(*KEY, "line_number", F.unhex(F.sha2(ascii_lower(key), 256)).alias("digest"))
     )
     digests, n_lines = materialize_measured(digests, F.count("*"))
 
@@ -48,7 +48,7 @@ def repeated_lines(documents: DataFrame, *, min_length: int = 10, max_filter_byt
         Lookup.store(confirmed, ["digest"], uses=F.col("n_lines"), row_bytes=160)
         .join(suspects, spread_by=["doc_id", "line_number"])
         .where(F.col("doc_id") != F.col("first_doc_id"))
-        .select("doc_id", "text_hash", "line_number", "first_doc_id")
+        .select(*KEY, "line_number", "first_doc_id")
     )
 
 
@@ -62,14 +62,13 @@ def drop_repeated_lines(
     and are treated alike. A row without an id neither loses lines nor takes them from others. Texts of any length are
     read whole, and an empty table gives an empty one.
     """
-    text_hash, lost, lines = (unused_name(documents, name) for name in ("text_hash", "lost", "lines"))
+    lost, lines = (unused_name(documents, name) for name in ("lost", "lines"))
     losses = (
         repeated_lines(documents, min_length=min_length, max_filter_bytes=max_filter_bytes)
-        .groupBy("doc_id", F.col("text_hash").alias(text_hash))
+        .groupBy(*KEY)
         .agg(F.collect_set("line_number").alias(lost))
     )
-    hashed = documents.withColumn(text_hash, _text_hash())
-    marked = join_documents(hashed, losses, ["doc_id", text_hash], "left").withColumn(lines, _lines())
+    marked = join_documents(documents, losses, "left").withColumn(lines, _lines())
 
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
     kept = F.array_join(F.transform(kept_numbers, lambda number: F.get(lines, number)), "\n")
@@ -77,12 +76,8 @@ def drop_repeated_lines(
     if with_counts:
         changes["n_lines"] = F.size(lines).cast("long")
         changes["n_dropped"] = F.coalesce(F.array_size(lost), F.lit(0)).cast("long")
-    return marked.withColumns(changes).drop(text_hash, lost, lines)
+    return marked.withColumns(changes).drop(lost, lines)
 
 
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
-
-
-def _text_hash() -> Column:
-    return F.xxhash64("text")

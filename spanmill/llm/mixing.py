@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.llm.documents import join_documents, unused_name
+from spanmill.llm.documents import KEY, join_documents, key_columns, unused_name
 from spanmill.llm.running import with_totals_before
 from spanmill.llm.text import constants, word_count
 from spanmill.operators.ordering import in_ranges
@@ -50,9 +50,10 @@ class Margin:
 
 
 def measure_documents(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A written table of ``doc_id``, ``size`` in words and ``groups``, a struct of the columns to balance."""
+    """A written table of ``doc_id``, ``text_hash``, ``size`` in words and ``groups``, the columns to balance."""
     groups = F.struct(*(F.col(name).cast("string").alias(name) for name in columns))
-    return materialize(documents.select("doc_id", word_count(F.col("text")).alias("size"), groups.alias("groups")))
+    size = word_count(F.col("text"))
+    return materialize(documents.select(*key_columns(), size.alias("size"), groups.alias("groups")))
 
 
 def group_sizes(measured: DataFrame, column: str) -> dict[Group, int]:
@@ -111,11 +112,11 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame, copy_column: str = "copy") -> DataFrame:
     """Each document as often as the plan says, numbered from 1 in ``copy_column``, which replaces any of that name.
 
-    The plan is matched by id. Rows that share an id all get the mean of their copies, and rows without one get none.
+    The plan is matched by id, null included, and text. Rows that share both all get the rounded mean of their copies.
     """
     copies = unused_name(documents, "copies")
-    wanted = plan.groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias(copies)).where(F.col(copies) > 0)
-    taken = join_documents(documents, wanted, ["doc_id"], "inner")
+    wanted = plan.groupBy(*KEY).agg(F.round(F.avg("copies")).cast("int").alias(copies)).where(F.col(copies) > 0)
+    taken = join_documents(documents, wanted, "inner")
     return taken.withColumn(copy_column, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
@@ -227,9 +228,9 @@ def _round_rates(rated: DataFrame, targets: np.ndarray, seed: int) -> DataFrame:
     before the document that would overshoot. The second fills the gap with documents that bring the total closer.
     """
     size, fraction = F.col("size"), F.col("rate") % 1
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2**52
     turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-    order = ["turn", "doc_id", "size", "groups"]
+    order = ["turn", *KEY, "groups"]
     plan = in_ranges(rated.select("*", turn.alias("turn"), F.floor("rate").alias("copies")), ["stratum"], order)
 
     for share_that_must_fit in (1.0, 0.5):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanmill.llm import recipe
 from spanmill.llm.chat import format_chats
 from spanmill.llm.decontamination import find_leaks
+from spanmill.llm.documents import KEY, join_documents
 from spanmill.llm.html_extraction import extract_main_text
 from spanmill.llm.licenses import labels_of, scan_licenses
 from spanmill.llm.line_dedup import drop_repeated_lines
@@ -62,13 +63,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the one of which it holds the most."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     worst = F.max(F.struct("coverage", "matched_tokens", "changed_slots", "item_id")).alias("worst")
     leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
-    per_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), worst).select("*", "worst.*")
+    per_document = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), worst).select("*", "worst.*")
     return (
-        documents.select("doc_id")
-        .join(per_document, "doc_id", "left")
+        join_documents(documents, per_document, "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .fillna(0, ["n_items", "coverage", "matched_tokens", "changed_slots"])
         .select("doc_id", "contaminated", "n_items", "item_id", "coverage", "matched_tokens", "changed_slots")
@@ -105,7 +105,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
     documents = read_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(documents, shingle_words=recipe.SHINGLE_WORDS, radius=recipe.SIMHASH_RADIUS)
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

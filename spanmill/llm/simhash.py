@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.llm.components import DisjointSets, connected_components
-from spanmill.llm.documents import without_documents
+from spanmill.llm.documents import KEY, key_columns, without_documents
 from spanmill.llm.text import constants, whole_text
 from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
@@ -47,7 +47,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     documents: DataFrame, *, shingle_words: int = 3, radius: int = 3, max_bucket: int = 1024
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``fingerprint`` and ``component_id``.
+    """For each row its ``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by its smallest id.
     ``max_bucket`` bounds what one task compares and has no effect on the result.
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     it holds no id at all. An empty table gives an empty one.
     """
     fingerprint = simhash(whole_text("text"), shingle_words).alias("fingerprint")
-    marked = materialize(documents.select("doc_id", fingerprint))
+    marked = materialize(documents.select(*key_columns(), fingerprint))
     distinct = materialize(
         marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     )
@@ -72,15 +72,18 @@ def near_duplicate_groups(
     named = Lookup.store(names, ["label"], uses=F.col("n_fingerprints")).join(shared, spread_by=["fingerprint"])
     return (
         Lookup.store(named.select("fingerprint", "component_id", "n_rows"), ["fingerprint"], uses=F.col("n_rows"))
-        .join(marked, "left", spread_by=["doc_id"])
-        .select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .join(marked, "left", spread_by=KEY)
+        .select(*KEY, "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Of each of the ``near_duplicate_groups`` the rows with the smallest id, unchanged. Rows without an id stay."""
+    """Of each of the ``near_duplicate_groups`` the rows with the smallest id, unchanged.
+
+    Different texts under one id are judged apart. Rows without an id stay only if no row of their group has one.
+    """
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius)
-    return without_documents(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    return without_documents(documents, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:

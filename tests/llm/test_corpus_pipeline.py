@@ -37,7 +37,7 @@ def test_each_stage_acts_on_its_planted_case_and_survives_odd_rows(spark):
     assert seen[0] == seen[1] == [None, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10]
     assert seen[2] == [None, 2, 3, 4, 6, 7, 8, 10, 10]
     assert seen[3] == [None, 2, 3, 4, 7, 8, 10, 10]
-    assert (seen[4].count(7), seen[4].count(10), seen[4].count(None)) == (1, 6, 0)
+    assert (seen[4].count(7), seen[4].count(10), seen[4].count(None)) == (1, 6, 1)
     assert [row for row in rows if row[0] == 3] == [(*document(3, prose(3, 50), None), copy) for copy in (1, 2, 3)]
 
 

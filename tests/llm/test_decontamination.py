@@ -53,14 +53,23 @@ def test_changed_questions_are_found_only_if_their_slots_are_consistent(spark, n
 def test_odd_rows(spark):
     short = "name the longest river on earth"
     items = [(1, ORIGINAL), (1, ORIGINAL), (None, short), (3, "to the lake"), (4, None), (5, "")]
-    clean = [(None, ORIGINAL), (1, None), (2, ""), embedded(3, "to the lake"), embedded(3, "to the lake")]
+    clean = [(None, "no id"), (1, None), (2, ""), *[embedded(3, "to the lake")] * 2, (5, "a leak's id")]
     leaking = [(4, prose(4, 100_000) + " " + ORIGINAL), (5, short), (5, short), (6, (ORIGINAL + " ") * 500)]
+    leaking.append((None, ORIGINAL))
     documents = frame(spark, clean + leaking, clashing=["words", "template", "start", "window", "key", "item_id"])
     kept = drop_contaminated(documents, frame(spark, items, ITEMS, clashing=["doc_id", "width", "slots"]))
     assert kept.columns == documents.columns
     assert tuples(kept.select("doc_id", "text")) == clean
 
 
+def test_scraps_of_an_item_in_different_texts_under_one_id_are_not_pooled(spark):
+    words = prose("item", 40).split()
+    scraps = [(1, " ".join(words[:10])), (1, " ".join(words[20:30]))]
+    documents = frame(spark, [*scraps, (2, " ".join(text for _, text in scraps))])
+    leaks = find_leaks(documents, frame(spark, [(1, " ".join(words))], ITEMS))
+    assert tuples(leaks.select("doc_id", "matched_tokens")) == [(2, 20)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(frame(spark, []), frame(spark, [(1, ORIGINAL)], ITEMS)).collect() == []
     assert drop_contaminated(frame(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).count() == 1

@@ -90,7 +90,13 @@ def test_odd_rows(spark):
     ]
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
-    assert Counter(row.doc_id for row in mixed.where("copies like 'the%'").collect()) == {1: 1, 2: 3, 5: 6}
+    assert Counter(row.doc_id for row in mixed.where("copies like 'the%'").collect()) == {None: 3, 1: 1, 2: 3, 5: 6}
+
+
+def test_different_texts_under_one_id_get_their_own_copies(spark):
+    documents = frame(spark, [(1, "wanted", "a", "x"), (1, "unwanted", "b", "x")], DOCUMENTS)
+    plan = plan_mix(measure_documents(documents, ["source"]), [Margin("source", {"a": 2})])
+    assert tuples(apply_mix(documents, plan).select("text", "copy")) == [("wanted", 1), ("wanted", 2)]
 
 
 def test_an_empty_table(spark):

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,15 +79,16 @@ def test_odd_rows(spark, no_broadcasts):
         (4, "two\nWORDS"),
         (5, "Étwo words"),
     ]
-    rows += [(6, long_text), (7, long_text + " more"), (8, "a b c d")]
-    documents = frame(spark, rows, clashing=["fingerprint", "component_id", "label", "salt"])
-    assert tuples(near_duplicate_groups(documents)) == [
+    rows += [(6, long_text), (7, long_text + " more"), (7, "of its own"), (8, "a b c d")]
+    documents = frame(spark, rows, clashing=["fingerprint", "component_id", "label", "salt", "text_hash", "own_key"])
+    assert Counter(tuples(near_duplicate_groups(documents).drop("text_hash"))) == Counter(
         (doc_id, (plain_fingerprint(text or "") + 2**63) % 2**64 - 2**63, component)
-        for (doc_id, text), component in zip(rows, [4, 1, 1, 1, 4, 4, 5, 6, 6, 8], strict=True)
-    ]
+        for (doc_id, text), component in zip(rows, [4, 1, 1, 1, 4, 4, 5, 6, 6, 7, 8], strict=True)
+    )
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert [row[0] for row in tuples(kept)] == [None, 1, 4, 4, 5, 6, 8]
+    assert [row[0] for row in tuples(kept)] == [1, 4, 4, 5, 6, 7, 8]
+    assert kept.where("doc_id = 7").first().text == "of its own"
 
 
 def test_an_empty_table(spark):
