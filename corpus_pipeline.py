@@ -6,20 +6,29 @@ folder with the tables ``documents``, ``labels`` and ``benchmark``.
 In every stage, columns beyond those of ``documents`` are dropped, texts of any length are read whole, a null text
 counts as empty, repeated rows share one fate, and no rows give no rows. Different texts under one ``doc_id`` are judged
 apart. A row without an id keeps its repeated lines and yields to any near duplicate with an id.
+
+As a script it runs ``build_corpus``: ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill import storage
 from spanmill.llm import recipe
 from spanmill.llm.decontamination import drop_contaminated
 from spanmill.llm.line_dedup import drop_repeated_lines
 from spanmill.llm.mixing import apply_mix
 from spanmill.llm.simhash import drop_near_duplicates
 from spanmill.llm.toxicity import drop_toxic
-from spanmill.storage import discard, intermediate_tables, work_folder
+from spanmill.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,11 +78,65 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, previous = recipe.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = work_folder(spark, name)
-        with intermediate_tables(spark):
+        path = storage.work_folder(spark, name)
+        with storage.intermediate_tables(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(path)
         if previous:
-            discard(spark, previous)
+            storage.discard(spark, previous)
         docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
+
+
+@dataclass(frozen=True)
+class FinishedStage:
+    """Where a stage read and wrote, and how many documents and bytes of text it kept."""
+
+    name: str
+    read_from: str
+    path: str
+    n_documents: int
+    n_bytes: int
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> list[FinishedStage]:
+    """Like ``run``, but keep every stage's table under ``output``. That of the last stage is the training mix.
+
+    A stage counts once its record ``<output>/<name>.json`` is there, so after a failure another call goes on with the
+    first stage that has none. Each attempt writes a table of its own, and nothing under ``output`` is ever removed. An
+    output that was begun from another data folder is refused.
+    """
+    read_from, finished = storage.qualified(spark, f"{sf_dir}/documents.parquet"), []
+    for name, stage in STAGES:
+        record = f"{output}/{name}.json"
+        if not storage.exists(spark, record):
+            path = storage.qualified(spark, f"{output}/{name}-{uuid.uuid4().hex}")
+            with storage.intermediate_tables(spark):
+                sizes = _write_measured(stage(spark, spark.read.parquet(read_from), sf_dir), path)
+            storage.write_text(spark, record, json.dumps(asdict(FinishedStage(name, read_from, path, **sizes))))
+        finished.append(FinishedStage(**json.loads(storage.read_text(spark, record))))
+        if finished[-1].read_from != read_from:
+            raise ValueError(f"{record} was made from {finished[-1].read_from}. Choose another output for {read_from}.")
+        read_from = finished[-1].path
+    return finished
+
+
+def _write_measured(docs: DataFrame, path: str) -> dict[str, int]:
+    sizes, n_bytes = Observation(), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    docs.observe(sizes, F.count("*").alias("n_documents"), n_bytes.alias("n_bytes")).write.parquet(path)
+    return sizes.get
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training mix, or go on with one that was begun, and print a line of JSON for each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables and records")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    for stage in build_corpus(spark, options.data, options.output):
+        print(json.dumps(asdict(stage)))
+
+
+if __name__ == "__main__":
+    main()

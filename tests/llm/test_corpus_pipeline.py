@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 import corpus_pipeline
@@ -49,6 +51,28 @@ def test_the_whole_run_leaves_no_copies_and_no_benchmark_items(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in mix)
 
 
+def test_a_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    failing = keeping("assert_true(doc_id < 0, 'made to fail') is null")
+    arguments = ["--data", data_dir("sf0.001"), "--output", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id < 20")), ("second", failing)])
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.main(arguments)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", keeping("doc_id >= 15"))])
+    corpus_pipeline.main(arguments)
+    first, second = map(json.loads, capsys.readouterr().out.splitlines())
+    kept = [row["text"] for row in stored("documents", "sf0.001") if 15 <= row["doc_id"] < 20]
+    assert second["read_from"] == first["path"]
+    assert (second["n_documents"], second["n_bytes"]) == (5, len("".join(kept).encode()))
+    assert sorted(row.text for row in spark.read.parquet(second["path"]).collect()) == sorted(kept)
+
+    with pytest.raises(ValueError, match="another output"):
+        corpus_pipeline.build_corpus(spark, data_dir("sf0.01"), str(tmp_path))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table(spark, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], DOCUMENTS), data_dir("sf0.001"))
