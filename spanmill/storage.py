@@ -51,7 +51,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    files.rename(unfinished, location)
+    if not files.rename(unfinished, location):
+        raise OSError(f"{path} could not be written.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
