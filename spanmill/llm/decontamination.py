@@ -23,10 +23,11 @@ from spanmill.storage import materialize, materialize_measured
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words, and the units of money, length, mass, volume, time and ratio that word problems use.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_COMPOUNDS = [f"{tens}{joint}{ones}" for tens in _TENS for joint in "- " for ones in _ONES]
+NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_COMPOUNDS, "hundred", "thousand", "million", "billion", "dozen"]
 UNIT_WORDS = """
     $ € £ ¥ dollar dollars cent cents euro euros yen
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers
@@ -37,8 +38,15 @@ UNIT_WORDS = """
     % percent ° degree degrees
 """.split()
 
-# A word, a number with its separators, or the sign of a unit. Other punctuation and all spacing are ignored.
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[$€£¥%°]"
+# A token is a word, a number such as "1,250.5", "3rd" or "twenty-five", or the sign of a unit. Other punctuation and
+# all spacing are ignored. Only a word that ends in "y" is looked at again, as the possible start of a compound.
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++){0,6}"
+_COMPOUND_END = f"(?i:(?<=y)(?<=(?<!{_LETTER})(?:{'|'.join(_TENS)}))[- ](?:{'|'.join(_ONES)})(?!{_LETTER}))"
+_ORDINAL_END = f"(?i:(?:st|nd|rd|th)(?!{_LETTER}))"
+_TOKEN = f"{_LETTER}++{_COMPOUND_END}?|{_DIGITS}{_ORDINAL_END}?|[$€£¥%°]"
+# An amount of money has its unit in front, as a sign, or behind.
+_MONEY = f"([$€£¥]) ?({_DIGITS})|(?<![0-9])({_DIGITS}) ?([$€£¥]|(?i:dollars?|cents?|euros?|pounds?|yen)(?!{_LETTER}))"
 _ITEM = ("item_id", "item_hash", "item_tokens")
 
 
@@ -64,19 +72,18 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
 
 
-def template(words: Column) -> Column:
-    """Tokens in lower case, with placeholders for numbers, units and names. A name is any word in mixed case."""
-
-    def canonical(word: Column, folded: Column) -> Column:
-        # Only digits and signs sort before the letters. Most words are settled by one comparison and one lookup.
-        is_quantity = (word < "A") | folded.isin(NUMBER_WORDS + UNIT_WORDS)
-        return (
-            F.when(is_quantity, F.when(folded.isin(UNIT_WORDS), UNIT).otherwise(NUMBER))
-            .when((word == folded) | (word == F.upper(word)), folded)
-            .otherwise(NAME)
-        )
-
-    return F.zip_with(words, F.transform(words, F.lower), canonical)
+def template(column: str) -> Column:
+    """A column's tokens in lower case, with placeholders for numbers, units and names (any word in mixed case)."""
+    # As SQL, the word lists reach the JVM in one call. Only digits and signs sort before the letters, so most words
+    # are settled by one comparison and one lookup.
+    numbers, units = (", ".join(f"'{word}'" for word in listed) for listed in (NUMBER_WORDS, UNIT_WORDS))
+    return F.expr(f"""
+        zip_with(`{column}`, transform(`{column}`, word -> lower(word)), (word, folded) -> CASE
+            WHEN word < 'A' OR folded IN ({numbers}, {units}) THEN IF(folded IN ({units}), '{UNIT}', '{NUMBER}')
+            WHEN word = folded OR word = upper(word) THEN folded
+            ELSE '{NAME}'
+        END)
+    """)
 
 
 def find_leaks(
@@ -102,7 +109,7 @@ def find_leaks(
         is_in_share = F.pmod("item_hash", F.lit(n_passes)) == number
         found = _matching_windows(texts, items.where(is_in_share), index.where(is_in_share), widths or [rules.window])
         hits.append(materialize(found))
-    hits = reduce(DataFrame.union, hits).withColumn("key", _window_key(F.col("window")))
+    hits = reduce(DataFrame.union, hits).withColumn("key", _window_key("window"))
 
     wanted = index.drop("window_hash").join(hits.groupBy("key").count(), "key")
     lookup = Lookup.store(
@@ -117,7 +124,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("template", template(F.col("words")))
+    return texts.withColumn("template", template("words"))
 
 
 def _starts(width: Column | int, stride: int = 1) -> Column:
@@ -160,7 +167,7 @@ def _window_words() -> Column:
     return F.slice("words", F.col("start") + 1, F.col("width"))
 
 
-def _window_key(window: Column) -> Column:
+def _window_key(window: str) -> Column:
     """What matching windows share.
 
     A template of mostly placeholders fits any table or list, so there it is the words.
@@ -175,9 +182,15 @@ def _is_placeholder(token: Column) -> Column:
 
 
 def _spelled_items(benchmark: DataFrame) -> DataFrame:
-    """Case decides what is a name, so each item is taken as written, in lower case and in title case."""
+    """Each item as written, and in the spellings that would give it another template.
+
+    Those are lower and title case, since case decides what is a name, and its currencies on the other side of their
+    amounts, so that "$5" also fits "7 euros".
+    """
     written = tokens(F.col("text"))
-    words = F.explode(F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap)))
+    turned = tokens(F.regexp_replace("text", _MONEY, " $2 $1 $4 $3 "))
+    spellings = F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap), turned)
+    words = F.explode(F.array_distinct(F.filter(spellings, lambda spelling: F.size(spelling) == F.size(written))))
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     return _with_template(items.select("item_id", F.xxhash64("text").alias("item_hash"), words.alias("words")))
 
@@ -201,8 +214,8 @@ def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
             "window_hash",
             "width",
             F.col("start").alias("item_start"),
-            _window_key(F.col("window")).alias("key"),
-            F.array_compact(F.transform(template(F.col("window")), slot)).alias("slots"),
+            _window_key("window").alias("key"),
+            F.array_compact(F.transform(template("window"), slot)).alias("slots"),
         )
         .distinct()
     )

@@ -73,3 +73,22 @@ def test_scraps_of_an_item_in_different_texts_under_one_id_are_not_pooled(spark)
 def test_empty_tables(spark):
     assert find_leaks(frame(spark, []), frame(spark, [(1, ORIGINAL)], ITEMS)).collect() == []
     assert drop_contaminated(frame(spark, [(1, ORIGINAL)]), frame(spark, [], ITEMS)).count() == 1
+
+
+def test_compound_numbers_ordinals_and_currencies_on_the_other_side_fill_the_same_slots(spark):
+    # Made-up questions, so short that no window misses the changed slots.
+    items = [
+        (1, "Tom buys 12 pens and sells 7 of them to his neighbour"),
+        (2, "A ticket costs $5 and a drink costs $2.50 at the old fair"),
+        (3, "The baker earns 30 euros for bread and 12 euros for each cake"),
+        (4, "Ann came 3rd in the race and 21st in the long jump"),
+    ]
+    rows = [
+        (1, "Ida buys twenty-five pens and sells Forty Seven of them to his neighbour"),
+        (2, "A ticket costs 7 euros and a drink costs 3 euros at the old fair"),
+        (3, "The baker earns £45 for bread and £9 for each cake"),
+        (4, "Joe came 5th in the race and 2nd in the long jump"),
+        (5, "Ida buys plenty five pens and sells twenty onerous of them to his neighbour"),
+    ]
+    leaks = find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert tuples(leaks.select("doc_id", "item_id", "coverage")) == [(n, n, 1.0) for n in (1, 2, 3, 4)]
