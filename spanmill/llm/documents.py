@@ -5,11 +5,22 @@ Ids may be missing or repeated, so a decision names its document by ``KEY``: the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanmill.storage import materialize_measured
+
 KEY = ("doc_id", "text_hash")
 
+# The filter of decided ids is a table of 64-bit words, in one of which an id sets four bits. With four ids to a word
+# one stranger in 200 passes. The table stops growing at about 40 MB, and with 16 ids to a word one in six passes.
+_PROBES = 4
+_IDS_PER_WORD = 4
+_MAX_WORDS = 1 << 20
+MAX_FILTERED_DECISIONS = 16 * _MAX_WORDS
+
 
 def key_columns() -> tuple[Column, Column]:
     """The ``KEY`` of a row with ``doc_id`` and ``text``."""
@@ -25,9 +36,28 @@ def join_documents(documents: DataFrame, decisions: DataFrame, how: str) -> Data
     return keyed.join(offered, F.col(own) == F.col(decided), how).drop(own, decided)
 
 
+def join_few_documents(
+    documents: DataFrame, decisions: DataFrame, how: str, max_filtered: int = MAX_FILTERED_DECISIONS
+) -> DataFrame:
+    """A ``left`` or ``anti`` ``join_documents`` that leaves the documents without a decision out of the shuffle.
+
+    A Bloom filter of the decided ids clears them where they are read, with built-in expressions only, for the price of
+    a second scan. More than ``max_filtered`` decisions would fill it, so then all are joined. The rows are the same.
+    """
+    if how not in ("left", "anti"):
+        raise ValueError("Only a left or an anti join keeps the documents without a decision.")
+    decisions, n_decisions = materialize_measured(decisions, F.count("*"))
+    if n_decisions > max_filtered:
+        return join_documents(documents, decisions, how)
+    suspects, cleared = _split_by_ids(documents, decisions, n_decisions)
+    joined = join_documents(suspects, decisions, how)
+    undecided = (F.lit(None) for _ in joined.columns[len(documents.columns) :])
+    return joined.union(cleared.select("*", *undecided))
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``KEY`` is not in ``unwanted``, with their columns as they were."""
-    return join_documents(documents, unwanted.select(*KEY).distinct(), "anti")
+    return join_few_documents(documents, unwanted.select(*KEY).distinct(), "anti")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -36,3 +66,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _split_by_ids(documents: DataFrame, decisions: DataFrame, n_decisions: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id, null included, may be among those of ``decisions``, and those whose id surely is not."""
+    hashed, one = F.xxhash64("doc_id"), F.lit(1).cast("long")
+    own_word = F.shiftrightunsigned(hashed, 6 * _PROBES) % min(n_decisions // _IDS_PER_WORD + 1, _MAX_WORDS)
+    places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_PROBES))
+    own_bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+
+    word, bits = (unused_name(documents, name) for name in ("filter_word", "filter_bits"))
+    words = F.broadcast(decisions.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)))
+    passes = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return documents.join(words, passes, "semi"), documents.join(words, passes, "anti")

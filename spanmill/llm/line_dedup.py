@@ -2,7 +2,7 @@
 
 Each line is reduced to the SHA-256 of its key where it is read. A pair of Bloom filters, once-seen and twice-seen,
 clears the lines that are surely unique. Only the suspects are shuffled, to confirm them by their whole digest and to
-find the first document of each. The texts themselves move once, to meet the numbers of their lost lines.
+find the first document of each. Texts that lose lines move once, to meet the numbers of those lines.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.llm.bloom import RepeatFilter
-from spanmill.llm.documents import KEY, join_documents, key_columns, unused_name
+from spanmill.llm.documents import KEY, join_few_documents, key_columns, unused_name
 from spanmill.llm.text import WHITE_SPACE, ascii_lower
 from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
@@ -68,7 +68,7 @@ def drop_repeated_lines(
         .groupBy(*KEY)
         .agg(F.collect_set("line_number").alias(lost))
     )
-    marked = join_documents(documents, losses, "left").withColumn(lines, _lines())
+    marked = join_few_documents(documents, losses, "left").withColumn(lines, _lines())
 
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
     kept = F.array_join(F.transform(kept_numbers, lambda number: F.get(lines, number)), "\n")
