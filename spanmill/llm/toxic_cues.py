@@ -49,9 +49,16 @@ def cue_candidates(labelled: DataFrame, toxic_share: float, max_candidates: int)
     return ranked.toArrow()
 
 
-def choose_cues(candidates: pa.Table, toxic_texts: Sequence[Chains], toxic_share: float) -> np.ndarray:
-    """From the strongest on, keep the candidates that explain new texts or are too frequent to be chance."""
-    features, clean_mentions = candidates["feature"].to_numpy().view(np.uint64), candidates["clean"].to_numpy()
+def choose_cues(
+    candidates: pa.Table, toxic_texts: Sequence[Chains], toxic_share: float, sampled_share: float
+) -> np.ndarray:
+    """From the strongest on, keep the candidates that explain new texts or are too frequent to be chance.
+
+    ``toxic_texts`` are the ``sampled_share`` of all toxic texts. The clean mentions, counted over all rows, are scaled
+    by it, so that the evidence for and against a candidate is on one scale.
+    """
+    features = candidates["feature"].to_numpy().view(np.uint64)
+    clean_mentions = candidates["clean"].to_numpy() * sampled_share
     beyond_chance = math.log(_SIGNIFICANCE) / math.log(toxic_share) if 0 < toxic_share < 1 else math.inf
     cues_of_text: dict[int, list[int]] = defaultdict(list)
     holders, chosen = _holders(features, toxic_texts), []

@@ -65,7 +65,9 @@ class ToxicityModel:
         candidates = cue_candidates(table, toxic_share, limits.max_candidates)
         sample = _sample(table, limits)
         toxic_texts = sample.filter(sample["toxic"])["text"].combine_chunks()
-        cues = choose_cues(candidates, [_chains(toxic_texts[part]) for part in portions(toxic_texts)], toxic_share)
+        toxic_chains = [_chains(toxic_texts[part]) for part in portions(toxic_texts)]
+        n_toxic = table.where("toxic").select("draw").distinct().count()
+        cues = choose_cues(candidates, toxic_chains, toxic_share, len(toxic_texts) / max(n_toxic, 1))
 
         batches = []
         for part in portions(sample["text"], _TRAINING_BATCH_BYTES):

@@ -102,3 +102,18 @@ def test_empty_tables(spark, model):
     assert score_toxicity(frame(spark, []), model).collect() == []
     untaught = ToxicityModel.from_document_labels(frame(spark, [], LABELLED))
     assert drop_toxic(frame(spark, [(1, "quaxel")]), untaught).count() == 1
+
+
+def test_cues_and_recall_hold_with_a_hundred_times_the_rows_of_the_sample(spark):
+    # "zorgling" mostly comes with a stronger cue, and is in one clean text in a hundred.
+    insults = ["quaxel"] * 10 + ["quaxel ba zorgling"] * 7 + ["zorgling"] * 3
+
+    def text(number: int, word: str) -> str:
+        return f"{prose(number, 15)} {word} {prose(number + 0.5, 15)}"
+
+    rows = [(text(n, insults[n % 20]), 1) for n in range(4_000)]
+    rows += [(text(n, "" if n % 100 else "zorgling"), 0) for n in range(4_000, 20_000)]
+    taught = ToxicityModel.from_document_labels(frame(spark, rows, LABELLED), TrainingLimits(max_texts=200, epochs=10))
+    unseen = [(n, text(-n - 1, insults[n % 20] if n < 100 else "")) for n in range(200)]
+    kept = [row.doc_id for row in drop_toxic(frame(spark, unseen), taught).collect()]
+    assert (sum(n < 100 for n in kept), sum(n >= 100 for n in kept)) == (0, 100)
