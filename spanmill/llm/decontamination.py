@@ -57,7 +57,8 @@ class LeakRules:
     Matches are made of windows of ``window`` tokens. A shorter item is one window, and an item of fewer than
     ``shortest_item`` tokens is too common a phrase to be evidence. The matches must cover ``min_tokens`` of the item's
     tokens, or the share ``min_coverage``. In an alignment the share ``min_consistency`` of the slots must be free of
-    conflict; otherwise only its unchanged windows count.
+    conflict. And as placeholders alone fit any table or list, it must have ``min_literals`` literal words or unchanged
+    names. Otherwise only its unchanged windows count.
     """
 
     window: int = 8
@@ -65,6 +66,7 @@ class LeakRules:
     min_tokens: int = 13
     min_coverage: float = 0.8
     min_consistency: float = 0.9
+    min_literals: int = 3
 
 
 def tokens(text: Column) -> Column:
@@ -98,9 +100,9 @@ def find_leaks(
     Null and empty texts hold and match nothing. Long texts are read whole. Repeated rows count once, and items with one
     text go by their smallest id. A null id is reported as it is, and an empty corpus or benchmark gives no rows.
     """
-    shape = F.struct(F.count("*"), F.collect_set("width"))
+    shape = F.struct(F.count("*"), F.collect_set("width"), F.bool_or("is_bare"))
     items = _spelled_items(benchmark)
-    index, (n_windows, widths) = materialize_measured(_item_windows(items, rules), shape)
+    index, (n_windows, widths, has_bare_windows) = materialize_measured(_item_windows(items, rules), shape)
     texts = _with_template(documents.select(*key_columns(), tokens(F.col("text")).alias("words")))
 
     n_passes = max(math.ceil(2 * n_windows / max_broadcast_keys), 1)
@@ -109,13 +111,13 @@ def find_leaks(
         is_in_share = F.pmod("item_hash", F.lit(n_passes)) == number
         found = _matching_windows(texts, items.where(is_in_share), index.where(is_in_share), widths or [rules.window])
         hits.append(materialize(found))
-    hits = reduce(DataFrame.union, hits).withColumn("key", _window_key("window"))
+    hits = reduce(DataFrame.union, hits).withColumn("shape", F.array_join(template("window"), " "))
 
-    wanted = index.drop("window_hash").join(hits.groupBy("key").count(), "key")
-    lookup = Lookup.store(
-        wanted, ["key"], uses=F.col("count"), row_bytes=256 + 2 * F.octet_length(F.to_json(F.struct("*")))
-    )
-    return _summarize(_alignments(lookup.join(hits, spread_by=[*KEY, "start"]), rules), rules)
+    keyed = hits.withColumn("key", F.explode(F.array("shape", _verbatim_key()))).drop("shape")
+    matches = _join_index(keyed, index.drop("window_hash", "shape", "is_bare"), "key", spread_by=[*KEY, "start"])
+    if has_bare_windows:
+        matches = _with_bare_windows(materialize(matches), hits, index.where("is_bare"))
+    return _summarize(_alignments(matches, rules), rules)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -167,14 +169,32 @@ def _window_words() -> Column:
     return F.slice("words", F.col("start") + 1, F.col("width"))
 
 
-def _window_key(window: str) -> Column:
-    """What matching windows share.
+def _verbatim_key() -> Column:
+    """What windows share if not only their template, the ``shape``, is the same but also their words."""
+    return F.concat("shape", F.lit("="), F.lower(F.array_join("window", " ")))
+
+
+def _join_index(rows: DataFrame, index: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    wanted = index.join(rows.groupBy(key).count(), key)
+    row_bytes = 256 + 2 * F.octet_length(F.to_json(F.struct("*")))
+    lookup = Lookup.store(wanted, [key], uses=F.col("count"), row_bytes=row_bytes)
+    return lookup.join(rows, spread_by=spread_by).drop("count")
+
 
-    A template of mostly placeholders fits any table or list, so there it is the words.
+def _with_bare_windows(matches: DataFrame, hits: DataFrame, bare: DataFrame) -> DataFrame:
+    """Add the windows of nothing but placeholders whose template fits where an alignment expects them.
+
+    With changed slots they only lengthen an alignment that other windows have started. So they are joined on their
+    place as well, which spares pairing every table in the corpus with every table in the benchmark.
     """
-    shape = template(window)
-    is_vague = 2 * F.size(F.filter(shape, _is_placeholder)) > F.size(window)
-    return F.when(is_vague, F.lower(F.array_join(window, " "))).otherwise(F.array_join(shape, " "))
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    aligned = materialize(matches.select(*KEY, "item_hash", offset).distinct())
+    expected = _join_index(aligned, bare, "item_hash", spread_by=[*KEY, "offset"])
+    expected = expected.withColumn("start", F.col("offset") + F.col("item_start"))
+    # Structs are equal also where both have a null id.
+    site = F.struct(*KEY, "start", "shape").alias("site")
+    fitting = expected.select("*", site).join(hits.select(site, "window").hint("merge"), "site")
+    return matches.union(fitting.select(*matches.columns))
 
 
 def _is_placeholder(token: Column) -> Column:
@@ -185,37 +205,47 @@ def _spelled_items(benchmark: DataFrame) -> DataFrame:
     """Each item as written, and in the spellings that would give it another template.
 
     Those are lower and title case, since case decides what is a name, and its currencies on the other side of their
-    amounts, so that "$5" also fits "7 euros".
+    amounts, so that "$5" also fits "7 euros". ``is_titled`` marks the spelling that only title case gives.
     """
     written = tokens(F.col("text"))
     turned = tokens(F.regexp_replace("text", _MONEY, " $2 $1 $4 $3 "))
     spellings = F.array(written, F.transform(written, F.lower), F.transform(written, F.initcap), turned)
     words = F.explode(F.array_distinct(F.filter(spellings, lambda spelling: F.size(spelling) == F.size(written))))
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return _with_template(items.select("item_id", F.xxhash64("text").alias("item_hash"), words.alias("words")))
+    is_titled = (F.col("words") == F.transform(written, F.initcap)) & (F.col("words") != written)
+    spelled = items.withColumn("words", words).withColumn("is_titled", is_titled)
+    return _with_template(spelled.select("item_id", F.xxhash64("text").alias("item_hash"), "words", "is_titled"))
 
 
 def _item_windows(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """The items' windows with their slots."""
+    """The items' windows with their slots, and the ``key`` by which they start an alignment.
+
+    That is the template, however many placeholders it has, as long as one word is literal. A bare window starts one
+    only verbatim. So does the title-case spelling, in which ordinary words would pass for names.
+    """
     widths = range(min(rules.shortest_item, rules.window), rules.window + 1)
+    is_bare, is_titled = F.forall("template", _is_placeholder), F.col("is_titled")
 
     def slot(kind: Column, place: Column) -> Column:
-        return F.when(
-            _is_placeholder(kind), F.struct(place.alias("place"), F.lower(F.get("window", place)).alias("value"))
-        )
+        value = F.lower(F.get("window", place)).alias("value")
+        return F.when(_is_placeholder(kind), F.struct(place.alias("place"), value, (kind == NAME).alias("is_name")))
 
     return (
         items.withColumn("width", F.greatest(F.least(F.size("words"), F.lit(widths[-1])), F.lit(widths[0])))
         .withColumn("start", _starts(F.col("width")))
         .withColumn("window_hash", _template_hash("start", widths))
         .select("*", F.size("words").alias("item_tokens"), _window_words().alias("window"))
+        .withColumn("template", F.slice("template", F.col("start") + 1, F.col("width")))
+        .withColumn("shape", F.array_join("template", " "))
         .select(
             *_ITEM,
             "window_hash",
             "width",
             F.col("start").alias("item_start"),
-            _window_key("window").alias("key"),
-            F.array_compact(F.transform(template("window"), slot)).alias("slots"),
+            "shape",
+            (is_bare & ~is_titled).alias("is_bare"),
+            F.when(is_bare | is_titled, _verbatim_key()).otherwise(F.col("shape")).alias("key"),
+            F.array_compact(F.transform("template", slot)).alias("slots"),
         )
         .distinct()
     )
@@ -227,7 +257,7 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
 
     def binding(slot: Column) -> Column:
         found = F.lower(F.get("window", slot["place"]))
-        return F.struct((item_start + slot["place"]).alias("place"), slot["value"].alias("value"), found.alias("found"))
+        return slot.withField("place", item_start + slot["place"]).withField("found", found)
 
     def is_changed(bound: Column) -> Column:
         return bound["value"] != bound["found"]
@@ -241,6 +271,8 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     places = F.sequence(item_start, item_start + F.col("width") - 1)
     conflicts = n_distinct("value", "found") - F.least(n_distinct("value"), n_distinct("found"))
     is_consistent = F.size("bindings") - conflicts >= rules.min_consistency * F.size("bindings")
+    n_literals = F.size("matched") - F.size(F.filter("bindings", lambda bound: is_changed(bound) | ~bound["is_name"]))
+    is_copy = is_consistent & (n_literals >= rules.min_literals)
     return (
         matches.withColumn("bindings", F.transform("slots", binding))
         .groupBy(*KEY, *_ITEM, (F.col("start") - item_start).alias("offset"))
@@ -253,8 +285,8 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
             *KEY,
             *_ITEM,
             "offset",
-            F.when(is_consistent, F.col("matched")).otherwise(F.col("unchanged")).alias("places"),
-            F.when(is_consistent, F.size(F.filter("bindings", is_changed))).otherwise(0).alias("changed_slots"),
+            F.when(is_copy, F.col("matched")).otherwise(F.col("unchanged")).alias("places"),
+            F.when(is_copy, F.size(F.filter("bindings", is_changed))).otherwise(0).alias("changed_slots"),
         )
     )
 

@@ -92,3 +92,19 @@ def test_compound_numbers_ordinals_and_currencies_on_the_other_side_fill_the_sam
     ]
     leaks = find_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
     assert tuples(leaks.select("doc_id", "item_id", "coverage")) == [(n, n, 1.0) for n in (1, 2, 3, 4)]
+
+
+def test_questions_of_mostly_slots_are_found_with_other_names_and_numbers(spark):
+    race = "{0} drives {2} {4} in {3} hours. {1} drives 90 {4} in 3 hours. Who is faster?"
+    weights = "{0} has {2} {4} and {1} has {3} {4}. How many {4} do {0} and {1} have?"
+    listing = "add up the loads: {0} {2} {4}, {1} {3} {4}, Kim 11 {4}, Eve 13 {4}, Bob 17 {4}, Joe 19 {4}"
+    questions = [race, weights, listing, "What is {2} % of {3} {4}?"]
+    items = [(n, question.format("Tom", "Ann", 60, 2, "miles")) for n, question in enumerate(questions)]
+    rows = [embedded(n, question.format("Zoë", "Raj", 75, 4, "km")) for n, question in enumerate(questions)]
+    rows += [
+        embedded(4, "Zoë has 7 km and Raj has 4 cups. How many days do Eve and Kim have?"),
+        embedded(5, "Zoë 1 km, Raj 2 km, Ida 3 km, Max 4 km, Liv 5 km, Ben 6 km"),
+        embedded(6, prose("heading", 40).title()),
+    ]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(leaks.select("doc_id", "item_id", "coverage")) == [(n, n, 1.0) for n in range(4)]
