@@ -8,6 +8,7 @@ All of it is built-in Spark expressions, and only matching windows are ever shuf
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from spanmill.llm.documents import KEY, key_columns, without_documents
 from spanmill.operators.lookups import Lookup
 from spanmill.storage import materialize, materialize_measured
 
+_log = logging.getLogger(__name__)
+
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words, and the units of money, length, mass, volume, time and ratio that word problems use.
@@ -40,11 +43,18 @@ UNIT_WORDS = """
 
 # A token is a word, a number such as "1,250.5", "3rd" or "twenty-five", or the sign of a unit. Other punctuation and
 # all spacing are ignored. Only a word that ends in "y" is looked at again, as the possible start of a compound.
-_LETTER = r"[\p{L}\p{M}]"
+# In scripts without spaces each letter is a token, with its marks. The ranges are those of Thai and Lao, Myanmar,
+# Khmer, kana with Bopomofo, and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{312F}\x{31A0}-\x{31FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+_CHARACTER = rf"[\p{{L}}&&[{_UNSPACED}]]\p{{M}}*+"
+_LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++){0,6}"
 _COMPOUND_END = f"(?i:(?<=y)(?<=(?<!{_LETTER})(?:{'|'.join(_TENS)}))[- ](?:{'|'.join(_ONES)})(?!{_LETTER}))"
 _ORDINAL_END = f"(?i:(?:st|nd|rd|th)(?!{_LETTER}))"
-_TOKEN = f"{_LETTER}++{_COMPOUND_END}?|{_DIGITS}{_ORDINAL_END}?|[$€£¥%°]"
+_TOKEN = f"{_LETTER}++{_COMPOUND_END}?|{_DIGITS}{_ORDINAL_END}?|[$€£¥%°]|{_CHARACTER}"
 # An amount of money has its unit in front, as a sign, or behind.
 _MONEY = f"([$€£¥]) ?({_DIGITS})|(?<![0-9])({_DIGITS}) ?([$€£¥]|(?i:dollars?|cents?|euros?|pounds?|yen)(?!{_LETTER}))"
 _ITEM = ("item_id", "item_hash", "item_tokens")
@@ -55,10 +65,13 @@ class LeakRules:
     """When a document counts as holding an item.
 
     Matches are made of windows of ``window`` tokens. A shorter item is one window, and an item of fewer than
-    ``shortest_item`` tokens is too common a phrase to be evidence. The matches must cover ``min_tokens`` of the item's
-    tokens, or the share ``min_coverage``. In an alignment the share ``min_consistency`` of the slots must be free of
-    conflict. And as placeholders alone fit any table or list, it must have ``min_literals`` literal words or unchanged
-    names. Otherwise only its unchanged windows count.
+    ``shortest_item`` tokens is too common a phrase to be evidence: it is skipped with a warning, and listed by
+    ``skipped_items``. The matches must cover ``min_tokens`` of the item's tokens, where a letter of a script without
+    spaces counts as half, or the share ``min_coverage``.
+
+    In an alignment the share ``min_consistency`` of the slots must be free of conflict. And as placeholders alone fit
+    any table or list, it must have ``min_literals`` literal words or unchanged names. Otherwise only its unchanged
+    windows count.
     """
 
     window: int = 8
@@ -100,6 +113,10 @@ def find_leaks(
     Null and empty texts hold and match nothing. Long texts are read whole. Repeated rows count once, and items with one
     text go by their smallest id. A null id is reported as it is, and an empty corpus or benchmark gives no rows.
     """
+    if n_skipped := skipped_items(benchmark, rules).count():
+        message = "%d benchmark items have fewer than %d tokens and are not searched; skipped_items lists them."
+        _log.warning(message, n_skipped, min(rules.shortest_item, rules.window))
+
     shape = F.struct(F.count("*"), F.collect_set("width"), F.bool_or("is_bare"))
     items = _spelled_items(benchmark)
     index, (n_windows, widths, has_bare_windows) = materialize_measured(_item_windows(items, rules), shape)
@@ -125,6 +142,15 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return without_documents(documents, find_leaks(documents, benchmark, rules))
 
 
+def skipped_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id``, ``text`` and ``item_tokens`` of the items whose text is too short to be searched.
+
+    With a ``shortest_item`` of one, every item that has a token is searched, and a short one must match whole.
+    """
+    items = benchmark.select("item_id", "text", F.size(tokens(F.col("text"))).alias("item_tokens"))
+    return items.where(F.col("text").isNotNull() & (F.col("item_tokens") < min(rules.shortest_item, rules.window)))
+
+
 def _with_template(texts: DataFrame) -> DataFrame:
     return texts.withColumn("template", template("words"))
 
@@ -201,6 +227,10 @@ def _is_placeholder(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
+def _is_character(token: Column) -> Column:
+    return token.rlike(f"^[{_UNSPACED}]")
+
+
 def _spelled_items(benchmark: DataFrame) -> DataFrame:
     """Each item as written, and in the spellings that would give it another template.
 
@@ -269,6 +299,7 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
         return F.size(F.array_distinct(F.arrays_zip(*(F.col("bindings")[field] for field in fields))))
 
     places = F.sequence(item_start, item_start + F.col("width") - 1)
+    characters = F.filter(places, lambda _, place: _is_character(F.get("window", place)))
     conflicts = n_distinct("value", "found") - F.least(n_distinct("value"), n_distinct("found"))
     is_consistent = F.size("bindings") - conflicts >= rules.min_consistency * F.size("bindings")
     n_literals = F.size("matched") - F.size(F.filter("bindings", lambda bound: is_changed(bound) | ~bound["is_name"]))
@@ -278,6 +309,7 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
         .groupBy(*KEY, *_ITEM, (F.col("start") - item_start).alias("offset"))
         .agg(
             united(places).alias("matched"),
+            united(characters).alias("characters"),
             united(F.when(~F.exists("bindings", is_changed), places)).alias("unchanged"),
             united(F.col("bindings")).alias("bindings"),
         )
@@ -285,6 +317,7 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
             *KEY,
             *_ITEM,
             "offset",
+            "characters",
             F.when(is_copy, F.col("matched")).otherwise(F.col("unchanged")).alias("places"),
             F.when(is_copy, F.size(F.filter("bindings", is_changed))).otherwise(0).alias("changed_slots"),
         )
@@ -293,15 +326,18 @@ def _alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
 
 def _summarize(alignments: DataFrame, rules: LeakRules) -> DataFrame:
     """Pool an item's alignments in a document, since a word put in or left out starts a new one."""
+    character = F.when(F.array_contains("characters", F.col("place")), F.col("place"))
+    n_words = F.col("matched_tokens") - F.col("matched_characters") / 2
     return (
         alignments.withColumn("place", F.explode("places"))
         .groupBy(*KEY, *_ITEM)
         .agg(
             F.count_distinct("place").alias("matched_tokens"),
+            F.size(F.collect_set(character)).alias("matched_characters"),
             F.max("changed_slots").alias("changed_slots"),
             F.min(F.col("offset") + F.col("place")).alias("first_token"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
+        .where((n_words >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
         .select(*KEY, "item_id", "matched_tokens", "coverage", "changed_slots", "first_token")
     )

@@ -3,7 +3,7 @@
 import re
 
 from spanmill.llm import queries
-from spanmill.llm.decontamination import drop_contaminated, find_leaks
+from spanmill.llm.decontamination import LeakRules, drop_contaminated, find_leaks, skipped_items
 from tests.llm.corpus import frame, prose, stored
 from tests.support import data_dir, records, tuples
 
@@ -108,3 +108,25 @@ def test_questions_of_mostly_slots_are_found_with_other_names_and_numbers(spark)
     ]
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
     assert tuples(leaks.select("doc_id", "item_id", "coverage")) == [(n, n, 1.0) for n in range(4)]
+
+
+def test_questions_in_scripts_without_spaces_are_found(spark):
+    items = [
+        (1, "小明有12个苹果，他把其中的5个送给了同班的好朋友，请问他现在还剩下多少个苹果？"),
+        (2, "コンピューターの記憶装置について述べた文として、次のうち正しいものはどれですか。"),
+        (3, "แม่น้ำสายใดยาวที่สุดในทวีปเอเชีย"),
+    ]
+    rows = [(n, f"今天的练习{text}答案在下一页") for n, text in items]
+    rows += [(4, items[0][1].replace("12", "30")), (5, "料理の話です。次のうち正しいものはどれですか。")]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(leaks.select("doc_id", "item_id", "coverage")) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 1, 1.0)]
+
+
+def test_short_items_are_reported_as_skipped_or_else_matched_whole(spark, caplog):
+    benchmark = frame(spark, [(1, ORIGINAL), (2, "Define entropy"), (3, "12 + 7"), (4, "?!"), (5, None)], ITEMS)
+    documents = frame(spark, [embedded(*case) for case in enumerate(["define entropy", "Raj entropy", "12+7", "3+4"])])
+    assert find_leaks(documents, benchmark).collect() == []
+    assert "3 benchmark items" in caplog.text
+    assert tuples(skipped_items(benchmark).select("item_id", "item_tokens")) == [(2, 2), (3, 2), (4, 0)]
+    leaks = find_leaks(documents, benchmark, LeakRules(shortest_item=1))
+    assert tuples(leaks.select("doc_id", "item_id")) == [(0, 2), (2, 3)]
