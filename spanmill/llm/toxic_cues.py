@@ -1,7 +1,7 @@
 """Turn labels of whole documents into labels of tokens.
 
 A cue is a word or stem that is far more frequent in toxic documents. Many rare words are so by chance, or because a
-toxic document has many copies, so a candidate must also account for documents that stronger cues do not.
+toxic document has many near copies, so a candidate must also account for documents that stronger cues do not.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +35,22 @@ _SHADOW = 0.9
 _SIGNIFICANCE = 1e-5
 
 
-def cue_candidates(labelled: DataFrame, toxic_share: float, max_candidates: int) -> pa.Table:
-    """Each ``feature`` typical of toxic texts, strongest first, with all its ``toxic`` and ``clean`` mentions."""
+def cue_candidates(labelled: DataFrame, toxic_texts: Sequence[Chains], toxic_share: float) -> pa.Table:
+    """Each ``feature`` typical of toxic texts, strongest first, with all its ``toxic`` and ``clean`` mentions.
+
+    Cues tag only the sampled ``toxic_texts``, so only their features are counted. That bounds the result.
+    """
+    sampled = np.unique(np.concatenate([np.unique(chains.features) for chains in toxic_texts]).view(np.int64))
     toxic, clean = F.col("toxic"), F.col("clean")
-    ranked = (
+    typical = (
         labelled.select("text", "toxic")
-        .mapInArrow(_count_mentions, "feature long, toxic long, clean long")
+        .mapInArrow(partial(_count_mentions, sampled), "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic >= _MIN_MENTIONS) & (toxic * (1 - toxic_share) >= _MIN_RATE_RATIO * clean * toxic_share))
-        .orderBy(F.desc(toxic / (clean + _PRIOR_MENTIONS)), "feature")
-        .limit(max_candidates)
+        .withColumn("strength", toxic / (clean + _PRIOR_MENTIONS))
     )
-    return ranked.toArrow()
+    return typical.toArrow().sort_by([("strength", "descending"), ("feature", "ascending")])
 
 
 def choose_cues(
@@ -80,7 +84,8 @@ def choose_cues(
     return features[chosen]
 
 
-def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_mentions(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the ``wanted`` features, which must be sorted."""
     for batch in batches:
         for portion in portions(batch["text"], 1 << 20):
             words = Words.of(batch["text"][portion])
@@ -94,7 +99,8 @@ def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for name, is_counted in (("toxic", is_toxic), ("clean", ~is_toxic)):
                 mentions = np.tile(is_counted * times.clip(max=_MENTIONS_PER_WORD), len(words.features))
                 totals[name] = np.bincount(features.indices.to_numpy(), mentions).astype(np.int64)
-            yield pa.record_batch(totals)
+            seen = features.dictionary.to_numpy()
+            yield pa.record_batch(totals).filter(wanted.searchsorted(seen, "right") > wanted.searchsorted(seen))
 
 
 def _holders(candidates: np.ndarray, batches: Sequence[Chains]) -> dict[int, Counter[int]]:

@@ -36,12 +36,11 @@ class TrainingLimits:
     """Bounds on what fitting brings to one machine. They do not limit counting or scoring.
 
     Of the toxic and of the clean texts each, the sample takes distinct ones in hash order, at most ``max_texts`` and
-    at most ``max_bytes`` in all. At most ``max_candidates`` features are considered as cues.
+    at most ``max_bytes`` in all. Every feature of the sampled toxic texts is considered as a cue.
     """
 
     max_texts: int = 4_000
     max_bytes: int = 6_000_000
-    max_candidates: int = 50_000
     epochs: int = 3
 
 
@@ -60,14 +59,16 @@ class ToxicityModel:
         """Learn from ``text`` and a boolean or 0/1 ``toxic``: the cues in toxic texts are inside, all else is outside.
 
         Rows with a null label are ignored, and null texts are empty. With no toxic rows the model finds nothing.
+        Copies of a text count once as evidence for or against a cue.
         """
         table, toxic_share = _training_table(labelled.select(whole_text("text").alias("text"), "toxic"))
-        candidates = cue_candidates(table, toxic_share, limits.max_candidates)
         sample = _sample(table, limits)
         toxic_texts = sample.filter(sample["toxic"])["text"].combine_chunks()
         toxic_chains = [_chains(toxic_texts[part]) for part in portions(toxic_texts)]
-        n_toxic = table.where("toxic").select("draw").distinct().count()
-        cues = choose_cues(candidates, toxic_chains, toxic_share, len(toxic_texts) / max(n_toxic, 1))
+        n_toxic, n_texts = table.agg(F.count_if("toxic"), F.count("*")).first()
+        distinct_share = n_toxic / max(n_texts, 1)
+        candidates = cue_candidates(table, toxic_chains, distinct_share)
+        cues = choose_cues(candidates, toxic_chains, distinct_share, len(toxic_texts) / max(n_toxic, 1))
 
         batches = []
         for part in portions(sample["text"], _TRAINING_BATCH_BYTES):
@@ -127,9 +128,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _training_table(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The distinct labelled rows, and the share of toxic ones before copies were merged."""
     labelled = rows.withColumn("toxic", F.col("toxic").cast("boolean")).withColumn("draw", F.xxhash64(*rows.columns))
-    table, toxic_share = materialize_measured(labelled.dropna(subset="toxic"), F.avg(F.col("toxic").cast("int")))
-    return table, toxic_share or 0.0
+    merged = labelled.dropna(subset="toxic").groupBy(*labelled.columns).count()
+    share = F.sum(F.col("toxic").cast("int") * F.col("count")) / F.sum("count")
+    table, toxic_share = materialize_measured(merged, share)
+    return table.drop("count"), toxic_share or 0.0
 
 
 def _sample(table: DataFrame, limits: TrainingLimits) -> pa.Table:
@@ -137,13 +141,13 @@ def _sample(table: DataFrame, limits: TrainingLimits) -> pa.Table:
     is_drawn = F.lit(False)
     for toxic in (True, False):
         is_eligible = (F.col("toxic") == toxic) & (F.octet_length("text") <= limits.max_bytes)
-        sizes = table.where(is_eligible).select("draw", F.octet_length("text")).distinct()
+        sizes = table.where(is_eligible).select("draw", F.octet_length("text"))
         draws, n_bytes = (
             column.to_numpy() for column in sizes.orderBy("draw").limit(limits.max_texts).toArrow().columns
         )
         if draws.size:
             is_drawn |= is_eligible & (F.col("draw") <= int(draws[np.cumsum(n_bytes) <= limits.max_bytes].max()))
-    drawn = table.where(is_drawn).distinct().withColumn("draw", F.xxhash64("draw"))
+    drawn = table.where(is_drawn).withColumn("draw", F.xxhash64("draw"))
     return drawn.toArrow().sort_by("draw")
 
 

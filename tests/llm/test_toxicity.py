@@ -117,3 +117,15 @@ def test_cues_and_recall_hold_with_a_hundred_times_the_rows_of_the_sample(spark)
     unseen = [(n, text(-n - 1, insults[n % 20] if n < 100 else "")) for n in range(200)]
     kept = [row.doc_id for row in drop_toxic(frame(spark, unseen), taught).collect()]
     assert (sum(n < 100 for n in kept), sum(n >= 100 for n in kept)) == (0, 100)
+
+
+def test_a_long_text_with_many_copies_crowds_out_no_cue(spark):
+    chance = random.Random(4)
+    rare_words = " ".join("".join(chance.choices("cjmnrstxy", k=9)) for _ in range(20_000))
+    rows = [(rare_words, 1)] * 100
+    rows += [(f"{prose(n, 15)} quaxel {prose(n + 0.5, 15)}", 1) for n in range(100)]
+    rows += [(prose(n, 30) + ("" if n % 200 else " quaxel"), 0) for n in range(100, 1_100)]
+    taught = ToxicityModel.from_document_labels(frame(spark, rows, LABELLED))
+    unseen = [(n, f"{prose(-n - 1, 15)} {'quaxel' * (n < 20)} {prose(-n - 0.5, 15)}") for n in range(40)]
+    kept = [row.doc_id for row in drop_toxic(frame(spark, unseen), taught).collect()]
+    assert (sum(n < 20 for n in kept), sum(n >= 20 for n in kept)) == (0, 20)
