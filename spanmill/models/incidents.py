@@ -191,22 +191,26 @@ def _flows(services: DataFrame, edges: DataFrame) -> DataFrame:
             "window",
             F.col("excess").alias("edge_excess"),
         )
-        .join(services.withColumnRenamed("service_name", "holder"), _PLACE)
+        .join(services.withColumnRenamed("service_name", "holder").hint("merge"), _PLACE)
         .where(explained > 0)
         .withColumn("whole", F.greatest(F.abs("excess"), F.sum(explained).over(Window.partitionBy(*_PLACE))))
         .select(*_PLACE, "receiver", (_PASSED_ON * explained / F.col("whole")).alias("share"))
     )
     staying = passed.groupBy(*_PLACE).agg((1 - F.sum("share")).alias("share"))
-    return passed.unionByName(staying, allowMissingColumns=True).withColumn("is_moving", F.lit(True))
+    return passed.unionByName(staying, allowMissingColumns=True)
 
 
 def _spread(blame: DataFrame, flows: DataFrame) -> DataFrame:
-    """Move blame along the flows, one hop per pass, until what still moves is negligible in all."""
+    """Move blame along the flows, one hop per pass, until what still moves is negligible in all.
+
+    The flows grow with the fleet but look small on disk, so Spark is kept from broadcasting them in every pass.
+    """
     holder, has_moved = F.coalesce("receiver", "holder").alias("holder"), F.col("receiver").isNotNull()
     loop, moving = Loop(), math.inf
     while (moving or 0) > _NEGLIGIBLE_BLAME:
+        passed = blame.where("is_moving").join(flows.hint("merge"), _PLACE, "left")
         blame, moving = loop.checkpoint(
-            blame.join(flows, [*_PLACE, "is_moving"], "left")
+            passed.unionByName(blame.where("not is_moving"), allowMissingColumns=True)
             .groupBy(*_INCIDENT, "window", holder, has_moved.alias("is_moving"))
             .agg(
                 F.min(F.col("hops") + has_moved.cast("int")).alias("hops"),

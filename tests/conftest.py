@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spanmill.session import build_session
+from spanmill.storage import Loop
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
-from tests.support import data_dir
+from tests.support import data_dir, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,18 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
     yield change
     change(dict(before))
+
+
+@pytest.fixture
+def loop_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of each step of a loop, as it is after Spark has adapted it to the rows."""
+    plans: list[str] = []
+    checkpoint = Loop.checkpoint
+
+    def recorded(loop, rows, measure):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return checkpoint(loop, rows, measure)
+
+    monkeypatch.setattr(Loop, "checkpoint", recorded)
+    return plans

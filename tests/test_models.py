@@ -217,6 +217,11 @@ def test_planted_incidents_are_found_and_blamed_on_their_cause(spark, tmp_path):
     assert [row[-1] for row in tuples(ranked.groupBy(*incident).sum("blame"))] == pytest.approx([1] * 9)
 
 
+def test_blame_spreads_without_a_broadcast_in_each_pass(spark, tmp_path, loop_plans):
+    learning.incident_cause_ranking(spark, write_tables(tmp_path, spans=fleet_with_incidents()))
+    assert len(loop_plans) >= 3 and not any("Broadcast" in plan for plan in loop_plans)
+
+
 def test_blame_crosses_a_wide_fan_out_and_a_queue_and_an_outage_may_last(spark, tmp_path):
     random, rows = Random(6), []
 
