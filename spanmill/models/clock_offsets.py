@@ -133,22 +133,23 @@ def _outvoted(known: DataFrame, links: DataFrame) -> DataFrame:
     loop = Loop()
     for sweep in range(_SWEEPS):
         moves = F.pmod(F.xxhash64("clock", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-        votes = _weighted_median(_proposals(known, links).where(moves), ["clock"], "weight")
+        votes = _weighted_median(_proposals(known, links).where(moves), ["clock"], "weight").hint("merge")
         moved = known.join(votes, "clock", "left").withColumn("offset_ns", F.coalesce("median_ns", "offset_ns"))
         known, _ = loop.checkpoint(moved.drop("median_ns"), F.count("*"))
     return known
 
 
 def _centred(known: DataFrame, clocks: DataFrame) -> DataFrame:
-    weighed = known.join(clocks, "clock")
+    weighed = known.join(clocks.hint("merge"), "clock")
     centres = _weighted_median(weighed, ["root"], "span_count")
     offset = (F.col("offset_ns") - F.col("median_ns")).alias("offset_ns")
     return weighed.join(centres, "root").select("clock", "span_count", offset)
 
 
 def _proposals(known: DataFrame, links: DataFrame) -> DataFrame:
+    """What each clock's neighbours say. Both sides grow with the fleet, so neither is broadcast pass after pass."""
     offset = F.coalesce(F.try_add("offset_ns", "lead_ns"), "offset_ns").alias("offset_ns")
-    return known.join(links, "clock").select(F.col("neighbour").alias("clock"), "root", "weight", offset)
+    return known.join(links.hint("merge"), "clock").select(F.col("neighbour").alias("clock"), "root", "weight", offset)
 
 
 def _weighted_median(rows: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:

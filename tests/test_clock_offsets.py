@@ -40,6 +40,15 @@ def test_planted_offsets_are_learned_and_corrected(spark):
     assert (len(times), set(times)) == (len(rows), {(T0_NS, None), (T0_NS, T0_NS), (T0_NS + MS, T0_NS + MS)})
 
 
+def test_offsets_are_learned_without_a_broadcast_in_each_pass(spark, loop_plans):
+    rows = []
+    for caller, callee in CALLS:
+        on_clock(rows, caller, T0_NS, 10 * MS, kind=3)
+        on_clock(rows, callee, T0_NS + MS, 8 * MS, parent_span_id=rows[-1]["span_id"])
+    ClockModel(frame(spark, "spans", rows))
+    assert len(loop_plans) > 4 and not any("Broadcast" in plan for plan in loop_plans)
+
+
 def test_the_fleet_is_mended_and_most_spans_stay(spark):
     report = clock_correction_job(spark, data_dir("sf0.01")).toArrow().to_pandas()
     assert 0 <= 10 * report.skewed_after.sum() < report.skewed_before.sum()
