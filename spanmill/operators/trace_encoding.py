@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from spanmill.functions.clock import floor_div
 from spanmill.functions.spans import SERVICE_NAME_KEY
 from spanmill.operators.ordering import before
+from spanmill.session import shuffle_partitions
+from spanmill.storage import materialize
 
 COUNT_COLUMNS = ("resource_count", "scope_count", "span_count")
 MAX_SPANS_PER_MESSAGE = 1_500
 MAX_BYTES_PER_MESSAGE = 900_000
+SPANS_PER_TASK = 100_000
 
 _RECORDS_PER_LANE = 1 << 14
+_CROWDING_COPIES = 32
 # What the keys and brackets around a span's resource and scope can add to a message.
 _NESTING_BYTES = 72
 
@@ -31,15 +36,23 @@ def encode_messages(spans: DataFrame, message_key: Sequence[str] = ("export_id",
 
 
 def encode_bounded_messages(
-    spans: DataFrame, max_spans: int = MAX_SPANS_PER_MESSAGE, max_bytes: int = MAX_BYTES_PER_MESSAGE
+    spans: DataFrame,
+    max_spans: int = MAX_SPANS_PER_MESSAGE,
+    max_bytes: int = MAX_BYTES_PER_MESSAGE,
+    spans_per_task: int = SPANS_PER_TASK,
 ) -> DataFrame:
     """Messages with a ``message_id``, in which every span keeps its arrival time.
 
     An export's rows fill messages in the order of their record ids. A message has at most ``max_spans``, and passes
     ``max_bytes`` by at most its last span. The messages depend on the rows alone, and not on how they were read. Tasks
     take bounded ranges of record ids, and bounded numbers of a row's copies, so no export is too large.
+    A first pass over ``spans`` counts their record ids, so that a task gets about ``spans_per_task`` at most.
     """
-    texts = _as_texts(spans, "export_id", "record_id")
+    # Ids are counted in blocks, which are so short that only many copies make one overfill a message.
+    block = F.shiftright("record_id", (max_spans // _CROWDING_COPIES).bit_length())
+    blocks = spans.groupBy(block.alias("block")).count()
+    span_count, fullest = blocks.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    crowded = materialize(blocks.where(F.col("count") > max_spans)) if fullest > max_spans else None
     lane = ["export_id", "received_ts", "record_range", "copy_range"]
     copies = F.least(F.col("count") - F.col("copy_range") * max_spans, F.lit(max_spans))
     # A message has room for max_spans * max_bytes units, of which a span takes its share by count or by size.
@@ -47,12 +60,11 @@ def encode_bounded_messages(
     in_order = before(Window.partitionBy(*lane).orderBy("record_id", "span", "resource", "scope"))
     taken = F.zeroifnull(F.sum(F.greatest(size * max_spans, F.lit(max_bytes))).over(in_order))
     dealt = (
-        texts.groupBy(*texts.columns)
-        .count()
+        _counted_texts(spans, block, crowded)
         .withColumn("copy_range", F.explode(F.sequence(F.lit(0), floor_div(F.col("count") - 1, max_spans))))
         .withColumn("record_range", floor_div(F.col("record_id"), _RECORDS_PER_LANE))
         .withColumn("received_ts", F.col("arrival_ts"))
-        .repartition(*lane)
+        .transform(_dealt_out, lane, math.ceil(span_count / spans_per_task))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .withColumn("taken", taken)
         .withColumn("part", floor_div(F.col("taken"), max_spans * max_bytes))
@@ -61,6 +73,30 @@ def encode_bounded_messages(
     return _nested(dealt, [*lane, "part"]).select(message_id, "arrival_ts", *COUNT_COLUMNS, "payload")
 
 
+def _counted_texts(spans: DataFrame, block: Column, crowded: DataFrame | None) -> DataFrame:
+    """The rows as texts, each standing for ``count`` copies.
+
+    Merging copies holds their texts in memory, so it is done only in the ``crowded`` blocks of record ids.
+    """
+
+    def texts(rows: DataFrame) -> DataFrame:
+        return _as_texts(rows, "export_id", "record_id")
+
+    once = F.lit(1).cast("bigint").alias("count")
+    if crowded is None:
+        return texts(spans).select("*", once)
+    is_listed = block.eqNullSafe(F.col("block"))
+    few, many = (texts(spans.join(crowded, is_listed, how)) for how in ("left_anti", "left_semi"))
+    return few.select("*", once).unionByName(many.groupBy(*many.columns).count())
+
+
+def _dealt_out(texts: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle to at least so many tasks. Spark would go by compressed bytes, and JSON takes far more to sort."""
+    if tasks <= 1:
+        return texts.repartition(*keys)
+    return texts.repartition(max(tasks, shuffle_partitions(texts.sparkSession)), *keys)
+
+
 def _as_texts(spans: DataFrame, *columns: str) -> DataFrame:
     return spans.select(
         *columns,

@@ -8,7 +8,7 @@ import pytest
 
 from spanmill.operators.metric_decoding import triage_metric_messages
 from spanmill.operators.trace_decoding import triage_messages
-from spanmill.operators.trace_encoding import encode_messages
+from spanmill.operators.trace_encoding import encode_bounded_messages, encode_messages
 from spanmill.plans import requests, span_metrics, store
 from spanmill.sources.streams import INPUT_PARTITIONS
 from spanmill.sources.tables import METRIC_MESSAGES, SPANS, TRACE_MESSAGES
@@ -54,6 +54,11 @@ def test_one_shuffle_nests_all_three_levels_of_a_message(spark, odd_dir):
     assert physical_plan(encode_messages(SPANS.read(spark, odd_dir))).count("Exchange") == 1
 
 
+def test_bounded_messages_hold_no_texts_before_their_only_shuffle(spark, odd_dir):
+    plan = physical_plan(encode_bounded_messages(SPANS.read(spark, odd_dir)))
+    assert plan.count("Exchange") == 1 and not re.search("Aggregate|Sort", plan.partition("Exchange")[2])
+
+
 def test_a_dashboard_reads_only_its_metric(spark, odd_dir):
     assert "EqualTo(metric_name,calls_total)" in physical_plan(store.stored_error_ratio(spark, odd_dir))
 

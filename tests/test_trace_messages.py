@@ -181,6 +181,13 @@ def test_a_huge_export_of_copies_is_split(spark):
     assert sum(sizes) == 901 and max(sizes) <= 100
 
 
+@pytest.mark.parametrize("record_id", [0, None])
+def test_many_copies_and_few_copies_share_an_export(spark, record_id):
+    rows = [span(record_id)] * 250 + [span(1)] * 3 + [span(2)]
+    encoded = encode_bounded_messages(frame(spark, "spans", rows), max_spans=100)
+    assert tuples(encoded.select("span_count")) == [(4,), (50,), (100,), (100,)]
+
+
 def test_split_messages_are_repeatable_and_bounded_in_bytes(spark):
     rows = [span(number // 2, span_name="x" * 20 * (number // 2)) for number in range(100)]
     layouts = (frame(spark, "spans", rows), frame(spark, "spans", rows[::-1]).repartition(3))
@@ -189,6 +196,13 @@ def test_split_messages_are_repeatable_and_bounded_in_bytes(spark):
     assert sum(row[-2] for row in first) == 100 and max(len(row[-1]) for row in first) < 10_000 + 1_400
 
 
+def test_more_spans_are_encoded_by_more_tasks(spark):
+    spans = frame(spark, "spans", [span(number, export_id=number // 2) for number in range(4_000)])
+    encoded = encode_bounded_messages(spans, spans_per_task=200)
+    assert max(row[-1] for row in tuples(encoded.groupBy(F.spark_partition_id()).sum("span_count"))) < 300
+    assert tuples(encoded) == tuples(encode_bounded_messages(spans))
+
+
 def test_exporting_again_does_not_double_the_topic(spark, odd_rows, odd_dir, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     for _ in range(2):
