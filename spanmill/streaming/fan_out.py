@@ -12,7 +12,7 @@ from spanmill.functions.dimensions import Dimensions
 from spanmill.functions.spans import span_kind
 from spanmill.operators.span_metrics import FLUSH_SECONDS, call_counts
 from spanmill.operators.trace_decoding import decode_spans
-from spanmill.operators.trace_encoding import encode_bounded_messages
+from spanmill.operators.trace_encoding import SPANS_PER_TASK, encode_bounded_messages
 from spanmill.sinks.tables import LoadTable
 from spanmill.sinks.topics import Topic
 from spanmill.sources.streams import Source
@@ -29,6 +29,7 @@ class FanOutJob:
     output: str
     dimensions: Dimensions = Dimensions()
     window_seconds: int = FLUSH_SECONDS
+    spans_per_task: int = SPANS_PER_TASK
 
     def __post_init__(self) -> None:
         series = ", ".join(f"{name} string" for name in self.dimensions.names)
@@ -41,7 +42,8 @@ class FanOutJob:
         def write_both(spans: DataFrame, load: int) -> None:
             published = f"{run.checkpoint}/published/{load}"
             if not storage.exists(self.spark, published):
-                self.topic.publish(encode_bounded_messages(spans), f"{run.job_id}-{load}")
+                messages = encode_bounded_messages(spans, spans_per_task=self.spans_per_task)
+                self.topic.publish(messages, f"{run.job_id}-{load}")
                 storage.touch(self.spark, published)
             self.table.write(call_counts(spans, self.dimensions, self.window_seconds), load)
 

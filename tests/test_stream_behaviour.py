@@ -336,6 +336,16 @@ def test_a_stop_between_the_two_outputs_publishes_once(spark, tmp_path, run):
     assert tuples(job.metrics().select("calls")) == [(2,)]
 
 
+def test_a_large_batch_is_published_by_more_tasks_than_the_stream_has_partitions(spark, tmp_path, run):
+    write_tables(tmp_path, spans=[span(number, export_id=number // 2) for number in range(4_000)])
+    topic = FolderTopic(f"{tmp_path}/topic")
+    job = FanOutJob(spark, SPANS.source(str(tmp_path)), topic, f"{tmp_path}/output", spans_per_task=200)
+    job.start(run())
+    published = topic.source().read(spark)
+    assert max(row[-1] for row in tuples(published.groupBy("topic_partition").sum("span_count"))) < 300
+    assert tuples(job.audit(published)) == [("cart", "SERVER", 4_000, 4_000, 4_000 * MS)]
+
+
 def deltas(request_id: int, *seconds: int) -> dict:
     points = [{"timeUnixNano": T0_NS + second * SECOND, "asInt": 1} for second in seconds]
     return metric_message(request_id, {"name": "n", "sum": {"aggregationTemporality": 1, "dataPoints": points}})
