@@ -35,8 +35,7 @@ def request_features(spans: DataFrame) -> DataFrame:
     """Each distinct request with its ids, ``arrival_ts``, the model's inputs, and whether it ``failed``."""
     method = F.coalesce(*(attribute_text("attributes", key) for key in ("http.request.method", "http.method")))
     body_size = attribute_text("attributes", "http.request.body.size").try_cast("bigint")
-    return distinct_spans(
-        spans,
+    request = F.struct(
         "kind",
         "arrival_ts",
         service_name(),
@@ -47,7 +46,10 @@ def request_features(spans: DataFrame) -> DataFrame:
         attribute_text("resource_attributes", "cloud.availability_zone").alias("zone"),
         F.floor(F.log10(body_size)).alias("body_size_class"),
         is_failed().alias("failed"),
-    ).where(F.col("kind") == SERVER)
+    )
+    # A span's first copy decides whether it is a request, so rows of other kinds take part, but carry no inputs.
+    distinct = distinct_spans(spans, F.when(F.col("kind") == SERVER, request).alias("request"))
+    return distinct.where(F.col("request").isNotNull()).select("*", "request.*").drop("request")
 
 
 def train(features: DataFrame) -> DataFrame:

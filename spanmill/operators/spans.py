@@ -26,13 +26,15 @@ def requests(spans: DataFrame) -> DataFrame:
 def distinct_spans(spans: DataFrame, *columns: Column | str) -> DataFrame:
     """The first received copy of each timed span that has both ids: its three ids and the given ``columns``.
 
-    Only those columns cross the shuffle, and each task reduces its copies of a span to one before it.
+    Only those columns cross the shuffle, and each task reduces its copies of a span to one before it. It sorts its
+    rows for that, so the columns are computed first and the attribute lists that they come from are not held.
     """
     copy = F.struct(present_id("parent_span_id").alias("parent_span_id"), *columns)
     return (
         spans.where(has_times() & (F.col("trace_id") != "") & (F.col("span_id") != ""))
+        .select("span_id", "trace_id", "record_id", copy.alias("copy"))
         .groupBy("span_id", "trace_id")
-        .agg(F.min_by(copy, "record_id").alias("copy"))
+        .agg(F.min_by("copy", "record_id").alias("copy"))
         .select("trace_id", "span_id", "copy.*")
     )
 

@@ -70,6 +70,13 @@ def test_the_failure_model_scores_unseen_inputs_and_ignores_later_outcomes(spark
     assert 0 < sound < min(chances["UNKNOWN"]) <= max(chances["UNKNOWN"]) < flaky < 1
 
 
+def test_the_first_copy_of_a_span_decides_whether_it_is_scored(spark, tmp_path):
+    copies = [("client", 3), ("client", 2), ("server", 2), ("server", 3)]
+    rows = [span(number, HOUR, span_id=span_id, kind=kind) for number, (span_id, kind) in enumerate(copies)]
+    scored = learning.request_failure_model(spark, write_tables(tmp_path, spans=[span(9), *rows]))
+    assert tuples(scored.select("span_id")) == [("server",)]
+
+
 def test_held_out_paths_get_their_route(spark):
     folder = data_dir("sf0.1")
     predicted = {row[:2]: row[3] for row in tuples(learning.route_learning(spark, folder))}

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from spanmill.models.failure_chance import request_features
 from spanmill.operators.metric_decoding import triage_metric_messages
 from spanmill.operators.trace_decoding import triage_messages
 from spanmill.operators.trace_encoding import encode_bounded_messages, encode_messages
@@ -59,6 +60,12 @@ def test_bounded_messages_hold_no_texts_before_their_only_shuffle(spark, odd_dir
     assert plan.count("Exchange") == 1 and not re.search("Aggregate|Sort", plan.partition("Exchange")[2])
 
 
+def test_attribute_lists_are_dropped_before_copies_of_a_request_are_sorted(spark, odd_dir):
+    after_the_sort, _, before_it = physical_plan(request_features(SPANS.read(spark, odd_dir))).rpartition("Sort [")
+    assert "partial_min_by" in after_the_sort and "attributes" not in after_the_sort
+    assert "http.route" in before_it
+
+
 def test_a_dashboard_reads_only_its_metric(spark, odd_dir):
     assert "EqualTo(metric_name,calls_total)" in physical_plan(store.stored_error_ratio(spark, odd_dir))
 
