connector_replacement_job: compute the samples once for store and sink

Symptom: Each step built all its samples twice, once for the store and once for remote write, and reading two counters back scanned nearly the whole store.
Evidence: On 7,003 messages the job read 11,746,442 rows in 53 stages, shuffled 352 MB, spilled 113 MB and held 403 MB in one task. The flushes were scanned four times, and remote write gathered single samples back into the runs they came from.
Fix: Write a step's samples once as runs, a row per series and ten minutes. Remote write encodes those as they are. The store unpacks them in series order, in tasks of about 250,000 samples, so a read by metric skips most pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2648 -> 2408 s, shuffle 6.83 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.55 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 252 -> 579 MB; at 6 GB of input CPU 8939 -> 6767 s, shuffle 27.30 -> 22.38 GB, spill 5.07 -> 3.98 GB, read 17.65 -> 18.66 GB, longest task 92 -> 127 s, peak JVM execution memory of a task 772 -> 889 MB; with hot keys, at 1 GB of input CPU 2643 -> 2416 s, shuffle 6.83 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.55 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 252 -> 579 MB.

@@ -48,6 +48,16 @@ def identify(samples: DataFrame) -> DataFrame:
     )
 
 
+def is_in_runs(samples: DataFrame) -> bool:
+    """Whether identified samples come as runs: a row per series and slice of ``SLICE_MS``, with its ``points``."""
+    return "points" in samples.columns
+
+
+def unpack_runs(runs: DataFrame) -> DataFrame:
+    """A row for each sample of the runs."""
+    return runs.select("metric_name", "labels", "series_key", F.inline("points"))
+
+
 def nameless(samples: DataFrame) -> DataFrame:
     """The rows that ``identify`` leaves out, with a ``reason``, for the quarantine."""
     return samples.where(~is_named()).withColumn("reason", F.lit(NO_NAME))

@@ -1,11 +1,12 @@
 """Name the cumulative metrics that are derived from spans as Prometheus series.
 
 The inputs have a row per series and ``flush_ts``, with the totals ``calls``, ``duration_ns`` and one per bucket.
+The results have a row per sample, or with ``in_runs`` one per series and slice of time, which lists its ``points``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -34,12 +35,16 @@ class _Part(NamedTuple):
 
 
 def histogram_samples(
-    totals: DataFrame, dimensions: Sequence[str], buckets: LatencyBuckets, exemplars: DataFrame | None = None
+    totals: DataFrame,
+    dimensions: Sequence[str],
+    buckets: LatencyBuckets,
+    exemplars: DataFrame | None = None,
+    in_runs: bool = False,
 ) -> DataFrame:
     """The call counter and the latency histogram of each row. A bucket's sample carries its ``exemplar``, if any."""
     parts = [_Part(f"{CALLS_METRIC}_total", F.col("calls")), *_histogram(DURATION_METRIC, buckets, NANOS_PER_MILLI)]
     if exemplars is None:
-        return _samples(totals, _job_labels(dimensions), parts)
+        return _samples(totals, _job_labels(dimensions), parts, in_runs)
 
     ids = F.array(*(label_pair(name, F.col(name)) for name in ("span_id", "trace_id")))
     exemplar = F.struct(
@@ -49,22 +54,23 @@ def histogram_samples(
     )
     by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket_index", exemplar))).alias("exemplars")
     keys = ["flush_ts", *dimensions]
-    return _samples(totals.join(exemplars.groupBy(*keys).agg(by_bucket), keys, "left"), _job_labels(dimensions), parts)
+    with_exemplars = totals.join(exemplars.groupBy(*keys).agg(by_bucket), keys, "left")
+    return _samples(with_exemplars, _job_labels(dimensions), parts, in_runs)
 
 
-def event_samples(totals: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def event_samples(totals: DataFrame, dimensions: Sequence[str], in_runs: bool = False) -> DataFrame:
     """The event counter of each row."""
-    return _samples(totals, _job_labels(dimensions), [_Part(f"{EVENTS_METRIC}_total", F.col("calls"))])
+    return _samples(totals, _job_labels(dimensions), [_Part(f"{EVENTS_METRIC}_total", F.col("calls"))], in_runs)
 
 
-def edge_samples(totals: DataFrame, buckets: LatencyBuckets) -> DataFrame:
+def edge_samples(totals: DataFrame, buckets: LatencyBuckets, in_runs: bool = False) -> DataFrame:
     """Each edge's requests, ``failures`` and histogram of the server's latency in seconds."""
     parts = [
         _Part(f"{GRAPH_METRIC}_total", F.col("calls")),
         _Part(f"{GRAPH_METRIC}_failed_total", F.col("failures")),
         *_histogram(f"{GRAPH_METRIC}_server_seconds", buckets, NANOS_PER_SECOND),
     ]
-    return _samples(totals, {name: name for name in ("client", "server", "connection_type")}, parts)
+    return _samples(totals, {name: name for name in ("client", "server", "connection_type")}, parts, in_runs)
 
 
 def _job_labels(dimensions: Sequence[str]) -> dict[str, str]:
@@ -80,23 +86,32 @@ def _histogram(name: str, buckets: LatencyBuckets, unit_ns: int) -> list[Column]
     ]
 
 
-def _samples(totals: DataFrame, labels: Mapping[str, str], parts: Sequence[_Part]) -> DataFrame:
+def _samples(totals: DataFrame, labels: Mapping[str, str], parts: Sequence[_Part], in_runs: bool) -> DataFrame:
     """Naming a series costs far more than a sample does, so it is done once for a run of flushes."""
     time, extras = F.unix_millis("flush_ts").alias("timestamp_ms"), {"exemplars"} & {*totals.columns}
     point = F.struct(time, F.array(*(part.value.cast("double") for part in parts)).alias("values"), *extras)
     described = F.array(*(F.struct(*map(F.lit, (part.metric_name, part.le, part.bucket_index))) for part in parts))
     described = described.cast("array<struct<metric_name: string, le: string, bucket_index: int>>")
     pairs = F.array(*(label_pair(name, F.col(column)) for name, column in {**labels, "le": "part.le"}.items()))
+    # A part's bound overrides a dimension called ``le``, which therefore must not split the run of a series.
+    run = ["slice", *(column for name, column in labels.items() if name != "le")]
     runs = (
         totals.withColumn("slice", floor_div(time, SLICE_MS))
         # A run is small but becomes many samples, so its partitions must not be merged by their size.
-        .repartition(shuffle_partitions(totals.sparkSession), "slice", *labels.values())
-        .groupBy("slice", *labels.values())
+        .repartition(shuffle_partitions(totals.sparkSession), *run)
+        .groupBy(*run)
         .agg(F.collect_list(point).alias("points"))
         .select("*", F.posexplode(described).alias("place", "part"))
         .select("part.metric_name", pairs.alias("labels"), "part.bucket_index", "place", "points")
     )
-    value = F.get("values", F.col("place")).alias("sample_value")
-    exemplar = [F.try_element_at(name, "bucket_index").alias("exemplar") for name in extras]
-    samples = identify(runs).select("*", F.inline("points"))
-    return samples.select("metric_name", "labels", "series_key", "timestamp_ms", value, *exemplar)
+
+    def sample(field: Callable[[str], Column]) -> list[Column]:
+        value = F.get(field("values"), F.col("place")).alias("sample_value")
+        exemplar = [F.try_element_at(field(name), "bucket_index").alias("exemplar") for name in extras]
+        return [field("timestamp_ms").alias("timestamp_ms"), value, *exemplar]
+
+    named, series = identify(runs), ["metric_name", "labels", "series_key"]
+    if in_runs:
+        points = F.transform("points", lambda flush: F.struct(*sample(flush.getField)))
+        return named.select(*series, points.alias("points"))
+    return named.select("*", F.inline("points")).select(*series, *sample(F.col))

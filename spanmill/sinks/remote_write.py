@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from spanmill import schemas, storage
 from spanmill.functions.clock import floor_div
 from spanmill.functions.series import label, label_pair, series_key
-from spanmill.operators.samples import SLICE_MS
+from spanmill.operators.samples import SLICE_MS, is_in_runs
 from spanmill.session import shuffle_partitions
 from spanmill.sinks.sender import RECEIPTS, SendLimits, send_lane
 from spanmill.sinks.tables import LoadTable, empty_table
@@ -52,6 +52,7 @@ class RemoteWriteSink:
     lanes: int | None = None
 
     takes_corrections = False
+    takes_runs = True
 
     def write(self, samples: DataFrame, load: int) -> None:
         spark = samples.sparkSession
@@ -139,13 +140,19 @@ def _encoded(samples: DataFrame, max_bytes: int) -> DataFrame:
             pieces = encode_series(runs["labels"], runs["points"], max_bytes)
             yield pieces.set_column(0, "series_key", runs["series_key"].take(pieces["run"])).cast(schema)
 
+    def point(field: Callable[[str], Column], names: list[str]) -> Column:
+        value = F.coalesce(field("sample_value"), F.lit(float("nan"))).alias("value")
+        exemplar = [field("exemplar").alias("exemplar")] if "exemplar" in names else []
+        return F.struct(field("timestamp_ms").alias("timestamp_ms"), value, *exemplar)
+
+    if is_in_runs(samples):
+        names = samples.schema["points"].dataType.elementType.names
+        runs = samples.withColumn("points", F.transform("points", lambda sample: point(sample.getField, names)))
+    else:
+        runs = samples.groupBy(floor_div(F.col("timestamp_ms"), SLICE_MS), "series_key", "metric_name").agg(
+            F.first("labels").alias("labels"), F.collect_list(point(F.col, samples.columns)).alias("points")
+        )
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
-    value = F.coalesce("sample_value", F.lit(float("nan"))).alias("value")
-    point = F.struct("timestamp_ms", value, *({"exemplar"} & {*samples.columns}))
     labels = F.array_append(F.transform("labels", unreserved), label_pair(NAME_LABEL, F.col("metric_name")))
-    return (
-        samples.groupBy(floor_div(F.col("timestamp_ms"), SLICE_MS), "series_key", "metric_name")
-        .agg(F.first("labels").alias("labels"), F.sort_array(F.collect_list(point)).alias("points"))
-        .select("series_key", F.sort_array(labels).alias("labels"), "points")
-        .mapInArrow(encode, _PIECES)
-    )
+    in_order = runs.select("series_key", F.sort_array(labels).alias("labels"), F.sort_array("points").alias("points"))
+    return in_order.mapInArrow(encode, _PIECES)

@@ -83,12 +83,14 @@ class ConnectorJob:
         totals = self.edges.since(step.since if step.has_late_rows else step.open_since, step.number)
         totals = totals.withColumn("flush_ts", plus_seconds(window, self.flush_seconds))
         closing = totals.where(has_calls & (window >= moment(step.open_since)) & (window < moment(step.closed_until)))
-        samples, corrections = self.span_metrics.samples(step)
+        # Runs are the compact form in which the store and a sink share the samples.
+        in_runs = self.sink is not None
+        samples, corrections = self.span_metrics.samples(step, in_runs)
         if corrections is not None:
             revised = totals.where(F.col("is_changed") & (window < moment(step.open_since)))
             revised = revised.withColumns({name: F.when(has_calls, F.col(name)) for name in self.edges.values})
             corrections = corrections.unionByName(edge_samples(revised, self.buckets))
-        samples = samples.unionByName(edge_samples(closing, self.buckets), allowMissingColumns=True)
+        samples = samples.unionByName(edge_samples(closing, self.buckets, in_runs), allowMissingColumns=True)
         self.delivery.send(samples, corrections, step.number)
 
     def _count_calls(self, paired: DataFrame) -> DataFrame:

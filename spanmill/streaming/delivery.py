@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanmill import schemas
+from spanmill.functions.clock import utc_date
+from spanmill.operators.samples import is_in_runs, unpack_runs
+from spanmill.session import shuffle_partitions
 from spanmill.sinks.sample_store import SampleSink
 from spanmill.sinks.tables import LoadTable
+from spanmill.storage import materialize_measured
+
+SAMPLES_PER_TASK = 250_000
 
 _WITHHELD = f"metric_name string, labels {schemas.LABELS}, series_key string, timestamp_ms bigint, sample_value double"
 _log = logging.getLogger(__name__)
@@ -26,7 +34,14 @@ class Delivery:
         self.withheld = LoadTable(spark, f"{output}/withheld", _WITHHELD)
 
     def send(self, samples: DataFrame, corrections: DataFrame | None, load: int) -> None:
-        """Deliver identified ``samples`` that are later than all before them, and ``corrections`` that are not."""
+        """Deliver identified ``samples`` that are later than all before them, and ``corrections`` that are not.
+
+        Samples that come in runs are computed once for all sinks, and unpacked except for a sink that ``takes_runs``.
+        """
+        runs = None
+        if is_in_runs(samples):
+            runs, sample_count = materialize_measured(samples, F.sum(F.size("points")))
+            samples = unpack_runs(_spread(runs, sample_count or 0))
         if corrections is not None and not self.takes_corrections:
             self.withheld.write(corrections, load)
             corrections = self.withheld.read_all([load]).drop("load")
@@ -34,4 +49,15 @@ class Delivery:
                 _log.warning("%d samples of load %d came too late to be sent; see %s", count, load, self.withheld.path)
         everything = samples if corrections is None else samples.unionByName(corrections, allowMissingColumns=True)
         for sink in self.sinks:
-            sink.write(everything if sink.takes_corrections else samples, load)
+            on_time = runs if runs is not None and getattr(sink, "takes_runs", False) else samples
+            sink.write(everything if sink.takes_corrections else on_time, load)
+
+
+def _spread(runs: DataFrame, sample_count: int) -> DataFrame:
+    """Give each task an even share of a date's series, in order, so that a read of one metric skips most pages.
+
+    A run is small but becomes many samples, so the number of tasks follows the samples and not the size of the runs.
+    """
+    tasks = max(shuffle_partitions(runs.sparkSession), math.ceil(sample_count / SAMPLES_PER_TASK))
+    date = utc_date(F.col("points")[0]["timestamp_ms"])
+    return runs.repartitionByRange(tasks, date, F.xxhash64("series_key")).sortWithinPartitions("series_key")

@@ -120,12 +120,12 @@ class SpanMetricsJob:
         if step.closed_until > step.open_since:
             self.flushes.append(self._totals(step, step.open_since, step.closed_until), step.number)
 
-    def samples(self, step: Step) -> tuple[DataFrame, DataFrame | None]:
-        """The identified samples of a step's flushes, and those of its revisions if it has any."""
+    def samples(self, step: Step, in_runs: bool = False) -> tuple[DataFrame, DataFrame | None]:
+        """The identified samples of a step's flushes, ``in_runs`` if wished, and those of any revisions."""
         chosen = self._best(self.candidates.read(step.all_loads, step.open_since, step.closed_until))
         chosen = chosen.withColumn("flush_ts", plus_seconds("window_start", self.flush_seconds))
         revised = self._as_samples(self.revisions.read([step.number])) if step.has_late_rows else None
-        return self._as_samples(self.flushes.read([step.number]), chosen), revised
+        return self._as_samples(self.flushes.read([step.number]), chosen, in_runs), revised
 
     def _totals(self, step: Step, since: int, until: int, resources: DataFrame | None = None) -> DataFrame:
         """The flushes of the windows from ``since`` up to ``until``, continued from the flush at ``since``."""
@@ -162,7 +162,7 @@ class SpanMetricsJob:
         keys = ["window_start", *self.dimensions.names, "bucket_index"]
         return candidates.groupBy(*keys).agg(F.max(F.struct(*EXEMPLAR_FIELDS)).alias("best")).select(*keys, "best.*")
 
-    def _as_samples(self, flushed: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-        calls = histogram_samples(flushed.where("not is_event"), self.dimensions.names, self.buckets, chosen)
-        events = event_samples(flushed.where("is_event"), [*self.dimensions.names, *_EXCEPTION])
+    def _as_samples(self, flushed: DataFrame, chosen: DataFrame | None = None, in_runs: bool = False) -> DataFrame:
+        calls = histogram_samples(flushed.where("not is_event"), self.dimensions.names, self.buckets, chosen, in_runs)
+        events = event_samples(flushed.where("is_event"), [*self.dimensions.names, *_EXCEPTION], in_runs)
         return calls.unionByName(events, allowMissingColumns=True)
