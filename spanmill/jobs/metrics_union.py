metrics_union_job: order samples by date before they get their labels

Symptom: Each task that wrote the sample table held all its samples, with labels and series keys, only to sort them by date. That sort grows with the input and is the first to spill.
Evidence: On 40,000 exports and a million spans the writing stage held 285 MB in one task, and no other stage more than 55 MB. The job shuffled 212 MB and an executor peaked at 1533 MB.
Fix: Join values to their names by date first. The join already sorts the narrow values, so its output is in date order and the write needs no sort. Spans without an arrival time have no date and keep the former join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 738 s, shuffle 1.81 -> 1.92 GB, spill 0.17 -> 0.00 GB, read 1.41 -> 1.42 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1210 -> 338 MB; at 6 GB of input CPU 2817 -> 2784 s, shuffle 11.87 -> 12.51 GB, spill 1.56 -> 0.00 GB, read 8.97 -> 9.02 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 1344 -> 772 MB; with hot keys, at 1 GB of input CPU 883 -> 959 s, shuffle 1.90 -> 2.04 GB, spill 0.68 -> 0.00 GB, read 1.43 -> 1.44 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1244 -> 373 MB.

@@ -21,7 +21,7 @@ from spanmill.operators.span_metrics import FLUSH_SECONDS, histograms
 from spanmill.operators.translation import span_metric_points, translate
 from spanmill.sinks.sample_store import SampleStore
 from spanmill.sinks.tables import replace_partitions
-from spanmill.storage import intermediate_tables, materialize
+from spanmill.storage import intermediate_tables, materialize, materialize_measured
 
 APP_ORIGIN, SPAN_ORIGIN = "app", "spans"
 
@@ -57,8 +57,13 @@ def union_metrics(
         window_end = plus_seconds("window_start", window_seconds)
         from_spans = span_metric_points(totals, dimensions.names, buckets, window_end)
         from_apps = distinct_points(accepted_points(triaged), *point)
-        points = materialize(tagged(from_apps, APP_ORIGIN).unionByName(tagged(from_spans, SPAN_ORIGIN)))
-        samples = translate(points, "origin")
+        both = tagged(from_apps, APP_ORIGIN).unionByName(tagged(from_spans, SPAN_ORIGIN))
+        points, undated = materialize_measured(with_sample_date(both), F.count_if(F.col("sample_date").isNull()))
+        # Spans without an arrival time give points without a date, for which a join by date would find no names.
+        if undated:
+            samples = with_sample_date(translate(points, "origin"))
+        else:
+            samples = translate(points, "origin", sorted_by=["sample_date"])
         if store:
             store.append(samples)
-        return replace_partitions(with_sample_date(samples), f"{target}/samples", "sample_date")
+        return replace_partitions(samples, f"{target}/samples", "sample_date")

@@ -51,11 +51,11 @@ def component_values(points: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def component_series(points: DataFrame) -> DataFrame:
+def component_series(points: DataFrame, *per: str) -> DataFrame:
     """One row per source and component, with its ``job``, ``metric_name``, ``labels`` and ``series_key``.
 
     Attributes whose keys translate alike join their texts with semicolons. ``job``, ``instance`` and ``le``
-    override attributes of those names.
+    override attributes of those names. A source gets its rows for each value that it has in the columns ``per``.
     """
 
     def component(suffix: str, *labels: Column) -> Column:
@@ -75,15 +75,16 @@ def component_series(points: DataFrame) -> DataFrame:
 
     sender = F.array(label_pair("job", F.col("service_name")), label_pair("instance", F.col("instance_id")))
     return (
-        points.select("source_id", *SOURCE_COLUMNS)
+        points.select(*per, "source_id", *SOURCE_COLUMNS)
         .distinct()
         # A source is small but costly to name, so its partitions must not be merged by their size.
         .repartition(shuffle_partitions(points.sparkSession), "source_id")
         .withColumn("renamed", renamed)
         .withColumn("labels", F.concat(sender, F.transform("renamed", joined)))
         .withColumn("metric_name", translated_metric_name())
-        .select("source_id", "service_name", "metric_name", "labels", F.posexplode(parts).alias("component", "part"))
+        .select("*", F.posexplode(parts).alias("component", "part"))
         .select(
+            *per,
             *COMPONENT_KEY,
             F.col("service_name").alias("job"),
             F.concat("metric_name", "part.suffix").alias("metric_name"),
@@ -103,12 +104,17 @@ def with_cumulative_value(values: DataFrame) -> DataFrame:
     )
 
 
-def translate(points: DataFrame, *columns: str) -> DataFrame:
-    """The identified samples of a table of distinct points, deltas as running totals, with ``job`` and ``columns``."""
+def translate(points: DataFrame, *columns: str, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """The identified samples of a table of distinct points, deltas as running totals, with ``job`` and ``columns``.
+
+    Each task gives its samples ``sorted_by`` these further columns of the points, which must not be null. The join
+    sorts the values before they have their names, so a write that is partitioned by them sorts no labels.
+    """
+    series = materialize(component_series(points, *sorted_by))
     return (
-        with_cumulative_value(component_values(points, *columns))
-        .join(materialize(component_series(points)), COMPONENT_KEY, "left")
-        .select(*columns, "job", "metric_name", "labels", "series_key", "timestamp_ms", "sample_value")
+        with_cumulative_value(component_values(points, *columns, *sorted_by))
+        .join(series.hint("merge") if sorted_by else series, [*sorted_by, *COMPONENT_KEY], "left")
+        .select(*columns, "job", "metric_name", "labels", "series_key", "timestamp_ms", "sample_value", *sorted_by)
     )
 
 
