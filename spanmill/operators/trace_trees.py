operation_self_time: bring parents and children together in one read

Symptom: The distinct spans were read and shuffled three times over, as children, as parents and once more to join the covered time back.
Evidence: On 1,006,632 spans the query read 4,904,116 rows in 5 scans and 9 stages, shuffled 364 MB and held 131 MB in the task that ran both joins.
Fix: File each span under its own id and under its parent's, and sweep each family in one sorted pass without a join. Parents with too many children for one task are still found first and summed in slices.
Effect: at 1 GB of input CPU 319 -> 395 s, shuffle 3.70 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.83 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 357 -> 235 MB; at 6 GB of input CPU 1352 -> 1371 s, shuffle 22.32 -> 19.66 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 11.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 359 -> 438 s, shuffle 3.70 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.83 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 357 -> 235 MB.

@@ -23,6 +23,8 @@ from spanmill.storage import materialize
 
 SPAN_KEY = ["trace_id", "span_id"]
 
+_OPERATION = ("service_name", "span_name", "span_kind")
+
 
 def span_depths(spans: DataFrame) -> DataFrame:
     """Each span's ``tree_state`` (rooted, orphaned or looped), the top of its tree and its depth below that."""
@@ -167,8 +169,8 @@ def self_times(spans: DataFrame, max_children_in_task: int = MAX_SPANS_IN_TASK)
     distinct = materialize(distinct_spans(spans, service_name(), "span_name", span_kind(), "start_ns", "end_ns"))
     self_ns = clamped_duration_ns() - F.coalesce("covered_ns", F.lit(0))
     return (
-        distinct.join(_covered_by_children(distinct, max_children_in_task), SPAN_KEY, "left")
-        .groupBy("service_name", "span_name", "span_kind")
+        _covered_by_children(distinct, max_children_in_task)
+        .groupBy(*_OPERATION)
         .agg(
             F.count("*").alias("span_count"),
             F.sum(clamped_duration_ns()).alias("total_ns"),
@@ -179,31 +181,61 @@ def self_times(spans: DataFrame, max_children_in_task: int = MAX_SPANS_IN_TASK)
 
 
 def _covered_by_children(distinct: DataFrame, max_children_in_task: int) -> DataFrame:
-    """``covered_ns`` per parent. In start order, each child adds what lies beyond the ends of those before it."""
-    children = distinct.where(F.col("parent_span_id") != F.col("span_id")).select(
-        "trace_id", F.col("parent_span_id").alias("span_id"), F.struct("start_ns", "end_ns").alias("child")
+    """The spans with the ``covered_ns`` of their children, which is null if they cover nothing.
+
+    A span is filed under its own id and under its parent's, so one read and one shuffle bring each family together.
+    """
+    is_child, has_parent = F.col("is_child"), F.col("parent_span_id") != F.col("span_id")
+    roles = F.when(has_parent, F.lit([False, True])).otherwise(F.lit([False]))
+    families = distinct.withColumn("is_child", F.explode(roles)).select(
+        "trace_id",
+        F.when(is_child, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("span_id"),
+        "is_child",
+        "start_ns",
+        "end_ns",
+        *(F.when(~is_child, F.col(name)).alias(name) for name in _OPERATION),
+    )
+    crowded = oversized_groups(families.where(is_child), SPAN_KEY, max_children_in_task)
+    if crowded is None:
+        return _covered_in_families(families)
+
+    few = families.join(crowded.withColumn("is_child", F.lit(True)), [*SPAN_KEY, "is_child"], "left_anti")
+    parents = materialize(distinct.select(*SPAN_KEY, "start_ns", "end_ns").join(crowded, SPAN_KEY, "left_semi"))
+    return (
+        _covered_in_families(few)
+        .join(_covered_in_slices(families.where(is_child), parents), SPAN_KEY, "left")
+        .withColumn("covered_ns", F.coalesce("covered_ns", "sliced_ns"))
     )
+
+
+def _covered_in_families(families: DataFrame) -> DataFrame:
+    """After their parent and in start order, each child adds what lies beyond the ends of those before it."""
+    is_child, family = F.col("is_child"), Window.partitionBy(*SPAN_KEY)
+    earlier = before(family.orderBy(is_child, "start_ns"))
+    bounds = {
+        "parent_start": F.max(F.when(~is_child, F.col("start_ns"))).over(earlier),
+        "parent_end": F.max(F.when(~is_child, F.col("end_ns"))).over(earlier),
+        "reach": F.max(F.when(is_child, F.col("end_ns"))).over(earlier),
+    }
+    low, high = F.greatest("start_ns", "parent_start", "reach"), F.least("end_ns", "parent_end")
+    added = F.when(F.col("parent_end").isNotNull() & (low < high), high - low)
+    return families.withColumns(bounds).withColumn("covered_ns", F.sum(added).over(family)).where(~is_child)
+
+
+def _covered_in_slices(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The same sum as ``sliced_ns``, for ``parents`` whose children are too many for one task."""
     low, high = F.col("low"), F.col("high")
-    covers = distinct.select(*SPAN_KEY, "start_ns", "end_ns")
-
-    def clipped(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        bounds = {"low": F.greatest("child.start_ns", "start_ns"), "high": F.least("child.end_ns", "end_ns")}
-        return rows.join(parents, SPAN_KEY).withColumns(bounds).where(low < high)
-
-    crowded = oversized_groups(children, SPAN_KEY, max_children_in_task)
-    few = children if crowded is None else children.join(crowded, SPAN_KEY, "left_anti")
-    reach = F.max(high).over(before(Window.partitionBy(*SPAN_KEY).orderBy(low)))
-    swept = clipped(few, covers.hint("merge")).withColumn("reach", reach)
-    if crowded is not None:
-        many = (
-            clipped(children, materialize(covers.join(crowded, SPAN_KEY, "left_semi")))
-            .groupBy(low, *SPAN_KEY)
-            .agg(F.max(high).alias("high"))
-        )
-        sliced = with_max_before(in_ranges(many, SPAN_KEY, [low]), SPAN_KEY, [low], F.col("slice"), high, "reach")
-        swept = swept.select(*sliced.columns).unionByName(sliced)
+    clipped = (
+        children.select(*SPAN_KEY, F.struct("start_ns", "end_ns").alias("child"))
+        .join(parents, SPAN_KEY)
+        .withColumns({"low": F.greatest("child.start_ns", "start_ns"), "high": F.least("child.end_ns", "end_ns")})
+        .where(low < high)
+        .groupBy(low, *SPAN_KEY)
+        .agg(F.max(high).alias("high"))
+    )
+    sliced = with_max_before(in_ranges(clipped, SPAN_KEY, [low]), SPAN_KEY, [low], F.col("slice"), high, "reach")
     added = F.greatest(high - F.greatest(low, "reach"), F.lit(0))
-    return swept.groupBy(*SPAN_KEY).agg(F.sum(added).alias("covered_ns"))
+    return sliced.groupBy(*SPAN_KEY).agg(F.sum(added).alias("sliced_ns"))
 
 
 def traces_with_exemplars(spans: DataFrame, slower_than_ns: int, window_seconds: int) -> DataFrame:
